@@ -13,6 +13,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    return name in _FILES
+
+
 def definition(name: str) -> str:
     """One self-contained statement for the named definition."""
     return with_definitions(_FILES[name].read_text(encoding="utf-8"))

@@ -43,6 +43,15 @@ RANKINGS = f"""if(
         array_join(CAST(marks.coie_id AS array<string>), '>') AS ranking, 1L AS rankings)))"""
 
 
+def as_paper(marks: str) -> str:
+    """An array of marks as a paper: sorted, and with equal entries merged."""
+    merged = f"""transform(array_distinct({marks}), m -> struct(
+        m.preference_num AS preference_num,
+        m.coie_id AS coie_id,
+        m.copies * (size({marks}) - size(array_remove({marks}, m))) AS copies))"""
+    return f"sort_array(if(size(array_distinct({marks})) < size({marks}), {merged}, {marks}))"
+
+
 def rankings_where(condition: str) -> str:
     """How many of the paper's rankings consist only of marks `m` that meet the condition."""
     allowed = f"if(m.preference_num = r AND ({condition}), m.copies, 0)"

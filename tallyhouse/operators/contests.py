@@ -60,10 +60,23 @@ def all_candidacies(data: ElectionData) -> DataFrame:
     return data.candidate_oie.withColumnRenamed("id", "coie_id")
 
 
+def with_contest(data: ElectionData, rows: DataFrame) -> DataFrame:
+    """The rows whose `coie_id` is a candidacy that names a contest, with its `oie_id`."""
+    placed = all_candidacies(data).where("oie_id IS NOT NULL").select("coie_id", "oie_id")
+    return rows.join(placed, "coie_id")
+
+
 def candidacies_of(data: ElectionData, contests: DataFrame) -> DataFrame:
     return all_candidacies(data).join(contests, "oie_id", "left_semi")
 
 
+def slates(data: ElectionData) -> DataFrame:
+    """One row per `oie_id`, with the ids of its `candidacies` as a sorted array."""
+    return data.candidate_oie.groupBy("oie_id").agg(
+        F.expr("sort_array(collect_list(id)) AS candidacies")
+    )
+
+
 def gate_tabulation(data: ElectionData, requests: DataFrame) -> DataFrame:
     """Answer requests (election_id, oie_id) to count a contest, with `ok` and a `reason`.
 

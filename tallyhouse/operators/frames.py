@@ -1,4 +1,4 @@
-"""Cutting lineage, checked broadcasts and unions."""
+"""Cutting lineage, checked broadcasts, repartitioning and unions."""
 
 from __future__ import annotations
 
@@ -19,14 +19,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def lookup(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare derived rows of a few numbers each for a join to a large table.
+def broadcast_if_few(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Prepare materialized rows of a few numbers each for a join to a large table.
 
-    They are broadcast only if they are counted and found few. Otherwise the join shuffles both
-    sides, which is the shape in which adaptive execution can split a hot key.
+    They are broadcast only if their number, counted here unless it is given, is small. Otherwise
+    the join shuffles both sides, which is the shape in which adaptive execution splits a hot key.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    n_rows = rows.count() if n_rows is None else n_rows
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+
+
+def lookup(rows: DataFrame) -> DataFrame:
+    """`broadcast_if_few` for rows that are costly to compute."""
+    return broadcast_if_few(materialize(rows))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that take much work for their size, which Spark would leave to few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

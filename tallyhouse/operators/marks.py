@@ -12,14 +12,52 @@ from tallyhouse.operators.contests import (
     candidacies_of,
     contests_of,
 )
+from tallyhouse.operators.frames import MAX_BROADCAST_ROWS, materialize
 from tallyhouse.sources.tables import ElectionData
 
+# A real ballot has some dozens of marks. An id with about this many is null or a placeholder.
+CROWDED_MARKS = 20_000
+_SAMPLED_MARKS_OF_A_CROWDED_ID = 20
+
 
 def all_marks(data: ElectionData) -> DataFrame:
     """(id, ballot_id, preference_num, coie_id) of every mark."""
     return data.ballot_pref.withColumnRenamed("candidate_oie_id", "coie_id")
 
 
+def thin_crowded_ballots(marks: DataFrame, crowded_marks: int = CROWDED_MARKS) -> DataFrame:
+    """Make marks safe to shuffle by ballot: replace their `id` with a number of `copies`.
+
+    Equal marks under a crowded ballot id are merged on the map side, which leaves it one row per
+    rank and candidacy. All other marks pass as single copies, since merging them would cost a
+    whole shuffle and save nothing. A sample finds the crowded ids; it only picks the route that a
+    mark takes, so results don't depend on it.
+    """
+    marks = marks.drop("id")
+    singles = marks.selectExpr("*", "1L AS copies")
+    fraction = min(1.0, _SAMPLED_MARKS_OF_A_CROWDED_ID / crowded_marks)
+    crowded = (
+        marks.selectExpr("ballot_id AS crowded_id")
+        .sample(fraction, seed=0)
+        .groupBy("crowded_id")
+        .count()
+        .where(F.col("count") >= fraction * crowded_marks)
+    )
+    if crowded.isEmpty():
+        return singles
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(marks.columns).agg(F.expr("count(*) AS copies"))
+
+    crowded = materialize(crowded.drop("count"))
+    if crowded.count() > MAX_BROADCAST_ROWS:
+        return merged(marks)
+    crowded, is_crowded = F.broadcast(crowded), F.expr("ballot_id <=> crowded_id")
+    return singles.join(crowded, is_crowded, "left_anti").unionByName(
+        merged(marks.join(crowded, is_crowded, "left_semi"))
+    )
+
+
 def marks_in_rank_range(marks: DataFrame, max_rank: int | None = MAX_RANK) -> DataFrame:
     """The marks from rank 1 up to `max_rank`, or without an upper end for None."""
     marks = marks.where("preference_num >= 1")
@@ -34,8 +72,8 @@ def marks_with_contest(marks: DataFrame, candidacies: DataFrame) -> DataFrame:
 def counted_marks(
     data: ElectionData, contests: DataFrame, max_rank: int | None = MAX_RANK
 ) -> DataFrame:
-    """The marks that take part in a count of the given contests."""
-    marks = marks_in_rank_range(all_marks(data), max_rank)
+    """The marks that take part in a count of the given contests, with their `copies`."""
+    marks = marks_in_rank_range(thin_crowded_ballots(all_marks(data)), max_rank)
     return marks_with_contest(marks, candidacies_of(data, contests))
 
 
@@ -44,17 +82,27 @@ def mask_eliminated(marks: DataFrame) -> DataFrame:
     return marks.withColumn("coie_id", F.expr("if(eliminated_tf, NULL, coie_id)"))
 
 
-def first_choices(data: ElectionData) -> DataFrame:
-    """The marks of rank 1 whose candidacy names a contest, repeats included."""
-    candidacies = all_candidacies(data).where("oie_id IS NOT NULL")
-    return marks_with_contest(all_marks(data).where("preference_num = 1"), candidacies)
-
-
 def headers(data: ElectionData) -> DataFrame:
     """(ballot_id, voter_id, precinctinfo, cast_timestamp) of every recorded ballot."""
     return data.ballot.withColumnRenamed("id", "ballot_id")
 
 
+def first_choices_by(data: ElectionData, **groups: str) -> DataFrame:
+    """Count the rank 1 marks of recorded ballots, repeats included, as `n_marks`.
+
+    There is a row per `coie_id` and value of `groups`, named expressions over the header. Ballots
+    for which one of them is null are left out.
+    """
+    named = (f"{expression} AS {name}" for name, expression in groups.items())
+    return (
+        thin_crowded_ballots(all_marks(data))
+        .where("preference_num = 1")
+        .join(headers(data).selectExpr("ballot_id", *named).dropna(), "ballot_id")
+        .groupBy("coie_id", *groups)
+        .agg(F.expr("sum(copies) AS n_marks"))
+    )
+
+
 def marks_with_election(data: ElectionData) -> DataFrame:
     """The marks of any rank that lead to an existing election, with its `election_id`."""
     contests = contests_of(data, all_elections(data))

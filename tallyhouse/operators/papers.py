@@ -9,38 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.papers import CHOICES, HAS_FIRST_RANK, RANKINGS
+from tallyhouse.functions.papers import CHOICES, HAS_FIRST_RANK, RANKINGS, as_paper
 
 
-def merge_copies(marks: DataFrame, *extra_keys: str) -> DataFrame:
-    """One row per distinct mark of a ballot, with the number of its `copies`."""
-    return marks.groupBy("ballot_id", "oie_id", *extra_keys, "preference_num", "coie_id").agg(
-        F.expr("count(*) AS copies")
-    )
-
-
-def line_up(distinct_marks: DataFrame, *extra_keys: str) -> DataFrame:
-    """Gather distinct marks, with their `copies`, into one paper per ballot and contest.
+def papers_of(marks: DataFrame, *extra_keys: str) -> DataFrame:
+    """One paper per ballot and contest. A contest's marks without a ballot share one row.
 
-    The result is partitioned by ballot, so joining the headers doesn't shuffle it again.
+    The marks must carry `copies` and be few for each ballot id, which `thin_crowded_ballots` sees
+    to. This is their only shuffle. It is by ballot, so joining the headers needs no other.
     """
+    paper = as_paper("collect_list(struct(preference_num, coie_id, copies))")
     return (
-        distinct_marks.repartition("ballot_id", *extra_keys)
+        marks.repartition("ballot_id", *extra_keys)
         .groupBy("ballot_id", "oie_id", *extra_keys)
-        .agg(F.expr("sort_array(collect_list(struct(preference_num, coie_id, copies))) AS marks"))
+        .agg(F.expr(f"{paper} AS marks"))
         .selectExpr("*", "ballot_id IS NOT NULL AS has_ballot", "1L AS papers")
     )
 
 
-def papers_of(marks: DataFrame, *extra_keys: str) -> DataFrame:
-    """One paper per ballot and contest. A contest's marks without a ballot share one row.
-
-    Copies are merged first, on the map side. However many rows a ballot id has, the null id
-    included, its paper thus holds at most one entry per rank and candidacy.
-    """
-    return line_up(merge_copies(marks, *extra_keys), *extra_keys)
-
-
 def profile_of(papers: DataFrame, *extra_keys: str) -> DataFrame:
     """Merge equal papers of a contest, so that later steps work once per way of voting."""
     return papers.groupBy("oie_id", *extra_keys, "has_ballot", "marks").agg(

@@ -5,19 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.contests import all_candidacies
+from tallyhouse.operators.contests import slates
 from tallyhouse.sources.tables import ElectionData
 
 
 def voter_contests(data: ElectionData, voters: DataFrame, contests: DataFrame) -> DataFrame:
     """Give rows with an `election_id` each of its contests, with the `candidacies` as an array."""
-    slates = (
-        all_candidacies(data)
-        .groupBy("oie_id")
-        .agg(F.expr("sort_array(collect_list(coie_id)) AS candidacies"))
-    )
     return voters.join(contests.select("election_id", "oie_id"), "election_id").join(
-        slates, "oie_id"
+        slates(data), "oie_id"
     )
 
 

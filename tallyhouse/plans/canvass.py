@@ -9,7 +9,7 @@ from tallyhouse.functions import rules
 from tallyhouse.functions.values import percent, stored_share
 from tallyhouse.operators import results
 from tallyhouse.operators.claims import claims_of
-from tallyhouse.operators.contests import closed_contests
+from tallyhouse.operators.contests import closed_contests, with_contest
 from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.marks import counted_marks, headers
 from tallyhouse.operators.papers import papers_of, profile_of
@@ -170,7 +170,7 @@ def recount_differences(spark: SparkSession, source: Source) -> DataFrame:
     """Where a fresh count and the stored rounds disagree, in contests that have both."""
     data = open_tables(spark, source)
     counts = count_contests(data, closed_contests(data))
-    stored = results.with_contest(data, results.current_results(data)).selectExpr(
+    stored = with_contest(data, results.current_results(data)).selectExpr(
         "oie_id", "coie_id", "voting_round", "votes AS stored_votes", "true AS is_stored"
     )
     fresh = by_round_and_candidacy(counts.join(stored, "oie_id", "left_semi")).selectExpr(

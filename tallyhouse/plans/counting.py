@@ -20,6 +20,7 @@ from tallyhouse.operators.contests import (
     closed_contests,
     contests_of,
     gate_tabulation,
+    with_contest,
 )
 from tallyhouse.operators.frames import lookup, materialize, union_all
 from tallyhouse.operators.marks import all_marks, marks_with_contest
@@ -59,7 +60,7 @@ def tabulate_elections(spark: SparkSession, source: str, target: str | None = No
     contests = closed_contests(store.tables())
     after = store_count(store, contests)
     return (
-        results.with_contest(after, results.stored_results(after))
+        with_contest(after, results.stored_results(after))
         .join(contests, "oie_id")
         .selectExpr(
             "election_id", "oie_id", "coie_id", "voting_round", "votesreceived", "pctvotesforoffice"
@@ -182,7 +183,7 @@ def published_contests(store: Store) -> DataFrame:
     """One row per contest that `count_in_groups` has published, summed up from the store."""
     data = store.tables()
     rounds = (
-        results.with_contest(data, results.stored_results(data))
+        with_contest(data, results.stored_results(data))
         .groupBy("oie_id")
         .agg(
             *exprs(
@@ -237,7 +238,7 @@ def append_round_results(spark: SparkSession, source: str, target: str | None =
     store = Store.for_job(spark, source, target)
     data = store.tables()
     next_rounds = (
-        results.with_contest(data, results.stored_results(data))
+        with_contest(data, results.stored_results(data))
         .groupBy("oie_id")
         .agg(F.expr(f"max({round_number('voting_round')}) + 1 AS next_round"))
     )
@@ -275,9 +276,9 @@ def reset_contests(
     things = {
         "contest": all_contests(before),
         "chosen": chosen,
-        "old_row": results.with_contest(before, results.stored_results(before)),
+        "old_row": with_contest(before, results.stored_results(before)),
         "old_flag": before.candidate_oie.where("eliminated_tf"),
-        "row": results.with_contest(after, results.stored_results(after)),
+        "row": with_contest(after, results.stored_results(after)),
         "flag": after.candidate_oie.where("eliminated_tf"),
     }
     return (

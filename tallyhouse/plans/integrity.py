@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import papers as paper
 from tallyhouse.functions.values import exprs
-from tallyhouse.operators.contests import all_contests, all_elections, closed_contests
+from tallyhouse.operators.contests import all_contests, all_elections, closed_contests, with_contest
 from tallyhouse.operators.frames import lookup, materialize
 from tallyhouse.operators.marks import (
     all_marks,
     ballots_by_election,
     counted_marks,
-    first_choices,
+    first_choices_by,
     headers,
 )
 from tallyhouse.operators.papers import papers_of
@@ -110,12 +110,8 @@ def precinct_outliers(spark: SparkSession, source: Source, min_marks: int = 30)
     added in one term and need no rows.
     """
     data = open_tables(spark, source)
-    cells = materialize(
-        first_choices(data)
-        .join(headers(data).where("precinctinfo IS NOT NULL"), "ballot_id")
-        .groupBy("oie_id", "precinctinfo", "coie_id")
-        .agg(F.expr("count(*) AS observed"))
-    )
+    by_precinct = with_contest(data, first_choices_by(data, precinctinfo="precinctinfo"))
+    cells = materialize(by_precinct.withColumnRenamed("n_marks", "observed"))
     overall = (
         cells.groupBy("oie_id", "coie_id")
         .agg(F.expr("sum(observed) AS overall"))

@@ -135,7 +135,7 @@ def split_tickets(spark: SparkSession, source: Source) -> DataFrame:
         all_marks(data)
         .where("preference_num = 1 AND ballot_id IS NOT NULL")
         .join(all_candidacies(data), "coie_id")
-        .join(all_contests(data), "oie_id")
+        .join(all_contests(data).where("election_id IS NOT NULL"), "oie_id")
         .groupBy("ballot_id", "election_id", "oie_id")
         .agg(F.expr("if(min(coie_id) = max(coie_id), min(party_id), NULL) AS party_id"))
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import MAX_RANK
 from tallyhouse.functions.values import exprs, percent
-from tallyhouse.operators.contests import all_contests, all_elections, state_wide
+from tallyhouse.operators.contests import all_contests, all_elections, state_wide, with_contest
 from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.marks import (
     ballots_by_election,
-    first_choices,
+    first_choices_by,
     headers,
     marks_with_election,
 )
@@ -50,14 +50,11 @@ def daily_leader(spark: SparkSession, source: Source) -> DataFrame:
     so_far = "OVER (PARTITION BY oie_id ORDER BY cast_day)"
     own_so_far = "OVER (PARTITION BY oie_id, coie_id ORDER BY cast_day)"
     return (
-        first_choices(data)
-        .join(headers(data).where("cast_timestamp IS NOT NULL"), "ballot_id")
-        .groupBy("oie_id", "coie_id", F.expr("date(cast_timestamp) AS cast_day"))
-        .count()
+        with_contest(data, first_choices_by(data, cast_day="date(cast_timestamp)"))
         .repartition("oie_id")
-        .selectExpr("*", f"struct(-sum(count) {own_so_far} AS minus_marks, coie_id) AS standing")
+        .selectExpr("*", f"struct(-sum(n_marks) {own_so_far} AS minus_marks, coie_id) AS standing")
         .groupBy("oie_id", "cast_day")
-        .agg(*exprs("min(standing) AS standing", "sum(count) AS marks"))
+        .agg(*exprs("min(standing) AS standing", "sum(n_marks) AS marks"))
         .selectExpr("*", f"min(standing) {so_far} AS lead", f"sum(marks) {so_far} AS running_marks")
         .selectExpr(
             "oie_id",

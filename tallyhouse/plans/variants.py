@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions import rules
 from tallyhouse.functions.papers import FAULT
 from tallyhouse.operators.claims import claims_of, withdraw
-from tallyhouse.operators.contests import closed_contests
+from tallyhouse.operators.contests import candidacies_of, closed_contests
 from tallyhouse.operators.frames import lookup, materialize, union_all
 from tallyhouse.operators.marks import counted_marks, headers
 from tallyhouse.operators.papers import papers_of, profile_of
@@ -20,6 +20,7 @@ from tallyhouse.operators.runoff import (
     count_contests,
     run_off,
 )
+from tallyhouse.operators.seats import fill_seats, piles_of
 from tallyhouse.sources.store import Store, open_tables
 from tallyhouse.sources.tables import Source
 
@@ -115,6 +116,18 @@ def fill_multi_seat_contests(spark: SparkSession, source: Source) -> DataFrame:
         claims = withdraw(claims.join(leaving, "oie_id"))
 
 
+def proportional_seat_count(spark: SparkSession, source: Source) -> DataFrame:
+    """Fill the multi-seat contests by single transferable vote, and return every stage.
+
+    `fill_multi_seat_contests` lets one majority take all seats. Here a seat uses up a quota of
+    votes and only the surplus moves on, so a group with two quotas wins two seats.
+    """
+    data = open_tables(spark, source)
+    contests = closed_contests(data).where("quantity > 1")
+    profile = contest_profile(data, contests)
+    return fill_seats(piles_of(profile, candidacies_of(data, contests), contests))
+
+
 def withdrawal_effects(spark: SparkSession, source: Source) -> DataFrame:
     """Recount each contest without each of its candidacies in turn, all scenarios at once.
 

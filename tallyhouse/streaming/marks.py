@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyhouse.operators.contests import all_contests
-from tallyhouse.operators.marks import counted_marks, first_choices, headers
-from tallyhouse.operators.papers import line_up, profile_of, rankings_of
+from tallyhouse.operators.contests import all_contests, candidacies_of, with_contest
+from tallyhouse.operators.marks import all_marks, headers, marks_in_rank_range, marks_with_contest
+from tallyhouse.operators.papers import papers_of, profile_of, rankings_of
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.arrivals import merge_nearby_copies, replay
 from tallyhouse.streaming.sinks import RunningTable, start_writer
@@ -49,7 +49,8 @@ def start_ranking_profile(
     A new mark takes back the rankings that its paper gave so far, and adds those it gives now.
     """
     data = store.tables().replace(ballot_pref=marks)
-    counted = counted_marks(data, all_contests(data)).selectExpr(
+    candidacies = candidacies_of(data, all_contests(data))
+    counted = marks_with_contest(marks_in_rank_range(all_marks(data)), candidacies).selectExpr(
         "int(ballot_id IS NOT NULL) AS has_ballot",
         "coalesce(ballot_id, 0) AS ballot_id",
         "oie_id",
@@ -71,7 +72,7 @@ def start_ranking_profile(
 
     def update(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
         revised = batch.withColumn("ballot_id", F.expr("if(has_ballot = 1, ballot_id, NULL)"))
-        papers = line_up(revised, "sign").withColumn("papers", F.col("sign"))
+        papers = papers_of(revised, "sign").withColumn("papers", F.col("sign"))
         RANKING_PROFILE.update(store, rankings_of(profile_of(papers)), progress)
 
     return start_writer(store, RANKING_PROFILE.name, revisions, update, every)
@@ -102,7 +103,7 @@ def start_precinct_first_choices(
 ) -> StreamingQuery:
     """Count first choices by precinct. A mark counts once it and its header have both come."""
     data = store.tables().replace(ballot=ballots, ballot_pref=marks)
-    firsts = first_choices(data).where("ballot_id IS NOT NULL")
+    firsts = with_contest(data, all_marks(data)).where("preference_num = 1 AND ballot_id IS NOT NULL")
     matched = merge_nearby_copies(
         firsts.select("ballot_id", "oie_id", "coie_id"), "ballot_id", "coie_id"
     ).join(headers(data).select("ballot_id", "precinctinfo"), "ballot_id")
