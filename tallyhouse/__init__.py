@@ -5,10 +5,11 @@ import sys
 from pyspark import cloudpickle
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.imports import import_tables
 from tallyhouse.sources.store import Store, open_tables
 from tallyhouse.sources.tables import ElectionData
 
-__all__ = ["ElectionData", "Store", "build_session", "open_tables"]
+__all__ = ["ElectionData", "Store", "build_session", "import_tables", "open_tables"]
 
 # The few functions that run in Python workers travel with their tasks, so executors need no copy
 # of this package.

@@ -11,6 +11,7 @@ import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+_USES = re.compile(r"-- uses: (.+)\n")
 
 
 def has_definition(name: str) -> bool:
@@ -27,11 +28,11 @@ def with_definitions(sql: str) -> str:
     used: dict[str, str] = {}
     _gather(sql, used)
     prelude = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in used.items())
-    return f"WITH {prelude}\nSELECT * FROM (\n{sql})" if used else sql
+    return _USES.sub("", f"WITH {prelude}\nSELECT * FROM (\n{sql})") if used else sql
 
 
 def _gather(sql: str, used: dict[str, str]) -> None:
-    for line in re.findall(r"-- uses: (.+)", sql):
+    for line in _USES.findall(sql):
         for file, alias in re.findall(r"(\w+)(?: as (\w+))?", line):
             if (alias or file) not in used:
                 text = _FILES[file].read_text(encoding="utf-8")

@@ -1,21 +1,37 @@
 """Expressions over a paper: what one ballot marked in one contest.
 
 A paper is the column `marks`, a sorted array of struct<preference_num, coie_id, copies> with one
-entry per distinct mark. It stands for one ranking per way of taking a mark from each rank it
-uses. Their number is exponential in the repeated ranks, so they are counted by multiplying
-(`rankings_where`) and spelled out only where the rankings themselves are wanted (`RANKINGS`).
+entry per distinct mark, next to `has_ballot`. There are three kinds, for which candidacies A, B
+and C may serve as examples:
+
+    plain    1:A 2:B        one ranking, A>B
+    whole    1:A 2:B 2:C    one ranking per way of taking a mark from each rank: A>B and A>C
+    loose    2:A 3:B        no rank 1 or no ballot, so each mark is a ranking by itself
+
+A plain paper is also whole. Nearly all papers are plain, so the expressions try that case first
+and leave lambdas, which Spark has to interpret, to the others. The rankings of a whole paper are
+exponential in its repeated ranks. They are therefore counted by multiplying (`rankings_where`),
+and spelled out only where the rankings themselves are wanted (`RANKINGS`).
 """
 
 from __future__ import annotations
 
 USED_RANKS = "array_distinct(marks.preference_num)"
 
+_HAS_COPIES = "(array_max(marks.copies) > 1)"
+_RANKS_COUNT_UP = "(marks.preference_num = sequence(1, size(marks)))"
+
 HAS_FIRST_RANK = "(marks[0].preference_num = 1)"
-REPEATS_RANK = f"(size({USED_RANKS}) < size(marks) OR array_max(marks.copies) > 1)"
-REPEATS_CANDIDACY = (
-    "(size(array_distinct(marks.coie_id)) < size(marks) OR array_max(marks.copies) > 1)"
-)
-SKIPS_RANK = f"(array_max(marks.preference_num) - marks[0].preference_num >= size({USED_RANKS}))"
+IS_PLAIN = f"(has_ballot AND {_RANKS_COUNT_UP} AND NOT {_HAS_COPIES})"
+IS_WHOLE = f"(has_ballot AND {HAS_FIRST_RANK})"
+
+REPEATS_RANK = f"({_HAS_COPIES} OR if({_RANKS_COUNT_UP}, false, size({USED_RANKS}) < size(marks)))"
+REPEATS_CANDIDACY = f"""({_HAS_COPIES}
+    OR if(size(marks) = 1, false, size(array_distinct(marks.coie_id)) < size(marks)))"""
+SKIPS_RANK = f"""if(
+    {_RANKS_COUNT_UP},
+    false,
+    array_max(marks.preference_num) - marks[0].preference_num >= size({USED_RANKS}))"""
 COUNTS_REPEATEDLY = f"({REPEATS_RANK} OR NOT {HAS_FIRST_RANK} AND size(marks) > 1)"
 
 # Why a paper isn't clean, or null if it is. A clean paper is exactly one ranking of one ballot.
@@ -27,57 +43,82 @@ FAULT = f"""CASE
 END"""
 IS_CLEAN = f"({FAULT} IS NULL)"
 
-# The paper's distinct rankings, as array<struct<ranking, rankings>>: the candidacy ids joined by
-# '>', and how many rankings read that way.
-RANKINGS = f"""if(
-    {REPEATS_RANK},
-    aggregate(
-        {USED_RANKS},
-        array(struct(CAST(NULL AS string) AS ranking, 1L AS rankings)),
-        (heads, r) -> flatten(transform(
-            filter(marks, m -> m.preference_num = r),
-            m -> transform(heads, head -> struct(
-                concat_ws('>', head.ranking, string(m.coie_id)) AS ranking,
-                head.rankings * m.copies AS rankings))))),
-    array(struct(
-        array_join(CAST(marks.coie_id AS array<string>), '>') AS ranking, 1L AS rankings)))"""
-
 
 def as_paper(marks: str) -> str:
     """An array of marks as a paper: sorted, and with equal entries merged."""
-    merged = f"""transform(array_distinct({marks}), m -> struct(
+    in_order = f"sort_array({marks})"
+    merged = f"""transform(array_distinct({in_order}), m -> struct(
         m.preference_num AS preference_num,
         m.coie_id AS coie_id,
         m.copies * (size({marks}) - size(array_remove({marks}, m))) AS copies))"""
-    return f"sort_array(if(size(array_distinct({marks})) < size({marks}), {merged}, {marks}))"
+    return f"if({in_order}.preference_num = sequence(1, size({in_order})), {in_order}, {merged})"
+
+
+def count_marks(condition: str) -> str:
+    """How many of the paper's marks `m` meet the condition, copies included."""
+    return f"aggregate(marks, 0L, (n, m) -> n + if({condition}, m.copies, 0))"
 
 
 def rankings_where(condition: str) -> str:
-    """How many of the paper's rankings consist only of marks `m` that meet the condition."""
-    allowed = f"if(m.preference_num = r AND ({condition}), m.copies, 0)"
-    per_rank = f"aggregate(marks, 0L, (n, m) -> n + {allowed})"
+    """How many of a whole paper's rankings consist only of marks `m` that meet the condition."""
+    per_rank = count_marks(f"m.preference_num = r AND ({condition})")
     return f"aggregate({USED_RANKS}, 1L, (ways, r) -> ways * {per_rank})"
 
 
-_VOTES_THROUGH_CHOICE = rankings_where(
-    """CASE
-        WHEN m.preference_num < choice.preference_num THEN m.coie_id IS NULL
-        WHEN m.preference_num = choice.preference_num THEN m.coie_id = choice.coie_id
-        ELSE true
+def _ranking(ids: str, rankings: str, in_total: str = "true") -> str:
+    return f"struct({ids} AS ranking, {in_total} AS in_total, {rankings} AS rankings)"
+
+
+def _rankings() -> str:
+    plain = _ranking("array_join(CAST(marks.coie_id AS array<string>), '>')", "1L")
+    longer = _ranking("concat_ws('>', head.ranking, string(m.coie_id))", "head.rankings * m.copies")
+    whole = f"""aggregate(
+        {USED_RANKS},
+        array({_ranking("string(NULL)", "1L")}),
+        (heads, r) -> flatten(transform(
+            filter(marks, m -> m.preference_num = r), m -> transform(heads, head -> {longer}))))"""
+    singles = "transform(marks, m -> struct(m.coie_id AS id, m.preference_num = 1 AS is_first))"
+    alike = count_marks("m.coie_id = single.id AND (m.preference_num = 1) = single.is_first")
+    loose = _ranking("string(single.id)", alike, "single.is_first")
+    return f"""CASE
+        WHEN {IS_PLAIN} THEN array({plain})
+        WHEN {IS_WHOLE} THEN {whole}
+        ELSE transform(array_distinct({singles}), single -> {loose})
+    END"""
+
+
+# The paper's distinct rankings, as array<struct<ranking, in_total, rankings>>: the candidacy ids
+# joined by '>', whether they begin at rank 1, and how many rankings read that way.
+RANKINGS = _rankings()
+
+
+def _choice(mark: str | None, rankings: str) -> str:
+    coie_id, rank = (f"{mark}.coie_id", f"{mark}.preference_num") if mark else ("NULL", "NULL")
+    return f"""struct(
+        bigint({coie_id}) AS coie_id, int({rank}) AS preference_num, {rankings} AS rankings)"""
+
+
+def _choices() -> str:
+    continuing = "filter(marks, m -> m.coie_id IS NOT NULL)"
+    through_choice = rankings_where(
+        """CASE
+            WHEN m.preference_num < choice.preference_num THEN m.coie_id IS NULL
+            WHEN m.preference_num = choice.preference_num THEN m.coie_id = choice.coie_id
+            ELSE true
+        END"""
+    )
+    votes = f"if({IS_WHOLE}, {through_choice}, choice.copies)"
+    is_out = "m.coie_id IS NULL"
+    exhausted = f"if({IS_WHOLE}, {rankings_where(is_out)}, {count_marks(is_out)})"
+    return f"""CASE
+        WHEN NOT {IS_PLAIN} THEN array_append(
+            transform({continuing}, choice -> {_choice("choice", votes)}),
+            {_choice(None, exhausted)})
+        WHEN marks[0].coie_id IS NOT NULL THEN array({_choice("marks[0]", "1L")})
+        ELSE array({_choice(f"get({continuing}, 0)", "1L")})
     END"""
-)
-_EXHAUSTED = rankings_where("m.coie_id IS NULL")
-_CONTINUING_MARKS = "filter(marks, m -> m.coie_id IS NOT NULL)"
+
 
 # On a paper whose eliminated candidacies are masked as null: the marks that its rankings vote
 # through, as array<struct<coie_id, preference_num, rankings>>. Nulls stand for exhausted rankings.
-CHOICES = f"""if(
-    {REPEATS_RANK},
-    array_append(
-        transform({_CONTINUING_MARKS}, choice -> struct(
-            choice.coie_id AS coie_id,
-            choice.preference_num AS preference_num,
-            {_VOTES_THROUGH_CHOICE} AS rankings)),
-        struct(bigint(NULL) AS coie_id, int(NULL) AS preference_num, {_EXHAUSTED} AS rankings)),
-    transform(array(get({_CONTINUING_MARKS}, 0)), choice -> struct(
-        choice.coie_id AS coie_id, choice.preference_num AS preference_num, 1L AS rankings)))"""
+CHOICES = _choices()

@@ -73,7 +73,7 @@ def votes_of(claim: str, continuing: str | None = None) -> str:
 
 
 def claims_per_mark(papers: DataFrame) -> DataFrame:
-    """A row per mark, with `coie_id`, `ahead`, `overvotes`, `is_first` and one paper's `rankings`."""
+    """A row per mark: `coie_id`, `ahead`, `overvotes`, `is_first` and one paper's `rankings`."""
     return (
         split_loose_marks(papers)
         .selectExpr("*", f"{_LEVELS} AS levels")
@@ -86,7 +86,7 @@ def claims_per_mark(papers: DataFrame) -> DataFrame:
             f"{_RANKINGS} AS rankings",
             "mark.preference_num = 1 AS is_first",
         )
-        .drop("marks", "levels", "position", "mark", "in_total")
+        .drop("marks", "levels", "position", "mark")
     )
 
 

@@ -6,10 +6,11 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import exprs
 from tallyhouse.operators.frames import lookup
-from tallyhouse.sources.schemas import Field, Table
+from tallyhouse.sources.schemas import TABLES, Field, Table
 from tallyhouse.sources.tables import ElectionData
 
 
@@ -81,22 +82,44 @@ def shared_keys(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def orphans(rows: DataFrame, key: Field, parent: DataFrame) -> DataFrame:
-    """The rows whose foreign key isn't null and finds no parent."""
-    ids = parent.where(key.parent_filter).selectExpr(f"id AS {key.name}")
-    return rows.where(f"{key.name} IS NOT NULL").join(ids, key.name, "left_anti")
-
-
 def with_parents(
     rows: DataFrame, table: Table, parents: ElectionData | Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Look up each foreign key. A parent counts as clean unless it carries a `status`."""
+    """Look up each foreign key. A parent counts as clean unless it carries a `status`.
+
+    A large parent table meets only the distinct keys, and just those without a clean parent are
+    joined back. While these are few, the rows aren't shuffled, however many share one key.
+    """
+    result = rows
     for key in table.foreign_keys:
-        parent = parents[key.parent].where(key.parent_filter)
-        status = "status" if "status" in parent.columns else "'clean'"
-        found = parent.selectExpr(f"id AS {key.name}", f"{status} AS {_parent_status(key)}")
-        rows = rows.join(found, key.name, "left")
-    return rows
+        parent, status = parents[key.parent].where(key.parent_filter), _parent_status(key)
+        own_status = "status" if "status" in parent.columns else "'clean'"
+        found = parent.selectExpr(f"id AS {key.name}", f"{own_status} AS {status}")
+        if not TABLES[key.parent].is_large:
+            result = result.join(found, key.name, "left")
+            continue
+        exceptions = (
+            rows.select(key.name)
+            .distinct()
+            .join(found, key.name, "left")
+            .where(f"{status} IS DISTINCT FROM 'clean'")
+            .selectExpr("*", "true AS is_exception")
+        )
+        result = (
+            result.join(lookup(exceptions), key.name, "left")
+            .withColumn(status, F.expr(f"if(is_exception, {status}, 'clean')"))
+            .drop("is_exception")
+        )
+    return result
+
+
+def orphans(data: ElectionData, table: Table) -> DataFrame:
+    """The `violations` of a table's foreign keys, each with the `missing_id`."""
+    keys = ", ".join(f"'{key.name}', {key.name}" for key in table.foreign_keys)
+    rows = with_parents(data[table.name], table, data)
+    return violations(rows, table, foreign_key_rules(table)).selectExpr(
+        "*", f"map({keys})[column_name] AS missing_id"
+    )
 
 
 def classify(rows: DataFrame, table: Table, classified: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import exprs
 from tallyhouse.operators.contests import all_candidacies, all_contests, open_elections
-from tallyhouse.operators.frames import MAX_BROADCAST_ROWS, materialize
-from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.frames import MAX_BROADCAST_ROWS
 from tallyhouse.sources.schemas import INCOMING_BALLOT
 from tallyhouse.sources.tables import ElectionData
 
@@ -72,18 +71,21 @@ def screen_ballots(data: ElectionData, incoming: DataFrame) -> DataFrame:
     )
 
 
-def screen_batch(data: ElectionData, batch: DataFrame) -> DataFrame:
-    """`screen_ballots` for a batch that is small beside the recorded ballots.
+def narrow_to_batch(data: ElectionData, batch: DataFrame, *tables: str) -> ElectionData:
+    """Cut tables of ballots down to the ids of a materialized batch that is small beside them.
 
-    These are read only in the batch's range of ids, and aren't shuffled if the batch's ids are few
+    They are read only in the batch's range of ids, and aren't shuffled if the batch's ids are few
     enough to broadcast.
     """
-    batch = materialize(batch)
     lowest, highest, size = batch.selectExpr("min(id)", "max(id)", "count(*)").first()
-    recorded = data.ballot.where(F.col("id").between(lowest, highest))
-    if size <= MAX_BROADCAST_ROWS:
-        recorded = recorded.join(F.broadcast(batch.select("id")), "id", "left_semi")
-    return screen_ballots(data.replace(ballot=recorded), batch)
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col("id").between(lowest, highest))
+        if size > MAX_BROADCAST_ROWS:
+            return rows
+        return rows.join(F.broadcast(batch.select("id")), "id", "left_semi")
+
+    return data.replace(**{name: narrow(data[name]) for name in tables})
 
 
 def _off_slate(data: ElectionData, incoming: DataFrame) -> DataFrame:
@@ -100,12 +102,6 @@ def _off_slate(data: ElectionData, incoming: DataFrame) -> DataFrame:
     )
 
 
-def unnest_marks(ballots: DataFrame) -> DataFrame:
-    """(ballot_id, position, preference_num, candidate_oie_id) for each entry of `marks`."""
-    entries = ballots.selectExpr("id AS ballot_id", "posexplode(marks) AS (position, mark)")
-    return entries.selectExpr("ballot_id", "position", "mark.*")
-
-
-def number_marks(ballots: DataFrame, after: int) -> DataFrame:
-    """The ballots' marks with consecutive ids, in order of ballot id and then list position."""
-    return number_rows(unnest_marks(ballots), ["ballot_id", "position"], "id", after + 1)
+def unnest_marks(ballots: DataFrame, *extra_columns: str) -> DataFrame:
+    """(ballot_id, preference_num, candidate_oie_id) for each entry of `marks`, in list order."""
+    return ballots.selectExpr("id AS ballot_id", "inline(marks)", *extra_columns)

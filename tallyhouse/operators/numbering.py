@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,29 +18,37 @@ _POSITION_MASK = 2**33 - 1
 def number_rows(
     rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 1
 ) -> DataFrame:
-    """Add column `name`, counting up from `start` in the given order, which must have no ties.
+    """Add column `name`, counting up from `start` in the given order, which must have no ties."""
+    return number_in_place(sort_in_ranges(rows, order), name, start).rows
 
-    The rows are sorted in ranges, and each range counts from where the one before it ends. Only
-    the size of each range is collected. A long stretch of equal leading values is split over
-    several ranges by the later ones.
+
+def sort_in_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Sort and materialize the rows, noting in `_range` which partition each one is in.
+
+    A long stretch of equal leading values is split over several ranges by the later ones.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(in_order.selectExpr("*", "spark_partition_id() AS _range"))
+
+
+class Numbered(NamedTuple):
+    rows: DataFrame
+    last_number: int
+
+
+def number_in_place(ranges: DataFrame, name: str, start: int = 1) -> Numbered:
+    """Number the rows of `sort_in_ranges`, which may since have been filtered or exploded.
+
+    Each range counts from where the one before it ends. Only their sizes are collected.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS _range",
-            f"monotonically_increasing_id() & {_POSITION_MASK} AS _position",
-        )
-    )
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
     start_of_range = f"array({', '.join(f'{value}L' for value in starts)})[_range]"
-    numbered = ranges.selectExpr("*", f"{start_of_range} + _position AS {name}")
-    return numbered.drop("_range", "_position")
+    position = f"(monotonically_increasing_id() & {_POSITION_MASK})"
+    rows = ranges.selectExpr("*", f"{start_of_range} + {position} AS {name}").drop("_range")
+    return Numbered(rows, start + sum(sizes.values()) - 1)
 
 
-def largest_id(table: DataFrame, default: int = 0) -> int:
-    """The id after which new rows continue."""
-    largest = table.agg(F.max("id")).first()[0]
-    return default if largest is None else largest
+def largest_id(table: DataFrame) -> int:
+    """The id after which new rows continue; 0 for an empty table."""
+    return table.agg(F.max("id")).first()[0] or 0

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.papers import CHOICES, HAS_FIRST_RANK, RANKINGS, as_paper
+from tallyhouse.functions.papers import CHOICES, IS_WHOLE, RANKINGS, as_paper
 
 
 def papers_of(marks: DataFrame, *extra_keys: str) -> DataFrame:
@@ -35,34 +35,34 @@ def profile_of(papers: DataFrame, *extra_keys: str) -> DataFrame:
 
 
 def split_loose_marks(papers: DataFrame) -> DataFrame:
-    """Let each mark stand alone where no ballot id or no rank 1 holds its paper together.
+    """Give each mark of a loose paper a row of its own, so that all rows read as whole papers."""
+    pieces = f"if({IS_WHOLE}, array(marks), transform(marks, m -> array(m)))"
+    return papers.withColumn("marks", F.expr(f"explode({pieces})"))
 
-    Adds `in_total`: only rankings that begin at rank 1 are part of a contest's total.
-    """
-    pieces = f"if(has_ballot AND {HAS_FIRST_RANK}, array(marks), transform(marks, m -> array(m)))"
-    return papers.withColumn("marks", F.expr(f"explode({pieces})")).selectExpr(
-        "*", f"{HAS_FIRST_RANK} AS in_total"
+
+def rankings_of(papers: DataFrame) -> DataFrame:
+    """A row per paper and distinct `ranking`, with `in_total` and their number as `weight`."""
+    return papers.selectExpr("*", f"inline({RANKINGS})").selectExpr(
+        "*", "papers * rankings AS weight"
     )
 
 
-def rankings_of(papers: DataFrame, *extra_keys: str) -> DataFrame:
-    """(*extra_keys, oie_id, ranking, in_total, weight): each distinct ranking and its number."""
+def merged_rankings(papers: DataFrame) -> DataFrame:
+    """(oie_id, ranking, in_total, weight) of each contest's distinct rankings."""
     return (
-        split_loose_marks(papers)
-        .selectExpr("*", f"inline({RANKINGS})")
-        .groupBy(*extra_keys, "oie_id", "ranking", "in_total")
-        .agg(F.expr("sum(papers * rankings) AS weight"))
+        rankings_of(papers)
+        .groupBy("oie_id", "ranking", "in_total")
+        .agg(F.expr("sum(weight) AS weight"))
     )
 
 
 def choices_of(masked_papers: DataFrame) -> DataFrame:
-    """Whom the papers vote for: a row per `coie_id` and `preference_num`, with its `votes`.
+    """Whom each paper votes for: a row per `coie_id` and `preference_num`, with its `votes`.
 
-    Eliminated candidacies must be masked as null. Exhausted rankings get a row of nulls.
+    Eliminated candidacies must be masked as null. Exhausted rankings get a row of nulls. A paper
+    has at least the row with `choice_no` 0, and some of its rows may have no votes.
     """
-    return (
-        split_loose_marks(masked_papers)
-        .selectExpr("*", f"inline({CHOICES})")
-        .where("rankings > 0")
-        .selectExpr("*", "papers * rankings AS votes")
+    choices = masked_papers.selectExpr("*", f"posexplode({CHOICES}) AS (choice_no, choice)")
+    return choices.selectExpr(
+        "*", "choice.coie_id", "choice.preference_num", "papers * choice.rankings AS votes"
     )

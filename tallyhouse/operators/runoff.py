@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import rules
 from tallyhouse.functions.values import exprs
 from tallyhouse.operators.claims import CONTEST, claims_of, votes_of, withdraw
-from tallyhouse.operators.frames import lookup, materialize, union_all
+from tallyhouse.operators.frames import broadcast_if_few, lookup, materialize, union_all
 from tallyhouse.operators.marks import counted_marks
 from tallyhouse.operators.papers import papers_of, profile_of
 from tallyhouse.sources.tables import ElectionData
@@ -68,7 +68,7 @@ def run_off(
         going_on = current.where("size(continuing) > 0").selectExpr(
             *keys, "array_except(entrants, continuing) AS withdrawn"
         )
-        claims = withdraw(claims.join(going_on, keys), keys)
+        claims = withdraw(claims.join(broadcast_if_few(going_on), keys), keys)
     stretches.append(_play_to_the_end(claims, keys, majority))
     return materialize(
         _join_stretches(stretches, keys).selectExpr(

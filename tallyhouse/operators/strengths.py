@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tallyhouse.operators.frames import lookup, materialize, spread
 
@@ -63,8 +64,7 @@ def _fit_each_in_a_task(field: DataFrame, sets: DataFrame) -> DataFrame:
                 return field
         raise ArithmeticError(f"The worths of contest {field['oie_id'][0]} didn't settle.")
 
-    field, sets = (spread(rows, "oie_id").groupBy("oie_id") for rows in (field, sets))
-    return field.cogroup(sets).applyInArrow(fit, _FITTED).drop("settled")
+    return _cogroup(field, sets, "oie_id").applyInArrow(fit, _FITTED).drop("settled")
 
 
 def _fit_across_tasks(field: DataFrame, sets: DataFrame) -> DataFrame:
@@ -82,21 +82,23 @@ def _fit_across_tasks(field: DataFrame, sets: DataFrame) -> DataFrame:
     shards = lookup(sets.select("oie_id", "shard").distinct())
     for _ in range(_MAX_STEPS):
         moments = (
-            field.join(shards, "oie_id")
-            .groupBy("oie_id", "shard")
-            .cogroup(sets.groupBy("oie_id", "shard"))
+            _cogroup(field.join(shards, "oie_id"), sets, "oie_id", "shard")
             .applyInArrow(moments_of_shard, "oie_id bigint, cell bigint, value double")
             .groupBy("oie_id", "cell")
             .agg(F.expr("sum(value) AS value"))
         )
-        field = materialize(
-            field.groupBy("oie_id").cogroup(moments.groupBy("oie_id")).applyInArrow(step, _FITTED)
-        )
+        field = materialize(_cogroup(field, moments, "oie_id").applyInArrow(step, _FITTED))
         if field.where("NOT settled").isEmpty():
             return field.drop("settled")
     raise ArithmeticError("The worths of the largest contests didn't settle.")
 
 
+def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
+    """Both sides may stem from the same rows, so each gets columns of its own first."""
+    left, right = (spread(rows.toDF(*rows.columns), *keys) for rows in (left, right))
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys))
+
+
 def _availability(field: pa.Table, sets: pa.Table) -> np.ndarray:
     """For each set of earlier picks, which candidacies of the field can still be picked."""
     available = np.ones((len(sets), len(field)), dtype=bool)

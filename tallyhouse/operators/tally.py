@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import rules
+from tallyhouse.functions.papers import IS_PLAIN, IS_WHOLE, count_marks, rankings_where
 from tallyhouse.functions.values import exprs, percent
 from tallyhouse.operators.contests import all_candidacies, all_contests
 from tallyhouse.operators.marks import counted_marks, mask_eliminated
@@ -13,24 +14,36 @@ from tallyhouse.operators.papers import choices_of, papers_of
 from tallyhouse.sources.tables import ElectionData
 
 
-def candidate_votes(data: ElectionData, contests: DataFrame) -> DataFrame:
-    """(oie_id, coie_id, votes, votes_in_total), with exhausted rankings under a null `coie_id`.
+def candidate_votes(marks: DataFrame) -> DataFrame:
+    """(oie_id, coie_id, votes, to_total) from counted marks; null stands for exhausted rankings.
 
-    Both numbers add up over disjoint sets of ballots.
+    Both numbers add up over disjoint sets of ballots, and a contest's `to_total` to its total.
     """
-    papers = papers_of(mask_eliminated(counted_marks(data, contests)))
+    in_total = f"""CASE
+        WHEN choice_no > 0 THEN 0
+        WHEN {IS_PLAIN} THEN 1
+        WHEN {IS_WHOLE} THEN {rankings_where("true")}
+        ELSE {count_marks("m.preference_num = 1")}
+    END"""
     return (
-        choices_of(papers)
-        .groupBy("oie_id", "coie_id")
-        .agg(*exprs("sum(votes) AS votes", "sum(if(in_total, votes, 0)) AS votes_in_total"))
+        choices_of(papers_of(mask_eliminated(marks)))
+        .selectExpr("oie_id", "coie_id", "votes", f"{in_total} AS to_total")
+        .transform(add_up_votes)
+    )
+
+
+def add_up_votes(votes: DataFrame) -> DataFrame:
+    """Merge the `candidate_votes` of different ballots."""
+    return votes.groupBy("oie_id", "coie_id").agg(
+        *exprs("sum(votes) AS votes", "sum(to_total) AS to_total")
     )
 
 
 def with_shares(data: ElectionData, votes: DataFrame) -> DataFrame:
     """Turn `candidate_votes` into the tally. Exhausted rankings count only toward the total."""
     return (
-        votes.selectExpr("*", "sum(votes_in_total) OVER (PARTITION BY oie_id) AS total")
-        .where("total > 0")
+        votes.selectExpr("*", "sum(to_total) OVER (PARTITION BY oie_id) AS total")
+        .where("total > 0 AND votes > 0")
         .join(all_candidacies(data).select("coie_id", "candidate_id"), "coie_id")
         .join(all_contests(data), "oie_id")
         .selectExpr(
@@ -47,7 +60,7 @@ def with_shares(data: ElectionData, votes: DataFrame) -> DataFrame:
 
 def live_tally(data: ElectionData, contests: DataFrame) -> DataFrame:
     """Votes and share of each candidacy that has votes, in the given contests."""
-    return with_shares(data, candidate_votes(data, contests))
+    return with_shares(data, candidate_votes(counted_marks(data, contests)))
 
 
 def as_round(tally: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def _sums_by_set(claims: DataFrame, fields: DataFrame) -> GroupedData:
             aggregate(ahead, 0, (bits, id) -> bits | shiftleft(1, {place('id')})) AS ahead,
             weight AS votes)),
         (terms, o) -> flatten(transform(o.marks, m -> transform(terms, t -> struct(
-            t.ahead | shiftleft(1, {place('m.coie_id')}) AS ahead, t.votes * m.copies AS votes)))))"""
+            t.ahead | shiftleft(1, {place('m.coie_id')}) AS ahead,
+            t.votes * m.copies AS votes)))))"""
     contest = ("oie_id", "total", "width", "is_pooled")
     sums = (
         claims.join(broadcast_if_few(fields), "oie_id")
@@ -152,7 +153,7 @@ class _Orders:
                 together[below] = np.minimum(together[below], along)
 
     def margin(self, needs_half: bool) -> int:
-        """The leader can be eliminated, be caught by a rival who has half, or fall short of half."""
+        """The leader can go out, be caught by a rival who has half, or fall short of half."""
         behind = np.maximum(self.fewest[:, :1] - self.most, self.total - 2 * self.most)
         caught = behind[:, 1:].min(axis=1, where=self.stands[:, 1:], initial=_OUT_OF_REACH)
         eliminated = np.where(self.sets > 1, self.removal[:, 0], _OUT_OF_REACH)
@@ -193,7 +194,7 @@ class _Orders:
         return np.hstack([np.broadcast_arrays(*need) for need in needs])
 
     def _gap(self, stronger: int, weaker: int, smallest: int, largest: int) -> int:
-        """The least lead of one over the other, in all sets between the smallest and the largest."""
+        """The least lead of one over the other, in any set from the smallest to the largest."""
         if weaker == _HALF:
             return 2 * self.fewest[largest, stronger] - self.total
         if stronger == _HALF:

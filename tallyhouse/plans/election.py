@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.contests import close, contests_of, open_elections
-from tallyhouse.operators.intake import screen_ballots
 from tallyhouse.operators.report import roster_with_results
 from tallyhouse.plans.counting import store_count
-from tallyhouse.plans.intake import commit_screened
+from tallyhouse.plans.intake import commit_ballots
 from tallyhouse.sources.store import Store
 
 REPORT = "election_report"
@@ -30,7 +29,7 @@ def run_election(spark: SparkSession, source: str, target: str | None = None) ->
 def conduct(store: Store, incoming: DataFrame) -> DataFrame:
     """The steps of `run_election`, for ballots from anywhere."""
     if "recorded" not in store.progress:
-        commit_screened(store, screen_ballots(store.tables(), incoming), {"recorded": True})
+        commit_ballots(store, store.tables(), incoming, {"recorded": True})
     if "closed" not in store.progress:
         data = store.tables()
         elections = open_elections(data)

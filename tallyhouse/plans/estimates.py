@@ -21,7 +21,7 @@ from tallyhouse.operators.marks import (
     marks_with_contest,
     thin_crowded_ballots,
 )
-from tallyhouse.operators.papers import papers_of, rankings_of
+from tallyhouse.operators.papers import merged_rankings, papers_of
 from tallyhouse.operators.runoff import LEADER, contest_profile, run_off
 from tallyhouse.sources.store import open_tables
 from tallyhouse.sources.tables import Source
@@ -63,7 +63,8 @@ def frequent_rankings(spark: SparkSession, source: Source, min_percent: int = 2)
     be applied, so there is nothing left for one to save.
     """
     data = open_tables(spark, source)
-    rankings = materialize(rankings_of(contest_profile(data, all_contests(data))).where("in_total"))
+    rankings = merged_rankings(contest_profile(data, all_contests(data)))
+    rankings = materialize(rankings.where("in_total"))
     totals = rankings.groupBy("oie_id").agg(F.expr("sum(weight) AS total"))
     return (
         rankings.join(lookup(totals), "oie_id")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import exprs
-from tallyhouse.operators.frames import lookup, materialize
-from tallyhouse.operators.intake import ACCEPTED, gate_loads, number_marks, screen_ballots
+from tallyhouse.operators.frames import lookup
+from tallyhouse.operators.intake import ACCEPTED, gate_loads, screen_ballots, unnest_marks
 from tallyhouse.operators.marks import headers
-from tallyhouse.operators.numbering import largest_id, number_rows
+from tallyhouse.operators.numbering import largest_id, number_in_place, number_rows, sort_in_ranges
+from tallyhouse.sources.schemas import INCOMING_BALLOT
 from tallyhouse.sources.store import Store, open_tables
 from tallyhouse.sources.tables import ElectionData, Source
 
@@ -57,43 +58,50 @@ def record_ballots(spark: SparkSession, source: str, target: str | None = None)
     """
     store = Store.for_job(spark, source, target)
     data = store.tables()
-    added = commit_screened(store, screen_ballots(data, data.incoming_ballot))
+    added = commit_ballots(store, data, data.incoming_ballot)
     marks = added.ballot_pref.withColumnRenamed("id", "mark_id")
     return headers(added).join(marks, "ballot_id", "left")
 
 
-def commit_screened(
-    store: Store, screened: DataFrame, progress: Mapping[str, Any] | None = None
+def commit_ballots(
+    store: Store, data: ElectionData, incoming: DataFrame, progress: Mapping[str, Any] | None = None
 ) -> ElectionData:
-    """Commit the headers, marks and quarantine of screened ballots together.
+    """Screen ballots against the store's `data`, and commit headers, marks and quarantine together.
 
     A ballot that this store has recorded adds nothing when it comes again. One that it has refused
     is screened anew, but quarantined only once. Returns the rows that were added.
     """
-    screened = materialize(screened.drop("n_deliveries", "n_marks"))
-    also = {QUARANTINE: _newly_refused(store, screened)}
+    screened = sort_in_ranges(screen_ballots(data, incoming), ["id"])
+    also = {QUARANTINE: _newly_refused(store, data, screened)}
     return _append_ballots(store, screened.where(ACCEPTED), also, progress or {})
 
 
-def _newly_refused(store: Store, screened: DataFrame) -> DataFrame:
-    refused = screened.where(f"NOT {ACCEPTED}")
-    for seen in (RECEIPTS, QUARANTINE):
-        if store.paths(seen):
-            refused = refused.join(store.read(seen), "id", "left_anti")
+def intake_logs(store: Store) -> list[str]:
+    """The names of the tables in which the store has noted the ballots it has seen so far."""
+    return [name for name in (RECEIPTS, QUARANTINE) if store.paths(name)]
+
+
+def _newly_refused(store: Store, data: ElectionData, screened: DataFrame) -> DataFrame:
+    refused = screened.where(f"NOT {ACCEPTED}").select(*INCOMING_BALLOT.columns, "status")
+    for seen in intake_logs(store):
+        refused = refused.join(data[seen], "id", "left_anti")
     return refused
 
 
 def _append_ballots(
     store: Store, ballots: DataFrame, also: Mapping[str, DataFrame], progress: Mapping[str, Any]
 ) -> ElectionData:
-    """The last mark id is noted with the commit, so the next one needn't scan all marks for it."""
+    """Append ballots that lie in sorted ranges, so that their marks are numbered without a shuffle.
+
+    The last mark id is noted with the commit, so the next one needn't scan all marks for it.
+    """
     last_id = store.progress.get("last_mark_id")
     if last_id is None:
         last_id = largest_id(store.read("ballot_pref"))
-    marks = number_marks(ballots, after=last_id)
+    marks, last_id = number_in_place(unnest_marks(ballots, "_range"), "id", last_id + 1)
     return store.commit(
         append={"ballot": ballots, "ballot_pref": marks, RECEIPTS: ballots.select("id"), **also},
-        progress={**progress, "last_mark_id": largest_id(marks, default=last_id)},
+        progress={**progress, "last_mark_id": last_id},
     )
 
 
@@ -106,24 +114,24 @@ def load_in_batches(store: Store, commits: int) -> Iterator[int]:
     """
     if "load_commits_done" not in store.progress:
         data = store.tables()
-        screened = screen_ballots(data, data.incoming_ballot).drop("n_deliveries", "n_marks")
-        screened = materialize(screened)
+        screened = screen_ballots(data, data.incoming_ballot)
+        screened = sort_in_ranges(screened, ["load_id", "commit_every", "id"])
         store.commit(
             replace={_LOAD_PLAN: _plan_batches(screened.where(ACCEPTED), commits)},
-            append={QUARANTINE: _newly_refused(store, screened)},
+            append={QUARANTINE: _newly_refused(store, data, screened)},
             progress={"load_commits_done": 0},
         )
     plan = store.read(_LOAD_PLAN)
     pending = plan.where(f"commit_no > {store.progress['load_commits_done']}")
     for commit_no in pending.agg(F.sort_array(F.collect_set("commit_no"))).first()[0]:
-        ballots = plan.where(f"commit_no = {commit_no}")
+        ballots = sort_in_ranges(plan.where(f"commit_no = {commit_no}"), ["id"])
         _append_ballots(store, ballots, {}, {"load_commits_done": commit_no})
         yield commit_no
 
 
 def _plan_batches(accepted: DataFrame, commits: int) -> DataFrame:
     """Add `batch_no` and `commit_no`. A huge load is numbered across many tasks like the rest."""
-    ballots = number_rows(accepted, ["load_id", "commit_every", "id"], "place", start=0)
+    ballots, last_place = number_in_place(accepted, "place", start=0)
     ballots = ballots.selectExpr("*", "struct(load_id, commit_every) AS load")
     loads = ballots.groupBy("load").agg(*exprs("min(place) AS first", "max(place) + 1 AS beyond"))
     # A batch goes to the commit in whose even share of all ballots its middle lies.
@@ -133,9 +141,9 @@ def _plan_batches(accepted: DataFrame, commits: int) -> DataFrame:
         .selectExpr("*", "(place - first) DIV commit_every + 1 AS batch_no")
         .selectExpr("*", "first + (batch_no - 1) * commit_every AS batch_start")
         .selectExpr(
-            *accepted.drop("status").columns,
+            *INCOMING_BALLOT.columns,
             "batch_no",
-            f"int(ceil({middle} * {commits:d} / {max(ballots.count(), 1)})) AS commit_no",
+            f"int(ceil({middle} * {commits:d} / {max(last_place + 1, 1)})) AS commit_no",
         )
     )
 

@@ -104,10 +104,10 @@ def identical_ballot_runs(spark: SparkSession, source: Source, min_ballots: int
 
 
 def precinct_outliers(spark: SparkSession, source: Source, min_marks: int = 30) -> DataFrame:
-    """How far a precinct's first choices stray from the contest's: chi-square per degree of freedom.
+    """Score how far a precinct's first choices stray from those of the whole contest.
 
-    A candidacy without a mark in the precinct adds just its expected count, so all of those are
-    added in one term and need no rows.
+    The score is chi-square per degree of freedom. A candidacy without a mark in the precinct adds
+    just its expected count, so all of those are added in one term and need no rows.
     """
     data = open_tables(spark, source)
     by_precinct = with_contest(data, first_choices_by(data, precinctinfo="precinctinfo"))

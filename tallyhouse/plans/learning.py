@@ -78,7 +78,9 @@ def precinct_blocs(
     )
 
 
-def predict_second_choice(spark: SparkSession, source: Source, hold_out_every: int = 5) -> DataFrame:
+def predict_second_choice(
+    spark: SparkSession, source: Source, hold_out_every: int = 5
+) -> DataFrame:
     """Predict the next choice of held-out clean papers from their first, to forecast transfers.
 
     The prediction is what most training papers with that first choice did. Where there are few of
@@ -181,8 +183,9 @@ def project_from_early_votes(
         with_contest(data, first_choices_by(data, cast_day="date(cast_timestamp)"))
         .join(all_contests(data), "oie_id")
         .join(all_elections(data), "election_id")
+        .selectExpr("*", "cast_day < poll_date AS is_early")
         .groupBy("coie_id")
-        .agg(*exprs("sum(n_marks) AS n_all", "sum(if(cast_day < poll_date, n_marks, 0)) AS n_early"))
+        .agg(*exprs("sum(n_marks) AS n_all", "sum(if(is_early, n_marks, 0)) AS n_early"))
     )
     shares = materialize(
         candidacies_of(data, closed_contests(data))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.papers import IS_PLAIN
 from tallyhouse.functions.values import published_share, round_number
 from tallyhouse.operators.contests import all_candidacies, all_contests, closed_contests
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.jurisdictions import jurisdictions_of_type
 from tallyhouse.operators.marks import counted_marks, headers
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.papers import papers_of
@@ -16,7 +20,7 @@ from tallyhouse.operators.results import current_results
 from tallyhouse.operators.tally import live_tally
 from tallyhouse.session import concurrently, new_folder
 from tallyhouse.sources import exports
-from tallyhouse.sources.schemas import RECORDED_TABLES
+from tallyhouse.sources.schemas import JURISDICTION_TYPES, RECORDED_TABLES
 from tallyhouse.sources.store import open_tables
 from tallyhouse.sources.tables import ElectionData, Source
 
@@ -66,9 +70,15 @@ def all_rounds_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def register_views(data: ElectionData) -> None:
-    """Offer the tables to SQL, with the live tally and the report as views that store nothing."""
+    """Offer the tables to SQL, along with views that store nothing.
+
+    `veffectiveballot` is the live tally and `vresultspivot` the report. `county`, `city` and
+    `state` are the jurisdictions of each type.
+    """
     for table in RECORDED_TABLES:
         data[table.name].createOrReplaceTempView(table.name)
+    for kind in JURISDICTION_TYPES:
+        jurisdictions_of_type(data, kind).createOrReplaceTempView(kind)
     live_tally(data, all_contests(data)).createOrReplaceTempView("veffectiveballot")
     roster_with_results(data, all_contests(data)).createOrReplaceTempView("vresultspivot")
 
@@ -85,7 +95,7 @@ def export_tables_json(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    tables: tuple[str, ...] = ("jurisdiction", "ballot"),
+    tables: Sequence[str] = ("jurisdiction", "ballot"),
 ) -> DataFrame:
     """Write each table to a folder of JSON lines for web clients, and return the files' values."""
     data = open_tables(spark, source)
@@ -110,24 +120,19 @@ def export_cast_vote_records(
     data = open_tables(spark, source)
     target = target or new_folder(spark, "cast-vote-records")
     contests = closed_contests(data)
-    # Marks are sorted by rank, so those of one rank are a slice of the array.
     ranks = [
         f"""if(
-            array_contains(ranks, {rank}),
-            array_join(slice(
-                ids,
-                int(array_position(ranks, {rank})),
-                size(ranks) - size(array_remove(ranks, {rank}))), '|'),
-            NULL) AS {column}"""
+            is_plain,
+            string(get(marks, {rank - 1}).coie_id),
+            nullif(array_join(filter(marks, m -> m.preference_num = {rank}).coie_id, '|'), '')
+        ) AS {column}"""
         for rank, column in exports.RANK_COLUMNS.items()
     ]
     records = (
         papers_of(counted_marks(data, contests).where("ballot_id IS NOT NULL"))
+        .selectExpr("*", f"{IS_PLAIN} AS is_plain")
         .join(headers(data), "ballot_id", "left")
         .join(contests, "oie_id")
-        .selectExpr(
-            "*", "marks.preference_num AS ranks", "CAST(marks.coie_id AS array<string>) AS ids"
-        )
         .selectExpr("election_id", "oie_id", "ballot_id", "precinctinfo", *ranks)
     )
     exports.write_cast_vote_records(records, target)

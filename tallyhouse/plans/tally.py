@@ -11,7 +11,7 @@ from tallyhouse.operators.contests import all_contests
 from tallyhouse.operators.frames import lookup, materialize
 from tallyhouse.operators.marks import counted_marks, mask_eliminated
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.papers import choices_of, papers_of, rankings_of
+from tallyhouse.operators.papers import choices_of, merged_rankings, papers_of, rankings_of
 from tallyhouse.operators.runoff import contest_profile
 from tallyhouse.operators.tally import as_round, live_tally
 from tallyhouse.sources.store import Store, open_tables
@@ -25,7 +25,9 @@ def ballot_rankings(spark: SparkSession, source: Source) -> DataFrame:
     each rank, and without rank 1 one per mark, outside the total. So a ballot can count repeatedly.
     """
     data = open_tables(spark, source)
-    return rankings_of(papers_of(counted_marks(data, all_contests(data))), "ballot_id")
+    return rankings_of(papers_of(counted_marks(data, all_contests(data)))).select(
+        "ballot_id", "oie_id", "ranking", "in_total", "weight"
+    )
 
 
 def ranking_profile(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -36,7 +38,7 @@ def ranking_profile(spark: SparkSession, source: str, target: str | None = None)
     """
     store = Store.for_job(spark, source, target)
     data = store.tables()
-    rankings = materialize(rankings_of(contest_profile(data, all_contests(data))))
+    rankings = materialize(merged_rankings(contest_profile(data, all_contests(data))))
     at_least_as_heavy = "sum(count) OVER (PARTITION BY oie_id ORDER BY weight DESC)"
     places = (
         rankings.groupBy("oie_id", "weight")
@@ -55,8 +57,8 @@ def effective_choices(spark: SparkSession, source: Source) -> DataFrame:
     papers = papers_of(mask_eliminated(counted_marks(data, all_contests(data))))
     return (
         choices_of(papers)
-        .groupBy("ballot_id", "oie_id", "coie_id", "preference_num")
-        .agg(F.expr("sum(votes) AS weight"))
+        .where("votes > 0")
+        .selectExpr("ballot_id", "oie_id", "coie_id", "preference_num", "votes AS weight")
     )
 
 

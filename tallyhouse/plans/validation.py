@@ -74,14 +74,9 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every foreign key that finds no parent row, with the `missing_id`. A null passes."""
     data = open_tables(spark, source)
     return union_all(
-        constraints.orphans(data[table.name], key, data[key.parent]).selectExpr(
-            f"'{table.name}' AS table_name",
-            "id AS row_id",
-            f"'{key.name}' AS column_name",
-            f"{key.name} AS missing_id",
-        )
+        constraints.orphans(data, table).select("table_name", "row_id", "column_name", "missing_id")
         for table in RECORDED_TABLES
-        for key in table.foreign_keys
+        if table.foreign_keys
     )
 
 

@@ -44,10 +44,3 @@ class Location:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri())
-
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
-
-    def move_to(self, path: str) -> None:
-        if not self._files.rename(self._path, self._path_class(path)):
-            raise OSError(f"Could not move {self.uri()} to {path}.")

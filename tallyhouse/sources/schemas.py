@@ -31,12 +31,16 @@ class Check:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. No two rows may agree in all `unique` columns, unless one of these is null."""
+    """A table. No two rows may agree in all `unique` columns, unless one of these is null.
+
+    It `is_large` if it grows with the electorate.
+    """
 
     name: str
     fields: tuple[Field, ...]
     unique: tuple[str, ...] = ()
     checks: tuple[Check, ...] = ()
+    is_large: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -58,6 +62,8 @@ def _jurisdiction_key(kind: str) -> Field:
 
 _ID = Field("id", "bigint")
 
+JURISDICTION_TYPES = ("county", "city", "state")
+
 JURISDICTION = Table(
     "jurisdiction",
     (
@@ -109,9 +115,7 @@ OFFICE = Table(
     (
         _ID,
         Field("office_name", "string", width=80),
-        _jurisdiction_key("county"),
-        _jurisdiction_key("city"),
-        _jurisdiction_key("state"),
+        *map(_jurisdiction_key, JURISDICTION_TYPES),
         Field("positions_num", "int"),
         Field("election_id", "bigint"),
     ),
@@ -165,6 +169,7 @@ BALLOT = Table(
         Field("precinctinfo", "string"),
         Field("cast_timestamp", "timestamp_ntz"),
     ),
+    is_large=True,
 )
 
 BALLOT_PREF = Table(
@@ -176,6 +181,7 @@ BALLOT_PREF = Table(
         Field("candidate_oie_id", "bigint", parent="candidate_oie"),
     ),
     unique=("ballot_id", "candidate_oie_id"),
+    is_large=True,
 )
 
 INCOMING_BALLOT = Table(
@@ -192,6 +198,7 @@ INCOMING_BALLOT = Table(
         Field("commit_every", "int"),
         Field("sent_at", "timestamp_ntz"),
     ),
+    is_large=True,
 )
 
 SETUP_FEED = Table(

@@ -1,7 +1,9 @@
 """Structured Streaming jobs.
 
 A `start_...` function takes streaming DataFrames and a store, and returns the running query. Its
-`stream_...` twin replays recorded tables through it and returns the final result.
+`stream_...` twin feeds it Parquet files and returns the result once it has caught up. The files
+come from `<inbox>/<table>`, or without an `inbox` from a replay of the source's table. With
+`every`, such as '1 minute', the job keeps looking for new files until it is stopped.
 
 There are no watermarks: a vote must count however late it comes, and a copy must be recognised
 however late it comes. State therefore lasts as long as the job, and is kept on disk.

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.session import concurrently, new_folder
-from tallyhouse.sources.files import Location
+from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import TABLES
 from tallyhouse.sources.store import Store
 
 MAX_FILES_PER_BATCH = 10_000
-REPLAY_INSTALMENTS = 3
-
-# A replay deals out rows in stretches of this length, so most neighbours stay together.
-_ROWS_PER_STRETCH = 64
+REPLAY_BATCHES = 3
 
 
 def read_inbox(
@@ -33,53 +30,55 @@ def read_inbox(
     )
 
 
-def merge_nearby_copies(stream: DataFrame, *key: str) -> DataFrame:
-    """Keep one row per key of each Arrow batch, with the number of its `copies`.
+def first_deliveries(ballots: DataFrame) -> DataFrame:
+    """Each ballot once, however often and late it comes. The state holds only the ids.
 
-    Spark's stateful operators, aggregation aside, shuffle every input row. Without this step, a
-    flood of copies of one row would all land in one task.
+    Spark's stateful operators, aggregation aside, shuffle every input row. Copies within one Arrow
+    batch are therefore dropped beforehand, or a flood of them would all land in one task.
     """
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = np.column_stack([np.from_dlpack(batch[column]) for column in key])
-            order = np.lexsort(keys.T)
-            is_new = np.ones(len(order), dtype=bool)
-            is_new[1:] = (keys[order[1:]] != keys[order[:-1]]).any(axis=1)
-            starts = np.flatnonzero(is_new)
-            copies = np.diff(starts, append=len(order))
-            yield batch.take(order[starts]).append_column("copies", pa.array(copies))
-
-    schema = StructType([*stream.schema.fields, StructField("copies", LongType())])
-    return stream.mapInArrow(merge, schema)
+            yield batch.take(np.unique(batch["id"].to_numpy(), return_index=True)[1])
 
-
-def first_deliveries(ballots: DataFrame) -> DataFrame:
-    """Each ballot once, however often and late it comes. The state holds only the ids."""
-    return merge_nearby_copies(ballots, "id").drop("copies").dropDuplicates(["id"])
+    return ballots.mapInArrow(drop_nearby_copies, ballots.schema).dropDuplicates(["id"])
 
 
-def replay(store: Store, start: Callable[..., StreamingQuery], *tables: str) -> None:
-    """Feed whole recorded tables to a streaming job in instalments, to rehearse or to backfill.
+def feed(
+    store: Store,
+    start: Callable[..., StreamingQuery],
+    tables: Sequence[str],
+    inbox: str | None = None,
+    every: str | None = None,
+) -> None:
+    """Run a streaming job on the files in `<inbox>/<table>`, until it has caught up or for good.
 
-    The job is stopped after each instalment and started again from its checkpoint.
+    Without an inbox, the store's whole tables are replayed in several batches, to rehearse or to
+    backfill. Either way, a job that was stopped goes on where it was.
     """
-    spark = store.spark
-    if store.version:
-        raise ValueError(f"A replay needs a new target, but {store.folder} is in use.")
-    work = new_folder(spark, "replay")
-
-    def stage(table: str) -> DataFrame:
-        instalment = f"(_metadata.row_index DIV {_ROWS_PER_STRETCH}) % {REPLAY_INSTALMENTS}"
-        rows = store.read(table).selectExpr("*", f"{instalment} AS instalment")
-        rows.write.partitionBy("instalment").parquet(f"{work}/waiting/{table}")
-        Location(spark, f"{work}/inbox/{table}").make_folder()
-        return read_inbox(spark, table, f"{work}/inbox/{table}")
-
-    streams = concurrently(spark, stage, tables)
-    for number in range(REPLAY_INSTALMENTS):
-        for table in tables:
-            waiting = Location(spark, f"{work}/waiting/{table}/instalment={number}")
-            if waiting.exists():
-                waiting.move_to(f"{work}/inbox/{table}/{number}")
-        start(store, *streams).awaitTermination()
+    if inbox:
+        streams = [read_inbox(store.spark, table, f"{inbox}/{table}") for table in tables]
+    else:
+        streams = _replay(store, tables)
+    start(store, *streams, every).awaitTermination()
+
+
+def _replay(store: Store, tables: Sequence[str]) -> list[DataFrame]:
+    """Where the files lie is noted in the store, since a restart must find the same ones."""
+    inboxes = dict(store.progress.get("replay_inboxes", {}))
+    if new := [table for table in tables if table not in inboxes]:
+        inboxes.update(zip(new, concurrently(store.spark, partial(_as_inbox, store), new)))
+        store.commit(progress={"replay_inboxes": inboxes})
+    return [read_inbox(store.spark, table, *inboxes[table]) for table in tables]
+
+
+def _as_inbox(store: Store, table: str) -> tuple[str, int]:
+    """A folder with the table's rows, and the files per batch. It is a copy only if it must be."""
+    rows, (folder, *more_folders) = store.read(table), store.paths(table)
+    n_files = len(rows.inputFiles())
+    if more_folders or n_files < REPLAY_BATCHES:
+        folder = store.new_path(f"_replay/{table}")
+        per_file = math.ceil(rows.count() / REPLAY_BATCHES)
+        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+        n_files = len(store.spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return folder, min(math.ceil(n_files / REPLAY_BATCHES), MAX_FILES_PER_BATCH)

@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.values import exprs
-from tallyhouse.operators.contests import contests_of, open_elections
+from tallyhouse.operators.contests import candidacies_of, contests_of, open_elections
 from tallyhouse.operators.frames import materialize
-from tallyhouse.operators.intake import ACCEPTED, screen_batch, unnest_marks
-from tallyhouse.operators.tally import candidate_votes, with_shares
-from tallyhouse.plans.intake import QUARANTINE, commit_screened
+from tallyhouse.operators.intake import ACCEPTED, narrow_to_batch, screen_ballots, unnest_marks
+from tallyhouse.operators.marks import (
+    all_marks,
+    counted_marks,
+    marks_in_rank_range,
+    marks_with_contest,
+)
+from tallyhouse.operators.tally import add_up_votes, candidate_votes, with_shares
+from tallyhouse.plans.intake import QUARANTINE, commit_ballots, intake_logs
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import ElectionData
-from tallyhouse.streaming.arrivals import first_deliveries, replay
+from tallyhouse.streaming.arrivals import feed, first_deliveries
 from tallyhouse.streaming.sinks import start_writer
 
 LIVE_TALLY = "live_tally"
@@ -30,19 +34,28 @@ def start_ballot_intake(
     """Record ballots batch by batch, and quarantine the refused ones with their reason.
 
     Every batch is screened against the store as it is then. Closing an election in the same store
-    thus stops its intake from the next commit on, even for a batch that is under way.
+    thus stops its intake from the next commit on, even for a batch that is under way. The store
+    also tells late copies from new ballots, so the query keeps no state.
     """
 
     def record(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
-        commit_screened(store, screen_batch(store.tables(), batch), progress)
+        batch = materialize(batch)
+        data = narrow_to_batch(store.tables(), batch, "ballot", *intake_logs(store))
+        commit_ballots(store, data, batch, progress)
 
-    return start_writer(store, "ballot_intake", first_deliveries(incoming), record, every)
+    return start_writer(store, "ballot_intake", incoming, record, every)
 
 
-def stream_ballot_intake(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replay the incoming ballots into the intake; give each one's status and marks written."""
+def stream_ballot_intake(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Run the intake, and return each ballot's status and the number of marks written for it."""
     store = Store.for_job(spark, source, target)
-    replay(store, start_ballot_intake, "incoming_ballot")
+    feed(store, start_ballot_intake, ["incoming_ballot"], inbox, every)
     marks = store.read_own("ballot_pref").groupBy(F.expr("ballot_id AS id")).count()
     accepted = (
         store.read_own("ballot")
@@ -63,35 +76,37 @@ def start_live_tally(store: Store, incoming: DataFrame, every: str | None = None
     Give the job a store of its own: there the recorded ballots stay as they were at its start, so
     it doesn't matter whether the intake sees a ballot first.
     """
+    data = store.tables()
+    contests = contests_of(data, open_elections(data))
     if "live_tally_started" not in store.progress:
-        _publish_tally(store, _open_votes(store.tables()), {})
+        _publish_tally(store, candidate_votes(counted_marks(data, contests)), {})
 
     def add(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
-        data = store.tables()
-        marks = unnest_marks(screen_batch(data, batch).where(ACCEPTED))
-        votes = (
-            data[_LIVE_VOTES]
-            .unionByName(_open_votes(data.replace(ballot_pref=marks)))
-            .groupBy("oie_id", "coie_id")
-            .agg(*exprs("sum(votes) AS votes", "sum(votes_in_total) AS votes_in_total"))
-        )
-        _publish_tally(store, votes, progress)
+        batch = materialize(batch)
+        accepted = screen_ballots(narrow_to_batch(data, batch, "ballot"), batch).where(ACCEPTED)
+        # An accepted ballot marks no candidacy twice, so none is crowded.
+        marks = all_marks(data.replace(ballot_pref=unnest_marks(accepted, "1L AS copies")))
+        marks = marks_with_contest(marks_in_rank_range(marks), candidacies_of(data, contests))
+        votes = store.read(_LIVE_VOTES).unionByName(candidate_votes(marks))
+        _publish_tally(store, add_up_votes(votes), progress)
 
     return start_writer(store, LIVE_TALLY, first_deliveries(incoming), add, every)
 
 
-def _open_votes(data: ElectionData) -> DataFrame:
-    return candidate_votes(data, contests_of(data, open_elections(data)))
-
-
 def _publish_tally(store: Store, votes: DataFrame, progress: Mapping[str, int]) -> None:
     votes = materialize(votes)
     tables = {_LIVE_VOTES: votes, LIVE_TALLY: with_shares(store.tables(), votes)}
     store.commit(replace=tables, progress={**progress, "live_tally_started": True})
 
 
-def stream_live_tally(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replay the incoming ballots into the live tally, and return its last state."""
+def stream_live_tally(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the tally of open elections current while ballots arrive, and return its last state."""
     store = Store.for_job(spark, source, target)
-    replay(store, start_live_tally, "incoming_ballot")
+    feed(store, start_live_tally, ["incoming_ballot"], inbox, every)
     return store.read(LIVE_TALLY)

@@ -6,16 +6,18 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyhouse.operators.contests import all_contests, candidacies_of, with_contest
+from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.marks import all_marks, headers, marks_in_rank_range, marks_with_contest
-from tallyhouse.operators.papers import papers_of, profile_of, rankings_of
+from tallyhouse.operators.papers import merged_rankings, papers_of, profile_of
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.arrivals import merge_nearby_copies, replay
+from tallyhouse.streaming.arrivals import feed
 from tallyhouse.streaming.sinks import RunningTable, start_writer
 
 RANKING_PROFILE = RunningTable(
@@ -39,6 +41,8 @@ _BLOCK_BITS = 10
 _PAPER = ["has_ballot", "ballot_id", "oie_id"]
 _MARK = [*_PAPER, "preference_num", "coie_id"]
 _HELD = [*_MARK, "copies"]
+_HELD_SCHEMA = ", ".join(f"{column} bigint" for column in _HELD)
+_BUNDLE_SCHEMA = "ballot_id bigint, coie_id array<bigint>, copies array<bigint>"
 
 
 def start_ranking_profile(
@@ -51,19 +55,19 @@ def start_ranking_profile(
     data = store.tables().replace(ballot_pref=marks)
     candidacies = candidacies_of(data, all_contests(data))
     counted = marks_with_contest(marks_in_rank_range(all_marks(data)), candidacies).selectExpr(
-        "int(ballot_id IS NOT NULL) AS has_ballot",
+        "bigint(ballot_id IS NOT NULL) AS has_ballot",
         "coalesce(ballot_id, 0) AS ballot_id",
         "oie_id",
-        "preference_num",
+        "bigint(preference_num) AS preference_num",
         "coie_id",
     )
     revisions = (
-        merge_nearby_copies(counted, *_MARK)
+        counted.mapInArrow(_merge_nearby_copies, _HELD_SCHEMA)
         .selectExpr("*", f"if(has_ballot = 1, ballot_id >> {_BLOCK_BITS}, 0) AS block")
         .groupBy("has_ballot", "block")
         .applyInPandasWithState(
             _revise_papers,
-            outputStructType=", ".join(f"{column} bigint" for column in (*_HELD, "sign")),
+            outputStructType=f"{_HELD_SCHEMA}, sign bigint",
             stateStructType="marks binary",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
@@ -73,29 +77,44 @@ def start_ranking_profile(
     def update(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
         revised = batch.withColumn("ballot_id", F.expr("if(has_ballot = 1, ballot_id, NULL)"))
         papers = papers_of(revised, "sign").withColumn("papers", F.col("sign"))
-        RANKING_PROFILE.update(store, rankings_of(profile_of(papers)), progress)
+        RANKING_PROFILE.update(store, merged_rankings(profile_of(papers)), progress)
 
     return start_writer(store, RANKING_PROFILE.name, revisions, update, every)
 
 
+def _merge_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the `copies` of each row within an Arrow batch, so that no ballot id floods a task."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        counted = distinct.aggregate([([], "count_all")])
+        yield from counted.rename_columns({"count_all": "copies"}).to_batches()
+
+
 def _revise_papers(
     block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Emit the marks of each touched paper as they were, with sign -1, and as they are, with 1."""
+    held = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8").reshape(-1, len(_HELD))
+    # Each row is a mark, its copies now, and its copies before this batch.
+    marks = np.column_stack([held, held[:, -1]])
+    for chunk in arrivals:
+        new = np.column_stack([*(chunk[name] for name in _HELD), np.zeros(len(chunk), np.int64)])
+        marks = np.vstack([marks, new])
+        marks = marks[np.lexsort(marks[:, : len(_MARK)].T[::-1])]
+        starts = np.flatnonzero(_starts_group(marks[:, : len(_MARK)]))
+        marks = np.hstack([marks[starts, :-2], np.add.reduceat(marks[:, -2:], starts)])
+    state.update((marks[:, :-1].astype("<i8").tobytes(),))
 
-    def merged(*frames: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat(frames).groupby(_MARK, as_index=False, sort=False).sum()
+    paper_no = _starts_group(marks[:, : len(_PAPER)]).cumsum()
+    touched = marks[np.isin(paper_no, paper_no[marks[:, -2] > marks[:, -1]])]
+    before = np.delete(touched[touched[:, -1] > 0], -2, axis=1)
+    signs = np.repeat([-1, 1], [len(before), len(touched)])
+    rows = np.column_stack([np.vstack([before, touched[:, :-1]]), signs])
+    yield pd.DataFrame(rows, columns=[*_HELD, "sign"])
 
-    saved = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8")
-    held = pd.DataFrame(saved.reshape(-1, len(_HELD)), columns=_HELD)
-    new = held[:0]
-    for chunk in arrivals:
-        new = merged(new, chunk[_HELD])
-    touched = pd.MultiIndex.from_frame(held[_PAPER]).isin(pd.MultiIndex.from_frame(new[_PAPER]))
-    before = held[touched]
-    after = merged(before, new)
-    state.update((pd.concat([held[~touched], after]).to_numpy(dtype="<i8").tobytes(),))
-    yield pd.concat([before.assign(sign=-1), after.assign(sign=1)])
+
+def _starts_group(sorted_keys: np.ndarray) -> np.ndarray:
+    return np.append(True, (sorted_keys[1:] != sorted_keys[:-1]).any(axis=1))
 
 
 def start_precinct_first_choices(
@@ -103,33 +122,54 @@ def start_precinct_first_choices(
 ) -> StreamingQuery:
     """Count first choices by precinct. A mark counts once it and its header have both come."""
     data = store.tables().replace(ballot=ballots, ballot_pref=marks)
-    firsts = with_contest(data, all_marks(data)).where("preference_num = 1 AND ballot_id IS NOT NULL")
-    matched = merge_nearby_copies(
-        firsts.select("ballot_id", "oie_id", "coie_id"), "ballot_id", "coie_id"
-    ).join(headers(data).select("ballot_id", "precinctinfo"), "ballot_id")
+    matched = (
+        all_marks(data)
+        .where("preference_num = 1 AND ballot_id IS NOT NULL")
+        .select("ballot_id", "coie_id")
+        .mapInArrow(_bundle_by_ballot, _BUNDLE_SCHEMA)
+        .join(headers(data).select("ballot_id", "precinctinfo"), "ballot_id")
+    )
 
     def update(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
-        counts = batch.groupBy(*PRECINCT_FIRST_CHOICES.keys).agg(
-            F.expr("sum(copies) AS first_choices")
+        counts = (
+            batch.selectExpr("precinctinfo", "inline(arrays_zip(coie_id, copies))")
+            .groupBy("precinctinfo", "coie_id")
+            .agg(F.expr("sum(copies) AS first_choices"))
         )
-        PRECINCT_FIRST_CHOICES.update(store, counts, progress)
+        PRECINCT_FIRST_CHOICES.update(store, with_contest(data, materialize(counts)), progress)
 
     return start_writer(store, PRECINCT_FIRST_CHOICES.name, matched, update, every)
 
 
+def _bundle_by_ballot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for a ballot's marks within an Arrow batch, since the join pays for each row."""
+    for batch in _merge_nearby_copies(batches):
+        ballots = pa.table(batch).group_by("ballot_id", use_threads=False)
+        bundles = ballots.aggregate([("coie_id", "list"), ("copies", "list")])
+        yield from bundles.rename_columns(batch.column_names).to_batches()
+
+
 def stream_ranking_profile(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Replay the recorded marks into the live ranking profile, and return its last state."""
+    """Keep the weighted rankings current while single marks arrive, and return their last state."""
     store = Store.for_job(spark, source, target)
-    replay(store, start_ranking_profile, "ballot_pref")
+    feed(store, start_ranking_profile, ["ballot_pref"], inbox, every)
     return RANKING_PROFILE.read(store)
 
 
 def stream_precinct_first_choices(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Replay headers and marks as two streams into the precinct counts; return their last state."""
+    """Count first choices by precinct from separate streams of headers and marks."""
     store = Store.for_job(spark, source, target)
-    replay(store, start_precinct_first_choices, "ballot", "ballot_pref")
+    feed(store, start_precinct_first_choices, ["ballot", "ballot_pref"], inbox, every)
     return PRECINCT_FIRST_CHOICES.read(store)

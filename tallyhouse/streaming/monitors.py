@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.values import exprs
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.arrivals import first_deliveries, replay
+from tallyhouse.streaming.arrivals import feed, first_deliveries
 from tallyhouse.streaming.sinks import RunningTable, start_writer
 
 HOURLY_TURNOUT = RunningTable(
@@ -128,24 +128,40 @@ def _upsert(
     return start_writer(store, table.name, changes, table.update, every, "update")
 
 
-def stream_hourly_turnout(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replay the incoming ballots into the hourly turnout, and return its last state."""
+def stream_hourly_turnout(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the hourly turnout of each election current, and return its last state."""
     store = Store.for_job(spark, source, target)
-    replay(store, start_hourly_turnout, "incoming_ballot")
+    feed(store, start_hourly_turnout, ["incoming_ballot"], inbox, every)
     return HOURLY_TURNOUT.read(store)
 
 
 def stream_repeat_voter_alerts(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Replay the incoming ballots into the repeat voter alerts, and return their last state."""
+    """Alert on voters who send several ballots for one election, and return the alerts."""
     store = Store.for_job(spark, source, target)
-    replay(store, start_repeat_voter_alerts, "incoming_ballot")
+    feed(store, start_repeat_voter_alerts, ["incoming_ballot"], inbox, every)
     return REPEAT_VOTER_ALERTS.read(store)
 
 
-def stream_load_progress(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replay the incoming ballots into the load progress table, and return its last state."""
+def stream_load_progress(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Track each load against the number of ballots it declared, and return its last state."""
     store = Store.for_job(spark, source, target)
-    replay(store, start_load_progress, "incoming_ballot")
+    feed(store, start_load_progress, ["incoming_ballot"], inbox, every)
     return LOAD_PROGRESS.read(store)
