@@ -6,6 +6,8 @@ votes, next to the contest's `total`. Every kind of count takes its decisions fr
 
 from __future__ import annotations
 
+from tallyhouse.functions.values import let
+
 # Marks above this rank are ignored.
 MAX_RANK = 11
 
@@ -13,9 +15,9 @@ MOST_VOTES = "array_max(tally.votes)"
 FEWEST_VOTES = "array_min(tally.votes)"
 ACTIVE_VOTES = "aggregate(tally, 0L, (n, t) -> n + t.votes)"
 
-LEADERS = f"filter(tally, t -> t.votes = {MOST_VOTES})"
-LAST_PLACE = f"filter(tally, t -> t.votes = {FEWEST_VOTES})"
-ABOVE_LAST_PLACE = f"filter(tally, t -> t.votes > {FEWEST_VOTES})"
+LEADERS = let("most", MOST_VOTES, "filter(tally, t -> t.votes = most)")
+LAST_PLACE = let("fewest", FEWEST_VOTES, "filter(tally, t -> t.votes = fewest)")
+ABOVE_LAST_PLACE = let("fewest", FEWEST_VOTES, "filter(tally, t -> t.votes > fewest)")
 
 # The official majority: exactly half is enough, and exhausted ballots stay in the total.
 HALF_OF_TOTAL = f"2 * {MOST_VOTES} >= total"

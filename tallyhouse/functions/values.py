@@ -1,4 +1,4 @@
-"""Shares and round labels, in the forms in which they are stored and published."""
+"""Helpers for SQL text, and shares and round labels as they are stored and published."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once for use in `body`. Within a lambda, Spark would repeat it each time."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def percent(part: str, whole: str) -> str:
     """`part` as a percentage of `whole`, as a double."""
     return f"100D * ({part}) / ({whole})"

@@ -65,7 +65,7 @@ def votes_of(claim: str, continuing: str | None = None) -> str:
     if continuing is None:
         blocked, is_in = f"size({claim}.ahead) > 0", "true"
     else:
-        blocked = f"arrays_overlap({claim}.ahead, {continuing})"
+        blocked = f"exists({claim}.ahead, id -> array_contains({continuing}, id))"
         is_in = f"array_contains({continuing}, m.coie_id)"
     passed = f"aggregate(o.marks, o.n_marks, (n, m) -> n - if({is_in}, m.copies, 0))"
     votes = f"aggregate({claim}.overvotes, {claim}.weight, (ways, o) -> ways * {passed})"

@@ -19,14 +19,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_few(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, entries: str = "1") -> DataFrame:
     """Prepare materialized rows of a few numbers each for a join to a large table.
 
-    They are broadcast only if their number, counted here unless it is given, is small. Otherwise
-    the join shuffles both sides, which is the shape in which adaptive execution splits a hot key.
+    They are counted, a row with an array as `entries` rows, and broadcast only if they are few.
+    Otherwise the join shuffles both sides, the shape in which adaptive execution splits a hot key.
     """
-    n_rows = rows.count() if n_rows is None else n_rows
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    size = rows.selectExpr(f"sum({entries})").first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
 
 
 def lookup(rows: DataFrame) -> DataFrame:

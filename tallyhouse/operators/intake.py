@@ -85,7 +85,7 @@ def narrow_to_batch(data: ElectionData, batch: DataFrame, *tables: str) -> Elect
             return rows
         return rows.join(F.broadcast(batch.select("id")), "id", "left_semi")
 
-    return data.replace(**{name: narrow(data[name]) for name in tables})
+    return data.replace(**{name: narrow(data[name]) for name in tables if name in data})
 
 
 def _off_slate(data: ElectionData, incoming: DataFrame) -> DataFrame:

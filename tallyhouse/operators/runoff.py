@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import rules
-from tallyhouse.functions.values import exprs
+from tallyhouse.functions.values import exprs, let
 from tallyhouse.operators.claims import CONTEST, claims_of, votes_of, withdraw
-from tallyhouse.operators.frames import broadcast_if_few, lookup, materialize, union_all
+from tallyhouse.operators.frames import broadcast_if_few, lookup, materialize, spread, union_all
 from tallyhouse.operators.marks import counted_marks
 from tallyhouse.operators.papers import papers_of, profile_of
 from tallyhouse.sources.tables import ElectionData
@@ -68,7 +68,7 @@ def run_off(
         going_on = current.where("size(continuing) > 0").selectExpr(
             *keys, "array_except(entrants, continuing) AS withdrawn"
         )
-        claims = withdraw(claims.join(broadcast_if_few(going_on), keys), keys)
+        claims = withdraw(claims.join(broadcast_if_few(going_on, "size(withdrawn)"), keys), keys)
     stretches.append(_play_to_the_end(claims, keys, majority))
     return materialize(
         _join_stretches(stretches, keys).selectExpr(
@@ -118,10 +118,9 @@ def _play_to_the_end(claims: DataFrame, keys: list[str], majority: str) -> DataF
             filter(entrants, e -> array_contains(state.continuing, e.coie_id)),
             e -> struct(e.coie_id AS coie_id, {votes} AS votes)),
         t -> t.votes > 0)"""
-    # Mapping over an array of one names the tally, so that it is computed once per round.
-    next_state = f"""transform(array({next_tally}), tally -> struct(
-        {rules.survivors(majority)} AS continuing,
-        concat(state.rounds, array(tally)) AS rounds))[0]"""
+    after_tally = f"""struct(
+        {rules.survivors(majority)} AS continuing, concat(state.rounds, array(tally)) AS rounds)"""
+    next_state = let("tally", next_tally, after_tally)
     no_rounds = "CAST(array() AS array<array<struct<coie_id: bigint, votes: bigint>>>)"
     rounds = f"""aggregate(
         sequence(1, size(entrants)),
@@ -129,7 +128,7 @@ def _play_to_the_end(claims: DataFrame, keys: list[str], majority: str) -> DataF
         (state, turn) -> if(size(state.continuing) = 0, state, {next_state}),
         state -> state.rounds)"""
     return (
-        claims.repartition(*keys)
+        spread(claims, *keys)
         .groupBy(*keys, "coie_id")
         .agg(
             *exprs(

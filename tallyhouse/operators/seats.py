@@ -76,10 +76,9 @@ def fill_seats(piles: DataFrame) -> DataFrame:
         stage = materialize(_decide(piles))
         stages.append(stage.selectExpr("*", f"{len(stages)} AS stage_no"))
         unfinished = stage.where("n_kept > n_elected")
-        n_unfinished = unfinished.count()
-        if n_unfinished == 0:
+        if unfinished.isEmpty():
             return _result_sheet(union_all(stages))
-        piles = _transfer(piles, broadcast_if_few(unfinished, n_unfinished))
+        piles = _transfer(piles, broadcast_if_few(unfinished, "size(tally)"))
 
 
 def _decide(piles: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def follow_votes(profile: DataFrame, counts: DataFrame, *extra_columns: str) ->
         "oie_id", f"{FINAL_ROUND} AS final_round", f"{_LAST_ROUNDS} AS last_rounds"
     )
     return (
-        split_loose_marks(profile.join(broadcast_if_few(outcomes), "oie_id"))
+        split_loose_marks(profile.join(broadcast_if_few(outcomes, "size(last_rounds)"), "oie_id"))
         .withColumn("marks", F.expr(_MARKS_WITH_LAST_ROUND))
         .selectExpr("*", f"{_VISITED_STOPS} AS stops")
         .selectExpr("oie_id", *extra_columns, "papers", "final_round", f"inline({_MOVES})")

@@ -98,7 +98,7 @@ def _sums_by_set(claims: DataFrame, fields: DataFrame) -> GroupedData:
             t.votes * m.copies AS votes)))))"""
     contest = ("oie_id", "total", "width", "is_pooled")
     sums = (
-        claims.join(broadcast_if_few(fields), "oie_id")
+        claims.join(broadcast_if_few(fields, "size(field)"), "oie_id")
         .selectExpr("*", "size(field) > width AS is_pooled", f"{place('coie_id')} AS place")
         .selectExpr(*contest, "place", f"inline({terms})")
         .groupBy(*contest, "place", "ahead")

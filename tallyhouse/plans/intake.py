@@ -13,16 +13,12 @@ from tallyhouse.operators.frames import lookup
 from tallyhouse.operators.intake import ACCEPTED, gate_loads, screen_ballots, unnest_marks
 from tallyhouse.operators.marks import headers
 from tallyhouse.operators.numbering import largest_id, number_in_place, number_rows, sort_in_ranges
-from tallyhouse.sources.schemas import INCOMING_BALLOT
+from tallyhouse.sources.schemas import INCOMING_BALLOT, INTAKE_QUARANTINE, INTAKE_RECEIPTS
 from tallyhouse.sources.store import Store, open_tables
 from tallyhouse.sources.tables import ElectionData, Source
 
 FIRST_VOTER_NUMBER = 111
 
-# The ids of the ballots that a store has recorded, and the whole ballots that it has refused.
-RECEIPTS = "intake_receipt"
-QUARANTINE = "intake_quarantine"
-
 _LOAD_PLAN = "load_plan"
 
 
@@ -72,19 +68,15 @@ def commit_ballots(
     is screened anew, but quarantined only once. Returns the rows that were added.
     """
     screened = sort_in_ranges(screen_ballots(data, incoming), ["id"])
-    also = {QUARANTINE: _newly_refused(store, data, screened)}
+    also = {INTAKE_QUARANTINE: _newly_refused(data, screened)}
     return _append_ballots(store, screened.where(ACCEPTED), also, progress or {})
 
 
-def intake_logs(store: Store) -> list[str]:
-    """The names of the tables in which the store has noted the ballots it has seen so far."""
-    return [name for name in (RECEIPTS, QUARANTINE) if store.paths(name)]
-
-
-def _newly_refused(store: Store, data: ElectionData, screened: DataFrame) -> DataFrame:
+def _newly_refused(data: ElectionData, screened: DataFrame) -> DataFrame:
     refused = screened.where(f"NOT {ACCEPTED}").select(*INCOMING_BALLOT.columns, "status")
-    for seen in intake_logs(store):
-        refused = refused.join(data[seen], "id", "left_anti")
+    for log in (INTAKE_RECEIPTS, INTAKE_QUARANTINE):
+        if log in data:
+            refused = refused.join(data[log], "id", "left_anti")
     return refused
 
 
@@ -99,10 +91,8 @@ def _append_ballots(
     if last_id is None:
         last_id = largest_id(store.read("ballot_pref"))
     marks, last_id = number_in_place(unnest_marks(ballots, "_range"), "id", last_id + 1)
-    return store.commit(
-        append={"ballot": ballots, "ballot_pref": marks, RECEIPTS: ballots.select("id"), **also},
-        progress={**progress, "last_mark_id": last_id},
-    )
+    tables = {"ballot": ballots, "ballot_pref": marks, INTAKE_RECEIPTS: ballots.select("id")}
+    return store.commit(append={**tables, **also}, progress={**progress, "last_mark_id": last_id})
 
 
 def load_in_batches(store: Store, commits: int) -> Iterator[int]:
@@ -118,7 +108,7 @@ def load_in_batches(store: Store, commits: int) -> Iterator[int]:
         screened = sort_in_ranges(screened, ["load_id", "commit_every", "id"])
         store.commit(
             replace={_LOAD_PLAN: _plan_batches(screened.where(ACCEPTED), commits)},
-            append={QUARANTINE: _newly_refused(store, data, screened)},
+            append={INTAKE_QUARANTINE: _newly_refused(data, screened)},
             progress={"load_commits_done": 0},
         )
     plan = store.read(_LOAD_PLAN)

@@ -93,13 +93,13 @@ def predict_second_choice(
         .selectExpr("*", "marks[0].coie_id AS first_coie_id", "get(marks, 1).coie_id AS coie_id")
     )
     counts = _count_for_training(papers, hold_out_every, "first_coie_id", "coie_id")
-    with_second = counts.where("coie_id IS NOT NULL")
-    followers = with_second.where("ballot_id IS NULL")
+    training = counts.where("ballot_id IS NULL")
+    followers = training.where("coie_id IS NOT NULL")
     appeal = materialize(
         all_candidacies(data)
         .selectExpr("oie_id", "coie_id", "1D AS points")
         .union(followers.select("oie_id", "coie_id", "papers"))
-        .union(counts.selectExpr("oie_id", "first_coie_id", f"{_FIRST_CHOICE_WEIGHT}D * papers"))
+        .union(training.selectExpr("oie_id", "first_coie_id", f"{_FIRST_CHOICE_WEIGHT}D * papers"))
         .groupBy("oie_id", "coie_id")
         .agg(F.expr("sum(CAST(points AS decimal(20,2))) AS points"))
         .selectExpr("*", f"{_PRIOR_SECOND_CHOICES} * {_share_of_contest('points')} AS prior")
@@ -118,7 +118,7 @@ def predict_second_choice(
         .agg(F.expr("min(struct(-papers - prior, coie_id)).coie_id AS predicted_coie_id"))
     )
     return (
-        with_second.where("ballot_id IS NOT NULL")
+        counts.where("ballot_id IS NOT NULL AND coie_id IS NOT NULL")
         .join(lookup(predictions), "first_coie_id")
         .selectExpr(
             "ballot_id", "oie_id", "first_coie_id", "coie_id AS actual_coie_id", "predicted_coie_id"

@@ -76,7 +76,8 @@ def register_views(data: ElectionData) -> None:
     `state` are the jurisdictions of each type.
     """
     for table in RECORDED_TABLES:
-        data[table.name].createOrReplaceTempView(table.name)
+        if table.name in data:
+            data[table.name].createOrReplaceTempView(table.name)
     for kind in JURISDICTION_TYPES:
         jurisdictions_of_type(data, kind).createOrReplaceTempView(kind)
     live_tally(data, all_contests(data)).createOrReplaceTempView("veffectiveballot")

@@ -18,10 +18,10 @@ from tallyhouse.operators.contests import (
     state_wide,
 )
 from tallyhouse.operators.frames import materialize, union_all
-from tallyhouse.operators.numbering import largest_id, number_rows
+from tallyhouse.operators.numbering import largest_id, number_in_place, sort_in_ranges
 from tallyhouse.operators.slate import shuffle_candidacies, voter_contests
 from tallyhouse.session import concurrently
-from tallyhouse.sources.schemas import Table
+from tallyhouse.sources.schemas import SETUP_QUARANTINE, SETUP_RECEIPTS, Table
 from tallyhouse.sources.setup_feed import FED_TIERS, parse_lines, typed_rows
 from tallyhouse.sources.store import Store, open_tables
 from tallyhouse.sources.tables import ElectionData, Source
@@ -38,21 +38,25 @@ def load_election_setup(spark: SparkSession, source: str, target: str | None = N
 
     A line is 'unreadable', 'invalid' (it breaks a rule by itself), an 'orphan' (a foreign key finds
     neither a stored row nor one loaded now), a 'duplicate' (of a stored row or an earlier line), or
-    'loaded'. Lines that aren't loaded go to `setup_quarantine`. A target takes its feed only once.
+    'loaded'. Lines that aren't loaded go to `setup_quarantine`. Run again, the job takes only the
+    lines that have been added to the feed since.
     """
     store = Store.for_job(spark, source, target)
-    if not store.paths("setup_loaded"):
-        _load_feed(store)
-    loaded = store.read("setup_loaded").selectExpr(
+    _load_feed(store)
+    loaded = store.read(SETUP_RECEIPTS).selectExpr(
         "line_no", "target_table", "'loaded' AS status", "new_id"
     )
-    refused = store.read("setup_quarantine").drop("payload")
+    refused = store.read(SETUP_QUARANTINE).drop("payload")
     return loaded.unionByName(refused, allowMissingColumns=True)
 
 
 def _load_feed(store: Store) -> None:
     data = store.tables()
-    parsed = materialize(parse_lines(data.setup_feed))
+    feed = data.setup_feed
+    for log in (SETUP_RECEIPTS, SETUP_QUARANTINE):
+        if log in data:
+            feed = feed.join(data[log], "line_no", "left_anti")
+    parsed = materialize(parse_lines(feed))
     verdicts, added = [], {}
     for tier in FED_TIERS:
         outcomes = concurrently(store.spark, partial(_load_table, data, parsed), tier)
@@ -71,7 +75,7 @@ def _load_feed(store: Store) -> None:
         .fillna({"status": "unreadable"})
         .where("status <> 'loaded'")
     )
-    store.commit(append={**added, "setup_loaded": loaded, "setup_quarantine": refused})
+    store.commit(append={**added, SETUP_RECEIPTS: loaded, SETUP_QUARANTINE: refused})
 
 
 def _load_table(data: ElectionData, parsed: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
@@ -88,9 +92,9 @@ def _load_table(data: ElectionData, parsed: DataFrame, table: Table) -> tuple[Da
     )
     if table.unique:
         lines = _mark_duplicates(lines, data[table.name], list(table.unique))
-    lines = materialize(lines)
+    lines = sort_in_ranges(lines, ["line_no"])
     start = largest_id(data[table.name]) + 1
-    rows = number_rows(lines.where("status = 'loaded'").drop("status"), ["line_no"], "id", start)
+    rows = number_in_place(lines.where("status = 'loaded'").drop("status"), "id", start).rows
     return lines.select("line_no", "status"), rows
 
 

@@ -8,7 +8,7 @@ from tallyhouse.functions import rules
 from tallyhouse.functions.papers import FAULT
 from tallyhouse.operators.claims import claims_of, withdraw
 from tallyhouse.operators.contests import candidacies_of, closed_contests
-from tallyhouse.operators.frames import broadcast_if_few, materialize, union_all
+from tallyhouse.operators.frames import broadcast_if_few, materialize, spread, union_all
 from tallyhouse.operators.marks import counted_marks, headers
 from tallyhouse.operators.papers import papers_of, profile_of
 from tallyhouse.operators.runoff import (
@@ -110,11 +110,10 @@ def fill_multi_seat_contests(spark: SparkSession, source: Source) -> DataFrame:
         )
         seats.append(seated)
         unfilled = seated.join(contests.where(f"quantity > {len(seats)}"), "oie_id", "left_semi")
-        n_unfilled = unfilled.count()
-        if n_unfilled == 0:
+        if unfilled.isEmpty():
             return union_all(seats)
         leaving = unfilled.selectExpr("oie_id", "array(coie_id) AS withdrawn")
-        claims = withdraw(claims.join(broadcast_if_few(leaving, n_unfilled), "oie_id"))
+        claims = withdraw(claims.join(broadcast_if_few(leaving), "oie_id"))
 
 
 def proportional_seat_count(spark: SparkSession, source: Source) -> DataFrame:
@@ -142,8 +141,10 @@ def withdrawal_effects(spark: SparkSession, source: Source) -> DataFrame:
         "explode(rounds[0].coie_id) AS withdrawn_coie_id",
     )
     keys = ["oie_id", "withdrawn_coie_id"]
-    per_scenario = claims.join(broadcast_if_few(scenarios), "oie_id").selectExpr(
-        "*", "array(withdrawn_coie_id) AS withdrawn"
+    per_scenario = (
+        spread(claims, "coie_id")
+        .join(broadcast_if_few(scenarios), "oie_id")
+        .selectExpr("*", "array(withdrawn_coie_id) AS withdrawn")
     )
     recounts = run_off(withdraw(per_scenario, keys), keys).where(f"{LEADER} IS NOT NULL")
     outcomes = recounts.selectExpr(

@@ -216,3 +216,9 @@ TIERS = (
 )
 RECORDED_TABLES = tuple(table for tier in TIERS for table in tier)
 TABLES = {table.name: table for table in (*RECORDED_TABLES, INCOMING_BALLOT, SETUP_FEED)}
+
+# What became of incoming ballots and setup lines: the ids of those that were taken, and the whole
+# rows of those that were refused. These logs stay with the tables, so nothing is taken twice.
+INTAKE_RECEIPTS, INTAKE_QUARANTINE = "intake_receipt", "intake_quarantine"
+SETUP_RECEIPTS, SETUP_QUARANTINE = "setup_receipt", "setup_quarantine"
+LOGS = (INTAKE_RECEIPTS, INTAKE_QUARANTINE, SETUP_RECEIPTS, SETUP_QUARANTINE)

@@ -15,6 +15,10 @@ class SchemaError(ValueError):
     """A table is missing, lacks a column, or holds a column of the wrong type."""
 
 
+class MissingTable(SchemaError):
+    """A table is missing."""
+
+
 class ElectionData:
     """One state of the tables, as `data.ballot` or `data["ballot"]`. Each opens on first use."""
 
@@ -27,7 +31,7 @@ class ElectionData:
 
         def open_table(name: str) -> DataFrame:
             if name not in tables:
-                raise SchemaError(f"Table {name} is missing.")
+                raise MissingTable(f"Table {name} is missing.")
             require_schema(name, tables[name])
             return tables[name].select(TABLES[name].columns)
 
@@ -36,6 +40,13 @@ class ElectionData:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def __contains__(self, name: str) -> bool:
+        try:
+            self[name]
+        except MissingTable:
+            return False
+        return True
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
@@ -69,7 +80,7 @@ def verify_files(spark: SparkSession, name: str, path: str) -> None:
     """
     location = Location(spark, path)
     if not location.exists():
-        raise SchemaError(f"Table {name} is missing: there is no {path}.")
+        raise MissingTable(f"Table {name} is missing: there is no {path}.")
     _verify_once(spark, name, path, location.fingerprint())
 
 

@@ -18,7 +18,8 @@ from tallyhouse.operators.marks import (
     marks_with_contest,
 )
 from tallyhouse.operators.tally import add_up_votes, candidate_votes, with_shares
-from tallyhouse.plans.intake import QUARANTINE, commit_ballots, intake_logs
+from tallyhouse.plans.intake import commit_ballots
+from tallyhouse.sources.schemas import INTAKE_QUARANTINE, INTAKE_RECEIPTS
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.arrivals import feed, first_deliveries
 from tallyhouse.streaming.sinks import start_writer
@@ -40,7 +41,7 @@ def start_ballot_intake(
 
     def record(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
         batch = materialize(batch)
-        data = narrow_to_batch(store.tables(), batch, "ballot", *intake_logs(store))
+        data = narrow_to_batch(store.tables(), batch, "ballot", INTAKE_RECEIPTS, INTAKE_QUARANTINE)
         commit_ballots(store, data, batch, progress)
 
     return start_writer(store, "ballot_intake", incoming, record, every)
@@ -64,9 +65,9 @@ def stream_ballot_intake(
             "id AS ballot_id", "'accepted' AS status", "coalesce(count, 0) AS marks_written"
         )
     )
-    if not store.paths(QUARANTINE):
+    if not store.paths(INTAKE_QUARANTINE):
         return accepted
-    return accepted.union(store.read_own(QUARANTINE).selectExpr("id", "status", "0L"))
+    return accepted.union(store.read_own(INTAKE_QUARANTINE).selectExpr("id", "status", "0L"))
 
 
 def start_live_tally(store: Store, incoming: DataFrame, every: str | None = None) -> StreamingQuery:

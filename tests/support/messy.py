@@ -10,6 +10,9 @@ from decimal import Decimal
 
 UNKNOWN = 9_999
 
+# The id of an incoming ballot that a recorded mark without a header already carries.
+_ARRIVES_AFTER_A_MARK = 5_000
+
 PRECINCTS = [
     *["Mail"] * 8,
     *["North", "South"] * 3,
@@ -127,6 +130,7 @@ def _recorded(rng):
             marks += [(ballot_id, 1, 103), (ballot_id, 2, 101)]
     # A share beyond 1000%, and a contest in which nobody used rank 1.
     marks += [(0, 1, 700), *((n, 2, 701) for n in range(2, 30, 2)), (0, 2, 1300)]
+    marks.append((_ARRIVES_AFTER_A_MARK, 1, 800))
     rng.shuffle(marks)
     return {
         "ballot": [(*ballot, _time(rng)) for ballot in ballots],
@@ -148,7 +152,7 @@ def _incoming(rng):
     loads = [(1, 3, 40, 7)] * 8 + [(None, 3, 5, 2), (2, 3, 500, 1_000), (2, 3, 500, 1)]
     loads += [(3, 3, None, 5), (4, 3, 9, 0), (5, 1, 9, 5), (6, 4, 9, 5), (7, 5, 9, 5)]
     loads += [(8, None, 9, 5), (9, UNKNOWN, -1, None)]
-    rows = []
+    rows = [(_ARRIVES_AFTER_A_MARK, 3, None, None, None, [(2, 801), (3, 802)], 1, 40, 7)]
     for ballot_id in range(980, 1_200):
         load_id, election, num_votes, commit_every = rng.choice(loads)
         marks = _rarely(rng, _marks(rng, [8, 9]), None, [], [(1, 100)], [None], [(None, None)] * 2)

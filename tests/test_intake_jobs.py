@@ -29,14 +29,15 @@ def assert_recorded_once(spark, folder):
     data = open_tables(spark, folder)
     assert_same_rows(data.ballot.select("id"), [[1], [11], [12], [13], [14]])
     assert_same_rows(data.ballot_pref, MARKS)
-    assert_same_rows(data[intake.QUARANTINE], [(*row, why) for why, row in REFUSED.items()])
+    assert_same_rows(data["intake_quarantine"], [(*row, why) for why, row in REFUSED.items()])
 
 
 def test_recording_again_adds_nothing(spark, source, target):
     intake.record_ballots(spark, source, target)
     assert intake.record_ballots(spark, source, target).isEmpty()
-    assert intake.record_ballots(spark, target).isEmpty()
     assert_recorded_once(spark, target)
+    assert intake.record_ballots(spark, target, f"{target}-next").isEmpty()
+    assert_recorded_once(spark, f"{target}-next")
 
 
 def test_a_crashed_load_keeps_whole_batches_and_writes_only_the_missing_ones(spark, source, target):

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from tallyhouse import open_tables
 from tallyhouse.plans import setup
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.elections import election_of, incoming
+from tests.support.elections import election_of, incoming, write_rows
 
 
 def test_loaded_lines_become_rows_and_the_others_are_quarantined(spark, messy, target):
@@ -27,6 +27,16 @@ def test_loaded_lines_become_rows_and_the_others_are_quarantined(spark, messy, t
     assert set(status.values()) == {"unreadable", "invalid", "orphan", "duplicate"}
 
 
+def test_a_feed_that_has_grown_adds_only_its_new_lines(spark, folder_of, target):
+    lines = [(n, "candidate", f'{{"candidate_name": "Person {n}"}}') for n in (5, 3)]
+    source = folder_of({"setup_feed": lines[:1]})
+    setup.load_election_setup(spark, source, target)
+    write_rows(f"{source}/setup_feed.parquet", "setup_feed", lines)
+    setup.load_election_setup(spark, source, target)
+    people = open_tables(spark, target).candidate.select("id", "candidate_name")
+    assert_same_rows(people, [(1, "Person 5"), (2, "Person 3")])
+
+
 def test_closing_again_changes_nothing(spark, messy, target):
     closed = setup.close_elections(spark, messy, target)
     assert_same_rows(closed.where("changed").select("id"), [[3]])
