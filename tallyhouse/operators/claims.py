@@ -11,6 +11,9 @@ doesn't matter, so marks with the same candidacy and the same *set* ahead merge
     weight      the votes at stake, before that multiplication
     in_total    what the claim adds to the contest's total
 
+For example, 5 papers A>B>C and 3 papers B>A>C give five claims: A has 5 votes at once and 3 more
+after {B}, B has 3 at once and 5 more after {A}, and C has 8 after {A, B}.
+
 Without overvotes, n candidacies give at most n * 2^(n-1) claims, however many people vote. Keeping
 overvotes as factors means that a paper never gives more claims than it has marks.
 """

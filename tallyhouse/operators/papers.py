@@ -56,6 +56,15 @@ def merged_rankings(papers: DataFrame) -> DataFrame:
     )
 
 
+def papers_from_rankings(rankings: DataFrame) -> DataFrame:
+    """A profile that counts exactly like the `merged_rankings` that it is made from."""
+    marks = """transform(split(ranking, '>'), (id, i) -> struct(
+        i + if(in_total, 1, 2) AS preference_num, bigint(id) AS coie_id, 1L AS copies))"""
+    return rankings.selectExpr(
+        "oie_id", "true AS has_ballot", f"{marks} AS marks", "weight AS papers"
+    )
+
+
 def choices_of(masked_papers: DataFrame) -> DataFrame:
     """Whom each paper votes for: a row per `coie_id` and `preference_num`, with its `votes`.
 

@@ -52,7 +52,11 @@ def contest_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def round_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """The log of each count: per round, the leading share and how many stayed or went out."""
+    """The log of each count: per round, the leading share and how many stayed or went out.
+
+    `n_zero_vote` go out before round 0 for having no vote, and `n_eliminated` after the round for
+    being last. With the last round's `n_continuing`, they account for every candidacy.
+    """
     data = open_tables(spark, source)
     fields = data.candidate_oie.groupBy("oie_id").agg(F.expr("count(*) AS n_candidacies"))
     return (
@@ -70,7 +74,11 @@ def round_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def contest_margins(spark: SparkSession, source: Source) -> DataFrame:
-    """How far each final leader is ahead, and whether transfers overturned the first lead."""
+    """How far each final leader is ahead, and whether transfers overturned the first lead.
+
+    One row per contest with rounds. `margin` is the leader's lead over the runner-up in the last
+    round, and `margin_pct` sets it against the total. Among equals, the lower id leads.
+    """
     data = open_tables(spark, source)
     margin = "leader.votes - coalesce(runner_up.votes, 0)"
     return (
@@ -119,7 +127,11 @@ def exhausted_by_round(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def vote_transfers(spark: SparkSession, source: Source) -> DataFrame:
-    """Where the votes of those eliminated after each round went; null means exhausted."""
+    """Where the votes of those eliminated after each round went; null means exhausted.
+
+    One row per contest, round, giver and receiver. Those who go out together get nothing from each
+    other, so a receiver's rows add up to its gain in the next round.
+    """
     return (
         _votes_of_closed_contests(open_tables(spark, source))
         .where("from_coie_id IS NOT NULL")
@@ -130,7 +142,11 @@ def vote_transfers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def finalist_support_by_rank(spark: SparkSession, source: Source) -> DataFrame:
-    """Each finalist's last-round votes by the rank that the voter wrote."""
+    """Each finalist's last-round votes by the rank that the voter wrote.
+
+    It tells a winner carried by first choices from one carried by transfers. One row per candidacy
+    of the last round and rank; a candidacy's `pct` adds up to 100.
+    """
     share = percent("votes", "sum(votes) OVER (PARTITION BY coie_id)")
     return (
         _votes_of_closed_contests(open_tables(spark, source))
@@ -167,7 +183,11 @@ def _votes_of_closed_contests(data: ElectionData) -> DataFrame:
 
 
 def recount_differences(spark: SparkSession, source: Source) -> DataFrame:
-    """Where a fresh count and the stored rounds disagree, in contests that have both."""
+    """Where a fresh count and the stored rounds disagree, in contests that have both.
+
+    Run it before a recount replaces the rounds; it writes nothing. One row per candidacy and round
+    label whose `difference` is 'only_stored', 'only_fresh' or 'votes_differ'.
+    """
     data = open_tables(spark, source)
     counts = count_contests(data, closed_contests(data))
     stored = with_contest(data, results.current_results(data)).selectExpr(

@@ -89,7 +89,10 @@ def recount_contest(
 def recount_busiest_contest(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Run `recount_contest` on the closed contest with the most marks, if there is any."""
+    """Run `recount_contest` on the closed contest with the most marks, if there is any.
+
+    That contest takes longest, so this shows how much time to allow for a recount on request.
+    """
     data = Store.for_job(spark, source, target).tables()
     busiest = (
         closed_contests(data)
@@ -152,6 +155,8 @@ def count_in_groups(store: Store, commits: int) -> Iterator[int]:
     The groups and the contests' claims are stored first. A later call on the same store goes on
     with the first group that is missing, without reading the marks again.
     """
+    if commits < 1:
+        raise ValueError("commits must be at least 1.")
     if "count_commits" not in store.progress:
         data = store.tables()
         contests = closed_contests(data).select("oie_id")
@@ -202,7 +207,11 @@ def published_contests(store: Store) -> DataFrame:
 def tabulate_in_groups(
     spark: SparkSession, source: str, target: str | None = None, commits: int = 10
 ) -> DataFrame:
-    """Count the closed contests and publish them group by group, or finish a stopped count."""
+    """Count the closed contests and publish them group by group, or finish a stopped count.
+
+    A contest's rounds and flags are always in the same commit. Returns one row per contest with the
+    number of its rounds, stored rows, votes and eliminated candidacies.
+    """
     store = Store.for_job(spark, source, target)
     list(count_in_groups(store, commits))
     return published_contests(store)
@@ -211,7 +220,10 @@ def tabulate_in_groups(
 def resume_interrupted_count(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """A recovery drill: abandon a count after its first group, then finish it from the files."""
+    """A recovery drill: abandon a count after its first group, then finish it from the files.
+
+    It returns what `tabulate_in_groups` does, which must not depend on the stop.
+    """
     stopped = Store.for_job(spark, source, target)
     next(count_in_groups(stopped, commits=2), None)
     return tabulate_in_groups(spark, source, stopped.folder)
@@ -234,7 +246,11 @@ def apply_eliminations(spark: SparkSession, source: str, target: str | None = No
 
 
 def append_round_results(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The other step of a supervised count: store the live tally as each contest's next round."""
+    """The other step of a supervised count: store the live tally as each contest's next round.
+
+    It covers the closed contests and returns the added rows. The next round follows the highest
+    stored label that is a plain number, or is round 0.
+    """
     store = Store.for_job(spark, source, target)
     data = store.tables()
     next_rounds = (

@@ -31,7 +31,11 @@ MAX_TRIALS = 64
 
 
 def approx_distinct_voters(spark: SparkSession, source: Source) -> DataFrame:
-    """Distinct voters per election, and under null for all together, to about one percent."""
+    """Distinct voters per election, and under null for all together, to about one percent.
+
+    A ballot belongs to each election in which it has a mark. The elections' sketches are merged for
+    the overall number, so someone who voted in several counts once.
+    """
     sketches = materialize(
         ballots_by_election(open_tables(spark, source))
         .groupBy("election_id")
@@ -42,7 +46,12 @@ def approx_distinct_voters(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_delivery_delay(spark: SparkSession, source: Source) -> DataFrame:
-    """The median and tail of the seconds that ballots take from casting to sending."""
+    """The median and tail of the seconds that ballots take from casting to sending.
+
+    One row per election that incoming ballots name, with the quantiles `p50`, `p90` and `p99`. Each
+    is a delay that occurs, within 0.05% of the ballots from its true position. Copies count once,
+    and ballots that lack either time not at all.
+    """
     delay = "double(CAST(sent_at - cast_timestamp AS decimal(20,6)))"
     quantiles = "approx_percentile(delay, array(0.5, 0.9, 0.99), 2000)"
     return (
@@ -74,7 +83,11 @@ def frequent_rankings(spark: SparkSession, source: Source, min_percent: int = 2)
 
 
 def quick_count(spark: SparkSession, source: Source, seed: int = 42, one_in: int = 10) -> DataFrame:
-    """Estimate first choices from a random one in `one_in` ballots, for an early picture."""
+    """Estimate first choices from a random one in `one_in` ballots, for an early picture.
+
+    One row per candidacy of a contest, with the `sampled` ballots that put it first and the
+    scaled-up `estimate`. A ballot is drawn with all its marks or not at all.
+    """
     data = open_tables(spark, source)
     sampled = (
         all_marks(data)

@@ -100,8 +100,11 @@ def load_in_batches(store: Store, commits: int) -> Iterator[int]:
 
     Every load is cut into batches of its `commit_every` ballots, and a commit takes many whole
     batches. This plan is stored first. A later call on the same store follows the stored plan from
-    the first commit that is missing.
+    the first commit that is missing. If another job has committed in between, and may have closed
+    an election or recorded the same ballots, the remaining ballots are screened again.
     """
+    if commits < 1:
+        raise ValueError("commits must be at least 1.")
     if "load_commits_done" not in store.progress:
         data = store.tables()
         screened = screen_ballots(data, data.incoming_ballot)
@@ -109,13 +112,17 @@ def load_in_batches(store: Store, commits: int) -> Iterator[int]:
         store.commit(
             replace={_LOAD_PLAN: _plan_batches(screened.where(ACCEPTED), commits)},
             append={INTAKE_QUARANTINE: _newly_refused(data, screened)},
-            progress={"load_commits_done": 0},
+            progress={"load_commits_done": 0, "load_screened_for": store.version + 1},
         )
     plan = store.read(_LOAD_PLAN)
     pending = plan.where(f"commit_no > {store.progress['load_commits_done']}")
     for commit_no in pending.agg(F.sort_array(F.collect_set("commit_no"))).first()[0]:
-        ballots = sort_in_ranges(plan.where(f"commit_no = {commit_no}"), ["id"])
-        _append_ballots(store, ballots, {}, {"load_commits_done": commit_no})
+        ballots, progress = plan.where(f"commit_no = {commit_no}"), {"load_commits_done": commit_no}
+        if store.version == store.progress["load_screened_for"]:
+            progress["load_screened_for"] = store.version + 1
+            _append_ballots(store, sort_in_ranges(ballots, ["id"]), {}, progress)
+        else:
+            commit_ballots(store, store.tables(), ballots, progress)
         yield commit_no
 
 
@@ -160,21 +167,32 @@ def recorded_batches(store: Store) -> DataFrame:
 def load_ballots(
     spark: SparkSession, source: str, target: str | None = None, commits: int = 10
 ) -> DataFrame:
-    """Record the incoming ballots in committed batches, or finish a load that was stopped."""
+    """Record the incoming ballots in committed batches, or finish a load that was stopped.
+
+    It accepts the same ballots as `record_ballots`, but a failure costs only the commit under way.
+    Returns one row per stored batch, with its ballots, marks and range of ids.
+    """
     store = Store.for_job(spark, source, target)
     list(load_in_batches(store, commits))
     return recorded_batches(store)
 
 
 def resume_ballot_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """A recovery drill: abandon a load after its first commit, then finish it from the files."""
+    """A recovery drill: abandon a load after its first commit, then finish it from the files.
+
+    It returns what `load_ballots` does, which must not depend on the stop.
+    """
     stopped = Store.for_job(spark, source, target)
     next(load_in_batches(stopped, commits=2), None)
     return load_ballots(spark, source, stopped.folder)
 
 
 def assign_voter_numbers(spark: SparkSession, source: Source) -> DataFrame:
-    """Number all ballots consecutively in the order they were cast; unknown times come last."""
+    """Number all ballots consecutively in the order they were cast; unknown times come last.
+
+    `voter_no` starts at 111, and equal times go by ballot id. The number belongs to the ballot, so
+    someone who cast two gets two.
+    """
     ballots = headers(open_tables(spark, source)).select("ballot_id", "cast_timestamp")
     order = [F.asc_nulls_last("cast_timestamp"), "ballot_id"]
     return number_rows(ballots, order, "voter_no", FIRST_VOTER_NUMBER).drop("cast_timestamp")

@@ -23,7 +23,11 @@ from tallyhouse.sources.tables import Source
 
 
 def ballot_form_errors(spark: SparkSession, source: Source) -> DataFrame:
-    """Wrongly filled papers per contest and precinct, by fault. A paper can have several."""
+    """Wrongly filled papers per contest and precinct, by fault. A paper can have several.
+
+    `counted_repeatedly` are the papers that give more than one ranking, and so weigh more in the
+    count than they should. Papers whose header is missing go under a null precinct.
+    """
     data = open_tables(spark, source)
     return (
         papers_of(counted_marks(data, all_contests(data)).where("ballot_id IS NOT NULL"))
@@ -43,7 +47,11 @@ def ballot_form_errors(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def repeat_voters(spark: SparkSession, source: Source) -> DataFrame:
-    """Voters with several recorded ballots in one election, and the earliest of these."""
+    """Voters with several recorded ballots in one election, and the earliest of these.
+
+    The intake doesn't prevent this. A ballot belongs to each election in which it has a mark.
+    `n_precincts` helps to tell a sheet scanned twice from votes cast in two places.
+    """
     earliest = "struct(cast_timestamp IS NULL, cast_timestamp, ballot_id)"
     return (
         ballots_by_election(open_tables(spark, source))
@@ -61,7 +69,11 @@ def repeat_voters(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ballots_outside_voting_dates(spark: SparkSession, source: Source) -> DataFrame:
-    """Ballots cast neither on polling day nor during early voting, with what is wrong."""
+    """Ballots cast neither on polling day nor during early voting, with what is wrong.
+
+    One row per ballot and election in which it has a mark. `reason` is 'no_time', 'no_poll_date',
+    'too_late', 'between' (after early voting) or 'too_early'.
+    """
     data = open_tables(spark, source)
     allowed = "cast_day = poll_date OR cast_day BETWEEN earlyvotingbegin AND earlyvotingend"
     reason = """CASE

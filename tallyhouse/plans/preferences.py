@@ -34,7 +34,11 @@ def head_to_head(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def head_to_head_winner_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare each closed contest's winner with the candidacy that beats all rivals one on one."""
+    """Compare each closed contest's winner with the candidacy that beats all rivals one on one.
+
+    Instant runoff can eliminate such a candidacy for lack of first choices. `verdict` is 'same',
+    'different', 'undecided' (the count names no winner) or 'no_pairwise_winner'.
+    """
     data = open_tables(spark, source)
     profile = materialize(contest_profile(data, closed_contests(data)))
     counts = run_off(claims_of(profile))
@@ -65,7 +69,11 @@ def head_to_head_winner_check(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rank_distribution(spark: SparkSession, source: Source) -> DataFrame:
-    """The marks that each candidacy got at each rank, including ranks that the count ignores."""
+    """The marks that each candidacy got at each rank, including ranks that the count ignores.
+
+    `pct` is the rank's share of the candidacy's marks, and `in_range` says whether it is counted.
+    Many marks out of range point to a faulty scanner or too long a ballot.
+    """
     data = open_tables(spark, source)
     return (
         all_marks(data)
@@ -83,8 +91,29 @@ def rank_distribution(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def ranking_depth(spark: SparkSession, source: Source) -> DataFrame:
+    """How many candidacies voters ranked. Short rankings are what exhausts ballots.
+
+    One row per contest and `n_ranked`, the number of different candidacies on a paper with a
+    ballot. `pct_at_least` is the share of the contest's papers that rank that many or more.
+    """
+    data = open_tables(spark, source)
+    that_deep = "sum(n_papers) OVER (PARTITION BY oie_id ORDER BY n_ranked DESC)"
+    share = percent(that_deep, "sum(n_papers) OVER (PARTITION BY oie_id)")
+    return (
+        papers_of(counted_marks(data, all_contests(data)).where("ballot_id IS NOT NULL"))
+        .groupBy("oie_id", F.expr("size(array_distinct(marks.coie_id)) AS n_ranked"))
+        .agg(F.expr("count(*) AS n_papers"))
+        .selectExpr("*", f"{share} AS pct_at_least")
+    )
+
+
 def second_choice_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """Whom each candidacy's supporters ranked next on their clean papers; null for nobody."""
+    """Whom each candidacy's supporters ranked next on their clean papers; null for nobody.
+
+    One row per first and second choice that occur together. `pct` is the share among the papers
+    with that first choice.
+    """
     data = open_tables(spark, source)
     share = percent("n_papers", "sum(n_papers) OVER (PARTITION BY first_coie_id)")
     return (
@@ -100,7 +129,11 @@ def second_choice_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def party_first_choices(spark: SparkSession, source: Source) -> DataFrame:
-    """Each party's first choices across an election, and how many of them went to write-ins."""
+    """Each party's first choices across an election, and how many of them went to write-ins.
+
+    One row per election and `party_id`, null included. Every mark of rank 1 counts, repeats too,
+    and `pct` is the party's share of them.
+    """
     data = open_tables(spark, source)
     labels = data.party.selectExpr("id AS party_id", "party_ballot_label")
     share = percent("first_choices", "sum(first_choices) OVER (PARTITION BY election_id)")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.papers import IS_PLAIN
-from tallyhouse.functions.values import published_share, round_number
+from tallyhouse.functions.papers import HAS_FIRST_RANK, IS_PLAIN
+from tallyhouse.functions.values import exprs, published_share, round_number
 from tallyhouse.operators.contests import all_candidacies, all_contests, closed_contests
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.jurisdictions import jurisdictions_of_type
@@ -34,7 +34,12 @@ LIVE_AGAINST_STORED_VOTES = """
 def results_report(
     spark: SparkSession, source: Source, n_rounds: int = REPORTED_ROUNDS
 ) -> DataFrame:
-    """Each candidacy with its office, locality and first `n_rounds` stored rounds, numbered."""
+    """Each candidacy with its office, locality and first `n_rounds` stored rounds, numbered.
+
+    This is the published report. Shares are cut to 3 places, and a round that the candidacy wasn't
+    in is null. An office with several localities gives a row for each. `row_no` is the order for
+    display: by election, office, locality and person.
+    """
     data = open_tables(spark, source)
     order = ("election_id", "office_id", "locality", "candidate_id", "coie_id")
     report = roster_with_results(data, all_contests(data), n_rounds)
@@ -42,7 +47,11 @@ def results_report(
 
 
 def all_rounds_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Every stored round, however many, with each candidacy's gain and place."""
+    """Every stored round, however many, with each candidacy's gain and place.
+
+    One row per candidacy and round. Labels that aren't plain numbers are left out, and of several
+    stored rows for one round the newest counts. `gain` needs the round directly before.
+    """
     data = open_tables(spark, source)
     persons = data.candidate.selectExpr("id AS candidate_id", "candidate_name")
     votes_before = """max(votes) OVER (
@@ -87,7 +96,11 @@ def register_views(data: ElectionData) -> None:
 def query_sql_views(
     spark: SparkSession, source: Source, sql: str = LIVE_AGAINST_STORED_VOTES
 ) -> DataFrame:
-    """Run SQL over the tables and views. By default it compares live with first-round votes."""
+    """Run SQL over the tables and views. By default it compares live with first-round votes.
+
+    `veffectiveballot` is the live tally, `vresultspivot` is the report, and `county`, `city` and
+    `state` are the jurisdictions. They stay registered in the session.
+    """
     register_views(open_tables(spark, source))
     return spark.sql(sql)
 
@@ -98,7 +111,11 @@ def export_tables_json(
     target: str | None = None,
     tables: Sequence[str] = ("jurisdiction", "ballot"),
 ) -> DataFrame:
-    """Write each table to a folder of JSON lines for web clients, and return the files' values."""
+    """Write each table to a folder of JSON lines for web clients, and return the files' values.
+
+    Keys are in camelCase, and nulls are written out. The result has one row per record and key,
+    read back from `<target>/<table>`, which must not exist yet.
+    """
     data = open_tables(spark, source)
     target = target or new_folder(spark, "json")
 
@@ -138,3 +155,26 @@ def export_cast_vote_records(
     )
     exports.write_cast_vote_records(records, target)
     return exports.read_cast_vote_records(spark, target)
+
+
+def secrecy_risks(spark: SparkSession, source: Source, min_papers: int = 10) -> DataFrame:
+    """Find where the cast vote records would give away how someone voted, before publishing them.
+
+    Who voted in a precinct is usually public. One row per closed contest and precinct in which
+    that is enough to tell or guess a vote. `reason` is 'unanimous' if all papers have the same sole
+    first choice, and otherwise 'too_few' for under `min_papers` papers.
+    """
+    data = open_tables(spark, source)
+    sole_first = f"{HAS_FIRST_RANK} AND NOT get(marks, 1).preference_num <=> 1"
+    reason = f"""CASE
+        WHEN count(first) = count(*) AND min(first) = max(first) THEN 'unanimous'
+        WHEN count(*) < {min_papers:d} THEN 'too_few'
+    END"""
+    return (
+        papers_of(counted_marks(data, closed_contests(data)))
+        .join(headers(data).where("precinctinfo IS NOT NULL"), "ballot_id")
+        .selectExpr("*", f"if({sole_first}, marks[0].coie_id, NULL) AS first")
+        .groupBy("oie_id", "precinctinfo")
+        .agg(*exprs("count(*) AS n_papers", f"{reason} AS reason"))
+        .where("reason IS NOT NULL")
+    )

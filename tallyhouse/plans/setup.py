@@ -28,7 +28,12 @@ from tallyhouse.sources.tables import ElectionData, Source
 
 
 def parse_setup_records(spark: SparkSession, source: Source) -> DataFrame:
-    """The value that each readable setup line gives each column, defaults filled in."""
+    """The value that each readable setup line gives each column, defaults filled in.
+
+    It is a preview of `load_election_setup`, with one row per line and column. `omitted` tells a
+    missing key, which gets the default, from an explicit null. A line for an unknown table, or with
+    a value that doesn't fit its column, gives no rows.
+    """
     parsed = parse_lines(open_tables(spark, source).setup_feed)
     return parsed.selectExpr("line_no", "target_table", "inline(cells)")
 
@@ -114,7 +119,11 @@ def _mark_duplicates(lines: DataFrame, stored: DataFrame, key: list[str]) -> Dat
 
 
 def election_slate(spark: SparkSession, source: Source) -> DataFrame:
-    """Who stands for what in each election, write-ins and the eliminated included."""
+    """Who stands for what in each election, write-ins and the eliminated included.
+
+    One row per candidacy, with the names and party label to print, the size of its contest and the
+    number of the election's contests that have a candidacy.
+    """
     data = open_tables(spark, source)
     contests = (
         contests_of(data, all_elections(data))
@@ -156,7 +165,11 @@ def issue_ballots(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def shuffle_ballot_lines(spark: SparkSession, source: Source, seed: int = 42) -> DataFrame:
-    """The lines of `issue_ballots` in a repeatable random order, so that nobody is always first."""
+    """The lines of `issue_ballots` in a repeatable random order, so that nobody is always first.
+
+    `line_no` counts from 1 for each voter and contest. It depends only on the seed and the ids, so
+    a lost ballot can be printed again.
+    """
     return (
         shuffle_candidacies(_state_wide_papers(open_tables(spark, source)), seed)
         .selectExpr("*", "posexplode(candidacies) AS (position, coie_id)")
@@ -182,7 +195,10 @@ def _state_wide_papers(data: ElectionData) -> DataFrame:
 def close_elections(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = date(2025, 10, 31)
 ) -> DataFrame:
-    """Close every election polled before `as_of`, which stops its intake and allows its count."""
+    """Close every election polled before `as_of`, which stops its intake and allows its count.
+
+    None is ever reopened. Returns the election table, with `changed` for those closed just now.
+    """
     store = Store.for_job(spark, source, target)
     before = store.read("election")
     due = before.where(F.col("poll_date") < as_of).selectExpr("id AS election_id")

@@ -14,6 +14,7 @@ from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.papers import choices_of, merged_rankings, papers_of, rankings_of
 from tallyhouse.operators.runoff import contest_profile
 from tallyhouse.operators.tally import as_round, live_tally
+from tallyhouse.sources.schemas import RANKING_PROFILE
 from tallyhouse.sources.store import Store, open_tables
 from tallyhouse.sources.tables import Source
 
@@ -48,11 +49,15 @@ def ranking_profile(spark: SparkSession, source: str, target: str | None = None)
     profile = rankings.join(lookup(places), ["oie_id", "weight"]).selectExpr(
         *rankings.columns, "popularity"
     )
-    return store.commit(replace={"ranking_profile": profile})["ranking_profile"]
+    return store.commit(replace={RANKING_PROFILE: profile})[RANKING_PROFILE]
 
 
 def effective_choices(spark: SparkSession, source: Source) -> DataFrame:
-    """Whom each ballot counts for under the stored flags, and at which rank; null if exhausted."""
+    """Whom each ballot counts for under the stored flags, and at which rank; null if exhausted.
+
+    A well-formed paper gives one row of `weight` 1. For a malformed one, `weight` is the number of
+    its rankings that vote that way.
+    """
     data = open_tables(spark, source)
     papers = papers_of(mask_eliminated(counted_marks(data, all_contests(data))))
     return (
@@ -63,7 +68,12 @@ def effective_choices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def effective_tally(spark: SparkSession, source: Source) -> DataFrame:
-    """Votes and shares in every contest under the stored flags, numbered in display order."""
+    """Votes and shares in every contest under the stored flags, numbered in display order.
+
+    It can be read at any time, also while voting is open. One row per candidacy with votes.
+    Exhausted ballots stay in `office_total_votes`, and papers without rank 1 are outside it, so the
+    shares needn't add up to 100.
+    """
     data = open_tables(spark, source)
     order = [
         F.asc_nulls_last("election_id"),
@@ -75,7 +85,11 @@ def effective_tally(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def round_decision(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether the live tally ends each contest's count, or who would have to go next."""
+    """Whether the live tally ends each contest's count, or who would have to go next.
+
+    One row per contest with votes. `decision` is 'majority', 'eliminate' (the `n_lowest` who share
+    the fewest votes) or 'stalemate' (that would leave fewer than two).
+    """
     data = open_tables(spark, source)
     return as_round(live_tally(data, all_contests(data))).selectExpr(
         "oie_id",

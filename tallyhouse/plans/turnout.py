@@ -20,7 +20,11 @@ from tallyhouse.sources.tables import Source
 
 
 def turnout_by_day(spark: SparkSession, source: Source) -> DataFrame:
-    """Daily and running turnout per election and precinct, with early voting days marked."""
+    """Daily and running turnout per election and precinct, with early voting days marked.
+
+    One row per election, precinct and day with a ballot. A ballot counts in each election in which
+    it has a mark, and not at all if its time is unknown.
+    """
     data = open_tables(spark, source)
     return (
         ballots_by_election(data)
@@ -68,7 +72,11 @@ def daily_leader(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def contest_roll_off(spark: SparkSession, source: Source) -> DataFrame:
-    """By precinct, the share of an election's ballots that left a state-wide contest blank."""
+    """By precinct, the share of an election's ballots that left a state-wide contest blank.
+
+    Only these contests are sure to be on every ballot. One row per contest and precinct that has
+    ballots in its election, even if none of them marked it.
+    """
     data = open_tables(spark, source)
     contests = state_wide(data, all_contests(data)).select("election_id", "oie_id")
     counted = f"is_state_wide AND preference_num BETWEEN 1 AND {MAX_RANK}"

@@ -15,7 +15,11 @@ from tallyhouse.sources.tables import Source
 
 
 def read_typed_tables(spark: SparkSession, source: Source) -> DataFrame:
-    """Open the recorded tables and give each column's rows, nulls and longest text."""
+    """Open the recorded tables and give each column's rows, nulls and longest text.
+
+    It is the first thing to run on a new data set. A missing table, a missing column or a wrong
+    type raises `SchemaError`.
+    """
     data = open_tables(spark, source)
 
     def profile(table: Table) -> DataFrame:
@@ -33,7 +37,11 @@ def read_typed_tables(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_required_and_length(spark: SparkSession, source: Source) -> DataFrame:
-    """Nulls in required columns, and texts longer than their column allows."""
+    """Nulls in required columns, and texts longer than their column allows.
+
+    One row per table, row and column, with the `rule_name` 'required' or 'too_long'. Lengths are in
+    code points, and an empty text isn't null.
+    """
     data = open_tables(spark, source)
     return union_all(
         constraints.violations(data[table.name], table, rules).selectExpr(
@@ -45,7 +53,10 @@ def check_required_and_length(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_jurisdiction_and_type(spark: SparkSession, source: Source) -> DataFrame:
-    """Offices without exactly one jurisdiction, and candidacies of an unknown type."""
+    """Offices without exactly one jurisdiction, and candidacies of an unknown type.
+
+    One row per faulty row. The type must be exactly 'printed' or 'write-in', or null.
+    """
     data = open_tables(spark, source)
     return union_all(
         constraints.violations(data[table.name], table, rules).selectExpr(
@@ -57,7 +68,11 @@ def check_jurisdiction_and_type(spark: SparkSession, source: Source) -> DataFram
 
 
 def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Every row that shares a key that should be unique, with the group's size and lowest id."""
+    """Every row that shares a key that should be unique, with the group's size and lowest id.
+
+    The usual finding is a candidacy marked twice on one ballot. A key with a null in it never
+    clashes, and texts are compared exactly.
+    """
     data = open_tables(spark, source)
 
     def clashes(table: Table) -> DataFrame:
@@ -71,7 +86,11 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Every foreign key that finds no parent row, with the `missing_id`. A null passes."""
+    """Every foreign key that finds no parent row, with the `missing_id`. A null passes.
+
+    One row per table, row and column. An office's county, city or state must be a jurisdiction of
+    that very type.
+    """
     data = open_tables(spark, source)
     return union_all(
         constraints.orphans(data, table).select("table_name", "row_id", "column_name", "missing_id")

@@ -10,7 +10,7 @@ from tallyhouse.operators.claims import claims_of, withdraw
 from tallyhouse.operators.contests import candidacies_of, closed_contests
 from tallyhouse.operators.frames import broadcast_if_few, materialize, spread, union_all
 from tallyhouse.operators.marks import counted_marks, headers
-from tallyhouse.operators.papers import papers_of, profile_of
+from tallyhouse.operators.papers import papers_from_rankings, papers_of, profile_of
 from tallyhouse.operators.runoff import (
     FINAL_ROUND,
     FINAL_TALLY,
@@ -21,6 +21,8 @@ from tallyhouse.operators.runoff import (
     run_off,
 )
 from tallyhouse.operators.seats import fill_seats, piles_of
+from tallyhouse.plans.tally import ranking_profile
+from tallyhouse.sources.schemas import LIVE_RANKING_PROFILE, RANKING_PROFILE
 from tallyhouse.sources.store import Store, open_tables
 from tallyhouse.sources.tables import Source
 
@@ -28,14 +30,22 @@ _ROUND_COLUMNS = ("oie_id", "coie_id", "round_no", "votes")
 
 
 def tabulate_all_ranks(spark: SparkSession, source: Source) -> DataFrame:
-    """Count every rank from 1 upward, not only the first eleven."""
+    """Count every rank from 1 upward, not only the first eleven.
+
+    One row per round and continuing candidacy. Only contests with longer rankings can come out
+    differently from the official count.
+    """
     data = open_tables(spark, source)
     counts = count_contests(data, closed_contests(data), max_rank=None)
     return by_round_and_candidacy(counts).selectExpr(*_ROUND_COLUMNS, "total")
 
 
 def tabulate_active_majority(spark: SparkSession, source: Source) -> DataFrame:
-    """Count until someone has more than half of the round's votes, leaving out exhausted ones."""
+    """Count until someone has more than half of the round's votes, leaving out exhausted ones.
+
+    This is the textbook rule, and it settles most official stalemates. One row per round and
+    continuing candidacy, with the round's `active_votes` and whether it is `elected`.
+    """
     data = open_tables(spark, source)
     counts = count_contests(data, closed_contests(data), majority=rules.OVER_HALF_OF_ACTIVE)
     return by_round_and_candidacy(counts).selectExpr(
@@ -66,8 +76,27 @@ def tabulate_clean_papers(spark: SparkSession, source: str, target: str | None =
     return by_round_and_candidacy(counts).selectExpr(*_ROUND_COLUMNS, "total")
 
 
+def tabulate_from_profile(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Count by the official rules from weighted rankings alone, without a look at the marks.
+
+    If `source` is the target of `stream_ranking_profile`, this gives the rounds right after
+    closing. If it is that of `ranking_profile`, it lets someone recount who may not see ballots.
+    For any other source, the profile is first written to `target`. One row per round and
+    continuing candidacy, with its `votes` and the contest's `total`.
+    """
+    data = open_tables(spark, source)
+    stored = [data[name] for name in (LIVE_RANKING_PROFILE, RANKING_PROFILE) if name in data]
+    rankings = stored[0] if stored else ranking_profile(spark, source, target)
+    profile = papers_from_rankings(rankings.join(closed_contests(data), "oie_id", "left_semi"))
+    return by_round_and_candidacy(run_off(claims_of(profile))).selectExpr(*_ROUND_COLUMNS, "total")
+
+
 def tabulate_by_precinct(spark: SparkSession, source: Source) -> DataFrame:
-    """Who would have won where: each precinct counted alone, with its own eliminations."""
+    """Who would have won where: each precinct counted alone, with its own eliminations.
+
+    One row per contest and precinct with a total above 0: its final leader, and a `status` as in
+    `contest_outcomes`. Ballots without a precinct are left out.
+    """
     data = open_tables(spark, source)
     keys = ["oie_id", "precinctinfo"]
     papers = papers_of(counted_marks(data, closed_contests(data))).join(

@@ -54,7 +54,11 @@ def stream_ballot_intake(
     inbox: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Run the intake, and return each ballot's status and the number of marks written for it."""
+    """Run the intake, and return each ballot's status and the number of marks written for it.
+
+    `status` is 'accepted' or the reason from `screen_incoming_ballots`. A batch's headers, marks
+    and quarantine are committed together.
+    """
     store = Store.for_job(spark, source, target)
     feed(store, start_ballot_intake, ["incoming_ballot"], inbox, every)
     marks = store.read_own("ballot_pref").groupBy(F.expr("ballot_id AS id")).count()
@@ -107,7 +111,11 @@ def stream_live_tally(
     inbox: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the tally of open elections current while ballots arrive, and return its last state."""
+    """Keep the tally of open elections current while ballots arrive, and return its last state.
+
+    The table `live_tally` has the columns of `effective_tally`. It starts from the recorded marks
+    and adds each ballot that the intake would accept. Nobody is eliminated on the way.
+    """
     store = Store.for_job(spark, source, target)
     feed(store, start_live_tally, ["incoming_ballot"], inbox, every)
     return store.read(LIVE_TALLY)

@@ -16,12 +16,13 @@ from tallyhouse.operators.contests import all_contests, candidacies_of, with_con
 from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.marks import all_marks, headers, marks_in_rank_range, marks_with_contest
 from tallyhouse.operators.papers import merged_rankings, papers_of, profile_of
+from tallyhouse.sources.schemas import LIVE_RANKING_PROFILE
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.arrivals import feed
 from tallyhouse.streaming.sinks import RunningTable, start_writer
 
-RANKING_PROFILE = RunningTable(
-    "live_ranking_profile",
+RANKING_WEIGHTS = RunningTable(
+    LIVE_RANKING_PROFILE,
     keys={"oie_id": "bigint", "ranking": "string", "in_total": "boolean"},
     values={"weight": "bigint"},
     additive=True,
@@ -67,7 +68,7 @@ def start_ranking_profile(
         .groupBy("has_ballot", "block")
         .applyInPandasWithState(
             _revise_papers,
-            outputStructType=f"{_HELD_SCHEMA}, sign bigint",
+            outputStructType=f"{_HELD_SCHEMA}, copies_before bigint",
             stateStructType="marks binary",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
@@ -75,11 +76,17 @@ def start_ranking_profile(
     )
 
     def update(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
-        revised = batch.withColumn("ballot_id", F.expr("if(has_ballot = 1, ballot_id, NULL)"))
-        papers = papers_of(revised, "sign").withColumn("papers", F.col("sign"))
-        RANKING_PROFILE.update(store, merged_rankings(profile_of(papers)), progress)
+        old_and_new = batch.selectExpr(
+            "if(has_ballot = 1, ballot_id, NULL) AS ballot_id",
+            "oie_id",
+            "preference_num",
+            "coie_id",
+            "stack(2, -1L, copies_before, 1L, copies) AS (sign, copies)",
+        ).where("copies > 0")
+        papers = papers_of(old_and_new, "sign").withColumn("papers", F.col("sign"))
+        RANKING_WEIGHTS.update(store, merged_rankings(profile_of(papers)), progress)
 
-    return start_writer(store, RANKING_PROFILE.name, revisions, update, every)
+    return start_writer(store, RANKING_WEIGHTS.name, revisions, update, every)
 
 
 def _merge_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,24 +100,30 @@ def _merge_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _revise_papers(
     block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Emit the marks of each touched paper as they were, with sign -1, and as they are, with 1."""
-    held = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8").reshape(-1, len(_HELD))
-    # Each row is a mark, its copies now, and its copies before this batch.
-    marks = np.column_stack([held, held[:, -1]])
+    """Add the arrivals to a block's marks, and emit all marks of the papers that they touch."""
+    saved = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8")
+    marks, held = np.hsplit(saved.reshape(-1, len(_HELD)), [len(_MARK)])
+    added = np.zeros_like(held)
     for chunk in arrivals:
-        new = np.column_stack([*(chunk[name] for name in _HELD), np.zeros(len(chunk), np.int64)])
-        marks = np.vstack([marks, new])
-        marks = marks[np.lexsort(marks[:, : len(_MARK)].T[::-1])]
-        starts = np.flatnonzero(_starts_group(marks[:, : len(_MARK)]))
-        marks = np.hstack([marks[starts, :-2], np.add.reduceat(marks[:, -2:], starts)])
-    state.update((marks[:, :-1].astype("<i8").tobytes(),))
+        new_marks, new_copies = np.hsplit(chunk[_HELD].to_numpy(), [len(_MARK)])
+        marks, held, added = _sum_by_row(
+            np.vstack([marks, new_marks]),
+            np.vstack([held, np.zeros_like(new_copies)]),
+            np.vstack([added, new_copies]),
+        )
+    current = np.hstack([marks, held + added])
+    state.update((current.astype("<i8").tobytes(),))
 
     paper_no = _starts_group(marks[:, : len(_PAPER)]).cumsum()
-    touched = marks[np.isin(paper_no, paper_no[marks[:, -2] > marks[:, -1]])]
-    before = np.delete(touched[touched[:, -1] > 0], -2, axis=1)
-    signs = np.repeat([-1, 1], [len(before), len(touched)])
-    rows = np.column_stack([np.vstack([before, touched[:, :-1]]), signs])
-    yield pd.DataFrame(rows, columns=[*_HELD, "sign"])
+    is_touched = np.isin(paper_no, paper_no[added.ravel() > 0])
+    yield pd.DataFrame(np.hstack([current, held])[is_touched], columns=[*_HELD, "copies_before"])
+
+
+def _sum_by_row(keys: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of `keys` in sorted order, and each of the amounts summed for them."""
+    order = np.lexsort(keys.T[::-1])
+    starts = np.flatnonzero(_starts_group(keys[order]))
+    return [keys[order[starts]], *(np.add.reduceat(amount[order], starts) for amount in amounts)]
 
 
 def _starts_group(sorted_keys: np.ndarray) -> np.ndarray:
@@ -156,10 +169,13 @@ def stream_ranking_profile(
     inbox: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the weighted rankings current while single marks arrive, and return their last state."""
+    """Keep the weighted rankings current while single marks arrive, and return their last state.
+
+    The rows are those of `ranking_profile`, without places. `tabulate_from_profile` counts them.
+    """
     store = Store.for_job(spark, source, target)
     feed(store, start_ranking_profile, ["ballot_pref"], inbox, every)
-    return RANKING_PROFILE.read(store)
+    return RANKING_WEIGHTS.read(store)
 
 
 def stream_precinct_first_choices(
@@ -169,7 +185,11 @@ def stream_precinct_first_choices(
     inbox: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Count first choices by precinct from separate streams of headers and marks."""
+    """Count first choices by precinct from separate streams of headers and marks.
+
+    Either may come first. Returns one row per precinct and candidacy; marks whose header never
+    comes stay uncounted.
+    """
     store = Store.for_job(spark, source, target)
     feed(store, start_precinct_first_choices, ["ballot", "ballot_pref"], inbox, every)
     return PRECINCT_FIRST_CHOICES.read(store)

@@ -135,7 +135,11 @@ def stream_hourly_turnout(
     inbox: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the hourly turnout of each election current, and return its last state."""
+    """Keep the hourly turnout of each election current, and return its last state.
+
+    One row per election and hour of casting, with the ballots that are blank and those sent more
+    than a day later. Copies count once.
+    """
     store = Store.for_job(spark, source, target)
     feed(store, start_hourly_turnout, ["incoming_ballot"], inbox, every)
     return HOURLY_TURNOUT.read(store)
@@ -148,7 +152,11 @@ def stream_repeat_voter_alerts(
     inbox: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Alert on voters who send several ballots for one election, and return the alerts."""
+    """Alert on voters who send several ballots for one election, and return the alerts.
+
+    One row per election and voter, updated with each further ballot. Copies of one ballot raise no
+    alert.
+    """
     store = Store.for_job(spark, source, target)
     feed(store, start_repeat_voter_alerts, ["incoming_ballot"], inbox, every)
     return REPEAT_VOTER_ALERTS.read(store)
@@ -161,7 +169,11 @@ def stream_load_progress(
     inbox: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Track each load against the number of ballots it declared, and return its last state."""
+    """Track each load against the number of ballots it declared, and return its last state.
+
+    `received` counts distinct ballots and `deliveries` their copies too. `status` is 'short',
+    'complete', 'over' or 'undeclared'.
+    """
     store = Store.for_job(spark, source, target)
     feed(store, start_load_progress, ["incoming_ballot"], inbox, every)
     return LOAD_PROGRESS.read(store)

@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse import Store, open_tables
-from tallyhouse.plans import election, intake
+from tallyhouse.plans import election, intake, setup
 from tests.support.compare import assert_same_rows, defined
 from tests.support.crashes import crash_at_commit
 from tests.support.elections import election_of, incoming
@@ -51,6 +51,18 @@ def test_a_crashed_load_keeps_whole_batches_and_writes_only_the_missing_ones(spa
     assert Store(spark, target).paths("ballot")[:-1] == stopped.paths("ballot")
 
 
+def test_a_resumed_load_heeds_what_other_jobs_did_in_between(spark, source, target):
+    recorded, closed = f"{target}/recorded", f"{target}/closed"
+    for folder in (recorded, closed):
+        next(intake.load_in_batches(Store.for_job(spark, source, folder), commits=2))
+    intake.record_ballots(spark, source, recorded)
+    setup.close_election(spark, source, closed, election_id=1)
+
+    intake.load_ballots(spark, source, recorded)
+    assert_recorded_once(spark, recorded)
+    assert_same_rows(intake.load_ballots(spark, source, closed).select("batch_no"), [[1]])
+
+
 def test_an_election_survives_a_crash_in_every_step(spark, source, target):
     with crash_at_commit(1):
         election.run_election(spark, source, target)

@@ -6,7 +6,7 @@ from itertools import count
 import pytest
 
 from tallyhouse import Store, open_tables
-from tallyhouse.plans import setup
+from tallyhouse.plans import setup, variants
 from tallyhouse.streaming import ballots, marks, monitors
 from tests.support.compare import assert_same_rows, defined
 from tests.support.crashes import crash_at_commit
@@ -81,12 +81,14 @@ def test_an_alert_comes_with_the_second_ballot_and_not_with_a_copy(deliver):
         assert_same_rows(alerts, [(1, 7, n_ballots, 11, NOON, NOON)])
 
 
-def test_a_late_mark_takes_back_the_rankings_of_its_paper(deliver):
+def test_a_late_mark_takes_back_the_rankings_of_its_paper(spark, source, target, deliver):
     job = marks.stream_ranking_profile
     early = deliver(job, ballot_pref=[(1, 5, 2, 101), (2, 5, 3, 102)])
     assert_same_rows(early, [(1, "101", False, 1), (1, "102", False, 1)])
     late = deliver(job, ballot_pref=[(3, 5, 1, 100), (4, 5, 2, 101)])
     assert_same_rows(late, [(1, "100>101>102", True, 2)])
+    setup.close_election(spark, source, target, election_id=1)
+    assert_same_rows(variants.tabulate_from_profile(spark, target), [(1, 100, 0, 2, 2)])
 
 
 def test_a_mark_waits_for_its_header(deliver):
@@ -100,7 +102,7 @@ def test_a_mark_waits_for_its_header(deliver):
 def test_a_running_table_keeps_its_rows_when_it_merges_its_pieces(
     spark, source, target, additive, expected
 ):
-    table = replace(marks.RANKING_PROFILE, additive=additive, max_pieces=2)
+    table = replace(marks.RANKING_WEIGHTS, additive=additive, max_pieces=2)
     store = Store.for_job(spark, source, target)
     for weight in (1, 2, 3, 4):
         rows = [(1, "100", True, weight), (1, f"10{weight}", True, weight)]
