@@ -9,7 +9,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from tallyhouse.jobs import Job, all_jobs
+from tallyhouse.plans.counting import CountRefused
 from tallyhouse.session import build_session
+from tallyhouse.sources.store import ConcurrentCommit
+from tallyhouse.sources.tables import SchemaError
 
 # How to read the value of an option, by the annotation of its parameter.
 _OPTION_KINDS = {
@@ -23,11 +26,15 @@ _OPTION_KINDS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     job, output, n_shown = (options.pop(name) for name in ("job", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except (SchemaError, CountRefused, ConcurrentCommit) as error:
+        parser.exit(1, f"{error}\n")
     if output:
         result.write.parquet(output)
     else:

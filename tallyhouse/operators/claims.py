@@ -25,42 +25,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.papers import REPEATS_RANK, USED_RANKS
-from tallyhouse.functions.values import exprs
+from tallyhouse.functions.papers import IS_CLEAN, IS_WHOLE, USED_RANKS
+from tallyhouse.functions.values import exprs, let
 from tallyhouse.operators.frames import materialize
-from tallyhouse.operators.papers import split_loose_marks
 
 CONTEST = ("oie_id",)
 
-# The marks of a paper rank by rank, or null for the usual paper with one mark at each rank.
-_LEVELS = f"""if(
-    {REPEATS_RANK},
-    transform(
+
+def _claims_of_a_faulty_paper() -> str:
+    """One struct<ahead, overvotes, rankings> for each mark. Those of a loose paper stand alone."""
+    levels = f"""transform(
         transform({USED_RANKS}, r -> filter(marks, m -> m.preference_num = r)),
         level -> struct(
             level[0].preference_num AS preference_num,
             aggregate(level, 0L, (n, m) -> n + m.copies) AS n_marks,
-            transform(level, m -> struct(m.coie_id AS coie_id, m.copies AS copies)) AS marks)),
-    NULL)"""
-_IS_AHEAD = "l.preference_num < mark.preference_num AND size(l.marks) = 1"
-_IS_OVERVOTE = "l.preference_num < mark.preference_num AND size(l.marks) > 1"
-_AHEAD = f"""sort_array(array_distinct(if(
-    levels IS NULL,
-    slice(marks.coie_id, 1, position),
-    transform(filter(levels, l -> {_IS_AHEAD}), l -> l.marks[0].coie_id))))"""
-_OVERVOTES = f"""if(
-    levels IS NULL,
-    array(),
-    sort_array(transform(
-        filter(levels, l -> {_IS_OVERVOTE}),
-        l -> struct(l.n_marks AS n_marks, l.marks AS marks))))"""
-_RANKINGS = f"""if(
-    levels IS NULL,
-    1L,
-    aggregate(
-        filter(levels, l -> l.preference_num <> mark.preference_num AND NOT ({_IS_OVERVOTE})),
+            transform(level, m -> struct(m.coie_id AS coie_id, m.copies AS copies)) AS marks))"""
+    is_ahead = "l.preference_num < mark.preference_num AND size(l.marks) = 1"
+    is_overvote = "l.preference_num < mark.preference_num AND size(l.marks) > 1"
+    ahead = f"transform(filter(levels, l -> {is_ahead}), l -> l.marks[0].coie_id)"
+    overvotes = f"""transform(
+        filter(levels, l -> {is_overvote}), l -> struct(l.n_marks AS n_marks, l.marks AS marks))"""
+    rankings = f"""aggregate(
+        filter(levels, l -> l.preference_num <> mark.preference_num AND NOT ({is_overvote})),
         mark.copies,
-        (ways, l) -> ways * l.n_marks))"""
+        (ways, l) -> ways * l.n_marks)"""
+    claims = f"""transform(marks, mark -> struct(
+        sort_array(array_distinct({ahead})) AS ahead,
+        sort_array({overvotes}) AS overvotes,
+        {rankings} AS rankings))"""
+    return let("levels", f"if({IS_WHOLE}, {levels}, array())", claims)
 
 
 def votes_of(claim: str, continuing: str | None = None) -> str:
@@ -76,20 +69,22 @@ def votes_of(claim: str, continuing: str | None = None) -> str:
 
 
 def claims_per_mark(papers: DataFrame) -> DataFrame:
-    """A row per mark: `coie_id`, `ahead`, `overvotes`, `is_first` and one paper's `rankings`."""
+    """A row per mark: `coie_id`, `ahead`, `overvotes`, `is_first` and one paper's `rankings`.
+
+    Faulty papers are worked out beforehand, so that Spark can compile the work for each mark.
+    """
+    faulty = f"if({IS_CLEAN}, NULL, {_claims_of_a_faulty_paper()})"
     return (
-        split_loose_marks(papers)
-        .selectExpr("*", f"{_LEVELS} AS levels")
-        .selectExpr("*", "posexplode(marks) AS (position, mark)")
+        papers.selectExpr("*", "marks.coie_id AS ids", f"{faulty} AS faulty")
+        .selectExpr("*", "posexplode(ids) AS (position, coie_id)")
         .selectExpr(
             "*",
-            "mark.coie_id",
-            f"{_AHEAD} AS ahead",
-            f"{_OVERVOTES} AS overvotes",
-            f"{_RANKINGS} AS rankings",
-            "mark.preference_num = 1 AS is_first",
+            "coalesce(faulty[position].ahead, sort_array(slice(ids, 1, position))) AS ahead",
+            "coalesce(faulty[position].overvotes, array()) AS overvotes",
+            "coalesce(faulty[position].rankings, 1) AS rankings",
+            "marks[position].preference_num = 1 AS is_first",
         )
-        .drop("marks", "levels", "position", "mark")
+        .drop("marks", "ids", "faulty", "position")
     )
 
 

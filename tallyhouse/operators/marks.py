@@ -12,13 +12,15 @@ from tallyhouse.operators.contests import (
     candidacies_of,
     contests_of,
 )
-from tallyhouse.operators.frames import MAX_BROADCAST_ROWS, materialize
 from tallyhouse.sources.tables import ElectionData
 
 # A real ballot has some dozens of marks. An id with about this many is null or a placeholder.
 CROWDED_MARKS = 20_000
 _SAMPLED_MARKS_OF_A_CROWDED_ID = 20
 
+# With more crowded ids than this, all ids are treated as crowded.
+MAX_LISTED_IDS = 1_000
+
 
 def all_marks(data: ElectionData) -> DataFrame:
     """(id, ballot_id, preference_num, coie_id) of every mark."""
@@ -35,27 +37,18 @@ def thin_crowded_ballots(marks: DataFrame, crowded_marks: int = CROWDED_MARKS) -
     """
     marks = marks.drop("id")
     singles = marks.selectExpr("*", "1L AS copies")
+    merged = marks.groupBy(marks.columns).agg(F.expr("count(*) AS copies"))
     fraction = min(1.0, _SAMPLED_MARKS_OF_A_CROWDED_ID / crowded_marks)
-    crowded = (
-        marks.selectExpr("ballot_id AS crowded_id")
-        .sample(fraction, seed=0)
-        .groupBy("crowded_id")
-        .count()
-        .where(F.col("count") >= fraction * crowded_marks)
-    )
-    if crowded.isEmpty():
+    sizes = marks.select("ballot_id").sample(fraction, seed=0).groupBy("ballot_id").count()
+    crowded = sizes.where(F.col("count") >= fraction * crowded_marks).take(MAX_LISTED_IDS + 1)
+    ids = [row.ballot_id for row in crowded]
+    if not ids:
         return singles
-
-    def merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(marks.columns).agg(F.expr("count(*) AS copies"))
-
-    crowded = materialize(crowded.drop("count"))
-    if crowded.count() > MAX_BROADCAST_ROWS:
-        return merged(marks)
-    crowded, is_crowded = F.broadcast(crowded), F.expr("ballot_id <=> crowded_id")
-    return singles.join(crowded, is_crowded, "left_anti").unionByName(
-        merged(marks.join(crowded, is_crowded, "left_semi"))
-    )
+    if len(ids) > MAX_LISTED_IDS:
+        return merged
+    ballot_id = F.col("ballot_id")
+    is_crowded = F.when(ballot_id.isNull(), None in ids).otherwise(ballot_id.isin({*ids} - {None}))
+    return singles.where(~is_crowded).unionByName(merged.where(is_crowded))
 
 
 def marks_in_rank_range(marks: DataFrame, max_rank: int | None = MAX_RANK) -> DataFrame:

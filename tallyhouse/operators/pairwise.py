@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.papers import REPEATS_CANDIDACY, REPEATS_RANK
 from tallyhouse.operators.contests import candidacies_of
 from tallyhouse.operators.frames import materialize
 from tallyhouse.sources.tables import ElectionData
 
 _BEST_MARKS = "filter(marks, (m, i) -> array_position(marks.coie_id, m.coie_id) = i + 1)"
+_N_AT_LEAST_AS_HIGH = """transform(
+    best, own -> size(filter(best, m -> m.preference_num <= own.preference_num)))"""
 
 
 def pairwise_preferences(data: ElectionData, profile: DataFrame) -> DataFrame:
@@ -21,14 +24,15 @@ def pairwise_preferences(data: ElectionData, profile: DataFrame) -> DataFrame:
     """
     matched = materialize(
         profile.where("has_ballot")
-        .selectExpr("oie_id", "papers", f"{_BEST_MARKS} AS best")
-        .selectExpr("*", "inline_outer(best)")
+        .selectExpr("*", f"if({REPEATS_CANDIDACY}, {_BEST_MARKS}, marks) AS best")
         .selectExpr(
             "oie_id",
-            "coie_id",
             "papers",
-            "explode(filter(best, m -> m.preference_num <= preference_num).coie_id) AS rival",
+            "best.coie_id AS ids",
+            f"if({REPEATS_RANK}, {_N_AT_LEAST_AS_HIGH}, sequence(1, size(best))) AS n_matching",
         )
+        .selectExpr("*", "posexplode_outer(ids) AS (position, coie_id)")
+        .selectExpr("*", "explode(slice(ids, 1, n_matching[position])) AS rival")
         .groupBy("oie_id", "coie_id", "rival")
         .agg(F.expr("sum(papers) AS papers"))
         .groupBy("oie_id", "coie_id")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import rules
-from tallyhouse.functions.papers import HAS_FIRST_RANK
+from tallyhouse.functions.papers import HAS_FIRST_RANK, REPEATS_RANK
+from tallyhouse.functions.values import let
 from tallyhouse.operators.frames import broadcast_if_few, materialize, union_all
 
 _WHOLE_VOTE = 100_000
@@ -24,8 +25,10 @@ _CONTEST = ("oie_id", "seats", "seated", "quota")
 
 _FIRST_SHARED_RANK = """array_min(filter(
     marks.preference_num, (r, i) -> r = get(marks, i + 1).preference_num))"""
-_USABLE_RANKING = f"""array_distinct(filter(
-    marks, m -> (m.preference_num >= {_FIRST_SHARED_RANK}) IS NOT TRUE).coie_id)"""
+_USABLE_MARKS = let(
+    "shared", _FIRST_SHARED_RANK, "filter(marks, m -> (m.preference_num >= shared) IS NOT TRUE)"
+)
+_USABLE_RANKING = f"array_distinct(if({REPEATS_RANK}, {_USABLE_MARKS}, marks).coie_id)"
 
 # The tally runs from first place to last. Its first `n_elected` win a seat in this stage, and
 # those after its first `n_kept` are excluded.
@@ -78,7 +81,7 @@ def fill_seats(piles: DataFrame) -> DataFrame:
         unfinished = stage.where("n_kept > n_elected")
         if unfinished.isEmpty():
             return _result_sheet(union_all(stages))
-        piles = _transfer(piles, broadcast_if_few(unfinished, "size(tally)"))
+        piles = _transfer(piles, unfinished)
 
 
 def _decide(piles: DataFrame) -> DataFrame:
@@ -97,18 +100,22 @@ def _decide(piles: DataFrame) -> DataFrame:
 
 
 def _transfer(piles: DataFrame, stage: DataFrame) -> DataFrame:
-    held = "get(filter(slice(tally, 1, n_elected), t -> t.coie_id = ranking[0]), 0).votes"
-    continuing = "slice(tally.coie_id, n_elected + 1, n_kept - n_elected)"
+    decisions = stage.selectExpr(
+        "oie_id",
+        "seats",
+        "seated + n_elected AS seated",
+        "quota",
+        "map_from_entries(slice(tally, 1, n_elected)) AS votes_of_elected",
+        "slice(tally.coie_id, n_elected + 1, n_kept - n_elected) AS continuing",
+        "n_kept",
+    )
     return (
         piles.select("oie_id", "ranking", "value", "papers")
-        .join(stage, "oie_id")
-        .selectExpr("*", f"{held} AS held")
+        .join(broadcast_if_few(decisions, "n_kept"), "oie_id")
+        .selectExpr("*", "try_element_at(votes_of_elected, ranking[0]) AS held")
         .selectExpr(
-            "oie_id",
-            "seats",
-            "seated + n_elected AS seated",
-            "quota",
-            f"filter(ranking, id -> array_contains({continuing}, id)) AS ranking",
+            *_CONTEST,
+            "array_intersect(ranking, continuing) AS ranking",
             "coalesce(decimal(value) * (held - quota) DIV held, value) AS value",
             "papers",
         )

@@ -26,3 +26,9 @@ def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["recount_contest", "tables", "--oie-id", "1"])
     assert "required: --election-id" in capsys.readouterr().err
+
+
+def test_a_refusal_ends_the_program_with_its_reason(spark, empty, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["recount_contest", empty, "--oie-id", "1", "--election-id", "1"])
+    assert "Contest 1 in election 1: not_closed." in capsys.readouterr().err

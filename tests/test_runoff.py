@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse import open_tables
-from tallyhouse.operators import frames, marks
+from tallyhouse.operators import marks
 from tallyhouse.operators.claims import claims_of
 from tallyhouse.operators.contests import all_candidacies, all_contests
 from tallyhouse.operators.papers import papers_of
@@ -103,14 +103,16 @@ def test_a_paper_with_billions_of_rankings_is_counted_without_listing_them(spark
     assert_same_rows(tally.effective_tally(spark, folder).select("numvotes"), [[10**10], [1]])
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, frames.MAX_BROADCAST_ROWS])
+@pytest.mark.parametrize(
+    ("crowded_ids", "max_listed_ids"), [([3], 9), ([None], 9), ([3, None], 9), ([3, None], 1)]
+)
 def test_crowded_ballots_shrink_but_give_the_same_papers(
-    spark, folder_of, monkeypatch, max_broadcast_rows
+    spark, folder_of, monkeypatch, crowded_ids, max_listed_ids
 ):
-    monkeypatch.setattr(marks, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(marks, "MAX_LISTED_IDS", max_listed_ids)
     tables = election_of("20xAB 5x(BB)A")
-    for ballot_id, first_id in ((3, 1_000), (None, 2_000)):
-        tables["ballot_pref"] += [(first_id + n, ballot_id, 1, 100) for n in range(500)]
+    for ballot_id in [None, *crowded_ids * 1_000]:
+        tables["ballot_pref"].append((len(tables["ballot_pref"]) + 1, ballot_id, 1, 100))
     data = open_tables(spark, folder_of(tables))
     thinned, untouched = (
         marks.marks_with_contest(
