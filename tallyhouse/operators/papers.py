@@ -42,8 +42,8 @@ def split_loose_marks(papers: DataFrame) -> DataFrame:
 
 def rankings_of(papers: DataFrame) -> DataFrame:
     """A row per paper and distinct `ranking`, with `in_total` and their number as `weight`."""
-    return papers.selectExpr("*", f"inline({RANKINGS})").selectExpr(
-        "*", "papers * rankings AS weight"
+    return _unnest(papers, RANKINGS, "entry").selectExpr(
+        "*", "entry.ranking", "entry.in_total", "papers * entry.rankings AS weight"
     )
 
 
@@ -71,7 +71,18 @@ def choices_of(masked_papers: DataFrame) -> DataFrame:
     Eliminated candidacies must be masked as null. Exhausted rankings get a row of nulls. A paper
     has at least the row with `choice_no` 0, and some of its rows may have no votes.
     """
-    choices = masked_papers.selectExpr("*", f"posexplode({CHOICES}) AS (choice_no, choice)")
-    return choices.selectExpr(
+    return _unnest(masked_papers, CHOICES, "choice").selectExpr(
         "*", "choice.coie_id", "choice.preference_num", "papers * choice.rankings AS votes"
     )
+
+
+def _unnest(papers: DataFrame, entries: str, name: str) -> DataFrame:
+    """Explode an array that is never empty into columns `name` and `<name>_no`.
+
+    As a column of its own it is compiled, and the outer explode adds no filter that repeats it.
+    """
+    return (
+        papers.selectExpr("*", f"{entries} AS entries")
+        .selectExpr("*", f"posexplode_outer(entries) AS ({name}_no, {name})")
+        .drop("entries")
+    )

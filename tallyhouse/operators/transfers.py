@@ -1,7 +1,8 @@
 """Following votes through a finished count, without playing its rounds again.
 
-All that matters about a candidacy is its last round. A ranking stays with a mark until then, and
-moves on to the next mark whose candidacy lasts longer.
+All that matters about a candidacy is its last round, or -1 if it never had a vote. A ranking stays
+with a mark until then, and moves on to the next mark whose candidacy lasts longer. After its last
+mark it is exhausted, which counts as a stay with nobody that never ends.
 """
 
 from __future__ import annotations
@@ -9,63 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.papers import REPEATS_RANK, rankings_where
+from tallyhouse.functions.papers import IS_PLAIN, rankings_where
 from tallyhouse.operators.frames import broadcast_if_few
 from tallyhouse.operators.papers import split_loose_marks
 from tallyhouse.operators.runoff import FINAL_ROUND
 
+_FOREVER = 2**31 - 1
+
 _LAST_ROUNDS = """map_from_entries(transform(rounds[0].coie_id, id -> struct(
     id, size(filter(rounds, tally -> array_contains(tally.coie_id, id))) - 1)))"""
-
-_MARKS_WITH_LAST_ROUND = """transform(marks, m -> struct(
-    m.preference_num AS preference_num,
-    m.coie_id AS coie_id,
-    m.copies AS copies,
-    coalesce(try_element_at(last_rounds, m.coie_id), -1) AS last_round))"""
-
-
-def _bookend(preference_num: int, last_round: int) -> str:
-    return f"""array(struct(
-        {preference_num} AS preference_num, bigint(NULL) AS coie_id, 1L AS copies,
-        {last_round} AS last_round))"""
-
-
-# Every ranking starts at a stop before rank 1 and, once exhausted, rests at one after all ranks.
-_NEVER = 2**31 - 1
-_STOPS = f"concat({_bookend(0, -1)}, marks, {_bookend(_NEVER, _NEVER)})"
-
-# With one mark per rank, the vote visits exactly the stops that outlast all earlier ones.
-_VISITED_STOPS = f"""if(
-    {REPEATS_RANK},
-    {_STOPS},
-    concat(
-        aggregate(marks, {_bookend(0, -1)}, (seen, m) -> if(
-            m.last_round > element_at(seen, -1).last_round, concat(seen, array(m)), seen)),
-        {_bookend(_NEVER, _NEVER)}))"""
-
-_RANKINGS_THAT_MOVE = rankings_where(
-    """CASE
-        WHEN m.preference_num < giver.preference_num THEN m.last_round < giver.last_round
-        WHEN m.preference_num = giver.preference_num THEN m.coie_id = giver.coie_id
-        WHEN m.preference_num < taker.preference_num THEN m.last_round <= giver.last_round
-        WHEN m.preference_num = taker.preference_num THEN m.coie_id = taker.coie_id
-        ELSE true
-    END"""
-)
-
-_MOVES = f"""if(
-    {REPEATS_RANK},
-    flatten(transform(stops, giver -> transform(
-        filter(stops, s -> s.preference_num > giver.preference_num
-            AND s.last_round > giver.last_round),
-        taker -> struct(giver AS giver, taker AS taker, {_RANKINGS_THAT_MOVE} AS rankings)))),
-    transform(
-        slice(stops, 2, size(stops)),
-        (taker, i) -> struct(stops[i] AS giver, taker AS taker, 1L AS rankings)))"""
+_LAST_ROUND_OF_MARK = "coalesce(try_element_at(last_rounds, m.coie_id), -1)"
 
 
 def follow_votes(profile: DataFrame, counts: DataFrame, *extra_columns: str) -> DataFrame:
-    """One row per paper of the profile and stay of its votes with one mark.
+    """One row per paper of the materialized profile and stay of its votes with one mark.
 
     `votes` rankings come from `from_coie_id` (null at the start) and vote for `coie_id`, marked at
     `preference_num`, from `first_round` to `last_round`. `coie_id` is null once they are exhausted.
@@ -73,21 +31,72 @@ def follow_votes(profile: DataFrame, counts: DataFrame, *extra_columns: str) ->
     outcomes = counts.selectExpr(
         "oie_id", f"{FINAL_ROUND} AS final_round", f"{_LAST_ROUNDS} AS last_rounds"
     )
+    papers = profile.join(broadcast_if_few(outcomes, "size(last_rounds)"), "oie_id")
+    kept = ["oie_id", "final_round", *extra_columns]
+    return (
+        _follow_plain_papers(papers.where(IS_PLAIN), kept)
+        .unionByName(_follow_any_papers(papers.where(f"NOT {IS_PLAIN}"), kept))
+        .withColumn("last_round", F.least("last_round", "final_round"))
+        .where("first_round <= last_round AND votes > 0")
+    )
+
+
+def _follow_plain_papers(papers: DataFrame, kept: list[str]) -> DataFrame:
+    """A mark gets the vote from the first of the earlier marks that last longest."""
+    giver = "marks[array_position(lasts, longest_before) - 1].coie_id"
+    return (
+        papers.selectExpr(
+            *kept, "papers", "marks", f"transform(marks, m -> {_LAST_ROUND_OF_MARK}) AS lasts"
+        )
+        .selectExpr("*", f"posexplode(array_append(lasts, {_FOREVER})) AS (position, last_round)")
+        .selectExpr("*", "coalesce(array_max(slice(lasts, 1, position)), -1) AS longest_before")
+        .selectExpr(
+            *kept,
+            f"if(longest_before < 0, NULL, {giver}) AS from_coie_id",
+            "get(marks, position).coie_id AS coie_id",
+            "get(marks, position).preference_num AS preference_num",
+            "longest_before + 1 AS first_round",
+            "last_round",
+            "papers AS votes",
+        )
+    )
+
+
+def _follow_any_papers(papers: DataFrame, kept: list[str]) -> DataFrame:
+    """Count the rankings that move from each mark straight to each later one that outlasts it."""
+
+    def stop(preference_num: int | str, coie_id: str, copies: str, last_round: int | str) -> str:
+        return f"""struct(
+            {preference_num} AS preference_num, bigint({coie_id}) AS coie_id,
+            {copies} AS copies, {last_round} AS last_round)"""
+
+    mark = stop("m.preference_num", "m.coie_id", "m.copies", _LAST_ROUND_OF_MARK)
+    start, end = stop(0, "NULL", "1L", -1), stop(_FOREVER, "NULL", "1L", _FOREVER)
+    moving = rankings_where(
+        """CASE
+            WHEN m.preference_num < giver.preference_num THEN m.last_round < giver.last_round
+            WHEN m.preference_num = giver.preference_num THEN m.coie_id = giver.coie_id
+            WHEN m.preference_num < taker.preference_num THEN m.last_round <= giver.last_round
+            WHEN m.preference_num = taker.preference_num THEN m.coie_id = taker.coie_id
+            ELSE true
+        END"""
+    )
+    takers = """filter(
+        stops, s -> s.preference_num > giver.preference_num AND s.last_round > giver.last_round)"""
+    moves = f"""flatten(transform(stops, giver -> transform({takers}, taker -> struct(
+        giver AS giver, taker AS taker, {moving} AS rankings))))"""
     return (
-        split_loose_marks(profile.join(broadcast_if_few(outcomes, "size(last_rounds)"), "oie_id"))
-        .withColumn("marks", F.expr(_MARKS_WITH_LAST_ROUND))
-        .selectExpr("*", f"{_VISITED_STOPS} AS stops")
-        .selectExpr("oie_id", *extra_columns, "papers", "final_round", f"inline({_MOVES})")
-        .where("rankings > 0 AND giver.last_round < final_round")
+        split_loose_marks(papers)
+        .selectExpr(*kept, "papers", f"transform(marks, m -> {mark}) AS marks")
+        .selectExpr("*", f"concat(array({start}), marks, array({end})) AS stops")
+        .selectExpr("*", f"inline({moves})")
         .selectExpr(
-            "oie_id",
-            *extra_columns,
+            *kept,
             "giver.coie_id AS from_coie_id",
             "taker.coie_id",
             "taker.preference_num",
             "giver.last_round + 1 AS first_round",
-            "least(taker.last_round, final_round) AS last_round",
-            "final_round",
+            "taker.last_round",
             "papers * rankings AS votes",
         )
     )

@@ -41,7 +41,7 @@ WITH RECURSIVE line AS MATERIALIZED (
 ), progress AS (
     SELECT 0 AS step, coalesce(list(kind || ' ' || id), []) AS known,
            []::STRUCT(line_no BIGINT, status VARCHAR, new_id BIGINT)[] AS verdicts
-    FROM stored
+    FROM stored WHERE kind || ' ' || id IN (SELECT unnest(parents) FROM line)
     UNION ALL
     SELECT step, list_concat(any_value(known), list(target_table || ' ' || new_id)),
            list({line_no: line_no, status: status, new_id: new_id})

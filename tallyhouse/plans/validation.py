@@ -164,7 +164,8 @@ def _split_tables(store: Store) -> None:
     classified: dict[str, DataFrame] = {}
 
     def classify(table: Table) -> tuple[str, DataFrame]:
-        return table.name, materialize(constraints.classify(data[table.name], table, classified))
+        rows = constraints.classify(data[table.name], table, classified)
+        return table.name, materialize(rows) if table.unique or table.foreign_keys else rows
 
     for tier in TIERS:
         classified.update(concurrently(store.spark, classify, tier))

@@ -81,4 +81,4 @@ def _as_inbox(store: Store, table: str) -> tuple[str, int]:
         per_file = math.ceil(rows.count() / REPLAY_BATCHES)
         rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
         n_files = len(store.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return folder, min(max(n_files // REPLAY_BATCHES, 1), MAX_FILES_PER_BATCH)
+    return folder, min(max(round(n_files / REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)
