@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shared_folder
+from tallyhouse.session import shared_folder, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -36,7 +36,7 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that take much work for their size, which Spark would leave to few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -78,6 +78,14 @@ def all_rounds_report(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def read_table(spark: SparkSession, source: Source, *, table: str) -> DataFrame:
+    """The current rows of any table, also of one that a job has written, such as a quarantine.
+
+    It can be used on the target of a running stream.
+    """
+    return open_tables(spark, source)[table]
+
+
 def register_views(data: ElectionData) -> None:
     """Offer the tables to SQL, along with views that store nothing.
 

@@ -14,10 +14,11 @@ from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.papers import choices_of, merged_rankings, papers_of, rankings_of
 from tallyhouse.operators.runoff import contest_profile
 from tallyhouse.operators.tally import as_round, live_tally
-from tallyhouse.sources.schemas import RANKING_PROFILE
 from tallyhouse.sources.store import Store, open_tables
 from tallyhouse.sources.tables import Source
 
+RANKING_PROFILE = "ranking_profile"
+
 
 def ballot_rankings(spark: SparkSession, source: Source) -> DataFrame:
     """The rankings that each ballot gives in each contest, as candidacy ids joined by '>'.

@@ -21,8 +21,8 @@ from tallyhouse.operators.runoff import (
     run_off,
 )
 from tallyhouse.operators.seats import fill_seats, piles_of
-from tallyhouse.plans.tally import ranking_profile
-from tallyhouse.sources.schemas import LIVE_RANKING_PROFILE, RANKING_PROFILE
+from tallyhouse.plans.tally import RANKING_PROFILE, ranking_profile
+from tallyhouse.sources.running import LIVE_RANKING_PROFILE
 from tallyhouse.sources.store import Store, open_tables
 from tallyhouse.sources.tables import Source
 
@@ -85,7 +85,7 @@ def tabulate_from_profile(spark: SparkSession, source: str, target: str | None =
     continuing candidacy, with its `votes` and the contest's `total`.
     """
     data = open_tables(spark, source)
-    stored = [data[name] for name in (LIVE_RANKING_PROFILE, RANKING_PROFILE) if name in data]
+    stored = [data[name] for name in (LIVE_RANKING_PROFILE.name, RANKING_PROFILE) if name in data]
     rankings = stored[0] if stored else ranking_profile(spark, source, target)
     profile = papers_from_rankings(rankings.join(closed_contests(data), "oie_id", "left_semi"))
     return by_round_and_candidacy(run_off(claims_of(profile))).selectExpr(*_ROUND_COLUMNS, "total")

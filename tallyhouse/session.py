@@ -31,11 +31,18 @@ def build_session(
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark))
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's setting. A local session without one gets a partition per core, not 200."""
+    setting = "spark.sql.shuffle.partitions"
+    if _is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
 def _is_local(spark: SparkSession) -> bool:
     """Whether all executors run on this machine."""
     return spark.sparkContext.master.startswith("local")

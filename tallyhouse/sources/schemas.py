@@ -222,6 +222,3 @@ TABLES = {table.name: table for table in (*RECORDED_TABLES, INCOMING_BALLOT, SET
 INTAKE_RECEIPTS, INTAKE_QUARANTINE = "intake_receipt", "intake_quarantine"
 SETUP_RECEIPTS, SETUP_QUARANTINE = "setup_receipt", "setup_quarantine"
 LOGS = (INTAKE_RECEIPTS, INTAKE_QUARANTINE, SETUP_RECEIPTS, SETUP_QUARANTINE)
-
-# Weighted rankings, as a stream keeps them and as a batch job writes them.
-LIVE_RANKING_PROFILE, RANKING_PROFILE = "live_ranking_profile", "ranking_profile"

@@ -16,24 +16,10 @@ from tallyhouse.operators.contests import all_contests, candidacies_of, with_con
 from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.marks import all_marks, headers, marks_in_rank_range, marks_with_contest
 from tallyhouse.operators.papers import merged_rankings, papers_of, profile_of
-from tallyhouse.sources.schemas import LIVE_RANKING_PROFILE
+from tallyhouse.sources.running import LIVE_RANKING_PROFILE, PRECINCT_FIRST_CHOICES
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.arrivals import feed
-from tallyhouse.streaming.sinks import RunningTable, start_writer
-
-RANKING_WEIGHTS = RunningTable(
-    LIVE_RANKING_PROFILE,
-    keys={"oie_id": "bigint", "ranking": "string", "in_total": "boolean"},
-    values={"weight": "bigint"},
-    additive=True,
-)
-
-PRECINCT_FIRST_CHOICES = RunningTable(
-    "precinct_first_choices",
-    keys={"precinctinfo": "string", "oie_id": "bigint", "coie_id": "bigint"},
-    values={"first_choices": "bigint"},
-    additive=True,
-)
+from tallyhouse.streaming.sinks import current_rows, start_writer, update_rows
 
 # One state entry holds the distinct marks of 2^10 neighbouring ballot ids. That bounds its size,
 # and spreads the cost of a call into Python over many ballots.
@@ -84,9 +70,9 @@ def start_ranking_profile(
             "stack(2, -1L, copies_before, 1L, copies) AS (sign, copies)",
         ).where("copies > 0")
         papers = papers_of(old_and_new, "sign").withColumn("papers", F.col("sign"))
-        RANKING_WEIGHTS.update(store, merged_rankings(profile_of(papers)), progress)
+        update_rows(LIVE_RANKING_PROFILE, store, merged_rankings(profile_of(papers)), progress)
 
-    return start_writer(store, RANKING_WEIGHTS.name, revisions, update, every)
+    return start_writer(store, LIVE_RANKING_PROFILE.name, revisions, update, every)
 
 
 def _merge_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,12 +130,12 @@ def start_precinct_first_choices(
     )
 
     def update(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
-        counts = (
+        counts = materialize(
             batch.selectExpr("precinctinfo", "inline(arrays_zip(coie_id, copies))")
             .groupBy("precinctinfo", "coie_id")
             .agg(F.expr("sum(copies) AS first_choices"))
         )
-        PRECINCT_FIRST_CHOICES.update(store, with_contest(data, materialize(counts)), progress)
+        update_rows(PRECINCT_FIRST_CHOICES, store, with_contest(data, counts), progress)
 
     return start_writer(store, PRECINCT_FIRST_CHOICES.name, matched, update, every)
 
@@ -175,7 +161,7 @@ def stream_ranking_profile(
     """
     store = Store.for_job(spark, source, target)
     feed(store, start_ranking_profile, ["ballot_pref"], inbox, every)
-    return RANKING_WEIGHTS.read(store)
+    return current_rows(LIVE_RANKING_PROFILE, store)
 
 
 def stream_precinct_first_choices(
@@ -192,4 +178,4 @@ def stream_precinct_first_choices(
     """
     store = Store.for_job(spark, source, target)
     feed(store, start_precinct_first_choices, ["ballot", "ballot_pref"], inbox, every)
-    return PRECINCT_FIRST_CHOICES.read(store)
+    return current_rows(PRECINCT_FIRST_CHOICES, store)

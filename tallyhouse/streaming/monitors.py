@@ -5,43 +5,22 @@ Each job is an aggregation in update mode, whose changed rows are upserted into
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.values import exprs
+from tallyhouse.sources.running import (
+    HOURLY_TURNOUT,
+    LOAD_PROGRESS,
+    REPEAT_VOTER_ALERTS,
+    RunningTable,
+)
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.arrivals import feed, first_deliveries
-from tallyhouse.streaming.sinks import RunningTable, start_writer
-
-HOURLY_TURNOUT = RunningTable(
-    "hourly_turnout",
-    keys={"election_id": "bigint", "hour_start": "timestamp_ntz"},
-    values={"n_ballots": "bigint", "n_blank": "bigint", "n_delayed": "bigint"},
-)
-
-REPEAT_VOTER_ALERTS = RunningTable(
-    "repeat_voter_alert",
-    keys={"election_id": "bigint", "voter_id": "bigint"},
-    values={
-        "n_ballots": "bigint",
-        "lowest_ballot_id": "bigint",
-        "first_cast": "timestamp_ntz",
-        "last_cast": "timestamp_ntz",
-    },
-)
-
-LOAD_PROGRESS = RunningTable(
-    "load_progress",
-    keys={"load_id": "bigint"},
-    values={
-        "declared": "int",
-        "received": "bigint",
-        "deliveries": "bigint",
-        "last_sent_at": "timestamp_ntz",
-        "status": "string",
-    },
-)
+from tallyhouse.streaming.sinks import current_rows, start_writer, update_rows
 
 
 def start_hourly_turnout(
@@ -125,7 +104,7 @@ def start_load_progress(
 def _upsert(
     store: Store, table: RunningTable, changes: DataFrame, every: str | None
 ) -> StreamingQuery:
-    return start_writer(store, table.name, changes, table.update, every, "update")
+    return start_writer(store, table.name, changes, partial(update_rows, table), every, "update")
 
 
 def stream_hourly_turnout(
@@ -142,7 +121,7 @@ def stream_hourly_turnout(
     """
     store = Store.for_job(spark, source, target)
     feed(store, start_hourly_turnout, ["incoming_ballot"], inbox, every)
-    return HOURLY_TURNOUT.read(store)
+    return current_rows(HOURLY_TURNOUT, store)
 
 
 def stream_repeat_voter_alerts(
@@ -159,7 +138,7 @@ def stream_repeat_voter_alerts(
     """
     store = Store.for_job(spark, source, target)
     feed(store, start_repeat_voter_alerts, ["incoming_ballot"], inbox, every)
-    return REPEAT_VOTER_ALERTS.read(store)
+    return current_rows(REPEAT_VOTER_ALERTS, store)
 
 
 def stream_load_progress(
@@ -176,4 +155,4 @@ def stream_load_progress(
     """
     store = Store.for_job(spark, source, target)
     feed(store, start_load_progress, ["incoming_ballot"], inbox, every)
-    return LOAD_PROGRESS.read(store)
+    return current_rows(LOAD_PROGRESS, store)

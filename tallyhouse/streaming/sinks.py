@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.values import exprs
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.running import RunningTable
 from tallyhouse.sources.store import ConcurrentCommit, Store
 
 # Takes a batch, and makes exactly one commit that carries the given progress notes.
 BatchWriter = Callable[[Store, DataFrame, Mapping[str, int]], object]
 
+MAX_PIECES = 16
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,7 +58,8 @@ def start_writer(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(write_once)
     )
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(stream.sparkSession))}
+    with _defaults(stream.sparkSession, _STATE_ON_DISK | partitions):
         return writer.start()
 
 
@@ -73,39 +76,22 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
-@dataclass(frozen=True)
-class RunningTable:
-    """A table that a stream keeps current. `keys` and `values` map column names to types.
-
-    A batch writes only the keys it changed: their new values, or with `additive` the amounts to
-    add. Reading merges these pieces, and every `max_pieces` batches they are rewritten as one.
-    """
-
-    name: str
-    keys: Mapping[str, str]
-    values: Mapping[str, str]
-    additive: bool = False
-    max_pieces: int = 16
-
-    def read(self, store: Store) -> DataFrame:
-        """The current rows. Keys whose amounts have all gone back to 0 are gone."""
-        if store.paths(self.name):
-            return self._merge(store.read(self.name))
-        nulls = (f"CAST(NULL AS {t}) AS {c}" for c, t in {**self.keys, **self.values}.items())
-        return store.spark.range(0).selectExpr(*nulls)
-
-    def update(self, store: Store, changes: DataFrame, progress: Mapping[str, int]) -> None:
-        columns = [*self.keys, *self.values, f"{store.version + 1}L AS version"]
-        changes = changes.selectExpr(*columns)
-        if len(store.paths(self.name)) < self.max_pieces:
-            store.commit(append={self.name: changes}, progress=progress)
-        else:
-            merged = self._merge(changes.unionByName(store.read(self.name)))
-            store.commit(replace={self.name: merged.selectExpr(*columns)}, progress=progress)
-
-    def _merge(self, pieces: DataFrame) -> DataFrame:
-        grouped = pieces.groupBy(*self.keys)
-        if self.additive:
-            sums = grouped.agg(*exprs(*(f"sum({v}) AS {v}" for v in self.values)))
-            return sums.where(" OR ".join(f"{v} <> 0" for v in self.values))
-        return grouped.agg(*exprs(*(f"max_by({v}, version) AS {v}" for v in self.values)))
+def update_rows(
+    table: RunningTable, store: Store, changes: DataFrame, progress: Mapping[str, int]
+) -> None:
+    """Commit a batch's changes as a new piece of the table. Too many pieces are merged into one."""
+    columns = [*table.keys, *table.values, f"{store.version + 1}L AS version"]
+    changes = changes.selectExpr(*columns)
+    if len(store.paths(table.name)) < MAX_PIECES:
+        store.commit(append={table.name: changes}, progress=progress)
+    else:
+        earlier = store.read(table.name).selectExpr("*", f"{store.version}L AS version")
+        merged = table.merge(changes.unionByName(earlier))
+        store.commit(replace={table.name: merged.selectExpr(*columns)}, progress=progress)
+
+
+def current_rows(table: RunningTable, store: Store) -> DataFrame:
+    """The table as it is now; empty if no batch has come yet."""
+    if store.paths(table.name):
+        return store.read(table.name)
+    return store.spark.createDataFrame([], table.ddl)

@@ -1,13 +1,13 @@
 """Streams across stops, crashes and late arrivals. Each call of a job is a restart."""
 
-from dataclasses import replace
 from itertools import count
 
 import pytest
 
 from tallyhouse import Store, open_tables
-from tallyhouse.plans import setup, variants
-from tallyhouse.streaming import ballots, marks, monitors
+from tallyhouse.plans import publishing, setup, variants
+from tallyhouse.sources import running
+from tallyhouse.streaming import ballots, marks, monitors, sinks
 from tests.support.compare import assert_same_rows, defined
 from tests.support.crashes import crash_at_commit
 from tests.support.elections import NOON, election_of, incoming, write_rows
@@ -98,14 +98,17 @@ def test_a_mark_waits_for_its_header(deliver):
     assert_same_rows(counts, [("North", 1, 100, 2), (None, 1, 101, 1)])
 
 
-@pytest.mark.parametrize(("additive", "expected"), [(True, 10), (False, 4)])
+@pytest.mark.parametrize(
+    ("table", "expected"), [(running.PRECINCT_FIRST_CHOICES, 10), (running.HOURLY_TURNOUT, 4)]
+)
 def test_a_running_table_keeps_its_rows_when_it_merges_its_pieces(
-    spark, source, target, additive, expected
+    spark, source, target, monkeypatch, table, expected
 ):
-    table = replace(marks.RANKING_WEIGHTS, additive=additive, max_pieces=2)
+    monkeypatch.setattr(sinks, "MAX_PIECES", 2)
     store = Store.for_job(spark, source, target)
-    for weight in (1, 2, 3, 4):
-        rows = [(1, "100", True, weight), (1, f"10{weight}", True, weight)]
-        table.update(store, spark.createDataFrame(rows, [*table.keys, *table.values]), {})
+    for n in (1, 2, 3, 4):
+        rows = [{"oie_id": k, "election_id": k} | dict.fromkeys(table.values, n) for k in (None, n)]
+        sinks.update_rows(table, store, spark.createDataFrame(rows, table.ddl), {})
     assert len(store.paths(table.name)) == 2
-    assert_same_rows(table.read(store).select("weight"), [[expected], [1], [2], [3], [4]])
+    current = publishing.read_table(spark, target, table=table.name)
+    assert_same_rows(current.select(current.columns[-1]), [[expected], [1], [2], [3], [4]])
