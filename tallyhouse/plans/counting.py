@@ -54,7 +54,8 @@ def tabulate_elections(spark: SparkSession, source: str, target: str | None = No
 
     All candidacies start continuing, and those without a first-round vote are out at once. A count
     stops when someone has half of the total, or when removing all who tie for last would leave
-    fewer than two.
+    fewer than two. Old rounds go even where the ballots are no longer held; to keep those, use
+    `recount_and_merge_results`.
     """
     store = Store.for_job(spark, source, target)
     contests = closed_contests(store.tables())

@@ -75,10 +75,11 @@ def _replay(store: Store, tables: Sequence[str]) -> list[DataFrame]:
 def _as_inbox(store: Store, table: str) -> tuple[str, int]:
     """A folder with the table's rows, and the files per batch. It is a copy only if it must be."""
     rows, (folder, *more_folders) = store.read(table), store.paths(table)
-    n_files = len(rows.inputFiles())
-    if more_folders or n_files < REPLAY_BATCHES:
+    files = rows.inputFiles()
+    is_partitioned = any("=" in file for file in files)
+    if more_folders or is_partitioned or len(files) < REPLAY_BATCHES:
         folder = store.new_path(f"_replay/{table}")
         per_file = math.ceil(rows.count() / REPLAY_BATCHES)
         rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
-        n_files = len(store.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return folder, min(max(round(n_files / REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)
+        files = store.spark.read.schema(rows.schema).parquet(folder).inputFiles()
+    return folder, min(max(round(len(files) / REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)

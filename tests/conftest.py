@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "America/Denver",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -11,6 +11,7 @@ from tallyhouse.plans import audits
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows
 from tests.support.elections import election_of
+from tests.support.messy import messy_tables
 
 
 def random_contests(number, letters, max_copies):
@@ -113,6 +114,20 @@ def test_no_other_outcome_is_possible_while_all_claims_hold(spark, folder_of, ma
     assert upsets > 100
 
 
+def test_claims_and_flips_hold_on_faulty_tables(spark, messy):
+    tables = messy_tables()
+    papers, slates = by_hand.papers(tables), by_hand.slates(tables)
+    contests = {oie_id: (*by_hand.rankings(papers[oie_id]), slates[oie_id]) for oie_id in slates}
+    claims = audits.risk_limiting_audit(spark, messy).dropna(subset="claim_no").collect()
+    assert claims and all(c.margin == margin_of(c, *contests[c.oie_id]) for c in claims)
+    flips = audits.fewest_changes_to_flip(spark, messy).dropna().collect()
+    assert flips
+    for row in flips:
+        final = move_votes(*contests[row.oie_id], row)
+        assert row.at_least <= row.at_most
+        assert final.get(row.leader_coie_id, 0) < max(final.values())
+
+
 def test_the_sample_grows_as_the_margin_shrinks(spark, folder_of):
     tables = election_of("600xA 400xB", "520xA 480xB", "5xA 3xB 2xC", "600xA 400xB")
     del tables["ballot"][-50:]

@@ -3,6 +3,8 @@
 import math
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from tallyhouse import open_tables
 from tallyhouse.plans import estimates
 from tests.support import by_hand
@@ -10,38 +12,41 @@ from tests.support.compare import ask, assert_same_rows, defined
 from tests.support.elections import election_of
 
 
-def test_distinct_voters_are_within_two_percent(spark, sample, messy):
-    for folder in (sample, messy):
-        exact = dict(defined(folder, "distinct_voters"))
-        found = dict(estimates.approx_distinct_voters(spark, folder).collect())
-        assert found.keys() == exact.keys()
-        assert all(abs(found[key] - n) <= max(2, 0.02 * n) for key, n in exact.items())
+@pytest.fixture(params=["sample", "messy"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_voters_are_within_two_percent(spark, folder):
+    exact = dict(defined(folder, "distinct_voters"))
+    found = dict(estimates.approx_distinct_voters(spark, folder).collect())
+    assert found.keys() == exact.keys()
+    assert all(abs(found[key] - n) <= max(2, 0.02 * n) for key, n in exact.items())
 
 
-def test_delay_quantiles_occur_and_lie_near_their_position(spark, sample, messy):
+def test_delay_quantiles_occur_and_lie_near_their_position(spark, folder):
     delays_sql = """
         SELECT election_id, list_sort(list((epoch_us(sent_at) - epoch_us(cast_timestamp)) / 1e6))
         FROM (SELECT DISTINCT * FROM incoming_ballot WHERE sent_at - cast_timestamp IS NOT NULL)
         GROUP BY election_id"""
-    for folder in (sample, messy):
-        delays = dict(ask(folder, delays_sql))
-        found = estimates.approx_delivery_delay(spark, folder).collect()
-        assert {row[0]: row.n_ballots for row in found} == {k: len(v) for k, v in delays.items()}
-        for election_id, n, *quantiles in found:
-            for q, value in zip((0.5, 0.9, 0.99), quantiles):
-                first = bisect_left(delays[election_id], value) + 1
-                last = bisect_right(delays[election_id], value)
-                assert first <= last
-                assert first - 0.005 * n - 1 <= q * n <= last + 0.005 * n + 1
+    delays = dict(ask(folder, delays_sql))
+    found = estimates.approx_delivery_delay(spark, folder).collect()
+    assert {row[0]: row.n_ballots for row in found} == {k: len(v) for k, v in delays.items()}
+    for election_id, n, *quantiles in found:
+        for q, value in zip((0.5, 0.9, 0.99), quantiles):
+            first = bisect_left(delays[election_id], value) + 1
+            last = bisect_right(delays[election_id], value)
+            assert first <= last
+            assert first - 0.005 * n - 1 <= q * n <= last + 0.005 * n + 1
 
 
-def test_a_quick_count_is_close_and_ignores_the_layout_of_the_rows(spark, sample):
+def test_a_quick_count_is_close_and_ignores_the_layout_of_the_rows(spark, folder):
     exact_sql = """
         SELECT k.id, count(DISTINCT ballot_id) FILTER (preference_num = 1)
         FROM candidate_oie k LEFT JOIN ballot_pref ON candidate_oie_id = k.id
         WHERE oie_id IS NOT NULL GROUP BY k.id"""
-    exact = dict(ask(sample, exact_sql))
-    data = open_tables(spark, sample)
+    exact = dict(ask(folder, exact_sql))
+    data = open_tables(spark, folder)
     found = estimates.quick_count(spark, data).collect()
     assert sorted(row.coie_id for row in found) == sorted(exact)
     for _, coie_id, sampled, estimate in found:
@@ -49,6 +54,8 @@ def test_a_quick_count_is_close_and_ignores_the_layout_of_the_rows(spark, sample
         assert abs(estimate - exact[coie_id]) <= 30 + 12 * math.sqrt(exact[coie_id])
     shuffled = data.replace(ballot_pref=data.ballot_pref.repartition(5))
     assert_same_rows(estimates.quick_count(spark, shuffled), found)
+    of_all_ballots = estimates.quick_count(spark, data, one_in=1)
+    assert_same_rows(of_all_ballots.select("coie_id", "estimate"), exact.items())
 
 
 def test_trials_led_follow_the_exact_chances_over_all_halves(spark, folder_of):

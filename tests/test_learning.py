@@ -18,6 +18,12 @@ from tallyhouse.plans import learning
 from tests.support import by_hand
 from tests.support.compare import ask, assert_same_rows, rows_of
 from tests.support.elections import NOON, election_of, read_tables
+from tests.support.planted import planted_tables
+
+
+@pytest.fixture(scope="module", params=["sample", "planted"])
+def electorate(request, sample, folder_of):
+    return sample if request.param == "sample" else folder_of(planted_tables())
 
 
 def worths_by_minorization(rankings, slate):
@@ -88,13 +94,13 @@ def least_squares_by_many_starts(points, k):
     return best
 
 
-def test_blocs_are_nearly_the_tightest_and_repeatable(spark, small_sample):
+def assert_tight_and_repeatable_blocs(spark, electorate):
     cells_sql = """-- uses: first_choice
         SELECT precinctinfo, party_id FROM first_choice
         WHERE precinctinfo IS NOT NULL AND party_id IN (SELECT id FROM party)"""
-    cells = pd.crosstab(*map(list, zip(*ask(small_sample, cells_sql))))
+    cells = pd.crosstab(*map(list, zip(*ask(electorate, cells_sql))))
     cells = cells[cells.sum(axis=1) >= 20]
-    data = open_tables(spark, small_sample)
+    data = open_tables(spark, electorate)
     blocs = learning.precinct_blocs(spark, data)
     found = blocs.toPandas().set_index("precinctinfo")
     assert found.n_marks.to_dict() == cells.sum(axis=1).to_dict()
@@ -109,6 +115,14 @@ def test_blocs_are_nearly_the_tightest_and_repeatable(spark, small_sample):
     assert_same_rows(learning.precinct_blocs(spark, shuffled), rows_of(blocs))
 
 
+def test_blocs_are_nearly_the_tightest_and_repeatable(spark, electorate):
+    assert_tight_and_repeatable_blocs(spark, electorate)
+
+
+def test_so_are_the_blocs_of_a_few_precincts_where_single_starts_go_astray(spark, small_sample):
+    assert_tight_and_repeatable_blocs(spark, small_sample)
+
+
 def test_there_are_no_more_blocs_than_distinct_profiles(spark, folder_of):
     tables = election_of("60xA 20xB")
     tables["party"] = [(100,), (101,)]
@@ -119,21 +133,21 @@ def test_there_are_no_more_blocs_than_distinct_profiles(spark, folder_of):
     assert {row.distance for row in found} == {0}
 
 
-def test_second_choices_are_predicted_better_than_by_popularity_alone(spark, sample):
+def test_second_choices_are_predicted_better_than_by_popularity_alone(spark, electorate):
     papers_sql = """-- uses: ballot_paper
         SELECT ballot_id, oie_id, ids[1], ids[2] FROM ballot_paper WHERE clean AND len(ids) > 1"""
     held_out, seconds = [], defaultdict(Counter)
-    for paper in ask(sample, papers_sql):
+    for paper in ask(electorate, papers_sql):
         if paper[0] % 5:
             seconds[paper[1]][paper[3]] += 1
         else:
             held_out.append(paper)
-    slates = by_hand.slates(read_tables(sample))
+    slates = by_hand.slates(read_tables(electorate))
     baseline_hits = sum(
         second == by_hand.leader({c: seconds[oie_id][c] for c in slates[oie_id] if c != first})
         for _, oie_id, first, second in held_out
     )
-    predictions = learning.predict_second_choice(spark, sample)
+    predictions = learning.predict_second_choice(spark, electorate)
     assert_same_rows(predictions.drop("predicted_coie_id"), held_out)
     found = predictions.collect()
     assert all(row.first_coie_id != row.predicted_coie_id in slates[row.oie_id] for row in found)
@@ -150,11 +164,11 @@ def test_held_out_marks_play_no_part_in_a_prediction(spark, folder_of):
     assert_same_rows(clean.drop("faulty"), rows_of(faulty.drop("faulty")))
 
 
-def test_form_error_risks_are_calibrated_and_single_out_faulty_papers(spark, sample):
-    risks = learning.form_error_risk(spark, sample)
+def test_form_error_risks_are_calibrated_and_single_out_faulty_papers(spark, electorate):
+    risks = learning.form_error_risk(spark, electorate)
     held_out_sql = """-- uses: ballot_paper
         SELECT ballot_id, oie_id, NOT clean FROM ballot_paper WHERE ballot_id % 5 = 0"""
-    assert_same_rows(risks.drop("risk"), ask(sample, held_out_sql))
+    assert_same_rows(risks.drop("risk"), ask(electorate, held_out_sql))
     found = risks.toPandas()
     faulty, others = (found.risk[found.faulty == flag].to_numpy() for flag in (True, False))
     assert np.mean(np.sign(faulty[:, None] - others)) / 2 + 0.5 > 0.62
@@ -162,8 +176,8 @@ def test_form_error_risks_are_calibrated_and_single_out_faulty_papers(spark, sam
     assert found.risk.mean() == pytest.approx(found.faulty.mean(), abs=0.005)
 
 
-def test_projections_beat_the_early_shares(spark, sample):
-    projections = learning.project_from_early_votes(spark, sample)
+def test_projections_beat_the_early_shares(spark, electorate):
+    projections = learning.project_from_early_votes(spark, electorate)
     shares_sql = """-- uses: first_choice, closed_contest
         SELECT oie_id, id, early / sum(early) OVER contest, marks / sum(marks) OVER contest
         FROM (SELECT k.oie_id, k.id, count(cast_day) AS marks,
@@ -172,7 +186,7 @@ def test_projections_beat_the_early_shares(spark, sample):
               LEFT JOIN first_choice ON coie_id = k.id GROUP BY ALL)
         WHERE oie_id % 3 = 0
         WINDOW contest AS (PARTITION BY oie_id) QUALIFY sum(early) OVER contest >= 20"""
-    assert_same_rows(projections.drop("projected_share"), ask(sample, shares_sql))
+    assert_same_rows(projections.drop("projected_share"), ask(electorate, shares_sql))
     found = projections.toPandas()
     errors = found[["projected_share", "early_share"]].sub(found.final_share, axis=0).pow(2).mean()
     assert errors.projected_share < 0.6 * errors.early_share

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from tallyhouse import open_tables
 from tallyhouse.plans import setup
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, defined, rows_of
 from tests.support.elections import election_of, incoming, write_rows
 
 
@@ -44,6 +44,15 @@ def test_closing_again_changes_nothing(spark, messy, target):
     assert_same_rows(setup.close_elections(spark, target), unchanged)
 
 
+def test_shuffling_gives_every_issued_line_a_place_of_its_own(spark, messy):
+    lines = setup.shuffle_ballot_lines(spark, messy)
+    assert_same_rows(lines.drop("line_no"), defined(messy, "issue_ballots"))
+    places = defaultdict(list)
+    for line in lines.collect():
+        places[line.voter_id, line.oie_id].append(line.line_no)
+    assert all(sorted(taken) == list(range(1, len(taken) + 1)) for taken in places.values())
+
+
 def test_line_orders_are_equally_likely_and_depend_on_no_other_voter(spark, folder_of):
     def orders(voters):
         tables = election_of("0xABC", closed=False)

@@ -10,6 +10,7 @@ import pytest
 from tallyhouse import ElectionData, Store, import_tables, open_tables
 from tallyhouse.plans import publishing, validation
 from tallyhouse.session import shared_folder
+from tallyhouse.sources.schemas import BALLOT
 from tallyhouse.sources.store import ConcurrentCommit
 from tallyhouse.sources.tables import SchemaError
 from tests.support.compare import assert_same_rows
@@ -72,6 +73,14 @@ def test_missing_tables_and_columns_and_wrong_types_are_named(spark, tmp_path):
         ElectionData.of(party=spark.range(1)).party.count()
 
 
+def test_a_partitioned_source_can_be_appended_to(spark, tmp_path, target):
+    rows = [(1, None, "North", None), (2, None, "South", None)]
+    ballots = spark.createDataFrame(rows, BALLOT.ddl)
+    ballots.write.partitionBy("precinctinfo").parquet(f"{tmp_path}/ballot.parquet")
+    Store.for_job(spark, str(tmp_path), target).commit(append={"ballot": ballots})
+    assert_same_rows(open_tables(spark, target).ballot, rows * 2)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     cluster = MagicMock()

@@ -1,6 +1,7 @@
 """Streams across stops, crashes and late arrivals. Each call of a job is a restart."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -47,6 +48,16 @@ def test_a_replay_that_crashed_midway_ends_with_the_same_result(spark, messy, ta
     assert_same_rows(job(spark, messy, target), defined(messy, job.__name__))
 
 
+def test_a_table_of_several_files_is_replayed_where_it_lies(spark, tmp_path, target):
+    for n in range(6):
+        file = tmp_path / "incoming_ballot.parquet" / f"{n}.parquet"
+        write_rows(file, "incoming_ballot", [incoming(n // 2, "A")])
+    progress = monitors.stream_load_progress(spark, str(tmp_path), target)
+    assert_same_rows(progress, [(1, 3, 3, 6, NOON, "complete")])
+    assert len(Store(spark, target).paths("load_progress")) == 3
+    assert not Path(target, "_replay").exists()
+
+
 def test_a_batch_that_was_committed_just_before_a_crash_is_not_counted_again(deliver, monkeypatch):
     commit = Store.commit
 
