@@ -25,6 +25,7 @@ def build_session(
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

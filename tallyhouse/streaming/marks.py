@@ -4,31 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyhouse.operators.contests import all_contests, candidacies_of, with_contest
 from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.marks import all_marks, headers, marks_in_rank_range, marks_with_contest
-from tallyhouse.operators.papers import merged_rankings, papers_of, profile_of
+from tallyhouse.operators.papers import merged_rankings
 from tallyhouse.sources.running import LIVE_RANKING_PROFILE, PRECINCT_FIRST_CHOICES
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.arrivals import feed
+from tallyhouse.streaming.revisions import as_profile, paper_revisions
 from tallyhouse.streaming.sinks import current_rows, start_writer, update_rows
 
-# One state entry holds the distinct marks of 2^10 neighbouring ballot ids. That bounds its size,
-# and spreads the cost of a call into Python over many ballots.
-_BLOCK_BITS = 10
-
-_PAPER = ["has_ballot", "ballot_id", "oie_id"]
-_MARK = [*_PAPER, "preference_num", "coie_id"]
-_HELD = [*_MARK, "copies"]
-_HELD_SCHEMA = ", ".join(f"{column} bigint" for column in _HELD)
 _BUNDLE_SCHEMA = "ballot_id bigint, coie_id array<bigint>, copies array<bigint>"
 
 
@@ -41,81 +31,16 @@ def start_ranking_profile(
     """
     data = store.tables().replace(ballot_pref=marks)
     candidacies = candidacies_of(data, all_contests(data))
-    counted = marks_with_contest(marks_in_rank_range(all_marks(data)), candidacies).selectExpr(
-        "bigint(ballot_id IS NOT NULL) AS has_ballot",
-        "coalesce(ballot_id, 0) AS ballot_id",
-        "oie_id",
-        "bigint(preference_num) AS preference_num",
-        "coie_id",
-    )
-    revisions = (
-        counted.mapInArrow(_merge_nearby_copies, _HELD_SCHEMA)
-        .selectExpr("*", f"if(has_ballot = 1, ballot_id >> {_BLOCK_BITS}, 0) AS block")
-        .groupBy("has_ballot", "block")
-        .applyInPandasWithState(
-            _revise_papers,
-            outputStructType=f"{_HELD_SCHEMA}, copies_before bigint",
-            stateStructType="marks binary",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+    revisions = paper_revisions(
+        marks_with_contest(marks_in_rank_range(all_marks(data)), candidacies)
     )
 
     def update(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
-        old_and_new = batch.selectExpr(
-            "if(has_ballot = 1, ballot_id, NULL) AS ballot_id",
-            "oie_id",
-            "preference_num",
-            "coie_id",
-            "stack(2, -1L, copies_before, 1L, copies) AS (sign, copies)",
-        ).where("copies > 0")
-        papers = papers_of(old_and_new, "sign").withColumn("papers", F.col("sign"))
-        update_rows(LIVE_RANKING_PROFILE, store, merged_rankings(profile_of(papers)), progress)
+        update_rows(LIVE_RANKING_PROFILE, store, merged_rankings(as_profile(batch)), progress)
 
     return start_writer(store, LIVE_RANKING_PROFILE.name, revisions, update, every)
 
 
-def _merge_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the `copies` of each row within an Arrow batch, so that no ballot id floods a task."""
-    for batch in batches:
-        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False)
-        counted = distinct.aggregate([([], "count_all")])
-        yield from counted.rename_columns({"count_all": "copies"}).to_batches()
-
-
-def _revise_papers(
-    block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Add the arrivals to a block's marks, and emit all marks of the papers that they touch."""
-    saved = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8")
-    marks, held = np.hsplit(saved.reshape(-1, len(_HELD)), [len(_MARK)])
-    added = np.zeros_like(held)
-    for chunk in arrivals:
-        new_marks, new_copies = np.hsplit(chunk[_HELD].to_numpy(), [len(_MARK)])
-        marks, held, added = _sum_by_row(
-            np.vstack([marks, new_marks]),
-            np.vstack([held, np.zeros_like(new_copies)]),
-            np.vstack([added, new_copies]),
-        )
-    current = np.hstack([marks, held + added])
-    state.update((current.astype("<i8").tobytes(),))
-
-    paper_no = _starts_group(marks[:, : len(_PAPER)]).cumsum()
-    is_touched = np.isin(paper_no, paper_no[added.ravel() > 0])
-    yield pd.DataFrame(np.hstack([current, held])[is_touched], columns=[*_HELD, "copies_before"])
-
-
-def _sum_by_row(keys: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
-    """The distinct rows of `keys` in sorted order, and each of the amounts summed for them."""
-    order = np.lexsort(keys.T[::-1])
-    starts = np.flatnonzero(_starts_group(keys[order]))
-    return [keys[order[starts]], *(np.add.reduceat(amount[order], starts) for amount in amounts)]
-
-
-def _starts_group(sorted_keys: np.ndarray) -> np.ndarray:
-    return np.append(True, (sorted_keys[1:] != sorted_keys[:-1]).any(axis=1))
-
-
 def start_precinct_first_choices(
     store: Store, ballots: DataFrame, marks: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -141,11 +66,20 @@ def start_precinct_first_choices(
 
 
 def _bundle_by_ballot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for a ballot's marks within an Arrow batch, since the join pays for each row."""
-    for batch in _merge_nearby_copies(batches):
-        ballots = pa.table(batch).group_by("ballot_id", use_threads=False)
-        bundles = ballots.aggregate([("coie_id", "list"), ("copies", "list")])
-        yield from bundles.rename_columns(batch.column_names).to_batches()
+    """One row for a ballot's distinct marks within an Arrow batch.
+
+    The join pays for each row that it keeps, and all rows of one ballot id go to one task.
+    """
+    for batch in batches:
+        yield from (
+            pa.table(batch)
+            .group_by(["ballot_id", "coie_id"], use_threads=False)
+            .aggregate([([], "count_all")])
+            .group_by("ballot_id", use_threads=False)
+            .aggregate([("coie_id", "list"), ("count_all", "list")])
+            .rename_columns(["ballot_id", "coie_id", "copies"])
+            .to_batches()
+        )
 
 
 def stream_ranking_profile(

@@ -1,0 +1,120 @@
+"""Putting papers together from a stream of single marks, and revising them when more marks come.
+
+The state holds the marks of 1,024 neighbouring ballot ids under one key. That bounds an entry's
+size, and spreads the cost of a call into Python over many ballots. In Python, marks are the rows of
+a matrix (ballot_id, oie_id, preference_num, coie_id, copies), and they travel as its bytes.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+_BLOCK_BITS = 10
+# The block of the marks without a ballot. No id leads to it.
+_NO_BALLOT = 2**62
+
+_N_COLUMNS = 5
+_STORED_TYPE = "<i8"
+
+
+def paper_revisions(marks: DataFrame) -> DataFrame:
+    """From a stream of counted marks to one of changes, which `as_profile` reads."""
+    return (
+        marks.selectExpr(
+            f"coalesce(ballot_id >> {_BLOCK_BITS}, {_NO_BALLOT}) AS block",
+            "coalesce(ballot_id, 0) AS ballot_id",
+            "oie_id",
+            "preference_num",
+            "coie_id",
+            "1L AS copies",
+        )
+        .mapInArrow(_bundle_by_block, "block bigint, marks binary")
+        .groupBy("block")
+        .applyInPandasWithState(
+            _revise_block,
+            outputStructType="has_ballot boolean, numbers array<bigint>, papers bigint",
+            stateStructType="marks binary",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def as_profile(revisions: DataFrame) -> DataFrame:
+    """A batch of `paper_revisions` as a profile, in which papers taken back count negatively."""
+    marks = """transform(sequence(1, size(numbers), 4), i -> struct(
+        int(numbers[i]) AS preference_num, numbers[i + 1] AS coie_id, numbers[i + 2] AS copies))"""
+    return (
+        revisions.groupBy("has_ballot", "numbers")
+        .agg(F.expr("sum(papers) AS papers"))
+        .selectExpr("numbers[0] AS oie_id", "has_ballot", f"{marks} AS marks", "papers")
+    )
+
+
+def _bundle_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copies are merged here already, before the shuffle, so that no ballot id floods a task."""
+    for batch in batches:
+        marks = _merge_copies(np.column_stack(batch.columns))
+        blocks, starts = np.unique(marks[:, 0], return_index=True)
+        yield pa.record_batch({"block": blocks, "marks": _cut(marks[:, 1:], starts)})
+
+
+def _revise_block(
+    key: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Add the arrivals to a block, and emit how many more or fewer there are of each paper."""
+    before = after = _matrix(state.get[0] if state.exists else b"")
+    touched = np.empty(0, np.int64)
+    for chunk in arrivals:
+        new = _matrix(b"".join(chunk.marks))
+        after = _merge_copies(np.vstack([after, new]))
+        touched = np.union1d(touched, new[:, 0])
+    state.update((after.astype(_STORED_TYPE).tobytes(),))
+
+    changes = _count_papers(after, touched)
+    changes.subtract(_count_papers(before, touched))
+    changed = {paper: number for paper, number in changes.items() if number}
+    yield pd.DataFrame(
+        {
+            "has_ballot": key[0] != _NO_BALLOT,
+            "numbers": [np.frombuffer(paper, _STORED_TYPE) for paper in changed],
+            "papers": list(changed.values()),
+        }
+    )
+
+
+def _count_papers(marks: np.ndarray, ballot_ids: np.ndarray) -> Counter[bytes]:
+    """The papers of the given ballots, each as its marks without the ballot id."""
+    marks = marks[np.isin(marks[:, 0], ballot_ids)]
+    return Counter(_cut(marks[:, 1:], _group_starts(marks[:, :2])))
+
+
+def _merge_copies(marks: np.ndarray) -> np.ndarray:
+    """Sort the rows, and add up the last column where all others agree."""
+    keys, copies = np.hsplit(marks[np.lexsort(marks.T[::-1])], [-1])
+    starts = _group_starts(keys)
+    return np.hstack([keys[starts], np.add.reduceat(copies, starts)])
+
+
+def _group_starts(sorted_keys: np.ndarray) -> np.ndarray:
+    is_start = np.ones(len(sorted_keys), dtype=bool)
+    is_start[1:] = (sorted_keys[1:] != sorted_keys[:-1]).any(axis=1)
+    return np.flatnonzero(is_start)
+
+
+def _cut(rows: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    rows = rows.astype(_STORED_TYPE)
+    return [rows[start:end].tobytes() for start, end in pairwise([*starts.tolist(), len(rows)])]
+
+
+def _matrix(stored: bytes) -> np.ndarray:
+    return np.frombuffer(stored, _STORED_TYPE).reshape(-1, _N_COLUMNS)
