@@ -1,0 +1,157 @@
+"""The search through one contest's orders of elimination, as it runs inside a task.
+
+A round's votes depend only on the *set* of candidacies still standing, so an order of elimination
+is a path through these sets. Each step of a path has to overcome some gap in votes. The `margin`
+is the widest gap on the easiest path to another outcome, and one changed ranking narrows any gap by
+at most 2.
+
+Candidacies are numbered by `place`, the leader being 0, and a set is a number with one bit for each
+place. See `tallyhouse.operators.upsets` for where the votes come from.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+# Takes the place of a candidacy in a comparison, for half of the contest's total.
+_HALF = -1
+_OUT_OF_REACH = 2**62
+
+
+class Assertion(NamedTuple):
+    """With only `out` eliminated, `stronger` beats `weaker` with only `standing` left.
+
+    All four are sets. An empty `stronger` or `weaker` stands for half of the total.
+    """
+
+    stronger: int
+    weaker: int
+    out: int
+    standing: int
+    margin: int
+
+
+class EliminationOrders:
+    """The gaps of one contest, from `released[ahead, place]`: the votes that wait for just `ahead`.
+
+    Each of these arrays has a row per standing set, and those marked * a column per place:
+
+        stands *          whether the candidacy is in the set
+        fewest, most *    bounds on its votes; they differ only if the last place `is_pooled`
+        last              the place with the fewest votes
+        above_last *      the gap that keeps the candidacy from being last
+        above_half        the gap that keeps the leader from falling under half of the total
+        reach             the widest gap on the easiest path to the set
+        removal *         the same for a path that goes on to eliminate the candidacy
+    """
+
+    def __init__(self, released: np.ndarray, total: int, is_pooled: bool):
+        self.total, self.width = total, released.shape[1]
+        self.sets = np.arange(len(released))
+        self.stands = (self.sets[:, None] >> np.arange(self.width) & 1).astype(bool)
+        self.fewest = self.most = _votes_by_standing_set(released)
+        if is_pooled:
+            # Nearly all of the pool may be out already. Its last member may have any of its votes.
+            self.most = self.fewest[self.sets % (len(self.sets) // 2)]
+            self.most[:, -1] = self.fewest[:, -1]
+            self.fewest[:, -1] = 0
+        self.last = np.where(self.stands, self.most, _OUT_OF_REACH).argmin(axis=1)
+        self.above_last = (self.fewest - self.most[self.sets, self.last, None]) * self.stands
+        self.above_half = 2 * self.fewest[:, 0] - total
+        self.reach, self.removal = self._walk()
+
+    def margin(self, needs_half: bool) -> int:
+        """The gap to close before the leader is out, is caught, or with `needs_half` falls short.
+
+        A rival catches it only by also reaching half, as the count goes on otherwise. It ends short
+        of half only if all its rivals tie for last.
+        """
+        behind = np.maximum(self.fewest[:, :1] - self.most, self.total - 2 * self.most)
+        caught = behind[:, 1:].min(axis=1, where=self.stands[:, 1:], initial=_OUT_OF_REACH)
+        eliminated = np.where(self.sets > 1, self.removal[:, 0], _OUT_OF_REACH)
+        upset = np.minimum(caught, eliminated)
+        if needs_half:
+            rivals_tie = self.above_last[:, 1:].max(axis=1, initial=0)
+            upset = np.minimum(upset, np.maximum(rivals_tie, self.above_half))
+        return int(np.maximum(upset, self.reach).min())
+
+    def assertions(self) -> Iterator[Assertion]:
+        """Prove that the leader wins, by assertions no narrower than the margin; none if that is 0.
+
+        Each needed comparison is stretched over as many sets as it holds for, to keep them few.
+        """
+        margin = self.margin(needs_half=True)
+        sets, strongers, weakers = self._needed_comparisons(margin)
+        unproven = np.ones(len(sets), dtype=bool)
+        while unproven.any():
+            first = unproven.argmax()
+            stronger, weaker = strongers[first], weakers[first]
+            smallest = largest = sets[first]
+            for place in sorted(set(range(1, self.width)) - {stronger, weaker}, reverse=True):
+                wider = smallest & ~(1 << place), largest | 1 << place
+                if self._gap(stronger, weaker, *wider) >= margin:
+                    smallest, largest = wider
+            covered = (sets & smallest == smallest) & (sets | largest == largest)
+            unproven &= ~(covered & (strongers == stronger) & (weakers == weaker))
+            yield Assertion(
+                *(0 if place == _HALF else 1 << place for place in (stronger, weaker)),
+                out=self.sets[-1] - largest,
+                standing=smallest,
+                margin=self._gap(stronger, weaker, smallest, largest),
+            )
+
+    def _walk(self) -> tuple[np.ndarray, np.ndarray]:
+        """Work out `reach` and `removal`, from the full set down through those with the leader.
+
+        A step needs someone to be last and the leader to be under half. All who tie for last go
+        out together, so a removal that is possible in one set stays possible in those below it.
+        """
+        removal = np.maximum(self.above_last, self.above_half[:, None])
+        reach = np.where(self.sets == self.sets[-1], 0, _OUT_OF_REACH)
+        together = np.full_like(removal, _OUT_OF_REACH)
+        sizes = self.stands.sum(axis=1)
+        for size in range(self.width, 0, -1):
+            layer = self.sets[(sizes == size) & self.stands[:, 0]]
+            alone = np.maximum(removal[layer], reach[layer, None])
+            removal[layer] = np.minimum(alone, together[layer])
+            for place in range(1, self.width):
+                above = layer[self.stands[layer, place]]
+                below, step = above ^ (1 << place), removal[above, place]
+                reach[below] = np.minimum(reach[below], step)
+                along = np.maximum(removal[above], step[:, None])
+                together[below] = np.minimum(together[below], along)
+        return reach, removal
+
+    def _needed_comparisons(self, margin: int) -> np.ndarray:
+        """Three rows: a set within reach, and who must be stronger than whom in it."""
+        reached, is_won = self.reach < margin, self.above_half >= margin
+        leader_wins = (np.flatnonzero(reached & is_won), 0, _HALF)
+
+        sets, safe = np.nonzero((reached & ~is_won)[:, None] & (self.above_last >= margin))
+        not_last = (sets, safe, self.last[sets])
+
+        sets, rivals = np.nonzero(reached[:, None] & self.stands & (np.arange(self.width) > 0))
+        far_from_half = self.total - 2 * self.most[sets, rivals] >= margin
+        no_rival_wins = (sets, np.where(far_from_half, _HALF, 0), rivals)
+        needs = (leader_wins, not_last, no_rival_wins)
+        return np.hstack([np.broadcast_arrays(*need) for need in needs])
+
+    def _gap(self, stronger: int, weaker: int, smallest: int, largest: int) -> int:
+        """The least lead of one over the other, in any set from the smallest to the largest."""
+        if weaker == _HALF:
+            return 2 * self.fewest[largest, stronger] - self.total
+        if stronger == _HALF:
+            return self.total - 2 * self.most[smallest, weaker]
+        return self.fewest[largest, stronger] - self.most[smallest, weaker]
+
+
+def _votes_by_standing_set(released: np.ndarray) -> np.ndarray:
+    """Sum over all subsets of those who are out, one bit at a time, and index by the complement."""
+    by_out, width = released.copy(), released.shape[1]
+    for place in range(width):
+        without_and_with = by_out.reshape(-1, 2, 1 << place, width)
+        without_and_with[:, 1] += without_and_with[:, 0]
+    return by_out[::-1]

@@ -1,10 +1,5 @@
 """How close a count came to another outcome, through any order of elimination.
 
-A round's votes depend only on the *set* of candidacies still standing, so the orders of
-elimination are paths through these sets. Each step of a path has to overcome some gap in votes.
-The `margin` of a contest is the widest gap on the easiest path to another outcome. One changed
-ranking narrows any gap by at most 2.
-
 Spark sums each contest's claims by bit set, which bounds them, and one task searches the sums.
 Candidacies are numbered by how long they lasted, the leader being 0. In a field wider than
 `max_width` the last number stands for all the rest, who may go out at any time or pool their
@@ -13,24 +8,23 @@ votes, whichever is worse for the leader. That can lower the margin, but never r
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import broadcast_if_few, materialize, spread
+from tallyhouse.operators.orders import Assertion, EliminationOrders
 
+# Time and memory double with each place: at 15 they are a fraction of a second and some 30 MB.
 MAX_WIDTH = 15
-
-# Takes the place of a candidacy in an assertion, for half of the contest's total.
-_HALF = -1
-_OUT_OF_REACH = 2**62
+_WIDTHS = range(3, 21)
 
 
 def fields_of(counts: DataFrame, slates: DataFrame, max_width: int = MAX_WIDTH) -> DataFrame:
     """(oie_id, total, field, width), materialized. `field` lists the ids from the leader down."""
+    if max_width not in _WIDTHS:
+        raise ValueError(f"max_width must be from {_WIDTHS[0]} to {_WIDTHS[-1]}.")
     lasted = "flatten(transform(reverse(rounds), tally -> tally.coie_id))"
     return materialize(
         counts.join(slates, "oie_id").selectExpr(
@@ -46,7 +40,7 @@ def lead_margins(claims: DataFrame, fields: DataFrame) -> DataFrame:
     """(oie_id, margin): the gap that must be closed before the leader stops leading alone."""
 
     def search(contest: tuple[pa.Scalar, ...], sums: pa.Table) -> pa.Table:
-        margin = _Orders(contest, sums).margin(needs_half=False)
+        margin = _orders(contest, sums).margin(needs_half=False)
         return pa.table({"oie_id": [contest[0].as_py()], "margin": [margin]})
 
     return _sums_by_set(claims, fields).applyInArrow(search, "oie_id bigint, margin bigint")
@@ -55,14 +49,13 @@ def lead_margins(claims: DataFrame, fields: DataFrame) -> DataFrame:
 def winning_assertions(claims: DataFrame, fields: DataFrame) -> DataFrame:
     """Assertions that together prove that the leader wins, the narrowest as wide as possible.
 
-    Each says: with only those in `out` eliminated, `stronger` has more votes than `weaker` has with
-    only those in `standing` left. These are arrays of ids, and an empty `stronger` or `weaker`
-    stands for half of the total. A contest that hangs on a tie gets no rows.
+    The columns are those of `Assertion`, with arrays of ids for its sets. A contest that hangs on a
+    tie gets no rows.
     """
-    columns = ("oie_id", "claim_no", "stronger", "weaker", "out", "standing", "margin")
+    columns = ("oie_id", "assertion_no", *Assertion._fields)
 
     def search(contest: tuple[pa.Scalar, ...], sums: pa.Table) -> pa.Table:
-        found = enumerate(_Orders(contest, sums).assertions(), start=1)
+        found = enumerate(_orders(contest, sums).assertions(), start=1)
         rows = np.array([(contest[0].as_py(), n, *rest) for n, rest in found], dtype=np.int64)
         return pa.table(dict(zip(columns, rows.reshape(-1, len(columns)).T)))
 
@@ -72,7 +65,7 @@ def winning_assertions(claims: DataFrame, fields: DataFrame) -> DataFrame:
         .join(fields, "oie_id")
         .selectExpr(
             "oie_id",
-            "int(claim_no) AS claim_no",
+            "int(assertion_no) AS assertion_no",
             *(
                 f"filter(field, (id, i) -> getbit({bits}, least(i, width - 1)) = 1) AS {bits}"
                 for bits in ("stronger", "weaker", "out", "standing")
@@ -107,96 +100,8 @@ def _sums_by_set(claims: DataFrame, fields: DataFrame) -> GroupedData:
     return spread(sums, *contest).groupBy(*contest)
 
 
-class _Orders:
-    """The gaps of one contest. Each array has a row per standing set, read as a binary number."""
-
-    def __init__(self, contest: tuple[pa.Scalar, ...], sums: pa.Table):
-        _, self.total, self.width, is_pooled = (value.as_py() for value in contest)
-        self.sets = np.arange(1 << self.width)
-        self.stands = (self.sets[:, None] >> np.arange(self.width) & 1).astype(bool)
-
-        by_out = np.zeros(self.stands.shape, dtype=np.int64)
-        by_out[sums["ahead"].to_numpy(), sums["place"].to_numpy()] = sums["votes"].to_numpy()
-        for place in range(self.width):
-            halves = by_out.reshape(-1, 2, 1 << place, self.width)
-            halves[:, 1] += halves[:, 0]
-        self.fewest = self.most = by_out[::-1]
-        if is_pooled:
-            self.most = self.fewest[self.sets % (len(self.sets) // 2)]
-            self.most[:, -1] = self.fewest[:, -1]
-            self.fewest[:, -1] = 0
-
-        self.last = np.where(self.stands, self.most, _OUT_OF_REACH).argmin(axis=1)
-        self.above_last = (self.fewest - self.most[self.sets, self.last, None]) * self.stands
-        self.above_half = 2 * self.fewest[:, 0] - self.total
-        self._walk()
-
-    def _walk(self) -> None:
-        """Find the gap to overcome to `reach` each set, and for the `removal` of each member.
-
-        All who tie for last go out together, so a removal that is possible in one set stays
-        possible in those below it.
-        """
-        self.removal = np.maximum(self.above_last, self.above_half[:, None])
-        self.reach = np.where(self.sets == self.sets[-1], 0, _OUT_OF_REACH)
-        together = np.full_like(self.removal, _OUT_OF_REACH)
-        sizes = self.stands.sum(axis=1)
-        for size in range(self.width, 0, -1):
-            layer = self.sets[(sizes == size) & self.stands[:, 0]]
-            alone = np.maximum(self.removal[layer], self.reach[layer, None])
-            self.removal[layer] = np.minimum(alone, together[layer])
-            for place in range(1, self.width):
-                above = layer[self.stands[layer, place]]
-                below, step = above ^ (1 << place), self.removal[above, place]
-                self.reach[below] = np.minimum(self.reach[below], step)
-                along = np.maximum(self.removal[above], step[:, None])
-                together[below] = np.minimum(together[below], along)
-
-    def margin(self, needs_half: bool) -> int:
-        """The leader can go out, be caught by a rival who has half, or fall short of half."""
-        behind = np.maximum(self.fewest[:, :1] - self.most, self.total - 2 * self.most)
-        caught = behind[:, 1:].min(axis=1, where=self.stands[:, 1:], initial=_OUT_OF_REACH)
-        eliminated = np.where(self.sets > 1, self.removal[:, 0], _OUT_OF_REACH)
-        upset = np.minimum(caught, eliminated)
-        if needs_half:
-            rivals_tie = self.above_last[:, 1:].max(axis=1, initial=0)
-            upset = np.minimum(upset, np.maximum(rivals_tie, self.above_half))
-        return int(np.maximum(upset, self.reach).min())
-
-    def assertions(self) -> Iterator[tuple[int, int, int, int, int]]:
-        """Block every way out of the sets within reach, stretching each assertion over many."""
-        margin = self.margin(needs_half=True)
-        sets, strongers, weakers = self._needed(margin)
-        unproven = np.ones(len(sets), dtype=bool)
-        while unproven.any():
-            first = unproven.argmax()
-            stronger, weaker = strongers[first], weakers[first]
-            smallest = largest = sets[first]
-            for place in sorted(set(range(1, self.width)) - {stronger, weaker}, reverse=True):
-                wider = smallest & ~(1 << place), largest | 1 << place
-                if self._gap(stronger, weaker, *wider) >= margin:
-                    smallest, largest = wider
-            covered = (sets & smallest == smallest) & (sets | largest == largest)
-            unproven &= ~(covered & (strongers == stronger) & (weakers == weaker))
-            bits = (0 if place == _HALF else 1 << place for place in (stronger, weaker))
-            yield *bits, ~largest, smallest, self._gap(stronger, weaker, smallest, largest)
-
-    def _needed(self, margin: int) -> np.ndarray:
-        """Each standing set within reach, with who must be stronger than whom in it."""
-        reached = self.reach < margin
-        is_won = self.above_half >= margin
-        needs = [(np.flatnonzero(reached & is_won), 0, _HALF)]
-        sets, safe = np.nonzero((reached & ~is_won)[:, None] & (self.above_last >= margin))
-        needs.append((sets, safe, self.last[sets]))
-        sets, rivals = np.nonzero(reached[:, None] & self.stands & (np.arange(self.width) > 0))
-        far_from_half = self.total - 2 * self.most[sets, rivals] >= margin
-        needs.append((sets, np.where(far_from_half, _HALF, 0), rivals))
-        return np.hstack([np.broadcast_arrays(*need) for need in needs])
-
-    def _gap(self, stronger: int, weaker: int, smallest: int, largest: int) -> int:
-        """The least lead of one over the other, in any set from the smallest to the largest."""
-        if weaker == _HALF:
-            return 2 * self.fewest[largest, stronger] - self.total
-        if stronger == _HALF:
-            return self.total - 2 * self.most[smallest, weaker]
-        return self.fewest[largest, stronger] - self.most[smallest, weaker]
+def _orders(contest: tuple[pa.Scalar, ...], sums: pa.Table) -> EliminationOrders:
+    _, total, width, is_pooled = (value.as_py() for value in contest)
+    released = np.zeros((1 << width, width), dtype=np.int64)
+    released[sums["ahead"].to_numpy(), sums["place"].to_numpy()] = sums["votes"].to_numpy()
+    return EliminationOrders(released, total, is_pooled)

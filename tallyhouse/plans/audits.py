@@ -26,16 +26,18 @@ ERROR_INFLATION = 1.03905
 def risk_limiting_audit(
     spark: SparkSession, source: Source, risk_limit: float = 0.05, max_width: int = MAX_WIDTH
 ) -> DataFrame:
-    """Plan a ballot comparison audit of each decided contest: one row per claim to be checked.
+    """Plan a ballot comparison audit of each decided contest: one row per assertion to check.
 
-    If all its claims are true of the paper ballots, the winner is right, whatever the true order of
-    elimination. A claim says that `stronger`, with only `out` eliminated, beats `weaker` with only
-    `standing` left. These list candidacy ids joined by '|', or read 'half' for half of the total.
+    If all its assertions are true of the paper ballots, the winner is right, whatever the true
+    order of elimination. Each says that `stronger`, with only `out` eliminated, beats `weaker` with
+    only `standing` left. These list candidacy ids joined by '|', or read 'half' for half of the
+    total. One misread ranking takes at most 2 off an assertion's `margin`.
 
     `sample_size` is the number of papers to draw, each in proportion to its rankings, so that a
     wrong outcome passes with a chance under `risk_limit` if they all match their records (the
     Kaplan-Markov test). Rankings without a ballot row can't be checked and are taken to be wrong.
-    Where no sample can do, `full_hand_count` is true; a win that hangs on a tie has no claims.
+    Where no sample can do, `full_hand_count` is true; a win that hangs on a tie gets just one row,
+    without an assertion.
     """
     if not 0 < risk_limit < 1:
         raise ValueError("risk_limit must lie between 0 and 1.")
@@ -55,7 +57,7 @@ def risk_limiting_audit(
         .selectExpr(
             "oie_id",
             "field[0] AS winner_coie_id",
-            "claim_no",
+            "assertion_no",
             "if(size(stronger) = 0, 'half', array_join(stronger, '|')) AS stronger",
             "if(size(weaker) = 0, 'half', array_join(weaker, '|')) AS weaker",
             "array_join(sort_array(out), '|') AS out",
@@ -63,9 +65,9 @@ def risk_limiting_audit(
             "margin",
             "n_papers",
             "n_untraceable",
-            f"least(n_papers, if({diluted_margin} > 0, {draws}, NULL)) AS claim_sample_size",
+            f"least(n_papers, if({diluted_margin} > 0, {draws}, NULL)) AS own_sample_size",
         )
-        .selectExpr("*", "max(claim_sample_size) OVER (PARTITION BY oie_id) AS sample_size")
+        .selectExpr("*", "max(own_sample_size) OVER (PARTITION BY oie_id) AS sample_size")
         .selectExpr("*", "sample_size = n_papers AS full_hand_count")
     )
 

@@ -95,14 +95,18 @@ def ballots_outside_voting_dates(spark: SparkSession, source: Source) -> DataFra
 def identical_ballot_runs(spark: SparkSession, source: Source, min_ballots: int = 5) -> DataFrame:
     """Stretches of a precinct's ballots with the same marks: one sheet scanned many times.
 
-    Ballots are taken in id order, and a blank one ends a stretch.
+    Ballots are taken in id order, and a blank one ends a stretch. They are compared by the number
+    and a 128-bit hash of their distinct marks, so no ballot's marks are ever gathered in one place.
     """
     data = open_tables(spark, source)
+    hashes = ", ".join(f"bit_xor(xxhash64({seed}, coie_id, preference_num))" for seed in (1, 2))
     patterns = (
         all_marks(data)
-        .dropna(subset=["ballot_id", "coie_id", "preference_num"])
+        .drop("id")
+        .dropna()
+        .distinct()
         .groupBy("ballot_id")
-        .agg(F.expr("sort_array(collect_set(struct(coie_id, preference_num))) AS pattern"))
+        .agg(F.expr(f"struct(int(count(*)) AS n_marks, {hashes}) AS pattern"))
     )
     ballots = headers(data).where("precinctinfo IS NOT NULL").join(patterns, "ballot_id", "left")
     runs = equal_runs(ballots, "precinctinfo", "ballot_id", "pattern", min_ballots)
@@ -111,7 +115,7 @@ def identical_ballot_runs(spark: SparkSession, source: Source, min_ballots: int
         "first AS first_ballot_id",
         "last AS last_ballot_id",
         "length AS n_ballots",
-        "size(pattern) AS n_marks",
+        "pattern.n_marks",
     )
 
 

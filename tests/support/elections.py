@@ -1,5 +1,6 @@
 """Small made-up elections, written down in a short notation."""
 
+import random
 import re
 from collections import defaultdict
 from datetime import date, datetime
@@ -91,6 +92,18 @@ def election_of(*contests, seats=1, closed=True):
     return tables
 
 
+def random_contests(number, letters, max_copies):
+    """An election of small contests, full of ties, in which a tenth of the papers are odd."""
+    rng = random.Random(number)
+
+    def paper():
+        odd = rng.choice([f"-{rng.choice(letters)}", "A(BC)", "(AB)C", "CBC"])
+        usual = "".join(rng.sample(letters, rng.randint(1, len(letters))))
+        return f"1x{odd}" if rng.random() < 0.1 else f"{rng.randint(1, max_copies)}x{usual}"
+
+    return election_of(*(" ".join(paper() for _ in letters * 2) for _ in range(number)))
+
+
 def incoming(ballot_id, paper, voter_id=None, commit_every=2):
     """A ballot for contest 1 of election 1, in a load that declares three."""
     load = (1, 3, commit_every, NOON)

@@ -1,4 +1,4 @@
-"""Margins and audit claims, held against every small change and against random large ones."""
+"""Margins and audit assertions, held against every small change and against random large ones."""
 
 import math
 import random
@@ -10,21 +10,10 @@ import pytest
 from tallyhouse.plans import audits
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows
-from tests.support.elections import election_of
+from tests.support.elections import election_of, random_contests
 from tests.support.messy import messy_tables
 
 
-def random_contests(number, letters, max_copies):
-    rng = random.Random(number)
-
-    def paper():
-        odd = rng.choice([f"-{rng.choice(letters)}", "A(BC)", "(AB)C", "CBC"])
-        usual = "".join(rng.sample(letters, rng.randint(1, len(letters))))
-        return f"1x{odd}" if rng.random() < 0.1 else f"{rng.randint(1, max_copies)}x{usual}"
-
-    return election_of(*(" ".join(paper() for _ in letters * 2) for _ in range(number)))
-
-
 def can_flip(inside, outside, slate, leader, n_changes):
     """Try every way of rewriting that many rankings of the total."""
     possible = [order for n in range(1, len(slate) + 1) for order in permutations(slate, n)]
@@ -77,7 +66,7 @@ def test_a_close_elimination_can_matter_more_than_a_wide_final_lead(spark, folde
     )
 
 
-def margin_of(claim, inside, outside, slate):
+def margin_of(row, inside, outside, slate):
     def ids(text):
         return {int(coie) for coie in text.split("|") if coie}
 
@@ -85,41 +74,41 @@ def margin_of(claim, inside, outside, slate):
         votes = by_hand.tally([*inside, *outside], standing)
         return len(inside) if who == "half" else 2 * sum(votes[coie] for coie in ids(who))
 
-    lead = doubled_votes(claim.stronger, set(slate) - ids(claim.out))
-    lead -= doubled_votes(claim.weaker, ids(claim.standing))
-    return lead if "half" in (claim.stronger, claim.weaker) else lead // 2
+    lead = doubled_votes(row.stronger, set(slate) - ids(row.out))
+    lead -= doubled_votes(row.weaker, ids(row.standing))
+    return lead if "half" in (row.stronger, row.weaker) else lead // 2
 
 
 @pytest.mark.parametrize("max_width", [15, 4])
-def test_no_other_outcome_is_possible_while_all_claims_hold(spark, folder_of, max_width):
+def test_no_other_outcome_is_possible_while_all_assertions_hold(spark, folder_of, max_width):
     tables, rng = random_contests(60, "ABCDE", max_copies=12), random.Random(0)
-    papers, slates, claims = by_hand.papers(tables), by_hand.slates(tables), defaultdict(list)
+    papers, slates, plan = by_hand.papers(tables), by_hand.slates(tables), defaultdict(list)
     for row in audits.risk_limiting_audit(spark, folder_of(tables), max_width=max_width).collect():
-        claims[row.oie_id].append(row)
+        plan[row.oie_id].append(row)
     upsets = 0
     for oie_id, slate in slates.items():
         inside, outside = by_hand.rankings(papers[oie_id])
         winner = by_hand.winner(inside, outside)
-        assert {claim.winner_coie_id for claim in claims[oie_id]} == {winner} - {None}
-        if winner is None or claims[oie_id][0].claim_no is None:
+        assert {row.winner_coie_id for row in plan[oie_id]} == {winner} - {None}
+        if winner is None or plan[oie_id][0].assertion_no is None:
             continue
-        assert all(0 < c.margin == margin_of(c, inside, outside, slate) for c in claims[oie_id])
+        assert all(0 < c.margin == margin_of(c, inside, outside, slate) for c in plan[oie_id])
         for _ in range(300):
             n_changes = rng.randint(1, len(inside) // 3)
             forged = [rng.sample(slate, rng.randint(1, len(slate))) for _ in range(2)]
             truth = rng.sample(inside, len(inside) - n_changes) + rng.choices(forged, k=n_changes)
             if by_hand.winner(truth, outside) != winner:
                 upsets += 1
-                assert any(margin_of(c, truth, outside, slate) <= 0 for c in claims[oie_id])
+                assert any(margin_of(c, truth, outside, slate) <= 0 for c in plan[oie_id])
     assert upsets > 100
 
 
-def test_claims_and_flips_hold_on_faulty_tables(spark, messy):
+def test_assertions_and_flips_hold_on_faulty_tables(spark, messy):
     tables = messy_tables()
     papers, slates = by_hand.papers(tables), by_hand.slates(tables)
     contests = {oie_id: (*by_hand.rankings(papers[oie_id]), slates[oie_id]) for oie_id in slates}
-    claims = audits.risk_limiting_audit(spark, messy).dropna(subset="claim_no").collect()
-    assert claims and all(c.margin == margin_of(c, *contests[c.oie_id]) for c in claims)
+    plan = audits.risk_limiting_audit(spark, messy).dropna(subset="assertion_no").collect()
+    assert plan and all(c.margin == margin_of(c, *contests[c.oie_id]) for c in plan)
     flips = audits.fewest_changes_to_flip(spark, messy).dropna().collect()
     assert flips
     for row in flips:

@@ -13,7 +13,7 @@ from tallyhouse.operators.runoff import contest_profile, count_contests, run_off
 from tallyhouse.plans import canvass, counting, publishing, tally, variants
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.elections import election_of, letter_of
+from tests.support.elections import election_of, letter_of, random_contests
 from tests.support.messy import messy_tables
 
 # For each rule: the ballots, the total, the rounds, and how the count ends.
@@ -80,22 +80,32 @@ def test_rounds_beyond_the_tenth_are_stored_and_shown_on_request(spark, folder_o
     assert_same_rows(report.select("round10votes").dropna(), [[30], [31]])
 
 
-@pytest.mark.parametrize("max_claims_in_a_row", [0, 150])
-def test_counts_too_large_for_one_row_give_the_same_rounds(spark, messy, max_claims_in_a_row):
-    data = open_tables(spark, messy)
+def assert_rounds_as_by_hand(data, tables, **options):
     claims = claims_of(contest_profile(data, all_contests(data)))
     found = {
         row.oie_id: [dict(votes) for votes in row.rounds]
-        for row in run_off(claims, max_claims_in_a_row=max_claims_in_a_row).collect()
+        for row in run_off(claims, **options).collect()
     }
     expected = {
         oie_id: rounds
-        for oie_id, papers in by_hand.papers(messy_tables()).items()
+        for oie_id, papers in by_hand.papers(tables).items()
         if (rounds := by_hand.count(*by_hand.rankings(papers)))
     }
     assert found == expected
 
 
+def test_random_contests_count_as_by_hand_however_their_marks_lie(spark, folder_of, many_tasks):
+    tables = random_contests(500, "ABCDEFGH", max_copies=5)
+    data = open_tables(spark, folder_of(tables))
+    assert_rounds_as_by_hand(data.replace(ballot_pref=data.ballot_pref.repartition(7)), tables)
+
+
+@pytest.mark.parametrize("max_claims", [0, 150])
+def test_counts_too_large_for_one_row_give_the_same_rounds(spark, messy, max_claims):
+    data = open_tables(spark, messy)
+    assert_rounds_as_by_hand(data, messy_tables(), max_claims_in_a_row=max_claims)
+
+
 def test_a_paper_with_billions_of_rankings_is_counted_without_listing_them(spark, folder_of):
     folder = folder_of(election_of("1xA" + "(BCDEFGHIJK)" * 10 + " 1xB"))
     outcome = canvass.contest_outcomes(spark, folder).first()
