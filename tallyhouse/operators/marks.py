@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import MAX_RANK
+from tallyhouse.operators.ballot_shuffle import BallotShuffle
 from tallyhouse.operators.contests import (
     all_candidacies,
     all_elections,
@@ -14,43 +17,12 @@ from tallyhouse.operators.contests import (
 )
 from tallyhouse.sources.tables import ElectionData
 
-# A real ballot has some dozens of marks. An id with about this many is null or a placeholder.
-CROWDED_MARKS = 20_000
-_SAMPLED_MARKS_OF_A_CROWDED_ID = 20
-
-# With more crowded ids than this, all ids are treated as crowded.
-MAX_LISTED_IDS = 1_000
-
 
 def all_marks(data: ElectionData) -> DataFrame:
     """(id, ballot_id, preference_num, coie_id) of every mark."""
     return data.ballot_pref.withColumnRenamed("candidate_oie_id", "coie_id")
 
 
-def thin_crowded_ballots(marks: DataFrame, crowded_marks: int = CROWDED_MARKS) -> DataFrame:
-    """Make marks safe to shuffle by ballot: replace their `id` with a number of `copies`.
-
-    Equal marks under a crowded ballot id are merged on the map side, which leaves it one row per
-    rank and candidacy. All other marks pass as single copies, since merging them would cost a
-    whole shuffle and save nothing. A sample finds the crowded ids; it only picks the route that a
-    mark takes, so results don't depend on it.
-    """
-    marks = marks.drop("id")
-    singles = marks.selectExpr("*", "1L AS copies")
-    merged = marks.groupBy(marks.columns).agg(F.expr("count(*) AS copies"))
-    fraction = min(1.0, _SAMPLED_MARKS_OF_A_CROWDED_ID / crowded_marks)
-    sizes = marks.select("ballot_id").sample(fraction, seed=0).groupBy("ballot_id").count()
-    crowded = sizes.where(F.col("count") >= fraction * crowded_marks).take(MAX_LISTED_IDS + 1)
-    ids = [row.ballot_id for row in crowded]
-    if not ids:
-        return singles
-    if len(ids) > MAX_LISTED_IDS:
-        return merged
-    ballot_id = F.col("ballot_id")
-    is_crowded = F.when(ballot_id.isNull(), None in ids).otherwise(ballot_id.isin({*ids} - {None}))
-    return singles.where(~is_crowded).unionByName(merged.where(is_crowded))
-
-
 def marks_in_rank_range(marks: DataFrame, max_rank: int | None = MAX_RANK) -> DataFrame:
     """The marks from rank 1 up to `max_rank`, or without an upper end for None."""
     marks = marks.where("preference_num >= 1")
@@ -63,11 +35,19 @@ def marks_with_contest(marks: DataFrame, candidacies: DataFrame) -> DataFrame:
 
 
 def counted_marks(
-    data: ElectionData, contests: DataFrame, max_rank: int | None = MAX_RANK
+    data: ElectionData,
+    contests: DataFrame,
+    max_rank: int | None = MAX_RANK,
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """The marks that take part in a count of the given contests, with their `copies`."""
-    marks = marks_in_rank_range(thin_crowded_ballots(all_marks(data)), max_rank)
-    return marks_with_contest(marks, candidacies_of(data, contests))
+    """The marks that take part in a count of the given contests, with their `copies`.
+
+    They come partitioned by ballot and any `extra_keys`. That is their only shuffle: lining up
+    papers and joining the headers need no other.
+    """
+    shuffle = BallotShuffle.from_sample(data.ballot_pref)
+    marks = marks_in_rank_range(shuffle.thin(all_marks(data)), max_rank)
+    return shuffle.partition(marks_with_contest(marks, candidacies_of(data, contests)), *extra_keys)
 
 
 def mask_eliminated(marks: DataFrame) -> DataFrame:
@@ -88,7 +68,8 @@ def first_choices_by(data: ElectionData, **groups: str) -> DataFrame:
     """
     named = (f"{expression} AS {name}" for name, expression in groups.items())
     return (
-        thin_crowded_ballots(all_marks(data))
+        BallotShuffle.from_sample(data.ballot_pref)
+        .thin(all_marks(data))
         .where("preference_num = 1")
         .join(headers(data).selectExpr("ballot_id", *named).dropna(), "ballot_id")
         .groupBy("coie_id", *groups)

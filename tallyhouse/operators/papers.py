@@ -15,13 +15,11 @@ from tallyhouse.functions.papers import CHOICES, IS_WHOLE, RANKINGS, as_paper
 def papers_of(marks: DataFrame, *extra_keys: str) -> DataFrame:
     """One paper per ballot and contest. A contest's marks without a ballot share one row.
 
-    The marks must carry `copies` and be few for each ballot id, which `thin_crowded_ballots` sees
-    to. This is their only shuffle. It is by ballot, so joining the headers needs no other.
+    The marks must carry `copies` and be few for each ballot id, as those of `counted_marks` are.
     """
     paper = as_paper("collect_list(struct(preference_num, coie_id, copies))")
     return (
-        marks.repartition("ballot_id", *extra_keys)
-        .groupBy("ballot_id", "oie_id", *extra_keys)
+        marks.groupBy("ballot_id", "oie_id", *extra_keys)
         .agg(F.expr(f"{paper} AS marks"))
         .selectExpr("*", "ballot_id IS NOT NULL AS has_ballot", "1L AS papers")
     )

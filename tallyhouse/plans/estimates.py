@@ -14,13 +14,7 @@ from tallyhouse.operators.contests import (
     closed_contests,
 )
 from tallyhouse.operators.frames import lookup, materialize
-from tallyhouse.operators.marks import (
-    all_marks,
-    ballots_by_election,
-    marks_in_rank_range,
-    marks_with_contest,
-    thin_crowded_ballots,
-)
+from tallyhouse.operators.marks import all_marks, ballots_by_election, counted_marks
 from tallyhouse.operators.papers import merged_rankings, papers_of
 from tallyhouse.operators.runoff import LEADER, contest_profile, run_off
 from tallyhouse.sources.store import open_tables
@@ -117,11 +111,9 @@ def outcome_stability(
         raise ValueError(f"trials must be from 1 to {MAX_TRIALS}; use another seed for more.")
     data = open_tables(spark, source)
     # A mark without a ballot is a paper by itself, so it needs its own toss.
-    marks = all_marks(data).selectExpr("*", "if(ballot_id IS NULL, id, NULL) AS loose_id")
-    marks = marks_with_contest(
-        marks_in_rank_range(thin_crowded_ballots(marks)),
-        candidacies_of(data, closed_contests(data)),
-    )
+    tagged = data.ballot_pref.selectExpr("*", "if(ballot_id IS NULL, id, NULL) AS loose_id")
+    data = data.replace(ballot_pref=tagged)
+    marks = counted_marks(data, closed_contests(data), extra_keys=["loose_id"])
     tosses = f"xxhash64({seed:d}L, oie_id, has_ballot, ballot_id, loose_id)"
     kept = ", ".join(f"sum(getbit(tosses, {trial}))" for trial in range(trials))
     profile = (
