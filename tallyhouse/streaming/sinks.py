@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.running import RunningTable
 from tallyhouse.sources.store import ConcurrentCommit, Store
 
@@ -39,7 +40,11 @@ def start_writer(
     Each commit notes its batch id. A batch that Spark offers again after a stop is recognised by
     that note and not written twice. Every batch sees the newest commit, also that of another job.
     """
-    note = f"{name}_batch"
+    note, checkpoint = f"{name}_batch", f"{store.folder}/_streams/{name}"
+    if note in store.progress and not Location(store.spark, checkpoint).exists():
+        raise FileNotFoundError(
+            f"{checkpoint} is gone, so new batches would be taken for old ones. Use a new target."
+        )
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         store.refresh()
@@ -54,7 +59,7 @@ def start_writer(
 
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.folder}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(write_once)
     )

@@ -72,6 +72,12 @@ def test_a_batch_that_was_committed_just_before_a_crash_is_not_counted_again(del
     assert_same_rows(profile, [(1, "100", True, 1), (1, "100>101", True, 1)])
 
 
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(spark, source, target, deliver):
+    Store.for_job(spark, source, target).commit(progress={"ballot_intake_batch": 5})
+    with pytest.raises(FileNotFoundError, match="Use a new target"):
+        deliver(ballots.stream_ballot_intake, incoming_ballot=[incoming(11, "A")])
+
+
 def test_closing_stops_the_intake_and_copies_add_nothing(spark, source, target, deliver):
     deliver(ballots.stream_ballot_intake, incoming_ballot=[incoming(11, "AB"), incoming(12, "Z")])
     setup.close_election(spark, source, target, election_id=1)
