@@ -35,11 +35,14 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, data: bytes) -> None:
         """Make a new file appear whole, by writing it under a hidden name and renaming it."""
         draft = self._path_class(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
