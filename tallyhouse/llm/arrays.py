@@ -38,16 +38,23 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort of unsigned keys; several times faster if key and position fit one word."""
-    shift = len(keys).bit_length()
+def sort_by_key(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort keys, none negative, stably and with their ascending places.
+
+    If a key and a place fit one word, that is several times faster than an argsort.
+    """
+    shift = int(places[-1]).bit_length() if len(places) else 0
     if int(keys.max(initial=0)).bit_length() + shift > 63:
-        return np.argsort(keys, kind="stable")
+        order = np.argsort(keys, kind="stable")
+        return keys[order], places[order]
     packed = np.left_shift(keys, shift, dtype=np.int64, casting="unsafe")
-    packed |= np.arange(len(keys))
+    packed |= places
     packed.sort()
-    packed &= (1 << shift) - 1
-    return packed
+    return packed >> shift, packed & (1 << shift) - 1
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    return sort_by_key(keys, np.arange(len(keys)))[1]
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,11 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.arrays import MIXER, bounds_of, run_bounds, stable_order
+from tallyhouse.llm.arrays import MIXER, bounds_of, run_bounds, sort_by_key
 
 _MAGIC = b"RPG1"
 # The magic, and the numbers of terminals, of rules and of symbols in the sequence.
 _HEADER = "<4sIII"
+# A pass over the sequence isn't worth its time if it can shorten it by no more than this.
+_NEGLIGIBLE_SHARE = 0.02
 
 
 class Grammar(NamedTuple):
@@ -73,18 +75,18 @@ def symbol_type(n_terminals: int) -> np.dtype:
 
 
 def re_pair(ids: np.ndarray, n_terminals: int, min_count: int = 4) -> Grammar:
-    """Replace frequent pairs by new symbols, until none is left or symbols would get wider.
+    """Replace frequent pairs by new symbols, until hardly any is left or symbols would get wider.
 
     A round replaces every pair that is more frequent than the two pairs which overlap it, so
     that few rounds are needed. A rule takes as much room as four symbols, hence the default.
     """
-    sequence = ids.astype(np.int64)
+    sequence = ids.astype(np.int32)
     length_of = np.ones(n_terminals, np.int64)
     rules = [np.zeros((0, 2), np.int64)]
     max_symbols = np.iinfo(symbol_type(n_terminals)).max + 1
     # A pair that was found rare stays rare, so only these places need counting.
     places = np.arange(max(len(sequence) - 1, 0))
-    while len(places) and len(length_of) < max_symbols:
+    while len(places) > len(sequence) * _NEGLIGIBLE_SHARE and len(length_of) < max_symbols:
         places, pairs, counts = _frequent_pairs(sequence, places, len(length_of), min_count)
         won = _winners(places, pairs, counts, len(sequence))
         is_open = np.zeros(len(sequence), bool)
@@ -110,13 +112,13 @@ def _frequent_pairs(
     sequence: np.ndarray, places: np.ndarray, n_symbols: int, min_count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of frequent pairs, sorted by pair; and these pairs with their counts."""
-    pairs = sequence.take(places) * n_symbols + sequence[1:].take(places)
-    order = stable_order(pairs)
-    pairs = pairs.take(order)
+    pairs = sequence.take(places) * np.int64(n_symbols)
+    pairs += sequence[1:].take(places)
+    pairs, places = sort_by_key(pairs, places)
     bounds = run_bounds(pairs)
     counts = np.diff(bounds)
     is_frequent = counts >= min_count
-    places = places.take(order[np.repeat(is_frequent, counts)])
+    places = places[np.repeat(is_frequent, counts)]
     return places, pairs.take(bounds[:-1][is_frequent]), counts[is_frequent]
 
 

@@ -3,8 +3,10 @@
 A *window* is `min_bytes` consecutive bytes of one text. Equal windows are neighbours among the
 sorted suffixes, but the suffixes of a corpus don't fit one task. So each window gets an *anchor*,
 the smallest hash of the shorter strings in it, which equal windows share. Consecutive windows with
-one anchor form a *passage*. All passages of an anchor meet in one collection, whose suffixes are
-sorted column by column; only those whose anchor occurs once in the corpus needn't be sorted.
+one anchor form a *passage*. Equal passages are merged by their SHA-256 digest and keep their count,
+so that copies crowd no task. The different passages of an anchor then meet in one collection, whose
+suffixes are sorted column by column. A passage that has its anchor to itself has nothing to be
+sorted against: its windows occur just as often as it does.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
     MIXER,
+    binary_array,
     flat_bytes,
     owners,
     ranges,
@@ -35,8 +38,9 @@ from tallyhouse.session import new_folder
 from tallyhouse.sources.files import Location
 
 # Few enough bytes for their hashes to stay in the processor's cache.
-_SCAN_BYTES = 48 << 10
+_SCAN_BYTES = 128 << 10
 _COLLECTION_PASSAGES = 512
+_MAX_SYMBOL_BYTES = 16
 
 
 def remove_repeats(
@@ -75,7 +79,9 @@ def _repeated_windows(
 ) -> DataFrame:
     """For texts (key, data, copies), runs of repeated windows as (key, first, last start)."""
     suspects = _suspect_passages(texts, min_bytes, anchor_sizes[0])
-    passages = _distinct_passages(suspects, texts)
+    distinct = _distinct_passages(suspects)
+    is_alone = F.expr("variants = 1 AND copies > 1")
+    passages = _with_bytes(distinct.where(~is_alone), texts)
     # The last anchor is the whole window, so its passages differ only if hashes collide.
     is_crowded = (F.col("variants") > crowd) & F.lit(len(anchor_sizes) > 1)
 
@@ -88,6 +94,7 @@ def _repeated_windows(
         spread(passages.where(~is_crowded), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(sort_collections, "digest binary, first long, last long")
+        .union(distinct.where(is_alone).selectExpr("digest", "0", f"place.size - {min_bytes}"))
     )
     crowded = passages.where(is_crowded).selectExpr("digest AS key", "data", "copies")
     if not crowded.isEmpty():
@@ -117,25 +124,26 @@ def _suspect_passages(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> Da
     return stored(passages.join(occurrences.where("n > 1"), "anchor", "left_semi"), "suspects")
 
 
-def _distinct_passages(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each passage once: its bytes, whether it has copies, and how many variants its anchor has."""
+def _distinct_passages(suspects: DataFrame) -> DataFrame:
+    """Each passage once: one place of it, 1 or 2 for more `copies`, and its anchor's `variants`."""
     distinct = suspects.groupBy("anchor", "digest").agg(
         F.expr("int(least(sum(copies), 2)) AS copies"),
         F.min(F.struct("key", "start", "size")).alias("place"),
     )
     variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"))
+    return stored(distinct.join(variants, "anchor"), "distinct-passages")
+
+
+def _with_bytes(passages: DataFrame, texts: DataFrame) -> DataFrame:
+    """Cut the `data` of distinct passages from the texts that hold them."""
     wanted = F.struct("anchor", "digest", "copies", "variants", "place.start", "place.size")
-    by_text = (
-        distinct.join(variants, "anchor")
-        .groupBy("place.key")
-        .agg(F.collect_list(wanted).alias("wanted"))
-    )
+    by_text = passages.groupBy("place.key").agg(F.collect_list(wanted).alias("wanted"))
     # The outer function only names the text, which Spark would else copy for every passage.
     fetched = """inline(transform(array(data), text -> transform(wanted, w -> struct(
         w.anchor, w.digest, w.copies, w.variants, substring(text, w.start + 1, w.size) AS data
     )))[0])"""
     holders = texts.select("key", "data").dropDuplicates(["key"]).join(by_text, "key")
-    return stored(holders.selectExpr(fetched), "distinct-passages")
+    return stored(holders.selectExpr(fetched), "passage-bytes")
 
 
 def _passages_of(texts: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
@@ -200,16 +208,18 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 def _repeats_in(passages: pa.RecordBatch, min_bytes: int, files: FileSystem) -> pa.RecordBatch:
     """Sort the suffixes of a collection, and read the repeated windows off their common prefixes.
 
-    A symbol is up to eight bytes, which makes for that many times fewer rounds. A passage enters
-    once for each alignment, so every byte is still the start of a suffix.
+    A symbol is several bytes, which makes for that many times fewer rounds. A passage enters once
+    for each alignment, so every byte is still the start of a suffix.
     """
-    width = max(size for size in range(1, 9) if min_bytes % size == 0)
+    width = max(size for size in range(1, _MAX_SYMBOL_BYTES + 1) if min_bytes % size == 0)
     data, bounds = flat_bytes(passages["data"])
     n_alignments = np.minimum(np.diff(bounds) - min_bytes + 1, width)
     passage, origins = owners(n_alignments), ranges(bounds[:-1], n_alignments)
     lengths = (bounds[1:][passage] - origins) // width
-    words = words_at(data, width)[np.repeat(origins, lengths) + width * ranges(0, lengths)]
-    symbols = pa.array(words).dictionary_encode().indices.to_numpy() + 1
+    grams = np.ndarray(len(data) - width + 1, f"V{width}", data, strides=(1,))
+    grams = grams[np.repeat(origins, lengths) + width * ranges(0, lengths)]
+    alphabet = binary_array(grams, np.arange(len(grams) + 1)).dictionary_encode()
+    symbols = alphabet.indices.to_numpy() + 1
 
     suffixes = sort_suffixes(symbols, lengths, files)
     same_window = np.cumsum(suffixes.lcp < min_bytes // width)
