@@ -15,7 +15,7 @@ from tallyhouse.llm.arrays import MIXER, bounds_of, run_bounds, sort_by_key
 _MAGIC = b"RPG1"
 # The magic, and the numbers of terminals, of rules and of symbols in the sequence.
 _HEADER = "<4sIII"
-# A pass over the sequence isn't worth its time if it can shorten it by no more than this.
+# After a round that shortens the sequence by no more than this, another isn't worth its time.
 _NEGLIGIBLE_SHARE = 0.02
 
 
@@ -80,53 +80,43 @@ def re_pair(ids: np.ndarray, n_terminals: int, min_count: int = 4) -> Grammar:
     A round replaces every pair that is more frequent than the two pairs which overlap it, so
     that few rounds are needed. A rule takes as much room as four symbols, hence the default.
     """
-    sequence = ids.astype(np.int32)
-    length_of = np.ones(n_terminals, np.int64)
-    rules = [np.zeros((0, 2), np.int64)]
+    sequence = ids.astype(np.uint32)
+    length_of = np.ones(n_terminals, np.uint32)
+    rules = [np.zeros((0, 2), np.uint32)]
     max_symbols = np.iinfo(symbol_type(n_terminals)).max + 1
-    # A pair that was found rare stays rare, so only these places need counting.
-    places = np.arange(max(len(sequence) - 1, 0))
-    while len(places) > len(sequence) * _NEGLIGIBLE_SHARE and len(length_of) < max_symbols:
-        places, pairs, counts = _frequent_pairs(sequence, places, len(length_of), min_count)
-        won = _winners(places, pairs, counts, len(sequence))
-        is_open = np.zeros(len(sequence), bool)
-        is_open[places] = ~won
-
-        places, uses = places[won], np.diff(run_bounds(np.repeat(pairs, counts)[won]))
+    while len(sequence) >= 2 * min_count:
+        places = _winning_places(sequence, min_count)
+        pairs = sequence.take(places) * np.int64(len(length_of)) + sequence[1:].take(places)
+        pairs, places = sort_by_key(pairs, places)
+        uses = np.diff(run_bounds(pairs))
         is_rule = uses >= min_count
         is_rule &= np.cumsum(is_rule) <= max_symbols - len(length_of)
         places, uses = places[np.repeat(is_rule, uses)], uses[is_rule]
-        rules.append(sequence[places[bounds_of(uses)[:-1], None] + [0, 1]])
-        sequence[places] = np.repeat(len(length_of) + np.arange(len(uses)), uses)
-        length_of = np.append(length_of, length_of[rules[-1]].sum(axis=1))
 
-        is_open[places] = is_open[places - 1] = True
+        examples = places.take(bounds_of(uses)[:-1])
+        left, right = sequence.take(examples), sequence.take(examples + 1)
+        rules.append(np.column_stack([left, right]))
+        sequence[places] = np.repeat(len(length_of) + np.arange(len(uses), dtype=np.uint32), uses)
+        length_of = np.append(length_of, length_of[left] + length_of[right])
         stays = np.ones(len(sequence), bool)
-        stays[places + 1] = False
-        staying = np.flatnonzero(stays)
-        sequence, places = sequence.take(staying), np.flatnonzero(is_open.take(staying[:-1]))
+        stays[1:][places] = False
+        sequence = sequence.compress(stays)
+        if len(places) <= _NEGLIGIBLE_SHARE * len(sequence):
+            break
     return Grammar(n_terminals, np.concatenate(rules), length_of[n_terminals:], sequence)
 
 
-def _frequent_pairs(
-    sequence: np.ndarray, places: np.ndarray, n_symbols: int, min_count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places of frequent pairs, sorted by pair; and these pairs with their counts."""
-    pairs = sequence.take(places) * np.int64(n_symbols)
-    pairs += sequence[1:].take(places)
-    pairs, places = sort_by_key(pairs, places)
-    bounds = run_bounds(pairs)
-    counts = np.diff(bounds)
-    is_frequent = counts >= min_count
-    places = places[np.repeat(is_frequent, counts)]
-    return places, pairs.take(bounds[:-1][is_frequent]), counts[is_frequent]
-
-
-def _winners(places: np.ndarray, pairs: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """Which places outrank both neighbours: by count, a hash of the pair, and in a run by turns."""
-    tie_breaks = (pairs.astype(np.uint64) * MIXER >> np.uint64(56)).astype(np.int64)
-    priorities = np.minimum(counts, 2**22 - 1) << 9 | tie_breaks << 1
-    priority = np.zeros(size + 1, np.int32)
-    priority[1:][places] = np.repeat(priorities.astype(np.int32), counts)
-    priority[1::2] |= 1
-    return (priority[1:-1] > np.maximum(priority[:-2], priority[2:])).take(places)
+def _winning_places(sequence: np.ndarray, min_count: int) -> np.ndarray:
+    """Where a frequent pair outranks both neighbours: by count, by hash, and in a run by turns.
+
+    Pairs are counted by their hash. A collision can only change which of two pairs goes first.
+    """
+    mixer = np.uint32(MIXER >> np.uint64(32))
+    hashes = (sequence[:-1] * mixer ^ sequence[1:]) * mixer >> 32 - len(sequence).bit_length()
+    cells = hashes.astype(np.intp)
+    counts = np.minimum(np.bincount(cells), 2**23 - 1).astype(np.uint32).take(cells)
+    priority = np.full(len(sequence) + 1, (min_count << 9) - 1, np.uint32)
+    ranks = counts << 9 | hashes & 0x1FE
+    ranks[::2] |= 1
+    np.maximum(priority[1:-1], ranks, out=priority[1:-1])
+    return np.flatnonzero(ranks > np.maximum(priority[:-2], priority[2:]))

@@ -30,7 +30,7 @@ def write_token_shards(
     folder: str,
     end_id: int,
     tokenizer: str | None = None,
-    shard_tokens: int = 1 << 18,
+    shard_tokens: int = 1 << 17,
 ) -> None:
     """Encode each whole text, append `end_id`, and write the ids to `folder`, which must be new.
 
