@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
-from itertools import chain
+from collections.abc import Iterable
+from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import binary_array, bounds_of, flat_bytes, portions, ranges
+from tallyhouse.llm.arrays import binary_array, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Bytes of text to encode at once, and to hand to the tokenizer at once.
-ENCODE_BYTES = 8 << 20
-_CALL_BYTES = 64 << 10
-_WORDS_PER_TEXT = 64
+# Bytes of text to encode at once.
+ENCODE_BYTES = 4 << 20
+_MAX_WORD_BYTES = 32
+# What a byte-level tokenizer is sure to leave in one piece: Latin letters, after a space or not.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# A byte-level vocabulary writes the bytes that have no visible sign as U+0100 and up.
+_UNSEEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SIGNS = "".join(chr(0x100 + _UNSEEN.index(b) if b in _UNSEEN else b) for b in range(256))
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -31,91 +39,104 @@ class Encoder:
     """Encodes as the tokenizer does without adding special tokens, but each word only once.
 
     A byte-level tokenizer never merges across certain places, such as the space before a word.
-    Texts are cut there, and the ids of the first `max_words` different words are remembered.
-    Other kinds of tokenizer get whole texts.
+    Texts are cut there, and the ids of about `max_words` short words are remembered. Other kinds
+    of tokenizer get whole texts.
 
     The tokenizer and the words live in a broadcast value. So executors need no copy of the file,
     and each Python worker keeps what it has learned from task to task.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, max_words: int = 1_000_000):
+    def __init__(self, spark: SparkSession, path: str | None = None, max_words: int = 1_200_000):
         definition = Path(tokenizer_file(path)).read_text(encoding="utf-8")
         settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-        vocabulary = tokenizer.get_vocab()
-        self.n_ids = max(vocabulary.values()) + 1
-        self._by_word, self._max_words = _never_merges_words(settings), max_words
-
-        self._is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
-        self._opens_word = np.arange(256) > ord(" ")
-        # The first bytes of all white space beyond ASCII, and of the added tokens.
-        self._opens_word[[0xC2, 0xE1, 0xE2, 0xE3, *(token[0] for token in added.values())]] = False
-
-        id_bytes = np.zeros(self.n_ids, np.int32)
-        for token, number in vocabulary.items():
-            id_bytes[number] = len(added.get(number, token))
-        no_words = (pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64))
-        self._worker = spark.sparkContext.broadcast(
-            SimpleNamespace(tokenizer=tokenizer, id_bytes=id_bytes, known=no_words)
-        )
+        self.n_ids = max(tokenizer.get_vocab().values()) + 1
+        self._cutter = _WordCutter(settings) if _never_merges_words(settings) else None
+        self._max_words = max_words
+        self._worker = spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, ids_of={}))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the bounds of each text's ids."""
-        ids, bounds = self._encode_by_word(texts) if self._by_word else self._tokenize(texts)
+        ids, bounds = self._by_word(texts) if self._cutter else self._tokenize(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
-        cuts = self._safe_cuts(data, text_bounds)
-        words, ids, bounds = self._worker.value.known
-        # The known words go first, so that they keep their numbers.
-        numbered = pa.concat_arrays([words, binary_array(data, cuts)]).dictionary_encode()
-        numbers = numbered.indices.to_numpy()[len(words) :]
-        new_ids, new_bounds = self._tokenize_words(numbered.dictionary[len(words) :])
-        ids, bounds = np.append(ids, new_ids), np.append(bounds, len(ids) + new_bounds[1:])
-        words = numbered.dictionary[: self._max_words]
-        self._worker.value.known = words, ids[: bounds[len(words)]], bounds[: len(words) + 1]
-
-        starts = bounds.take(numbers)
-        lengths = bounds[1:].take(numbers) - starts
-        return ids.take(ranges(starts, lengths)), bounds_of(lengths)[cuts.searchsorted(text_bounds)]
-
-    def _safe_cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Before a space that opens a word, and between a letter and a mark or space after it."""
-        marks = np.flatnonzero(data[1:-1] <= ord(".")) + 1
-        ends_word = self._is_letter.take(data.take(marks - 1))
+        cuts = self._cutter.cuts(data, text_bounds)
+        words = binary_array(data, cuts).dictionary_encode()
+        ids, bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        return ids.view(np.uint32), bounds[cuts.searchsorted(text_bounds)] // 4
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as a binary for each."""
+        known, keys = self._worker.value.ids_of, words.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(known.get, keys)), pa.binary())
+        is_new = found.is_null()
+        new = words.filter(is_new)
+        is_plain = np.asarray(pc.match_substring_regex(new.cast(pa.string()), _PLAIN_WORD))
+        ids = np.empty(len(new), object)
+        ids[is_plain] = binary_array(*self._merge(new.filter(is_plain)))
+        ids[~is_plain] = binary_array(*self._tokenize(new.filter(~is_plain)))
+        if len(known) < self._max_words:
+            is_short = np.diff(flat_bytes(new)[1]) <= _MAX_WORD_BYTES
+            known.update(zip(keys[np.asarray(is_new)][is_short], ids[is_short]))
+        return pc.replace_with_mask(found, is_new, pa.array(ids, pa.binary()))
+
+    def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Hand plain words straight to the tokenizer's model, which takes half the time."""
+        data, bounds = flat_bytes(words)
+        signs, _ = codecs.charmap_decode(data.tobytes(), "strict", _SIGNS)
+        tokenize, id_of = self._worker.value.tokenizer.model.tokenize, attrgetter("id")
+        return _flatten(map(id_of, tokenize(signs[a:b])) for a, b in pairwise(bounds.tolist()))
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode, strings = self._worker.value.tokenizer.encode, texts.cast(pa.string()).to_pylist()
+        return _flatten(encode(text, add_special_tokens=False).ids for text in strings)
+
+
+class _WordCutter:
+    """Finds places where cutting a text changes none of the ids of a byte-level tokenizer."""
+
+    def __init__(self, settings: dict):
+        added = [token["content"].encode() for token in settings["added_tokens"]]
+        self._is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
+        self._opens_word = np.arange(256) > ord(" ")
+        # The first bytes of all white space beyond ASCII, and of the added tokens.
+        self._opens_word[[0xC2, 0xE1, 0xE2, 0xE3, *(token[0] for token in added)]] = False
+
+        as_bytes = {ord(sign): byte for byte, sign in enumerate(_SIGNS)}
+        tokens = [
+            token.translate(as_bytes).encode("latin-1", "ignore")
+            for token in settings["model"]["vocab"]
+        ]
+        data, bounds = flat_bytes(pa.array(tokens + added))
+        inner = np.setdiff1d(np.arange(len(data)), bounds, assume_unique=True)
+        self._is_in_no_token = np.ones((256, 256), bool)
+        self._is_in_no_token[data[inner - 1], data[inner]] = False
+
+    def cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[marks] = ends_word | self._is_word_start(data, marks)
+        # Before a space that opens a word, and between a letter and a mark or space after it.
+        marks = np.flatnonzero(data[1:-1] <= ord("."))
+        before, mark, after = (data[offset:].take(marks) for offset in range(3))
+        opens_word = (mark == ord(" ")) & self._opens_word.take(after)
+        is_cut[1:][marks] = opens_word | self._is_letter.take(before)
+        # Between a letter and a two-byte character, if no token has the bytes that meet there.
+        leads = np.flatnonzero((data[1:-2] > 0xC2) & (data[1:-2] < 0xE0)) + 1
+        for places, letters in ((leads, leads - 1), (leads + 2, leads + 2)):
+            is_gap = self._is_in_no_token[data[places - 1], data[places]]
+            is_cut[places[is_gap & self._is_letter[data[letters]]]] = True
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _is_word_start(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
-        following = data.take(places + 1, mode="clip")
-        return (data.take(places) == ord(" ")) & self._opens_word.take(following)
-
-    def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words that open with a space are strung together, as each text costs extra."""
-        data, bounds = flat_bytes(words)
-        follows = self._is_word_start(data, bounds[:-1]) & (np.diff(bounds) > 1)
-        follows[::_WORDS_PER_TEXT] = False
-        ids, _ = self._tokenize(binary_array(data, np.append(bounds[:-1][~follows], len(data))))
-        return ids, bounds_of(self._worker.value.id_bytes[ids]).searchsorted(bounds)
 
-    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        strings = texts.cast(pa.string())
-        lists = [
-            encoding.ids
-            for rows in portions(np.diff(flat_bytes(texts)[1]), _CALL_BYTES)
-            for encoding in self._worker.value.tokenizer.encode_batch_fast(
-                strings[rows].to_pylist(), add_special_tokens=False
-            )
-        ]
-        bounds = bounds_of(np.fromiter(map(len, lists), np.int64))
-        return np.fromiter(chain.from_iterable(lists), np.uint32, bounds[-1]), bounds
+def _flatten(rows: Iterable[Iterable[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = [], [0]
+    for row in rows:
+        ids += row
+        bounds.append(len(ids))
+    return np.array(ids, np.uint32), np.array(bounds)
 
 
 def _never_merges_words(settings: dict) -> bool:
@@ -127,7 +148,7 @@ def _never_merges_words(settings: dict) -> bool:
         and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(map(model.get, extras))
+        and not any(map(model.get, (*extras, "ignore_merges")))
         and not any(map(_may_span_a_cut, settings["added_tokens"]))
     )
 
