@@ -56,7 +56,7 @@ def extract_main_text(html: str) -> str:
     outside = _OUTSIDE_ARTICLE if any(map(in_article.get, ratios)) else 1
     for path in ratios:
         ratios[path] *= (1 if in_article[path] else outside) * _PER_LEVEL ** min(levels[path], 3)
-    scores = _smoothed(ratios, paths)
+    scores = _smoothed(ratios, _boxes(paths, headline))
     least = _THRESHOLD * max(scores.values(), default=0)
     chosen = {path for path, score in scores.items() if score >= least > 0}
     if headline and any(levels[path] <= 1 for path in chosen):
@@ -70,29 +70,36 @@ def _fused_ratio(path: TagPath) -> float:
     return (length * (length / path.n_blocks) * (1 + marks) * (1 + marks / path.n_blocks)) ** 0.25
 
 
-def _smoothed(ratios: dict[TagPath, float], paths: list[TagPath]) -> dict[TagPath, float]:
-    """Paths in one layout box pool their ratios, and a box passes a part on to those in it.
+def _boxes(paths: list[TagPath], headline: TagPath | None) -> dict[TagPath, TagPath]:
+    """The layout box that each path lies in.
 
-    All of an `article` element is one box, and a nameless wrapper inside a box is none. A path that
-    is mostly links has no ratio, and shares in the pool only as a paragraph or heading.
+    All of an `article` element is one box. A nameless element is none if it just holds text, like
+    a paragraph, or if it stands beside the headline.
     """
     root, *inner = paths
-    box = {root: root}
+    parents, box = {path.parent for path in inner}, {root: root}
     for path in inner:
         outer = box[path.parent]
-        is_merged = outer.tag == "article" or (outer.names and not path.names)
-        is_layout = path.tag in LAYOUT_TAGS or (path.tag == "td" and outer is root and path.names)
+        is_layout = path.tag in LAYOUT_TAGS or (path.tag == "td" and path in parents)
+        is_wrapper = path not in parents or (headline and headline.parent is outer)
+        is_merged = outer.tag == "article" or (is_wrapper and not path.names and outer is not root)
         box[path] = path if path.tag == "article" or (is_layout and not is_merged) else outer
+    return box
+
+
+def _smoothed(ratios: dict[TagPath, float], boxes: dict[TagPath, TagPath]) -> dict[TagPath, float]:
+    """Paths in one box pool their ratios, and a box passes a part on to those in it.
+
+    A path that is mostly links has no ratio, and shares in the pool only as paragraph or heading.
+    """
     pool: Counter[TagPath] = Counter()
     for path, ratio in ratios.items():
-        pool[box[path]] += ratio
-
+        pool[boxes[path]] += ratio
     scores = {}
-    for path in paths:
+    for path, box in boxes.items():
         if path in ratios or (path.n_blocks and path.tag in ("p", "h2", "h3", "h4", "h5", "h6")):
-            around = box.get(box[path].parent, root)
-            share = _NESTED_TEXT if path is box[path] else _NESTED_PROSE
-            scores[path] = pool[box[path]] + (0 if around is root else share * pool[around])
+            around, share = boxes.get(box.parent), _NESTED_TEXT if path is box else _NESTED_PROSE
+            scores[path] = pool[box] + (share * pool[around] if around and around.parent else 0)
     return scores
 
 

@@ -36,6 +36,8 @@ _CLOSES = {
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read numbers of thousands of digits; eight already make a reference invalid.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _PUNCTUATION = ".,;:!?。、，！？"
 
 
@@ -68,12 +70,12 @@ class _Open(NamedTuple):
 def read_page(html: str, unseen_names: frozenset[str]) -> tuple[list[TagPath], list[Block]]:
     """The paths, parents first, and the blocks in page order. Broken markup is read leniently.
 
-    Inline elements add nothing to a path; those with one of `unseen_names` are left out.
+    Inline elements add nothing to a path; those with one of `unseen_names` are left out. A `div`
+    or `td` without a name could be anything, so each is a path of its own.
     """
     reader = _PageReader(unseen_names)
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    reader.end_block()
     return list(reader.paths.values()), reader.blocks
 
 
@@ -112,7 +114,8 @@ class _PageReader(HTMLParser):
         path = outer.path
         if is_block or not is_seen:
             key = (tag, names, path, is_seen and path.is_seen)
-            path = self.paths.get(key) or self.paths.setdefault(key, TagPath(*key))
+            position = len(self.paths) if tag in ("div", "td") and not names else 0
+            path = self.paths.setdefault((*key, position), TagPath(*key))
         depth, in_link = len(self._open), "href" in attributes if tag == "a" else outer.in_link
         self._depths[tag].append(depth)
         self._open.append(_Open(tag, path, depth if is_block else outer.block_depth, in_link))
@@ -135,6 +138,16 @@ class _PageReader(HTMLParser):
             if self._open[-1].in_link:
                 self._link_chars += len(" ".join(data.split()))
 
+    def close(self) -> None:
+        """Markup that the end of the page cuts off is no text."""
+        if not re.match("<[A-Za-z/!?]", self.rawdata):
+            super().close()
+        self.end_block()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take `<![` for a comment, where the base class may raise an error."""
+        return self.parse_bogus_comment(i)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             path = self._block().path
