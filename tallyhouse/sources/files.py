@@ -2,9 +2,28 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Scan(NamedTuple):
+    """What a DataFrame would read, and how. It is known from listing the files, without a job."""
+
+    files: tuple[str, ...]
+    n_bytes: int
+    plan: str
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Scan:
+        plan = rows._jdf.queryExecution().optimizedPlan()
+        leaves = plan.collectLeaves()
+        relations = [leaves.apply(number) for number in range(leaves.size())]
+        sizes = [leaf.stats().sizeInBytes() for leaf in relations if "Relation" in leaf.nodeName()]
+        files = tuple(sorted(rows.inputFiles()))
+        return cls(files, sum(sizes) if files else 0, re.sub(r"#\d+", "", plan.toString()))
 
 
 class Location:
@@ -22,15 +41,25 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def fingerprint(self) -> tuple[int, int]:
-        """Time of the last change and size, to notice that a file was replaced."""
-        status = self._files.getFileStatus(self._path)
-        return status.getModificationTime(), status.getLen()
+    def fingerprint(self) -> str:
+        """Time of the last change, and number and size of the files, to notice any change."""
+        changed = self._files.getFileStatus(self._path).getModificationTime()
+        content = self._files.getContentSummary(self._path)
+        return f"{changed}-{content.getFileCount()}-{content.getLength()}"
+
+    def move_to(self, other: Location) -> None:
+        """Give a folder that was just written its final name, which must be free."""
+        self._files.mkdirs(other._path.getParent())
+        if other.exists() or not self._files.rename(self._path, other._path):
+            raise FileExistsError(other.uri())
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

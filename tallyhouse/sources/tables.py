@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, lru_cache
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import TABLES
 
 
@@ -60,7 +59,7 @@ class ElectionData:
 Source = str | ElectionData
 
 
-def require_schema(name: str, rows: DataFrame) -> None:
+def require_schema(name: str, rows: DataFrame, where: str = "") -> None:
     """Fail, naming every fault, unless the rows have all declared columns in their types."""
     found = {column.lower(): kind for column, kind in rows.dtypes}
     faults = []
@@ -70,21 +69,4 @@ def require_schema(name: str, rows: DataFrame) -> None:
         elif found[field.name] != field.type:
             faults.append(f"column {field.name} is {found[field.name]}, not {field.type}")
     if faults:
-        raise SchemaError(f"Table {name}: {'; '.join(faults)}.")
-
-
-def verify_files(spark: SparkSession, name: str, path: str) -> None:
-    """Compare a table's Parquet footer with its declared schema.
-
-    Spark would read a missing column as nulls, which a count would take for blank ballots.
-    """
-    location = Location(spark, path)
-    if not location.exists():
-        raise MissingTable(f"Table {name} is missing: there is no {path}.")
-    _verify_once(spark, name, path, location.fingerprint())
-
-
-@lru_cache(maxsize=256)
-def _verify_once(spark: SparkSession, name: str, path: str, fingerprint: tuple[int, int]) -> None:
-    """Read the footer, unless the files were found sound before and have the same fingerprint."""
-    require_schema(name, spark.read.parquet(path))
+        raise SchemaError(f"Table {name}{where}: {'; '.join(faults)}.")
