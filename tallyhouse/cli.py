@@ -10,13 +10,15 @@ from datetime import date
 
 from tallyhouse.jobs import Job, all_jobs
 from tallyhouse.plans.counting import CountRefused
+from tallyhouse.plans.election import RunRefused
 from tallyhouse.session import build_session
-from tallyhouse.sources.store import ConcurrentCommit
+from tallyhouse.sources.store import ConcurrentCommit, WrongSource
 from tallyhouse.sources.tables import SchemaError
 
 # How to read the value of an option, by the annotation of its parameter.
 _OPTION_KINDS = {
     "int": {"type": int},
+    "int | None": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat},
     "str": {},
@@ -33,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
-    except (SchemaError, CountRefused, ConcurrentCommit) as error:
+    except (SchemaError, CountRefused, RunRefused, ConcurrentCommit, WrongSource) as error:
         parser.exit(1, f"{error}\n")
     if output:
         result.write.parquet(output)

@@ -34,6 +34,15 @@ SKIPS_RANK = f"""if(
     array_max(marks.preference_num) - marks[0].preference_num >= size({USED_RANKS}))"""
 COUNTS_REPEATEDLY = f"({REPEATS_RANK} OR NOT {HAS_FIRST_RANK} AND size(marks) > 1)"
 
+# The marks of each rank that is used.
+LEVELS = f"transform({USED_RANKS}, r -> filter(marks, m -> m.preference_num = r))"
+# Whether a paper has too many distinct rankings to list in one row. That takes 20 marks at least.
+IS_VAST = f"""(size(marks) >= 20 AND {IS_WHOLE}
+    AND aggregate({LEVELS}, 1D, (n, level) -> n * size(level)) > 1000)"""
+# Whether twice the number of its rankings, as the test for a majority needs it, fits a bigint.
+IS_COUNTABLE = f"""({IS_PLAIN} OR NOT {IS_WHOLE} OR {2**62}D > aggregate(
+    {LEVELS}, 1D, (ways, level) -> ways * aggregate(level, 0L, (n, m) -> n + m.copies)))"""
+
 # Why a paper isn't clean, or null if it is. A clean paper is exactly one ranking of one ballot.
 FAULT = f"""CASE
     WHEN NOT has_ballot THEN 'no_ballot'
@@ -88,7 +97,8 @@ def _rankings() -> str:
 
 
 # The paper's distinct rankings, as array<struct<ranking, in_total, rankings>>: the candidacy ids
-# joined by '>', whether they begin at rank 1, and how many rankings read that way.
+# joined by '>', whether they begin at rank 1, and how many rankings read that way. It is not for
+# papers that are vast.
 RANKINGS = _rankings()
 
 

@@ -1,17 +1,22 @@
 """Shuffling marks by ballot, so that no task gets too many of them.
 
-A small sample tells how many marks there are and which ballot ids are crowded with them. It only
-picks the route that marks take, so no result depends on it.
+The size of their files tells how many tasks the marks need. Which ballot ids are crowded with marks
+is sampled once per version of the table, and noted in the shared folder for all later jobs. This
+only picks the route that marks take, so no result depends on it.
 """
 
 from __future__ import annotations
 
+import json
+from contextlib import suppress
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import shared_folder, shuffle_partitions
+from tallyhouse.sources.files import Location, Scan
 
 # A real ballot has some dozens of marks. An id with about this many is null or a placeholder.
 CROWDED_MARKS = 20_000
@@ -20,57 +25,69 @@ SAMPLED_SHARE = 0.001
 # With more crowded ids than this, all ids are treated as crowded.
 MAX_LISTED_IDS = 1_000
 
-# Tasks sort their marks, which gets slower beyond this many. If the session has too few shuffle
-# partitions for that, more are used, up to a number that any cluster can handle.
-MARKS_PER_TASK = 1_000_000
-MAX_CHOSEN_PARTITIONS = 2_000
+# Tasks sort their marks, which gets slower beyond this much Parquet, a few million marks. If the
+# session has too few shuffle partitions for that, more are used.
+BYTES_PER_TASK = 16 << 20
 
 
 @dataclass(frozen=True)
 class BallotShuffle:
-    """What is known about a table of marks: roughly their number, and the crowded ballot ids."""
+    """The size of a table of marks, and its crowded ballot ids; None if any id may be crowded."""
 
-    n_marks: int
-    crowded_ids: frozenset[int | None]
+    n_bytes: int
+    crowded_ids: frozenset[int | None] | None
 
     @classmethod
-    def from_sample(cls, marks: DataFrame) -> BallotShuffle:
-        sizes = (
-            marks.select("ballot_id")
-            .sample(SAMPLED_SHARE, seed=0)
-            .rollup("ballot_id")
-            .agg(F.expr("grouping_id() > 0 AS is_total"), F.expr("count(*) AS n_sampled"))
-            .where(F.col("n_sampled") >= SAMPLED_SHARE * CROWDED_MARKS)
-            .orderBy(F.desc("is_total"))
-            .take(MAX_LISTED_IDS + 2)
-        )
-        return cls(
-            n_marks=round(sum(row.n_sampled for row in sizes if row.is_total) / SAMPLED_SHARE),
-            crowded_ids=frozenset(row.ballot_id for row in sizes if not row.is_total),
-        )
+    def of(cls, marks: DataFrame, may_sample: bool = True) -> BallotShuffle:
+        """What is known about the marks. Unless it `may_sample`, this reads none of them."""
+        spark, scan = marks.sparkSession, Scan.of(marks)
+        version = sha256(repr((scan, CROWDED_MARKS)).encode()).hexdigest()
+        note = Location(spark, f"{shared_folder(spark)}/tallyhouse-crowded/{version}.json")
+        if note.exists():
+            ids = json.loads(note.read_text())
+        elif may_sample:
+            ids = _sample_crowded_ids(marks)
+            if scan.files:
+                with suppress(FileExistsError):
+                    note.publish_text(json.dumps(ids))
+        else:
+            return cls(scan.n_bytes, None)
+        return cls(scan.n_bytes, frozenset(ids) if len(ids) <= MAX_LISTED_IDS else None)
 
     def thin(self, marks: DataFrame) -> DataFrame:
         """Replace the marks' `id` with a number of `copies`.
 
         Equal marks under a crowded id are merged on the map side, which leaves it one row per rank
         and candidacy. All others pass as single copies, since merging them would cost a whole
-        shuffle and save nothing.
+        shuffle and save nothing. So do marks without a ballot, if a `loose_id` spreads them.
         """
         marks = marks.drop("id")
-        singles = marks.selectExpr("*", "1L AS copies")
-        if not self.crowded_ids:
-            return singles
         merged = marks.groupBy(marks.columns).agg(F.expr("count(*) AS copies"))
-        if len(self.crowded_ids) > MAX_LISTED_IDS:
+        if self.crowded_ids is None:
             return merged
-        is_crowded = F.when(F.isnull("ballot_id"), None in self.crowded_ids).otherwise(
-            F.col("ballot_id").isin(sorted(self.crowded_ids - {None}))
-        )
+        singles = marks.selectExpr("*", "1L AS copies")
+        ids = self.crowded_ids - {None} if "loose_id" in marks.columns else self.crowded_ids
+        if not ids:
+            return singles
+        is_crowded = F.isnotnull("ballot_id") & F.col("ballot_id").isin(sorted(ids - {None}))
+        if None in ids:
+            is_crowded |= F.isnull("ballot_id")
         return singles.where(~is_crowded).unionByName(merged.where(is_crowded))
 
-    def partition(self, thinned: DataFrame, *extra_keys: str) -> DataFrame:
+    def partition(self, thinned: DataFrame) -> DataFrame:
         """Bring each ballot's marks into one task."""
-        wanted = min(self.n_marks // MARKS_PER_TASK, MAX_CHOSEN_PARTITIONS)
+        wanted = self.n_bytes // BYTES_PER_TASK
         if wanted > 2 * shuffle_partitions(thinned.sparkSession):
-            return thinned.repartition(wanted, "ballot_id", *extra_keys)
-        return thinned.repartition("ballot_id", *extra_keys)
+            return thinned.repartition(wanted, *ballot_keys(thinned))
+        return thinned.repartition(*ballot_keys(thinned))
+
+
+def ballot_keys(marks: DataFrame) -> list[str]:
+    """The columns that say which marks belong together."""
+    return [key for key in ("ballot_id", "loose_id") if key in marks.columns]
+
+
+def _sample_crowded_ids(marks: DataFrame) -> list[int | None]:
+    sizes = marks.select("ballot_id").sample(SAMPLED_SHARE, seed=0).groupBy("ballot_id").count()
+    crowded = sizes.where(F.col("count") >= SAMPLED_SHARE * CROWDED_MARKS)
+    return [row.ballot_id for row in crowded.take(MAX_LISTED_IDS + 1)]

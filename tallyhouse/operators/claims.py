@@ -20,12 +20,12 @@ overvotes as factors means that a paper never gives more claims than it has mark
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.papers import IS_CLEAN, IS_WHOLE, USED_RANKS
+from tallyhouse.functions.papers import IS_CLEAN, IS_WHOLE, LEVELS
 from tallyhouse.functions.values import exprs, let
 from tallyhouse.operators.frames import materialize
 
@@ -35,7 +35,7 @@ CONTEST = ("oie_id",)
 def _claims_of_a_faulty_paper() -> str:
     """One struct<ahead, overvotes, rankings> for each mark. Those of a loose paper stand alone."""
     levels = f"""transform(
-        transform({USED_RANKS}, r -> filter(marks, m -> m.preference_num = r)),
+        {LEVELS},
         level -> struct(
             level[0].preference_num AS preference_num,
             aggregate(level, 0L, (n, m) -> n + m.copies) AS n_marks,
@@ -56,18 +56,27 @@ def _claims_of_a_faulty_paper() -> str:
     return let("levels", f"if({IS_WHOLE}, {levels}, array())", claims)
 
 
-def votes_of(claim: str, continuing: str | None = None) -> str:
-    """The votes that a claim struct gives while the ids in `continuing` (None: all) are in."""
-    if continuing is None:
+def votes_of(claim: str, stands: Callable[[str], str] | None = None) -> str:
+    """The votes that a claim struct gives. `stands` tests if an id is still in (None: all)."""
+    if stands is None:
         blocked, is_in = f"size({claim}.ahead) > 0", "true"
     else:
-        blocked = f"exists({claim}.ahead, id -> array_contains({continuing}, id))"
-        is_in = f"array_contains({continuing}, m.coie_id)"
+        blocked, is_in = f"exists({claim}.ahead, id -> {stands('id')})", stands("m.coie_id")
     passed = f"aggregate(o.marks, o.n_marks, (n, m) -> n - if({is_in}, m.copies, 0))"
     votes = f"aggregate({claim}.overvotes, {claim}.weight, (ways, o) -> ways * {passed})"
     return f"if({blocked}, 0L, {votes})"
 
 
+def renumbered(claim: str, number: Callable[[str], str]) -> str:
+    """A claim struct of `ahead`, `overvotes` and `weight`, with another number for each id."""
+    overvote = f"""struct(o.n_marks AS n_marks, transform(
+        o.marks, m -> struct({number("m.coie_id")} AS coie_id, m.copies AS copies)) AS marks)"""
+    return f"""struct(
+        transform({claim}.ahead, id -> {number("id")}) AS ahead,
+        transform({claim}.overvotes, o -> {overvote}) AS overvotes,
+        {claim}.weight AS weight)"""
+
+
 def claims_per_mark(papers: DataFrame) -> DataFrame:
     """A row per mark: `coie_id`, `ahead`, `overvotes`, `is_first` and one paper's `rankings`.
 

@@ -17,6 +17,11 @@ def all_elections(data: ElectionData) -> DataFrame:
     return data.election.withColumnRenamed("id", "election_id")
 
 
+def of_election(rows: DataFrame, election_id: int | None) -> DataFrame:
+    """The rows with the given `election_id`, or all for None."""
+    return rows if election_id is None else rows.where(f"election_id = {election_id:d}")
+
+
 def open_elections(data: ElectionData) -> DataFrame:
     """The `election_id` of the elections that take ballots. A null flag is not open."""
     return data.election.where("NOT ballotingclosed").selectExpr("id AS election_id")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from heapq import nlargest
+from itertools import chain, pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +17,10 @@ from tallyhouse.sources.tables import ElectionData
 
 ACCEPTED = "status = 'accepted'"
 
+# A batch's range of ids is looked at in some 4,096 buckets, and described by so many stretches.
+_BUCKET_BITS = 12
+_MAX_STRETCHES = 32
+
 _REPEATS_CANDIDACY = """
     size(array_except(marks.candidate_oie_id, array(NULL)))
     < size(array_compact(marks.candidate_oie_id))"""
@@ -71,21 +79,34 @@ def screen_ballots(data: ElectionData, incoming: DataFrame) -> DataFrame:
     )
 
 
-def narrow_to_batch(data: ElectionData, batch: DataFrame, *tables: str) -> ElectionData:
-    """Cut tables of ballots down to the ids of a materialized batch that is small beside them.
+def narrowing_to(batch: DataFrame, key: str = "id") -> Callable[[DataFrame], DataFrame]:
+    """A way to cut tables down to the ids of a materialized batch that is small beside them.
 
-    They are read only in the batch's range of ids, and aren't shuffled if the batch's ids are few
-    enough to broadcast.
+    They are read only in the stretches where the batch's ids lie, so one old copy doesn't bring in
+    all that came after it. They aren't shuffled if the batch's ids are few enough to broadcast.
     """
-    lowest, highest, size = batch.selectExpr("min(id)", "max(id)", "count(*)").first()
+    lowest, highest, size = batch.selectExpr(f"min({key})", f"max({key})", f"count({key})").first()
+    shift = max((highest - lowest).bit_length() - _BUCKET_BITS, 0) if size else 0
+    buckets = batch.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
+    stretches = _widest_apart(sorted(bucket[1:] for bucket in buckets))
+    is_near = " OR ".join(f"{key} BETWEEN {low}L AND {high}L" for low, high in stretches)
 
     def narrow(rows: DataFrame) -> DataFrame:
-        rows = rows.where(F.col("id").between(lowest, highest))
-        if size > MAX_BROADCAST_ROWS:
-            return rows
-        return rows.join(F.broadcast(batch.select("id")), "id", "left_semi")
+        ids = batch.select(key)
+        ids = F.broadcast(ids) if size <= MAX_BROADCAST_ROWS else ids.distinct()
+        return rows.where(is_near or "false").join(ids, key, "left_semi")
+
+    return narrow
+
 
-    return data.replace(**{name: narrow(data[name]) for name in tables if name in data})
+def _widest_apart(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join sorted stretches, except across the widest gaps between them."""
+    if not stretches:
+        return []
+    gaps = [(before[1], after[0]) for before, after in pairwise(stretches)]
+    widest = sorted(nlargest(_MAX_STRETCHES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [stretches[0][0], *chain(*widest), stretches[-1][1]]
+    return list(zip(edges[::2], edges[1::2]))
 
 
 def _off_slate(data: ElectionData, incoming: DataFrame) -> DataFrame:

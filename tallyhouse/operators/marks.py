@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,16 +36,21 @@ def counted_marks(
     data: ElectionData,
     contests: DataFrame,
     max_rank: int | None = MAX_RANK,
-    extra_keys: Sequence[str] = (),
+    *,
+    loose_apart: bool = False,
+    may_sample: bool = True,
 ) -> DataFrame:
     """The marks that take part in a count of the given contests, with their `copies`.
 
-    They come partitioned by ballot and any `extra_keys`. That is their only shuffle: lining up
-    papers and joining the headers need no other.
+    They come partitioned by ballot, so lining up papers and joining the headers need no shuffle.
+    With `loose_apart`, each mark without a ballot has a `loose_id` and is a paper by itself, which
+    spreads any number of them. See `BallotShuffle.of` for `may_sample`.
     """
-    shuffle = BallotShuffle.from_sample(data.ballot_pref)
-    marks = marks_in_rank_range(shuffle.thin(all_marks(data)), max_rank)
-    return shuffle.partition(marks_with_contest(marks, candidacies_of(data, contests)), *extra_keys)
+    shuffle, marks = BallotShuffle.of(data.ballot_pref, may_sample), all_marks(data)
+    if loose_apart:
+        marks = marks.selectExpr("*", "if(ballot_id IS NULL, id, NULL) AS loose_id")
+    marks = marks_in_rank_range(shuffle.thin(marks), max_rank)
+    return shuffle.partition(marks_with_contest(marks, candidacies_of(data, contests)))
 
 
 def mask_eliminated(marks: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def first_choices_by(data: ElectionData, **groups: str) -> DataFrame:
     """
     named = (f"{expression} AS {name}" for name, expression in groups.items())
     return (
-        BallotShuffle.from_sample(data.ballot_pref)
+        BallotShuffle.of(data.ballot_pref)
         .thin(all_marks(data))
         .where("preference_num = 1")
         .join(headers(data).selectExpr("ballot_id", *named).dropna(), "ballot_id")

@@ -1,4 +1,4 @@
-"""From single marks to papers, profiles and rankings.
+"""From single marks to papers and profiles.
 
 Frames of papers have the columns `oie_id`, `marks` (see `tallyhouse.functions.papers`),
 `has_ballot` and `papers`, the number of equal papers that the row stands for.
@@ -9,22 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.papers import CHOICES, IS_WHOLE, RANKINGS, as_paper
+from tallyhouse.functions.papers import CHOICES, IS_COUNTABLE, IS_WHOLE, as_paper
+from tallyhouse.operators.ballot_shuffle import ballot_keys
 
 
 def papers_of(marks: DataFrame, *extra_keys: str) -> DataFrame:
-    """One paper per ballot and contest. A contest's marks without a ballot share one row.
+    """One paper per ballot and contest. Marks without ballot or `loose_id` share one per contest.
 
     The marks must carry `copies` and be few for each ballot id, as those of `counted_marks` are.
     """
     paper = as_paper("collect_list(struct(preference_num, coie_id, copies))")
     return (
-        marks.groupBy("ballot_id", "oie_id", *extra_keys)
+        marks.groupBy(*ballot_keys(marks), "oie_id", *extra_keys)
         .agg(F.expr(f"{paper} AS marks"))
         .selectExpr("*", "ballot_id IS NOT NULL AS has_ballot", "1L AS papers")
     )
 
 
+def counted_papers(marks: DataFrame) -> DataFrame:
+    """`papers_of` for jobs that count rankings. A paper with too many for a bigint is an error."""
+    message = """concat(
+        'Ballot ', ballot_id, ' repeats its ranks in contest ', oie_id, ' so often that its ',
+        'rankings cannot be counted. validate_and_quarantine sets repeated marks aside.')"""
+    return papers_of(marks).where(f"assert_true({IS_COUNTABLE}, {message}) IS NULL")
+
+
 def profile_of(papers: DataFrame, *extra_keys: str) -> DataFrame:
     """Merge equal papers of a contest, so that later steps work once per way of voting."""
     return papers.groupBy("oie_id", *extra_keys, "has_ballot", "marks").agg(
@@ -38,43 +47,18 @@ def split_loose_marks(papers: DataFrame) -> DataFrame:
     return papers.withColumn("marks", F.expr(f"explode({pieces})"))
 
 
-def rankings_of(papers: DataFrame) -> DataFrame:
-    """A row per paper and distinct `ranking`, with `in_total` and their number as `weight`."""
-    return _unnest(papers, RANKINGS, "entry").selectExpr(
-        "*", "entry.ranking", "entry.in_total", "papers * entry.rankings AS weight"
-    )
-
-
-def merged_rankings(papers: DataFrame) -> DataFrame:
-    """(oie_id, ranking, in_total, weight) of each contest's distinct rankings."""
-    return (
-        rankings_of(papers)
-        .groupBy("oie_id", "ranking", "in_total")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
-
-
-def papers_from_rankings(rankings: DataFrame) -> DataFrame:
-    """A profile that counts exactly like the `merged_rankings` that it is made from."""
-    marks = """transform(split(ranking, '>'), (id, i) -> struct(
-        i + if(in_total, 1, 2) AS preference_num, bigint(id) AS coie_id, 1L AS copies))"""
-    return rankings.selectExpr(
-        "oie_id", "true AS has_ballot", f"{marks} AS marks", "weight AS papers"
-    )
-
-
 def choices_of(masked_papers: DataFrame) -> DataFrame:
     """Whom each paper votes for: a row per `coie_id` and `preference_num`, with its `votes`.
 
     Eliminated candidacies must be masked as null. Exhausted rankings get a row of nulls. A paper
     has at least the row with `choice_no` 0, and some of its rows may have no votes.
     """
-    return _unnest(masked_papers, CHOICES, "choice").selectExpr(
+    return unnest(masked_papers, CHOICES, "choice").selectExpr(
         "*", "choice.coie_id", "choice.preference_num", "papers * choice.rankings AS votes"
     )
 
 
-def _unnest(papers: DataFrame, entries: str, name: str) -> DataFrame:
+def unnest(papers: DataFrame, entries: str, name: str) -> DataFrame:
     """Explode an array that is never empty into columns `name` and `<name>_no`.
 
     As a column of its own it is compiled, and the outer explode adds no filter that repeats it.

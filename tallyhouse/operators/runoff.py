@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import rules
 from tallyhouse.functions.values import exprs, let
-from tallyhouse.operators.claims import CONTEST, claims_of, votes_of, withdraw
+from tallyhouse.operators.claims import CONTEST, claims_of, renumbered, votes_of, withdraw
+from tallyhouse.operators.contests import all_contests, candidacies_of
 from tallyhouse.operators.frames import broadcast_if_few, lookup, materialize, spread, union_all
 from tallyhouse.operators.marks import counted_marks
-from tallyhouse.operators.papers import papers_of, profile_of
+from tallyhouse.operators.papers import counted_papers, profile_of
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.tables import ElectionData
 
 # Some tens of megabytes. Any contest of up to 14 candidacies fits, unless it has many overvotes.
 MAX_CLAIMS_IN_A_ROW = 200_000
+# A contest is copied to a further task for so many claims times recounts.
+_RECOUNTED_CLAIMS_PER_TASK = 50_000
 
 FINAL_ROUND = "(size(rounds) - 1)"
 FINAL_TALLY = "element_at(rounds, -1)"
@@ -34,10 +38,22 @@ LEADER = f"get({FINAL_TALLY}, 0)"
 
 
 def contest_profile(
-    data: ElectionData, contests: DataFrame, max_rank: int | None = rules.MAX_RANK
+    data: ElectionData,
+    contests: DataFrame,
+    max_rank: int | None = rules.MAX_RANK,
+    may_sample: bool = True,
 ) -> DataFrame:
     """The merged papers of the given contests: the only step of a count that reads the marks."""
-    return profile_of(papers_of(counted_marks(data, contests, max_rank)))
+    marks = counted_marks(data, contests, max_rank, loose_apart=True, may_sample=may_sample)
+    return profile_of(counted_papers(marks))
+
+
+def profile_of_one_contest(data: ElectionData, oie_id: int) -> DataFrame:
+    """`contest_profile` from a single scan, which skips what holds none of its candidacies."""
+    contest = all_contests(data).where(f"oie_id = {oie_id:d}")
+    slate = [row.coie_id for row in candidacies_of(data, contest).select("coie_id").collect()]
+    marks = data.ballot_pref.where(F.col("candidate_oie_id").isin(slate))
+    return contest_profile(data.replace(ballot_pref=marks), contest, may_sample=False)
 
 
 def count_contests(
@@ -77,6 +93,41 @@ def run_off(
     )
 
 
+def recount_without_each(
+    claims: DataFrame, choices: DataFrame, max_claims_in_a_row: int = MAX_CLAIMS_IN_A_ROW
+) -> DataFrame:
+    """Recount each contest in `choices` once for each id in its array `withdrawing`, without it.
+
+    One row per `oie_id` and `withdrawn_coie_id`, with the `final_round` and its `tally`. The claims
+    are gathered once, and recounts differ only in who starts. Only a contest with too many claims
+    for one row is copied for each recount, and tallied by the whole cluster.
+    """
+    large = lookup(_large_counts(claims, ["oie_id"], max_claims_in_a_row))
+    work = "size(withdrawing) * bigint(size(flatten(claims)))"
+    most_shares = shuffle_partitions(claims.sparkSession)
+    n_shares = f"least({work} DIV {_RECOUNTED_CLAIMS_PER_TASK} + 1, {most_shares})"
+    shares = (
+        _gather(claims.join(large, "oie_id", "left_anti"), ["oie_id"])
+        .join(choices, "oie_id")
+        .selectExpr("*", f"{n_shares} AS n_shares")
+        .selectExpr("*", "explode(sequence(0L, n_shares - 1)) AS share")
+    )
+    rounds = _rounds("transform(ids, id -> id <> withdrawn_coie_id)", rules.HALF_OF_TOTAL)
+    ending = f"withdrawn_coie_id, {FINAL_ROUND} AS final_round, {FINAL_TALLY} AS tally"
+    endings = f"""transform(
+        filter(withdrawing, (id, i) -> i % n_shares = share),
+        withdrawn_coie_id -> {let("rounds", rounds, f"struct({ending})")})"""
+    recounts = spread(shares, "oie_id", "share").selectExpr("oie_id", f"inline({endings})")
+    if large.isEmpty():
+        return recounts
+
+    keys = ["oie_id", "withdrawn_coie_id"]
+    each = choices.join(large, "oie_id").selectExpr("oie_id", f"explode(withdrawing) AS {keys[1]}")
+    copies = claims.join(lookup(each), "oie_id").selectExpr("*", f"array({keys[1]}) AS withdrawn")
+    across_tasks = run_off(withdraw(copies, keys), keys, max_claims_in_a_row=max_claims_in_a_row)
+    return recounts.union(across_tasks.selectExpr("oie_id", f"inline(array(struct({ending})))"))
+
+
 def by_round(counts: DataFrame) -> DataFrame:
     """One row per count and round, with `round_no` and `tally`."""
     return counts.selectExpr("*", "posexplode(rounds) AS (round_no, tally)")
@@ -111,22 +162,17 @@ def _play_one_round(claims: DataFrame, keys: list[str], majority: str) -> DataFr
 
 
 def _play_to_the_end(claims: DataFrame, keys: list[str], majority: str) -> DataFrame:
-    """Gather each count's claims into one row, and fold over its rounds there."""
-    votes = f"aggregate(e.claims, 0L, (v, claim) -> v + {votes_of('claim', 'state.continuing')})"
-    next_tally = f"""filter(
-        transform(
-            filter(entrants, e -> array_contains(state.continuing, e.coie_id)),
-            e -> struct(e.coie_id AS coie_id, {votes} AS votes)),
-        t -> t.votes > 0)"""
-    after_tally = f"""struct(
-        {rules.survivors(majority)} AS continuing, concat(state.rounds, array(tally)) AS rounds)"""
-    next_state = let("tally", next_tally, after_tally)
-    no_rounds = "CAST(array() AS array<array<struct<coie_id: bigint, votes: bigint>>>)"
-    rounds = f"""aggregate(
-        sequence(1, size(entrants)),
-        struct(entrants.coie_id AS continuing, {no_rounds} AS rounds),
-        (state, turn) -> if(size(state.continuing) = 0, state, {next_state}),
-        state -> state.rounds)"""
+    rounds = _rounds("array_repeat(true, size(ids))", majority)
+    return _gather(claims, keys).selectExpr(*keys, "total", f"{rounds} AS rounds")
+
+
+def _gather(claims: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per count: its `total`, the `ids` of its candidacies, and the `claims` of each.
+
+    Within these claims, a candidacy goes by its place in `ids`, so it is looked up in one step.
+    """
+    claim = renumbered("c", "int(array_position(ids, {}) - 1)".format)
+    placed = f"transform(entrants, e -> transform(e.claims, c -> {claim}))"
     return (
         spread(claims, *keys)
         .groupBy(*keys, "coie_id")
@@ -139,10 +185,35 @@ def _play_to_the_end(claims: DataFrame, keys: list[str], majority: str) -> DataF
         .groupBy(*keys)
         .agg(*exprs("collect_list(struct(coie_id, claims)) AS entrants", "sum(in_total) AS total"))
         .where("total > 0")
-        .selectExpr(*keys, "total", f"{rounds} AS rounds")
+        .selectExpr(
+            *keys,
+            "total",
+            "entrants.coie_id AS ids",
+            f"{let('ids', 'entrants.coie_id', placed)} AS claims",
+        )
     )
 
 
+def _rounds(starters: str, majority: str) -> str:
+    """Fold over the rounds of a gathered count. `starters` has a flag for each of its `ids`."""
+    votes = votes_of("claim", "get(state.stands, {}) <=> true".format)
+    held = f"""transform(claims, (own, place) -> if(
+        state.stands[place], aggregate(own, 0L, (v, claim) -> v + {votes}), 0L))"""
+    tally = """filter(
+        zip_with(ids, held, (id, v) -> struct(id AS coie_id, v AS votes)), t -> t.votes > 0)"""
+    above_last = let("least", rules.FEWEST_VOTES, "transform(held, v -> v > least)")
+    after_tally = f"""struct(
+        if({rules.decision(majority)} = 'eliminate', {above_last}, array()) AS stands,
+        concat(state.rounds, array(tally)) AS rounds)"""
+    next_state = let("held", held, let("tally", tally, after_tally))
+    no_rounds = "CAST(array() AS array<array<struct<coie_id: bigint, votes: bigint>>>)"
+    return f"""aggregate(
+        ids,
+        struct({starters} AS stands, {no_rounds} AS rounds),
+        (state, turn) -> if(size(state.stands) = 0, state, {next_state}),
+        state -> state.rounds)"""
+
+
 def _join_stretches(stretches: list[DataFrame], keys: list[str]) -> DataFrame:
     """String together the rounds that successive steps played for each count."""
     if len(stretches) == 1:

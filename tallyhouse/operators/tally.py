@@ -10,7 +10,7 @@ from tallyhouse.functions.papers import IS_PLAIN, IS_WHOLE, count_marks, ranking
 from tallyhouse.functions.values import exprs, percent
 from tallyhouse.operators.contests import all_candidacies, all_contests
 from tallyhouse.operators.marks import counted_marks, mask_eliminated
-from tallyhouse.operators.papers import choices_of, papers_of
+from tallyhouse.operators.papers import choices_of, counted_papers
 from tallyhouse.sources.tables import ElectionData
 
 
@@ -26,7 +26,7 @@ def candidate_votes(marks: DataFrame) -> DataFrame:
         ELSE {count_marks("m.preference_num = 1")}
     END"""
     return (
-        choices_of(papers_of(mask_eliminated(marks)))
+        choices_of(counted_papers(mask_eliminated(marks)))
         .selectExpr("oie_id", "coie_id", "votes", f"{in_total} AS to_total")
         .transform(add_up_votes)
     )
@@ -58,9 +58,10 @@ def with_shares(data: ElectionData, votes: DataFrame) -> DataFrame:
     )
 
 
-def live_tally(data: ElectionData, contests: DataFrame) -> DataFrame:
+def live_tally(data: ElectionData, contests: DataFrame, may_sample: bool = True) -> DataFrame:
     """Votes and share of each candidacy that has votes, in the given contests."""
-    return with_shares(data, candidate_votes(counted_marks(data, contests)))
+    marks = counted_marks(data, contests, loose_apart=True, may_sample=may_sample)
+    return with_shares(data, candidate_votes(marks))
 
 
 def as_round(tally: DataFrame) -> DataFrame:

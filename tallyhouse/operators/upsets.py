@@ -1,107 +1,182 @@
 """How close a count came to another outcome, through any order of elimination.
 
-Spark sums each contest's claims by bit set, which bounds them, and one task searches the sums.
-Candidacies are numbered by how long they lasted, the leader being 0. In a field wider than
-`max_width` the last number stands for all the rest, who may go out at any time or pool their
-votes, whichever is worse for the leader. That can lower the margin, but never raise it.
+A round's votes depend only on the *set* of candidacies still standing, so an order of elimination
+is a path through these sets. Each step of a path has to overcome some gap in votes. The *margin*
+is the widest gap on the easiest path to another outcome, and one changed ranking narrows any gap by
+at most 2.
+
+The search is a branch and bound over all contests at once. Its frontier is a DataFrame of sets,
+which loses one candidacy per step, and only paths that are easier than the best known upset go on.
+The problem is NP-hard, so it can't always be finished. It then settles for a smaller margin, which
+is just as certain, and says that this one isn't exact.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import broadcast_if_few, materialize, spread
-from tallyhouse.operators.orders import Assertion, EliminationOrders
-
-# Time and memory double with each place: at 15 they are a fraction of a second and some 30 MB.
-MAX_WIDTH = 15
-_WIDTHS = range(3, 21)
-
-
-def fields_of(counts: DataFrame, slates: DataFrame, max_width: int = MAX_WIDTH) -> DataFrame:
-    """(oie_id, total, field, width), materialized. `field` lists the ids from the leader down."""
-    if max_width not in _WIDTHS:
-        raise ValueError(f"max_width must be from {_WIDTHS[0]} to {_WIDTHS[-1]}.")
-    lasted = "flatten(transform(reverse(rounds), tally -> tally.coie_id))"
-    return materialize(
-        counts.join(slates, "oie_id").selectExpr(
-            "oie_id",
-            "total",
-            f"array_union({lasted}, candidacies) AS field",
-            f"least(size(candidacies), {max_width:d}) AS width",
-        )
-    )
+from tallyhouse.functions.values import exprs, let
+from tallyhouse.operators.claims import votes_of
+from tallyhouse.operators.frames import broadcast_if_few, materialize, spread, union_all
+from tallyhouse.operators.standings import Standings
 
+# The work that one step may take in one contest: its sets times the square of their size. That is
+# enough for every set of 20 candidacies, and in a wider field for those that are within reach.
+MAX_WORK = 2**24
 
-def lead_margins(claims: DataFrame, fields: DataFrame) -> DataFrame:
-    """(oie_id, margin): the gap that must be closed before the leader stops leading alone."""
+_OUT_OF_REACH = f"{2**62}L"
+_PER_CONTEST = "OVER (PARTITION BY oie_id)"
+# Gaps in an array of `votes` that begins with the leader's.
+ABOVE_HALF = "(2 * votes[0] - total)"
+_BEST_RIVAL = "array_max(slice(votes, 2, size(votes)))"
 
-    def search(contest: tuple[pa.Scalar, ...], sums: pa.Table) -> pa.Table:
-        margin = _orders(contest, sums).margin(needs_half=False)
-        return pa.table({"oie_id": [contest[0].as_py()], "margin": [margin]})
 
-    return _sums_by_set(claims, fields).applyInArrow(search, "oie_id bigint, margin bigint")
+class Search(NamedTuple):
+    """`margins` has (oie_id, margin, is_exact) and the columns of `_starting_points`. `reached` has
+    the sets that were looked at, with their tallies and the widest gap on the way as `reach`.
+    """
+
+    margins: DataFrame
+    reached: DataFrame
 
 
-def winning_assertions(claims: DataFrame, fields: DataFrame) -> DataFrame:
-    """Assertions that together prove that the leader wins, the narrowest as wide as possible.
+def search_orders(standings: Standings, needs_half: bool, max_work: int = MAX_WORK) -> Search:
+    """Find the gap to close before the leader is out, is caught, or with `needs_half` falls short.
 
-    The columns are those of `Assertion`, with arrays of ids for its sets. A contest that hangs on a
-    tie gets no rows.
+    With `max_work` 0 the search takes however long it needs.
     """
-    columns = ("oie_id", "assertion_no", *Assertion._fields)
+    starts = materialize(_starting_points(standings, needs_half, max_work))
+    frontier = starts.selectExpr(
+        "oie_id",
+        "total",
+        "bound",
+        f"{standings.set_of('sequence(0, n_core - 1)')} AS standing",
+        "0L AS reach",
+        f"array_repeat({_OUT_OF_REACH}, n_core) AS together",
+    )
+    layers = [materialize(_with_gaps(standings.tally(frontier), needs_half))]
+    while not (steps := _steps(layers[-1])).isEmpty():
+        frontier = _next_frontier(standings, steps, max_work)
+        layers.append(materialize(_with_gaps(standings.tally(frontier), needs_half)))
 
-    def search(contest: tuple[pa.Scalar, ...], sums: pa.Table) -> pa.Table:
-        found = enumerate(_orders(contest, sums).assertions(), start=1)
-        rows = np.array([(contest[0].as_py(), n, *rest) for n, rest in found], dtype=np.int64)
-        return pa.table(dict(zip(columns, rows.reshape(-1, len(columns)).T)))
+    reached = union_all(layers)
+    found = reached.groupBy("oie_id").agg(*exprs("min(bound) AS margin", "min(upset) AS upset"))
+    is_exact = "margin >= least(known_upset, greatest(upset, entry)) AS is_exact"
+    return Search(materialize(starts.join(found, "oie_id").selectExpr("*", is_exact)), reached)
 
+
+def _starting_points(standings: Standings, needs_half: bool, max_work: int) -> DataFrame:
+    """One row per contest: the search starts from the first `n_core` places, up to a gap `bound`.
+
+    Let each of the others have the `most` votes it can get while the core stands. If it's still
+    behind the `first` votes of everyone in the core, they all go out before it, in whatever order.
+    The core that leaves the widest gap open is chosen, and of equal ones the smallest. One with
+    more sets than `max_work` allows has to make up for that by its gap.
+    """
+    sizes = standings.fields.selectExpr("oie_id", "total", "n_finalists", "size(field) AS width")
+    votes = votes_of("claim", "({0} < n_core OR {0} = place)".format)
+    cores = (
+        spread(standings.claims, "oie_id", "place", "claim")
+        .join(broadcast_if_few(sizes), "oie_id")
+        .selectExpr("*", "explode(sequence(least(2, width), width)) AS n_core")
+        .where("n_core < 64 OR n_core = width")
+        .groupBy(*sizes.columns, "n_core", "place")
+        .agg(F.expr(f"sum({votes}) AS votes"))
+        .groupBy(*sizes.columns, "n_core")
+        .agg(F.expr("sort_array(collect_list(struct(place, votes))).votes AS most"))
+    )
+    apart = "array_min(slice(first, 1, n_core)) - array_max(slice(most, n_core + 1, width))"
+    rival = "array_max(slice(most, 2, width))"
+    unbeaten = f"greatest(first[0] - {rival}, total - 2 * {rival})"
+    leader_last = f"greatest(votes[0] - array_min(votes), {ABOVE_HALF})"
+    # A majority of first choices needs no search at all.
+    choices = f"""inline(if(
+        n_core < width,
+        array(struct(least({apart}, {unbeaten}) AS bound, n_core AS n_searched)),
+        array(
+            struct({_OUT_OF_REACH} AS bound, width AS n_searched),
+            struct({ABOVE_HALF} AS bound, 0 AS n_searched))))"""
+    effort = f"greatest(1, pow(2, least(n_searched, 500) + 4) / {max_work:d})" if max_work else "1"
+    merit = f"least(bound, own_upset, known_upset) / {effort}"
+    best = f"row_number() OVER (PARTITION BY oie_id ORDER BY {merit} DESC, n_searched) = 1"
     return (
-        _sums_by_set(claims, fields)
-        .applyInArrow(search, ", ".join(f"{column} bigint" for column in columns))
-        .join(fields, "oie_id")
+        cores.selectExpr(
+            "*",
+            "slice(most, 1, n_core) AS votes",
+            f"max_by(most, n_core) {_PER_CONTEST} AS first",
+        )
         .selectExpr(
-            "oie_id",
-            "int(assertion_no) AS assertion_no",
-            *(
-                f"filter(field, (id, i) -> getbit({bits}, least(i, width - 1)) = 1) AS {bits}"
-                for bits in ("stronger", "weaker", "out", "standing")
-            ),
-            "margin",
+            "*",
+            f"greatest(0, {_upset(leader_last, needs_half)}) AS own_upset",
+            f"if(n_core >= n_finalists, 0, {ABOVE_HALF}) AS entry",
+            choices,
         )
+        .where("bound > 0")
+        .selectExpr("*", f"min(greatest(own_upset, entry)) {_PER_CONTEST} AS known_upset")
+        .selectExpr("*", f"{best} AS is_best")
+        .where("is_best")
+        .withColumn("bound", F.expr("least(bound, known_upset)"))
+        .select("oie_id", "total", "n_core", "first", "most", "bound", "entry", "known_upset")
     )
 
 
-def _sums_by_set(claims: DataFrame, fields: DataFrame) -> GroupedData:
-    """At most width * 2^width rows per contest: `votes` for a `place` once `ahead` are out."""
-
-    def place(coie_id: str) -> str:
-        return f"(least(int(array_position(field, {coie_id})), width) - 1)"
-
-    terms = f"""aggregate(
-        overvotes,
-        array(struct(
-            aggregate(ahead, 0, (bits, id) -> bits | shiftleft(1, {place('id')})) AS ahead,
-            weight AS votes)),
-        (terms, o) -> flatten(transform(o.marks, m -> transform(terms, t -> struct(
-            t.ahead | shiftleft(1, {place('m.coie_id')}) AS ahead,
-            t.votes * m.copies AS votes)))))"""
-    contest = ("oie_id", "total", "width", "is_pooled")
-    sums = (
-        claims.join(broadcast_if_few(fields, "size(field)"), "oie_id")
-        .selectExpr("*", "size(field) > width AS is_pooled", f"{place('coie_id')} AS place")
-        .selectExpr(*contest, "place", f"inline({terms})")
-        .groupBy(*contest, "place", "ahead")
-        .agg(F.expr("sum(votes) AS votes"))
+def _upset(leader_out: str, needs_half: bool) -> str:
+    """The gap to another outcome in this very round.
+
+    A rival catches the leader only by also reaching half, as the count goes on otherwise. The count
+    ends short of half only if all rivals tie for last.
+    """
+    gaps = [
+        _OUT_OF_REACH,
+        f"greatest(votes[0] - {_BEST_RIVAL}, total - 2 * {_BEST_RIVAL})",
+        f"if(size(votes) > 1, {leader_out}, NULL)",
+    ]
+    if needs_half:
+        gaps.append(f"greatest({_BEST_RIVAL} - array_min(votes), {ABOVE_HALF})")
+    return f"least({', '.join(gaps)})"
+
+
+def _with_gaps(sets: DataFrame, needs_half: bool) -> DataFrame:
+    """Add the gap up to each candidacy's `removal` and to an `upset`, which lowers the `bound`.
+
+    A removal needs the candidacy to be last and the leader to be under half. All who tie for last
+    go out `together`, so a removal that was possible in one set stays possible in those below it.
+    """
+    alone = f"greatest(v - fewest, {ABOVE_HALF}, reach)"
+    removal = f"zip_with(votes, together, (v, earlier) -> least({alone}, earlier))"
+    return (
+        sets.selectExpr("*", f"{let('fewest', 'array_min(votes)', removal)} AS removal")
+        .selectExpr("*", f"greatest(reach, {_upset('removal[0]', needs_half)}) AS upset")
+        .withColumn("bound", F.expr(f"least(bound, min(upset) {_PER_CONTEST})"))
+        .drop("together")
     )
-    return spread(sums, *contest).groupBy(*contest)
 
 
-def _orders(contest: tuple[pa.Scalar, ...], sums: pa.Table) -> EliminationOrders:
-    _, total, width, is_pooled = (value.as_py() for value in contest)
-    released = np.zeros((1 << width, width), dtype=np.int64)
-    released[sums["ahead"].to_numpy(), sums["place"].to_numpy()] = sums["votes"].to_numpy()
-    return EliminationOrders(released, total, is_pooled)
+def _steps(sets: DataFrame) -> DataFrame:
+    """A row for each rival that can go out at a `gap` below the bound."""
+    steps = sets.selectExpr("*", "posexplode(removal) AS (position, gap)")
+    return steps.where("position > 0 AND gap < bound")
+
+
+def _next_frontier(standings: Standings, steps: DataFrame, max_work: int) -> DataFrame:
+    """The sets that the steps lead to. If some must be left out, the bound falls to their reach."""
+    along = "transform(filter(removal, (r, i) -> i <> position), r -> greatest(r, gap))"
+    easiest = "aggregate(ways, ways[0], (a, b) -> zip_with(a, b, (x, y) -> least(x, y)))"
+    frontier = (
+        steps.withColumn("standing", F.expr(standings.without("standing", "places[position]")))
+        .groupBy("oie_id", "total", "bound", "standing")
+        .agg(*exprs("min(gap) AS reach", f"collect_list({along}) AS ways"))
+        .selectExpr("oie_id", "total", "bound", "standing", "reach", f"{easiest} AS together")
+    )
+    if not max_work:
+        return frontier
+    number = "row_number() OVER (PARTITION BY oie_id ORDER BY reach, standing)"
+    return (
+        frontier.selectExpr("*", f"({number} - 1) * pow(size(together), 2) < {max_work:d} AS fits")
+        .withColumn("bound", F.expr(f"least(bound, min(if(fits, NULL, reach)) {_PER_CONTEST})"))
+        .where("fits")
+        .drop("fits")
+    )

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import rules
 from tallyhouse.functions.papers import rankings_where
 from tallyhouse.functions.values import exprs
+from tallyhouse.operators.assertions import winning_assertions
 from tallyhouse.operators.claims import claims_of
 from tallyhouse.operators.contests import closed_contests, slates
 from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.marks import counted_marks, headers
-from tallyhouse.operators.papers import papers_of, profile_of, split_loose_marks
+from tallyhouse.operators.papers import counted_papers, profile_of, split_loose_marks
 from tallyhouse.operators.runoff import FINAL_TALLY, LEADER, by_round, contest_profile, run_off
-from tallyhouse.operators.upsets import MAX_WIDTH, fields_of, lead_margins, winning_assertions
+from tallyhouse.operators.standings import Standings, fields_of
+from tallyhouse.operators.upsets import MAX_WORK, search_orders
 from tallyhouse.sources.store import open_tables
 from tallyhouse.sources.tables import Source
 
@@ -24,7 +26,7 @@ ERROR_INFLATION = 1.03905
 
 
 def risk_limiting_audit(
-    spark: SparkSession, source: Source, risk_limit: float = 0.05, max_width: int = MAX_WIDTH
+    spark: SparkSession, source: Source, risk_limit: float = 0.05, max_work: int = MAX_WORK
 ) -> DataFrame:
     """Plan a ballot comparison audit of each decided contest: one row per assertion to check.
 
@@ -38,22 +40,28 @@ def risk_limiting_audit(
     Kaplan-Markov test). Rankings without a ballot row can't be checked and are taken to be wrong.
     Where no sample can do, `full_hand_count` is true; a win that hangs on a tie gets just one row,
     without an assertion.
+
+    `is_exact` says that no assertions have a wider least margin. That can be false for a contest
+    with a vast number of close orders; `max_work` 0 searches them all, however long it takes.
     """
     if not 0 < risk_limit < 1:
         raise ValueError("risk_limit must lie between 0 and 1.")
     data = open_tables(spark, source)
-    papers = papers_of(counted_marks(data, closed_contests(data))).join(
+    papers = counted_papers(counted_marks(data, closed_contests(data))).join(
         headers(data).selectExpr("ballot_id", "true AS is_recorded"), "ballot_id", "left"
     )
     profile = materialize(profile_of(papers, "is_recorded"))
     claims = claims_of(profile)
     decided = run_off(claims).selectExpr("*", f"{FINAL_TALLY} AS tally")
-    fields = fields_of(decided.where(f"{rules.STATUS} = 'decided'"), slates(data), max_width)
+    fields = fields_of(decided.where(f"{rules.STATUS} = 'decided'"), slates(data))
+    standings = Standings(claims, fields)
+    search = search_orders(standings, needs_half=True, max_work=max_work)
     diluted_margin = "(margin - 2 * n_untraceable) / n_rankings"
     draws = f"ceil(ln({risk_limit:e}) / log1p(-{diluted_margin} / {2 * ERROR_INFLATION}D))"
     return (
         fields.join(_population(profile), "oie_id")
-        .join(winning_assertions(claims, fields), "oie_id", "left")
+        .join(search.margins.select("oie_id", "is_exact"), "oie_id")
+        .join(winning_assertions(standings, search), "oie_id", "left")
         .selectExpr(
             "oie_id",
             "field[0] AS winner_coie_id",
@@ -63,6 +71,7 @@ def risk_limiting_audit(
             "array_join(sort_array(out), '|') AS out",
             "array_join(sort_array(standing), '|') AS standing",
             "margin",
+            "is_exact",
             "n_papers",
             "n_untraceable",
             f"least(n_papers, if({diluted_margin} > 0, {draws}, NULL)) AS own_sample_size",
@@ -85,13 +94,16 @@ def _population(profile: DataFrame) -> DataFrame:
 
 
 def fewest_changes_to_flip(
-    spark: SparkSession, source: Source, max_width: int = MAX_WIDTH
+    spark: SparkSession, source: Source, max_work: int = MAX_WORK
 ) -> DataFrame:
     """Bound the ballots that would have to change for a rival to finish ahead of each leader.
 
     Fewer than `at_least` can't do it, through any order of elimination. `at_most` can: by moving
     that many from the leader to rivals, so that it comes last in round `decisive_round`, if not
     before. Both are null where there is no rival. A malformed ballot counts once per ranking.
+
+    `is_exact` says that `at_least` comes from the very easiest order. That can be false for a
+    contest with a vast number of close orders; `max_work` 0 searches them all.
     """
     data = open_tables(spark, source)
     claims = claims_of(contest_profile(data, closed_contests(data)))
@@ -104,13 +116,11 @@ def fewest_changes_to_flip(
     outcomes = official.selectExpr("*", f"{FINAL_TALLY} AS tally").selectExpr(
         "oie_id", f"{LEADER}.coie_id AS leader_coie_id", f"{rules.STATUS} AS status", "total"
     )
-    fields = fields_of(official, slates(data), max_width).where("width > 1")
-    bounds = (
-        lead_margins(claims, fields)
-        .selectExpr("oie_id", "greatest(1, (margin + 1) DIV 2) AS at_least")
-        .join(_changes_to_come_last(prolonged.join(outcomes.drop("total"), "oie_id")), "oie_id")
-    )
-    return outcomes.join(bounds, "oie_id", "left")
+    fields = fields_of(official, slates(data)).where("size(field) > 1")
+    margins = search_orders(Standings(claims, fields), needs_half=False, max_work=max_work).margins
+    lower = margins.selectExpr("oie_id", "greatest(1, (margin + 1) DIV 2) AS at_least", "is_exact")
+    upper = _changes_to_come_last(prolonged.join(outcomes.drop("total"), "oie_id"))
+    return outcomes.join(lower.join(upper, "oie_id"), "oie_id", "left")
 
 
 def _changes_to_come_last(counts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.operators.claims import claims_of
 from tallyhouse.operators.contests import closed_contests, with_contest
 from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.marks import counted_marks, headers
-from tallyhouse.operators.papers import papers_of, profile_of
+from tallyhouse.operators.papers import counted_papers, profile_of
 from tallyhouse.operators.runoff import (
     FINAL_ROUND,
     FINAL_TALLY,
@@ -163,7 +163,7 @@ def precinct_round_results(spark: SparkSession, source: Source) -> DataFrame:
     Votes whose precinct can't be told go together under null.
     """
     data = open_tables(spark, source)
-    papers = papers_of(counted_marks(data, closed_contests(data)))
+    papers = counted_papers(counted_marks(data, closed_contests(data)))
     by_precinct = materialize(
         profile_of(papers.join(headers(data), "ballot_id", "left"), "precinctinfo")
     )

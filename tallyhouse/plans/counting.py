@@ -18,14 +18,16 @@ from tallyhouse.operators.contests import (
     all_contests,
     candidacies_of,
     closed_contests,
+    closed_elections,
     contests_of,
     gate_tabulation,
+    of_election,
     with_contest,
 )
 from tallyhouse.operators.frames import lookup, materialize, union_all
 from tallyhouse.operators.marks import all_marks, marks_with_contest
 from tallyhouse.operators.numbering import largest_id, number_rows
-from tallyhouse.operators.runoff import contest_profile, count_contests, run_off
+from tallyhouse.operators.runoff import contest_profile, profile_of_one_contest, run_off
 from tallyhouse.operators.tally import live_tally, select_eliminations
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import ElectionData
@@ -40,25 +42,37 @@ class CountRefused(ValueError):
 
 
 def store_count(
-    store: Store, contests: DataFrame, progress: Mapping[str, Any] | None = None
+    store: Store,
+    contests: DataFrame,
+    progress: Mapping[str, Any] | None = None,
+    profile: DataFrame | None = None,
 ) -> ElectionData:
-    """Count the contests, commit their rounds and flags together, and return the new tables."""
+    """Count the contests, commit their rounds and flags together, and return the new tables.
+
+    A caller that has a cheaper way to their merged papers passes it as `profile`.
+    """
     data = store.tables()
-    counts = count_contests(data, contests)
+    counts = run_off(claims_of(contest_profile(data, contests) if profile is None else profile))
     store.commit(replace=results.apply_count(data, contests, counts), progress=progress)
     return store.tables()
 
 
-def tabulate_elections(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def tabulate_elections(
+    spark: SparkSession, source: str, target: str | None = None, election_id: int | None = None
+) -> DataFrame:
     """Count every contest of the closed elections, and return the rounds that were stored.
 
     All candidacies start continuing, and those without a first-round vote are out at once. A count
     stops when someone has half of the total, or when removing all who tie for last would leave
     fewer than two. Old rounds go even where the ballots are no longer held; to keep those, use
-    `recount_and_merge_results`.
+    `recount_and_merge_results`. With `election_id`, only that election is counted; if it isn't
+    closed, this raises `CountRefused`.
     """
     store = Store.for_job(spark, source, target)
-    contests = closed_contests(store.tables())
+    elections = of_election(closed_elections(store.tables()), election_id)
+    if election_id is not None and elections.isEmpty():
+        raise CountRefused(f"Election {election_id}: not_closed.")
+    contests = contests_of(store.tables(), elections)
     after = store_count(store, contests)
     return (
         with_contest(after, results.stored_results(after))
@@ -83,7 +97,7 @@ def recount_contest(
     if not answer.ok:
         raise CountRefused(f"Contest {oie_id} in election {election_id}: {answer.reason}.")
     contest = all_contests(data).where(f"oie_id = {oie_id:d}")
-    removed = _recount(store, contest)
+    removed = _recount(store, contest, profile_of_one_contest(data, oie_id))
     return _contest_state(store.tables(), contest, removed)
 
 
@@ -126,10 +140,10 @@ def _marks_per_closed_contest(data: ElectionData) -> DataFrame:
     return marks_with_contest(all_marks(data), candidacies).groupBy("oie_id").count()
 
 
-def _recount(store: Store, contests: DataFrame) -> int:
+def _recount(store: Store, contests: DataFrame, profile: DataFrame | None = None) -> int:
     """Store a new count. The number of old rows removed is logged and kept with the commit."""
     removed = results.contest_results(store.tables(), contests).count()
-    store_count(store, contests, {"rows_removed": removed})
+    store_count(store, contests, {"rows_removed": removed}, profile)
     log.info("The recount replaced %d stored rows in %s.", removed, store.folder)
     return removed
 
@@ -154,11 +168,12 @@ def count_in_groups(store: Store, commits: int) -> Iterator[int]:
     """Count and publish the closed contests in `commits` groups, and yield after each.
 
     The groups and the contests' claims are stored first. A later call on the same store goes on
-    with the first group that is missing, without reading the marks again.
+    with the first group that is missing, without reading the marks again. It starts afresh if the
+    count is out of date; see `_needs_new_plan`.
     """
     if commits < 1:
         raise ValueError("commits must be at least 1.")
-    if "count_commits" not in store.progress:
+    if _needs_new_plan(store):
         data = store.tables()
         contests = closed_contests(data).select("oie_id")
         plan = number_rows(contests, ["oie_id"], "place", start=0).selectExpr(
@@ -170,7 +185,11 @@ def count_in_groups(store: Store, commits: int) -> Iterator[int]:
                 "count_claim": claims_of(contest_profile(data, contests)),
                 PUBLISHED: contests.where("false"),
             },
-            progress={"count_commits": commits, "count_commits_done": 0},
+            progress={
+                "count_commits": commits,
+                "count_commits_done": 0,
+                "count_covers": store.stamp("election", "office_in_election", "ballot_pref"),
+            },
         )
     done, commits = store.progress["count_commits_done"], store.progress["count_commits"]
     for commit_no in range(done + 1, commits + 1):
@@ -180,11 +199,20 @@ def count_in_groups(store: Store, commits: int) -> Iterator[int]:
         store.commit(
             replace=results.apply_count(data, group, counts),
             append={PUBLISHED: group},
-            progress={"count_commits_done": commit_no},
+            progress={"count_commits_done": commit_no, "count_version": store.version + 1},
         )
         yield commit_no
 
 
+def _needs_new_plan(store: Store) -> bool:
+    """Whether elections, contests or marks have changed, or anything since the count ended."""
+    notes = store.progress
+    if "count_covers" not in notes or not store.is_unchanged(notes["count_covers"]):
+        return True
+    is_finished = notes["count_commits_done"] == notes["count_commits"]
+    return is_finished and notes["count_version"] != store.version
+
+
 def published_contests(store: Store) -> DataFrame:
     """One row per contest that `count_in_groups` has published, summed up from the store."""
     data = store.tables()
@@ -211,7 +239,8 @@ def tabulate_in_groups(
     """Count the closed contests and publish them group by group, or finish a stopped count.
 
     A contest's rounds and flags are always in the same commit. Returns one row per contest with the
-    number of its rounds, stored rows, votes and eliminated candidacies.
+    number of its rounds, stored rows, votes and eliminated candidacies. If the tables have changed
+    since an earlier count of the same target, all contests are counted again.
     """
     store = Store.for_job(spark, source, target)
     list(count_in_groups(store, commits))

@@ -2,45 +2,145 @@
 
 from __future__ import annotations
 
+import logging
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.contests import close, contests_of, open_elections
+from tallyhouse.functions.values import exprs
+from tallyhouse.operators.contests import (
+    all_candidacies,
+    all_contests,
+    all_elections,
+    close,
+    contests_of,
+    of_election,
+    open_elections,
+)
+from tallyhouse.operators.marks import all_marks
 from tallyhouse.operators.report import roster_with_results
+from tallyhouse.operators.results import stored_results
 from tallyhouse.plans.counting import store_count
 from tallyhouse.plans.intake import commit_ballots
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import ElectionData
+
+log = logging.getLogger(__name__)
 
 REPORT = "election_report"
 
 # Closing erases the sign of which elections a run is about, so it writes them down.
 _RUN_ELECTIONS = "election_in_run"
+# The note on the latest run: the `election_id` that it was given, and the `step` it has finished.
+_RUN = "election_run"
+_RECORDED, _CLOSED, _COUNTED, _REPORTED = range(1, 5)
+
 
+class RunRefused(ValueError):
+    """The election isn't open, or another run on the same target has to be finished first."""
 
-def run_election(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+
+def run_election(
+    spark: SparkSession, source: str, target: str | None = None, election_id: int | None = None
+) -> DataFrame:
     """Record the incoming ballots, close all open elections, count them, and return their report.
 
-    Each step is one commit, which also notes that the step is done. Started again with the same
-    target, the job goes on with the first step that isn't, and adds nothing twice.
+    With `election_id`, it does so for that election alone, which must be open, and leaves all
+    others and their ballots as they are. Each step is one commit, which also notes that the step is
+    done. Started again with the same target, the job goes on with the first step that isn't, and
+    adds nothing twice. After a finished run, it begins a new one if there is an election for it.
     """
     store = Store.for_job(spark, source, target)
-    return conduct(store, store.read("incoming_ballot"))
+    return conduct(store, store.read("incoming_ballot"), election_id)
 
 
-def conduct(store: Store, incoming: DataFrame) -> DataFrame:
+def conduct(store: Store, incoming: DataFrame, election_id: int | None = None) -> DataFrame:
     """The steps of `run_election`, for ballots from anywhere."""
-    if "recorded" not in store.progress:
-        commit_ballots(store, store.tables(), incoming, {"recorded": True})
-    if "closed" not in store.progress:
+
+    def note(step: int) -> dict[str, Any]:
+        return {_RUN: {"election_id": election_id, "step": step}}
+
+    done = _finished_step(store, election_id)
+    if done < _RECORDED:
+        commit_ballots(store, store.tables(), of_election(incoming, election_id), note(_RECORDED))
+    if done < _CLOSED:
         data = store.tables()
-        elections = open_elections(data)
+        due = open_elections(data) if election_id is None else all_elections(data)
+        elections = of_election(due, election_id).select("election_id")
         store.commit(
             replace={"election": close(data.election, elections), _RUN_ELECTIONS: elections},
-            progress={"closed": True},
+            progress=note(_CLOSED),
         )
     contests = contests_of(store.tables(), store.read(_RUN_ELECTIONS))
-    if "counted" not in store.progress:
-        store_count(store, contests, {"counted": True})
-    if "reported" not in store.progress:
+    if done < _COUNTED:
+        store_count(store, contests, note(_COUNTED))
+    if done < _REPORTED:
         report = roster_with_results(store.tables(), contests)
-        store.commit(replace={REPORT: report}, progress={"reported": True})
+        store.commit(replace={REPORT: report}, progress=note(_REPORTED))
     return store.read(REPORT)
+
+
+def _finished_step(store: Store, election_id: int | None) -> int:
+    """How far this run has come; 0 for a new one."""
+    latest = store.progress.get(_RUN)
+    is_repeated = latest is not None and latest["election_id"] == election_id
+    if latest and latest["step"] < _REPORTED:
+        if not is_repeated:
+            raise RunRefused(f"First finish the run with election_id={latest['election_id']}.")
+        return latest["step"]
+    if election_id is None and not is_repeated:
+        return 0
+    if not of_election(open_elections(store.tables()), election_id).isEmpty():
+        return 0
+    if not is_repeated:
+        raise RunRefused(f"Election {election_id} is unknown or not open.")
+    log.warning("Nothing is left to run in %s. This is the report of its last run.", store.folder)
+    return _REPORTED
+
+
+def run_one_election(
+    spark: SparkSession, source: str, target: str | None = None, election_id: int | None = None
+) -> DataFrame:
+    """Run one election, by default the open one with most ballots waiting, and sum up the tables.
+
+    One row per election and contest, `chosen` or not, shows that nothing else was touched: the
+    closed flag, marks, stored rows and their votes, eliminated candidacies and rows of the report.
+    Without an open election, nothing changes.
+    """
+    store = Store.for_job(spark, source, target)
+    if election_id is None:
+        latest = store.progress.get(_RUN)
+        is_stopped = latest and latest["step"] < _REPORTED
+        election_id = latest["election_id"] if is_stopped else _busiest_election(store.tables())
+    if election_id is not None:
+        conduct(store, store.read("incoming_ballot"), election_id)
+    return _state_by_contest(store.tables(), election_id)
+
+
+def _busiest_election(data: ElectionData) -> int | None:
+    waiting = data.incoming_ballot.groupBy("election_id").agg(F.expr("count(DISTINCT id) AS n"))
+    elections = open_elections(data).join(waiting, "election_id", "left")
+    busiest = elections.orderBy(F.desc_nulls_last("n"), "election_id").first()
+    return busiest.election_id if busiest else None
+
+
+def _state_by_contest(data: ElectionData, chosen: int | None) -> DataFrame:
+    reported = all_candidacies(data).where("false") if chosen is None else data[REPORT]
+    results = exprs("count(*) AS n_results", "sum(votesreceived) AS sum_votes")
+    figures = ["n_marks", "n_results", "sum_votes", "n_eliminated", "n_reported"]
+    candidacies = all_candidacies(data).withColumn("n_eliminated", F.expr("int(eliminated_tf)"))
+    for sums in (
+        all_marks(data).groupBy("coie_id").agg(F.expr("count(*) AS n_marks")),
+        stored_results(data).groupBy("coie_id").agg(*results),
+        reported.groupBy("coie_id").agg(F.expr("count(*) AS n_reported")),
+    ):
+        candidacies = candidacies.join(sums, "coie_id", "left")
+    by_contest = candidacies.groupBy("oie_id").agg(*[F.sum(name).alias(name) for name in figures])
+    is_chosen = F.col("election_id").eqNullSafe(chosen).alias("chosen")
+    return (
+        all_elections(data)
+        .join(all_contests(data).join(by_contest, "oie_id", "left"), "election_id", "left")
+        .select("election_id", "oie_id", is_chosen, "ballotingclosed", *figures)
+        .fillna(0, figures)
+    )

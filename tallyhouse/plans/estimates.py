@@ -13,9 +13,10 @@ from tallyhouse.operators.contests import (
     candidacies_of,
     closed_contests,
 )
-from tallyhouse.operators.frames import lookup, materialize
+from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.marks import all_marks, ballots_by_election, counted_marks
-from tallyhouse.operators.papers import merged_rankings, papers_of
+from tallyhouse.operators.papers import counted_papers
+from tallyhouse.operators.rankings import heavy_rankings
 from tallyhouse.operators.runoff import LEADER, contest_profile, run_off
 from tallyhouse.sources.store import open_tables
 from tallyhouse.sources.tables import Source
@@ -66,14 +67,7 @@ def frequent_rankings(spark: SparkSession, source: Source, min_percent: int = 2)
     be applied, so there is nothing left for one to save.
     """
     data = open_tables(spark, source)
-    rankings = merged_rankings(contest_profile(data, all_contests(data)))
-    rankings = materialize(rankings.where("in_total"))
-    totals = rankings.groupBy("oie_id").agg(F.expr("sum(weight) AS total"))
-    return (
-        rankings.join(lookup(totals), "oie_id")
-        .where(f"100BD * weight >= {min_percent:d}BD * total")
-        .drop("in_total")
-    )
+    return heavy_rankings(materialize(contest_profile(data, all_contests(data))), min_percent)
 
 
 def quick_count(spark: SparkSession, source: Source, seed: int = 42, one_in: int = 10) -> DataFrame:
@@ -111,13 +105,11 @@ def outcome_stability(
         raise ValueError(f"trials must be from 1 to {MAX_TRIALS}; use another seed for more.")
     data = open_tables(spark, source)
     # A mark without a ballot is a paper by itself, so it needs its own toss.
-    tagged = data.ballot_pref.selectExpr("*", "if(ballot_id IS NULL, id, NULL) AS loose_id")
-    data = data.replace(ballot_pref=tagged)
-    marks = counted_marks(data, closed_contests(data), extra_keys=["loose_id"])
+    marks = counted_marks(data, closed_contests(data), loose_apart=True)
     tosses = f"xxhash64({seed:d}L, oie_id, has_ballot, ballot_id, loose_id)"
     kept = ", ".join(f"sum(getbit(tosses, {trial}))" for trial in range(trials))
     profile = (
-        papers_of(marks, "loose_id")
+        counted_papers(marks)
         .selectExpr("*", f"{tosses} AS tosses")
         .groupBy("oie_id", "has_ballot", "marks")
         .agg(F.expr(f"array({kept}) AS kept"))

@@ -69,7 +69,7 @@ def commit_ballots(
     """
     screened = sort_in_ranges(screen_ballots(data, incoming), ["id"])
     also = {INTAKE_QUARANTINE: _newly_refused(data, screened)}
-    return _append_ballots(store, screened.where(ACCEPTED), also, progress or {})
+    return append_ballots(store, screened.where(ACCEPTED), also, progress or {})
 
 
 def _newly_refused(data: ElectionData, screened: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def _newly_refused(data: ElectionData, screened: DataFrame) -> DataFrame:
     return refused
 
 
-def _append_ballots(
+def append_ballots(
     store: Store, ballots: DataFrame, also: Mapping[str, DataFrame], progress: Mapping[str, Any]
 ) -> ElectionData:
     """Append ballots that lie in sorted ranges, so that their marks are numbered without a shuffle.
@@ -101,31 +101,46 @@ def load_in_batches(store: Store, commits: int) -> Iterator[int]:
     Every load is cut into batches of its `commit_every` ballots, and a commit takes many whole
     batches. This plan is stored first. A later call on the same store follows the stored plan from
     the first commit that is missing. If another job has committed in between, and may have closed
-    an election or recorded the same ballots, the remaining ballots are screened again.
+    an election or recorded the same ballots, the remaining ballots are screened again. After a
+    finished load, a call plans a new one if there are ballots to record or to quarantine.
     """
     if commits < 1:
         raise ValueError("commits must be at least 1.")
-    if "load_commits_done" not in store.progress:
-        data = store.tables()
-        screened = screen_ballots(data, data.incoming_ballot)
-        screened = sort_in_ranges(screened, ["load_id", "commit_every", "id"])
-        store.commit(
-            replace={_LOAD_PLAN: _plan_batches(screened.where(ACCEPTED), commits)},
-            append={INTAKE_QUARANTINE: _newly_refused(data, screened)},
-            progress={"load_commits_done": 0, "load_screened_for": store.version + 1},
-        )
+    pending = _pending_commits(store) or _plan_load(store, commits)
     plan = store.read(_LOAD_PLAN)
-    pending = plan.where(f"commit_no > {store.progress['load_commits_done']}")
-    for commit_no in pending.agg(F.sort_array(F.collect_set("commit_no"))).first()[0]:
+    for commit_no in pending:
         ballots, progress = plan.where(f"commit_no = {commit_no}"), {"load_commits_done": commit_no}
         if store.version == store.progress["load_screened_for"]:
             progress["load_screened_for"] = store.version + 1
-            _append_ballots(store, sort_in_ranges(ballots, ["id"]), {}, progress)
+            append_ballots(store, sort_in_ranges(ballots, ["id"]), {}, progress)
         else:
             commit_ballots(store, store.tables(), ballots, progress)
         yield commit_no
 
 
+def _pending_commits(store: Store) -> list[int]:
+    if not store.paths(_LOAD_PLAN):
+        return []
+    pending = store.read(_LOAD_PLAN).where(f"commit_no > {store.progress['load_commits_done']}")
+    return pending.agg(F.sort_array(F.collect_set("commit_no"))).first()[0]
+
+
+def _plan_load(store: Store, commits: int) -> list[int]:
+    """Store a plan and return its commits. An earlier plan stays if there is nothing new."""
+    data = store.tables()
+    screened = screen_ballots(data, data.incoming_ballot)
+    screened = sort_in_ranges(screened, ["load_id", "commit_every", "id"])
+    accepted, refused = screened.where(ACCEPTED), _newly_refused(data, screened)
+    if _LOAD_PLAN in data and accepted.isEmpty() and refused.isEmpty():
+        return []
+    store.commit(
+        replace={_LOAD_PLAN: _plan_batches(accepted, commits)},
+        append={INTAKE_QUARANTINE: refused},
+        progress={"load_commits_done": 0, "load_screened_for": store.version + 1},
+    )
+    return _pending_commits(store)
+
+
 def _plan_batches(accepted: DataFrame, commits: int) -> DataFrame:
     """Add `batch_no` and `commit_no`. A huge load is numbered across many tasks like the rest."""
     ballots, last_place = number_in_place(accepted, "place", start=0)
@@ -170,7 +185,7 @@ def load_ballots(
     """Record the incoming ballots in committed batches, or finish a load that was stopped.
 
     It accepts the same ballots as `record_ballots`, but a failure costs only the commit under way.
-    Returns one row per stored batch, with its ballots, marks and range of ids.
+    Returns one row per stored batch of the latest load, with its ballots, marks and range of ids.
     """
     store = Store.for_job(spark, source, target)
     list(load_in_batches(store, commits))

@@ -23,8 +23,7 @@ from tallyhouse.operators.contests import (
 )
 from tallyhouse.operators.frames import lookup, materialize
 from tallyhouse.operators.marks import counted_marks, first_choices_by, headers
-from tallyhouse.operators.papers import papers_of
-from tallyhouse.operators.runoff import contest_profile
+from tallyhouse.operators.papers import papers_of, profile_of
 from tallyhouse.operators.strengths import fit_worths
 from tallyhouse.sources.store import open_tables
 from tallyhouse.sources.tables import Source
@@ -44,7 +43,8 @@ def candidate_strengths(spark: SparkSession, source: Source) -> DataFrame:
     Unlike a share of first choices, it credits a candidacy that many rank second or third.
     """
     data = open_tables(spark, source)
-    claims = claims_of(contest_profile(data, all_contests(data)).where(IS_CLEAN))
+    papers = papers_of(counted_marks(data, all_contests(data), loose_apart=True))
+    claims = claims_of(profile_of(papers.where(IS_CLEAN)))
     return fit_worths(claims, all_candidacies(data)).selectExpr(
         "oie_id", "coie_id", "n_picks", f"{_share_of_contest('worth')} AS strength"
     )

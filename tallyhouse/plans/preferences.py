@@ -18,7 +18,7 @@ from tallyhouse.operators.contests import (
 from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.marks import all_marks, counted_marks
 from tallyhouse.operators.pairwise import pairwise_preferences
-from tallyhouse.operators.papers import papers_of
+from tallyhouse.operators.papers import papers_of, profile_of
 from tallyhouse.operators.runoff import FINAL_TALLY, LEADER, contest_profile, run_off
 from tallyhouse.sources.store import open_tables
 from tallyhouse.sources.tables import Source
@@ -30,7 +30,8 @@ def head_to_head(spark: SparkSession, source: Source) -> DataFrame:
     Ranked beats unranked, and equal ranks prefer nobody.
     """
     data = open_tables(spark, source)
-    return pairwise_preferences(data, contest_profile(data, all_contests(data)))
+    marks = counted_marks(data, all_contests(data), loose_apart=True)
+    return pairwise_preferences(data, profile_of(papers_of(marks)))
 
 
 def head_to_head_winner_check(spark: SparkSession, source: Source) -> DataFrame:

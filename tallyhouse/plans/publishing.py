@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.papers import HAS_FIRST_RANK, IS_PLAIN
 from tallyhouse.functions.values import exprs, published_share, round_number
-from tallyhouse.operators.contests import all_candidacies, all_contests, closed_contests
+from tallyhouse.operators.contests import (
+    all_candidacies,
+    all_contests,
+    closed_contests,
+    of_election,
+)
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.jurisdictions import jurisdictions_of_type
 from tallyhouse.operators.marks import counted_marks, headers
@@ -32,17 +37,20 @@ LIVE_AGAINST_STORED_VOTES = """
 
 
 def results_report(
-    spark: SparkSession, source: Source, n_rounds: int = REPORTED_ROUNDS
+    spark: SparkSession,
+    source: Source,
+    n_rounds: int = REPORTED_ROUNDS,
+    election_id: int | None = None,
 ) -> DataFrame:
     """Each candidacy with its office, locality and first `n_rounds` stored rounds, numbered.
 
     This is the published report. Shares are cut to 3 places, and a round that the candidacy wasn't
     in is null. An office with several localities gives a row for each. `row_no` is the order for
-    display: by election, office, locality and person.
+    display: by election, office, locality and person. `election_id` narrows it to one election.
     """
     data = open_tables(spark, source)
     order = ("election_id", "office_id", "locality", "candidate_id", "coie_id")
-    report = roster_with_results(data, all_contests(data), n_rounds)
+    report = roster_with_results(data, of_election(all_contests(data), election_id), n_rounds)
     return number_rows(report, [F.asc_nulls_last(column) for column in order], "row_no")
 
 
@@ -90,14 +98,15 @@ def register_views(data: ElectionData) -> None:
     """Offer the tables to SQL, along with views that store nothing.
 
     `veffectiveballot` is the live tally and `vresultspivot` the report. `county`, `city` and
-    `state` are the jurisdictions of each type.
+    `state` are the jurisdictions of each type. No row is read until a view is queried.
     """
     for table in RECORDED_TABLES:
         if table.name in data:
             data[table.name].createOrReplaceTempView(table.name)
     for kind in JURISDICTION_TYPES:
         jurisdictions_of_type(data, kind).createOrReplaceTempView(kind)
-    live_tally(data, all_contests(data)).createOrReplaceTempView("veffectiveballot")
+    tally = live_tally(data, all_contests(data), may_sample=False)
+    tally.createOrReplaceTempView("veffectiveballot")
     roster_with_results(data, all_contests(data)).createOrReplaceTempView("vresultspivot")
 
 

@@ -14,6 +14,7 @@ from tallyhouse.operators.contests import (
     all_elections,
     close,
     contests_of,
+    of_election,
     open_elections,
     state_wide,
 )
@@ -118,15 +119,17 @@ def _mark_duplicates(lines: DataFrame, stored: DataFrame, key: list[str]) -> Dat
     return marked.drop("owner", "is_taken")
 
 
-def election_slate(spark: SparkSession, source: Source) -> DataFrame:
+def election_slate(
+    spark: SparkSession, source: Source, election_id: int | None = None
+) -> DataFrame:
     """Who stands for what in each election, write-ins and the eliminated included.
 
     One row per candidacy, with the names and party label to print, the size of its contest and the
-    number of the election's contests that have a candidacy.
+    number of the election's contests that have a candidacy. `election_id` picks one election.
     """
     data = open_tables(spark, source)
     contests = (
-        contests_of(data, all_elections(data))
+        contests_of(data, of_election(all_elections(data), election_id))
         .join(all_candidacies(data).groupBy("oie_id").count(), "oie_id")
         .selectExpr("*", "count(*) OVER (PARTITION BY election_id) AS n_contests")
     )

@@ -11,13 +11,16 @@ from tallyhouse.operators.contests import all_contests
 from tallyhouse.operators.frames import lookup, materialize
 from tallyhouse.operators.marks import counted_marks, mask_eliminated
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.papers import choices_of, merged_rankings, papers_of, rankings_of
+from tallyhouse.operators.papers import choices_of, counted_papers
+from tallyhouse.operators.rankings import merged_rankings, rankings_of
 from tallyhouse.operators.runoff import contest_profile
 from tallyhouse.operators.tally import as_round, live_tally
 from tallyhouse.sources.store import Store, open_tables
 from tallyhouse.sources.tables import Source
 
 RANKING_PROFILE = "ranking_profile"
+# A profile is out of date once one of these has changed.
+PROFILED_TABLES = ("ballot_pref", "candidate_oie", "office_in_election")
 
 
 def ballot_rankings(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,9 +30,8 @@ def ballot_rankings(spark: SparkSession, source: Source) -> DataFrame:
     each rank, and without rank 1 one per mark, outside the total. So a ballot can count repeatedly.
     """
     data = open_tables(spark, source)
-    return rankings_of(papers_of(counted_marks(data, all_contests(data)))).select(
-        "ballot_id", "oie_id", "ranking", "in_total", "weight"
-    )
+    papers = counted_papers(counted_marks(data, all_contests(data)))
+    return rankings_of(papers, "ballot_id", "oie_id")
 
 
 def ranking_profile(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -40,7 +42,7 @@ def ranking_profile(spark: SparkSession, source: str, target: str | None = None)
     """
     store = Store.for_job(spark, source, target)
     data = store.tables()
-    rankings = materialize(merged_rankings(contest_profile(data, all_contests(data))))
+    rankings = materialize(merged_rankings(materialize(contest_profile(data, all_contests(data)))))
     at_least_as_heavy = "sum(count) OVER (PARTITION BY oie_id ORDER BY weight DESC)"
     places = (
         rankings.groupBy("oie_id", "weight")
@@ -50,7 +52,8 @@ def ranking_profile(spark: SparkSession, source: str, target: str | None = None)
     profile = rankings.join(lookup(places), ["oie_id", "weight"]).selectExpr(
         *rankings.columns, "popularity"
     )
-    return store.commit(replace={RANKING_PROFILE: profile})[RANKING_PROFILE]
+    covers = {f"{RANKING_PROFILE}_covers": store.stamp(*PROFILED_TABLES)}
+    return store.commit(replace={RANKING_PROFILE: profile}, progress=covers)[RANKING_PROFILE]
 
 
 def effective_choices(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,7 +63,7 @@ def effective_choices(spark: SparkSession, source: Source) -> DataFrame:
     its rankings that vote that way.
     """
     data = open_tables(spark, source)
-    papers = papers_of(mask_eliminated(counted_marks(data, all_contests(data))))
+    papers = counted_papers(mask_eliminated(counted_marks(data, all_contests(data))))
     return (
         choices_of(papers)
         .where("votes > 0")

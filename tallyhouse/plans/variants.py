@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import rules
 from tallyhouse.functions.papers import FAULT
 from tallyhouse.operators.claims import claims_of, withdraw
 from tallyhouse.operators.contests import candidacies_of, closed_contests
-from tallyhouse.operators.frames import broadcast_if_few, materialize, spread, union_all
+from tallyhouse.operators.frames import broadcast_if_few, materialize, union_all
 from tallyhouse.operators.marks import counted_marks, headers
-from tallyhouse.operators.papers import papers_from_rankings, papers_of, profile_of
+from tallyhouse.operators.papers import counted_papers, papers_of, profile_of
+from tallyhouse.operators.rankings import papers_from_rankings
 from tallyhouse.operators.runoff import (
     FINAL_ROUND,
     FINAL_TALLY,
@@ -18,6 +20,7 @@ from tallyhouse.operators.runoff import (
     by_round_and_candidacy,
     contest_profile,
     count_contests,
+    recount_without_each,
     run_off,
 )
 from tallyhouse.operators.seats import fill_seats, piles_of
@@ -81,12 +84,17 @@ def tabulate_from_profile(spark: SparkSession, source: str, target: str | None =
 
     If `source` is the target of `stream_ranking_profile`, this gives the rounds right after
     closing. If it is that of `ranking_profile`, it lets someone recount who may not see ballots.
-    For any other source, the profile is first written to `target`. One row per round and
-    continuing candidacy, with its `votes` and the contest's `total`.
+    If it holds no profile, or marks or setup have changed since, a new one is first written to
+    `target`. One row per round and continuing candidacy, with `votes` and the contest's `total`.
     """
-    data = open_tables(spark, source)
-    stored = [data[name] for name in (LIVE_RANKING_PROFILE.name, RANKING_PROFILE) if name in data]
-    rankings = stored[0] if stored else ranking_profile(spark, source, target)
+    store = Store(spark, source)
+    data = store.tables()
+    current = [
+        data[name]
+        for name in (LIVE_RANKING_PROFILE.name, RANKING_PROFILE)
+        if (stamp := store.progress.get(f"{name}_covers")) and store.is_unchanged(stamp)
+    ]
+    rankings = current[0] if current else ranking_profile(spark, source, target)
     profile = papers_from_rankings(rankings.join(closed_contests(data), "oie_id", "left_semi"))
     return by_round_and_candidacy(run_off(claims_of(profile))).selectExpr(*_ROUND_COLUMNS, "total")
 
@@ -99,7 +107,7 @@ def tabulate_by_precinct(spark: SparkSession, source: Source) -> DataFrame:
     """
     data = open_tables(spark, source)
     keys = ["oie_id", "precinctinfo"]
-    papers = papers_of(counted_marks(data, closed_contests(data))).join(
+    papers = counted_papers(counted_marks(data, closed_contests(data))).join(
         headers(data).where("precinctinfo IS NOT NULL"), "ballot_id"
     )
     return (
@@ -164,27 +172,20 @@ def withdrawal_effects(spark: SparkSession, source: Source) -> DataFrame:
     """
     data = open_tables(spark, source)
     claims = claims_of(contest_profile(data, closed_contests(data)))
-    scenarios = run_off(claims).selectExpr(
-        "oie_id",
-        f"{LEADER}.coie_id AS real_leader",
-        "explode(rounds[0].coie_id) AS withdrawn_coie_id",
-    )
-    keys = ["oie_id", "withdrawn_coie_id"]
-    per_scenario = (
-        spread(claims, "coie_id")
-        .join(broadcast_if_few(scenarios), "oie_id")
-        .selectExpr("*", "array(withdrawn_coie_id) AS withdrawn")
+    real = run_off(claims).selectExpr(
+        "oie_id", f"{LEADER}.coie_id AS real_leader", "rounds[0].coie_id AS withdrawing"
     )
-    recounts = run_off(withdraw(per_scenario, keys), keys).where(f"{LEADER} IS NOT NULL")
-    outcomes = recounts.selectExpr(
-        *keys,
-        f"{LEADER}.coie_id AS leader_coie_id",
-        f"{LEADER}.votes AS leader_votes",
-        f"{FINAL_ROUND} AS final_round",
-    )
-    spoiler = "withdrawn_coie_id <> real_leader AND NOT leader_coie_id <=> real_leader"
+    spoiler = "withdrawn_coie_id <> real_leader AND NOT leader.coie_id <=> real_leader"
     return (
-        scenarios.join(outcomes, keys, "left")
-        .selectExpr("*", f"{spoiler} AS spoiler")
-        .drop("real_leader")
+        recount_without_each(claims, real)
+        .withColumn("leader", F.expr(f"array_min({rules.LEADERS})"))
+        .join(real, "oie_id")
+        .selectExpr(
+            "oie_id",
+            "withdrawn_coie_id",
+            "leader.coie_id AS leader_coie_id",
+            "leader.votes AS leader_votes",
+            "if(leader IS NULL, NULL, final_round) AS final_round",
+            f"{spoiler} AS spoiler",
+        )
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import concurrently
+from tallyhouse.sources.footers import verify_files
 from tallyhouse.sources.schemas import TABLES
 from tallyhouse.sources.store import Store
 
@@ -19,14 +20,29 @@ MAX_FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
 
-def read_inbox(
-    spark: SparkSession, table: str, inbox: str, max_files: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """Stream the Parquet files that appear under `inbox`, in the table's declared schema."""
+def read_inbox(store: Store, table: str, inbox: str) -> DataFrame:
+    """Stream the Parquet files that appear under `inbox`, in the table's declared schema.
+
+    New files are checked before each of the store's commits. One that lacks a column stops the
+    stream with a `SchemaError`, and it can go on once that file is corrected.
+    """
+    reader = store.spark.read.schema(TABLES[table].ddl).option("recursiveFileLookup", True)
+    sound: set[str] = set()
+
+    def verify_new_files() -> None:
+        new = set(reader.parquet(inbox).inputFiles()) - sound
+        verify_files(store.spark, table, new)
+        sound.update(new)
+
+    store.guard(verify_new_files)
+    return _read_files(store.spark, table, inbox, MAX_FILES_PER_BATCH)
+
+
+def _read_files(spark: SparkSession, table: str, folder: str, max_files: int) -> DataFrame:
     return (
         spark.readStream.schema(TABLES[table].ddl)
         .options(maxFilesPerTrigger=max_files, recursiveFileLookup=True, maxFileAge="36500d")
-        .parquet(inbox)
+        .parquet(folder)
     )
 
 
@@ -57,7 +73,7 @@ def feed(
     backfill. Either way, a job that was stopped goes on where it was.
     """
     if inbox:
-        streams = [read_inbox(store.spark, table, f"{inbox}/{table}") for table in tables]
+        streams = [read_inbox(store, table, f"{inbox}/{table}") for table in tables]
     else:
         streams = _replay(store, tables)
     start(store, *streams, every).awaitTermination()
@@ -69,7 +85,7 @@ def _replay(store: Store, tables: Sequence[str]) -> list[DataFrame]:
     if new := [table for table in tables if table not in inboxes]:
         inboxes.update(zip(new, concurrently(store.spark, partial(_as_inbox, store), new)))
         store.commit(progress={"replay_inboxes": inboxes})
-    return [read_inbox(store.spark, table, *inboxes[table]) for table in tables]
+    return [_read_files(store.spark, table, *inboxes[table]) for table in tables]
 
 
 def _as_inbox(store: Store, table: str) -> tuple[str, int]:

@@ -10,16 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.contests import candidacies_of, contests_of, open_elections
 from tallyhouse.operators.frames import materialize
-from tallyhouse.operators.intake import ACCEPTED, narrow_to_batch, screen_ballots, unnest_marks
+from tallyhouse.operators.intake import ACCEPTED, narrowing_to, screen_ballots, unnest_marks
 from tallyhouse.operators.marks import (
     all_marks,
     counted_marks,
     marks_in_rank_range,
     marks_with_contest,
 )
+from tallyhouse.operators.numbering import sort_in_ranges
 from tallyhouse.operators.tally import add_up_votes, candidate_votes, with_shares
-from tallyhouse.plans.intake import commit_ballots
-from tallyhouse.sources.schemas import INTAKE_QUARANTINE, INTAKE_RECEIPTS
+from tallyhouse.plans.intake import append_ballots
+from tallyhouse.sources.schemas import INCOMING_BALLOT, INTAKE_QUARANTINE, INTAKE_RECEIPTS
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.arrivals import feed, first_deliveries
 from tallyhouse.streaming.sinks import start_writer
@@ -27,6 +28,8 @@ from tallyhouse.streaming.sinks import start_writer
 LIVE_TALLY = "live_tally"
 
 _LIVE_VOTES = "live_votes"
+# The status that the intake stream gave each id. Unlike the logs, no other target inherits it.
+_SETTLED = "intake_status"
 
 
 def start_ballot_intake(
@@ -35,14 +38,27 @@ def start_ballot_intake(
     """Record ballots batch by batch, and quarantine the refused ones with their reason.
 
     Every batch is screened against the store as it is then. Closing an election in the same store
-    thus stops its intake from the next commit on, even for a batch that is under way. The store
-    also tells late copies from new ballots, so the query keeps no state.
+    thus stops its intake from the next commit on, even for a batch that is under way. An id is
+    settled by its first delivery. The store lists these ids, so the query keeps no state.
     """
 
     def record(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
-        batch = materialize(batch)
-        data = narrow_to_batch(store.tables(), batch, "ballot", INTAKE_RECEIPTS, INTAKE_QUARANTINE)
-        commit_ballots(store, data, batch, progress)
+        for name in ("ballot", "ballot_pref", INTAKE_RECEIPTS, INTAKE_QUARANTINE, _SETTLED):
+            store.compact(name, "id")
+        batch, data = materialize(batch), store.tables()
+        narrow = narrowing_to(batch)
+        if _SETTLED in data:
+            batch = batch.join(narrow(data[_SETTLED]), "id", "left_anti")
+        screened = screen_ballots(data.replace(ballot=narrow(data.ballot)), batch)
+        screened = sort_in_ranges(screened, ["id"])
+        refused = screened.where(f"NOT {ACCEPTED}")
+        if INTAKE_QUARANTINE in data:
+            refused = refused.join(narrow(data[INTAKE_QUARANTINE]), ["id", "status"], "left_anti")
+        logs = {
+            _SETTLED: screened.select("id", "status"),
+            INTAKE_QUARANTINE: refused.select(*INCOMING_BALLOT.columns, "status"),
+        }
+        append_ballots(store, screened.where(ACCEPTED), logs, progress)
 
     return start_writer(store, "ballot_intake", incoming, record, every)
 
@@ -61,17 +77,12 @@ def stream_ballot_intake(
     """
     store = Store.for_job(spark, source, target)
     feed(store, start_ballot_intake, ["incoming_ballot"], inbox, every)
+    if not store.paths(_SETTLED):
+        return spark.createDataFrame([], "ballot_id bigint, status string, marks_written bigint")
     marks = store.read_own("ballot_pref").groupBy(F.expr("ballot_id AS id")).count()
-    accepted = (
-        store.read_own("ballot")
-        .join(marks, "id", "left")
-        .selectExpr(
-            "id AS ballot_id", "'accepted' AS status", "coalesce(count, 0) AS marks_written"
-        )
-    )
-    if not store.paths(INTAKE_QUARANTINE):
-        return accepted
-    return accepted.union(store.read_own(INTAKE_QUARANTINE).selectExpr("id", "status", "0L"))
+    written = f"if({ACCEPTED}, coalesce(count, 0), 0) AS marks_written"
+    settled = store.read(_SETTLED).join(marks, "id", "left")
+    return settled.selectExpr("id AS ballot_id", "status", written)
 
 
 def start_live_tally(store: Store, incoming: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -84,11 +95,12 @@ def start_live_tally(store: Store, incoming: DataFrame, every: str | None = None
     data = store.tables()
     contests = contests_of(data, open_elections(data))
     if "live_tally_started" not in store.progress:
-        _publish_tally(store, candidate_votes(counted_marks(data, contests)), {})
+        _publish_tally(store, candidate_votes(counted_marks(data, contests, loose_apart=True)), {})
 
     def add(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
         batch = materialize(batch)
-        accepted = screen_ballots(narrow_to_batch(data, batch, "ballot"), batch).where(ACCEPTED)
+        narrowed = data.replace(ballot=narrowing_to(batch)(data.ballot))
+        accepted = screen_ballots(narrowed, batch).where(ACCEPTED)
         # An accepted ballot marks no candidacy twice, so none is crowded.
         marks = all_marks(data.replace(ballot_pref=unnest_marks(accepted, "1L AS copies")))
         marks = marks_with_contest(marks_in_rank_range(marks), candidacies_of(data, contests))

@@ -11,14 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.contests import all_contests, candidacies_of, with_contest
 from tallyhouse.operators.frames import materialize
+from tallyhouse.operators.intake import narrowing_to
 from tallyhouse.operators.marks import all_marks, headers, marks_in_rank_range, marks_with_contest
-from tallyhouse.operators.papers import merged_rankings
+from tallyhouse.operators.papers import counted_papers, papers_of, profile_of
+from tallyhouse.operators.rankings import merged_rankings
+from tallyhouse.plans.tally import PROFILED_TABLES
 from tallyhouse.sources.running import LIVE_RANKING_PROFILE, PRECINCT_FIRST_CHOICES
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.arrivals import feed
-from tallyhouse.streaming.revisions import as_profile, paper_revisions
 from tallyhouse.streaming.sinks import current_rows, start_writer, update_rows
 
+_SEEN_MARKS = "streamed_mark"
 _BUNDLE_SCHEMA = "ballot_id bigint, coie_id array<bigint>, copies array<bigint>"
 
 
@@ -27,18 +30,36 @@ def start_ranking_profile(
 ) -> StreamingQuery:
     """Keep the weighted rankings current, so that the count can start as soon as voting closes.
 
-    A new mark takes back the rankings that its paper gave so far, and adds those it gives now.
+    A new mark takes back the rankings that its paper gave so far, and adds those it gives now. The
+    marks so far lie in a table of the store, of which a batch reads those of the papers it touches.
     """
-    data = store.tables().replace(ballot_pref=marks)
+    data = store.tables()
     candidacies = candidacies_of(data, all_contests(data))
-    revisions = paper_revisions(
-        marks_with_contest(marks_in_rank_range(all_marks(data)), candidacies)
-    )
+    note = f"{LIVE_RANKING_PROFILE.name}_covers"
+    covers = {note: store.progress.get(note) or store.stamp(*PROFILED_TABLES)}
 
     def update(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
-        update_rows(LIVE_RANKING_PROFILE, store, merged_rankings(as_profile(batch)), progress)
+        store.compact(_SEEN_MARKS, "ballot_id")
+        counted = marks_in_rank_range(all_marks(data.replace(ballot_pref=batch)))
+        new = materialize(
+            marks_with_contest(counted, candidacies)
+            .groupBy("ballot_id", "oie_id", "preference_num", "coie_id")
+            .agg(F.expr("count(*) AS copies"))
+        )
+        seen = new.where("false")
+        if store.paths(_SEEN_MARKS):
+            seen = narrowing_to(new, "ballot_id")(store.read(_SEEN_MARKS))
+        changes = merged_rankings(materialize(_paper_changes(seen, new)))
+        update_rows(LIVE_RANKING_PROFILE, store, changes, covers | progress, **{_SEEN_MARKS: new})
+
+    return start_writer(store, LIVE_RANKING_PROFILE.name, marks, update, every)
+
 
-    return start_writer(store, LIVE_RANKING_PROFILE.name, revisions, update, every)
+def _paper_changes(seen: DataFrame, new: DataFrame) -> DataFrame:
+    """A profile of the papers as they are with the new marks, less those as they were."""
+    taken_back = papers_of(seen).withColumn("papers", F.expr("-1L"))
+    papers = counted_papers(seen.unionByName(new)).unionByName(taken_back)
+    return profile_of(papers).where("papers <> 0")
 
 
 def start_precinct_first_choices(

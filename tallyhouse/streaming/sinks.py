@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -82,17 +83,24 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 def update_rows(
-    table: RunningTable, store: Store, changes: DataFrame, progress: Mapping[str, int]
+    table: RunningTable,
+    store: Store,
+    changes: DataFrame,
+    progress: Mapping[str, Any],
+    **appended: DataFrame,
 ) -> None:
-    """Commit a batch's changes as a new piece of the table. Too many pieces are merged into one."""
+    """Commit a batch's changes as a new piece of the table, and with them any `appended` rows.
+
+    Too many pieces are merged into one.
+    """
     columns = [*table.keys, *table.values, f"{store.version + 1}L AS version"]
     changes = changes.selectExpr(*columns)
     if len(store.paths(table.name)) < MAX_PIECES:
-        store.commit(append={table.name: changes}, progress=progress)
+        store.commit(append={table.name: changes, **appended}, progress=progress)
     else:
         earlier = store.read(table.name).selectExpr("*", f"{store.version}L AS version")
-        merged = table.merge(changes.unionByName(earlier))
-        store.commit(replace={table.name: merged.selectExpr(*columns)}, progress=progress)
+        merged = table.merge(changes.unionByName(earlier)).selectExpr(*columns)
+        store.commit(replace={table.name: merged}, append=appended, progress=progress)
 
 
 def current_rows(table: RunningTable, store: Store) -> DataFrame:

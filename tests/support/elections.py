@@ -50,12 +50,17 @@ def read_tables(folder):
     }
 
 
+def letters_for(width):
+    """A to Z, and then further letters, to name up to 100 candidacies."""
+    return [chr(ord("A") + n if n < 26 else 0x100 + n) for n in range(width)]
+
+
 def candidacy(contest, letter):
-    return 100 * contest + ord(letter) - ord("A")
+    return 100 * contest + letters_for(100).index(letter)
 
 
 def letter_of(coie_id):
-    return chr(ord("A") + coie_id % 100)
+    return letters_for(100)[coie_id % 100]
 
 
 def marks_of(contest, paper):
@@ -79,7 +84,7 @@ def election_of(*contests, seats=1, closed=True):
     for contest, ballots in enumerate(contests, start=1):
         tables["office"].append((contest, f"Office {contest}", None, None, 1, seats))
         tables["office_in_election"].append((contest, contest, 1, seats))
-        for letter in sorted(set(re.findall("[A-Z]", ballots))):
+        for letter in sorted(set(re.findall("[A-Z\u0100-\u0170]", ballots))):
             coie_id = candidacy(contest, letter)
             tables["candidate"].append((coie_id, letter))
             tables["candidate_oie"].append((coie_id, coie_id, contest, False, date(2025, 1, 2)))

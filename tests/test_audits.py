@@ -7,10 +7,11 @@ from itertools import combinations_with_replacement, permutations
 
 import pytest
 
+from tallyhouse.operators.upsets import MAX_WORK
 from tallyhouse.plans import audits
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows
-from tests.support.elections import election_of, random_contests
+from tests.support.elections import election_of, letters_for, random_contests
 from tests.support.messy import messy_tables
 
 
@@ -42,11 +43,11 @@ def move_votes(inside, outside, slate, row):
     return by_hand.count(everything[: len(inside)], everything[len(inside) :])[-1]
 
 
-@pytest.mark.parametrize(("letters", "max_width"), [("ABC", 15), ("ABCD", 15), ("ABCD", 3)])
-def test_fewer_changes_never_flip_and_the_stated_ones_do(spark, folder_of, letters, max_width):
+@pytest.mark.parametrize(("letters", "max_work"), [("ABC", 0), ("ABCD", MAX_WORK), ("ABCD", 5)])
+def test_fewer_changes_never_flip_and_the_stated_ones_do(spark, folder_of, letters, max_work):
     tables = random_contests(40, letters, max_copies=4)
     papers, slates = by_hand.papers(tables), by_hand.slates(tables)
-    rows = audits.fewest_changes_to_flip(spark, folder_of(tables), max_width).collect()
+    rows = audits.fewest_changes_to_flip(spark, folder_of(tables), max_work).collect()
     searchable = 3 if len(letters) == 3 else 1
     assert len(rows) == 40 and any(row.at_least > 1 for row in rows)
     for row in rows:
@@ -62,7 +63,7 @@ def test_a_close_elimination_can_matter_more_than_a_wide_final_lead(spark, folde
     folder = folder_of(election_of("40xA 31xBA 28xCB", "61xA 40xB", "5xA"))
     assert_same_rows(
         audits.fewest_changes_to_flip(spark, folder).drop("status", "total"),
-        [(1, 101, 2, 2, 0), (2, 200, 11, 11, 0), (3, 300, None, None, None)],
+        [(1, 101, 2, True, 2, 0), (2, 200, 11, True, 11, 0), (3, 300, None, None, None, None)],
     )
 
 
@@ -79,11 +80,11 @@ def margin_of(row, inside, outside, slate):
     return lead if "half" in (row.stronger, row.weaker) else lead // 2
 
 
-@pytest.mark.parametrize("max_width", [15, 4])
-def test_no_other_outcome_is_possible_while_all_assertions_hold(spark, folder_of, max_width):
+@pytest.mark.parametrize("max_work", [MAX_WORK, 20])
+def test_no_other_outcome_is_possible_while_all_assertions_hold(spark, folder_of, max_work):
     tables, rng = random_contests(60, "ABCDE", max_copies=12), random.Random(0)
     papers, slates, plan = by_hand.papers(tables), by_hand.slates(tables), defaultdict(list)
-    for row in audits.risk_limiting_audit(spark, folder_of(tables), max_width=max_width).collect():
+    for row in audits.risk_limiting_audit(spark, folder_of(tables), max_work=max_work).collect():
         plan[row.oie_id].append(row)
     upsets = 0
     for oie_id, slate in slates.items():
@@ -129,3 +130,54 @@ def test_the_sample_grows_as_the_margin_shrinks(spark, folder_of):
         plans.select("oie_id", "sample_size", "full_hand_count").distinct(),
         [(1, draws(0.2), False), (2, draws(0.04), False), (3, 10, True), (4, draws(0.1), False)],
     )
+
+
+def easiest_upset(rankings, total, standing, leader, reach=0, together=None):
+    """The widest gap on the easiest way to catch or eliminate the leader, by trying every order."""
+    votes, rivals = by_hand.tally(rankings, standing), standing - {leader}
+    fewest, above_half = min(votes[coie] for coie in standing), 2 * votes[leader] - total
+    removal = {coie: max(votes[coie] - fewest, above_half, reach) for coie in standing}
+    if together:
+        removal = {coie: min(gap, max(together[coie], reach)) for coie, gap in removal.items()}
+    ways = [math.inf]
+    for rival in rivals:
+        caught = max(votes[leader] - votes[rival], total - 2 * votes[rival], reach)
+        ways += [removal[leader], caught]
+        rest = standing - {rival}
+        ways.append(easiest_upset(rankings, total, rest, leader, removal[rival], removal))
+    return min(ways)
+
+
+def test_the_search_finds_the_easiest_of_all_orders(spark, folder_of):
+    tables = random_contests(50, "ABCDEF", max_copies=9)
+    papers, slates = by_hand.papers(tables), by_hand.slates(tables)
+    for row in audits.fewest_changes_to_flip(spark, folder_of(tables)).collect():
+        inside, outside = by_hand.rankings(papers[row.oie_id])
+        slate = set(slates[row.oie_id])
+        gap = easiest_upset([*inside, *outside], len(inside), slate, row.leader_coie_id)
+        assert (row.at_least, row.is_exact) == (max(1, (gap + 1) // 2), True)
+
+
+def test_wide_fields_and_vast_overvotes_get_assertions_that_hold(spark, folder_of):
+    rng = random.Random(0)
+
+    def clear_win(width):
+        minors = letters_for(width)[2:]
+        papers = [f"{rng.randint(3, 6)}x{minor}{rng.choice(minors)}A" for minor in minors]
+        return " ".join(["200xA", "190xB", *papers])
+
+    tables = election_of(*map(clear_win, (17, 30, 70)), "1xA" + "(BCDEFGHIJK)" * 10 + " 1xB")
+    papers, slates, folder = by_hand.papers(tables), by_hand.slates(tables), folder_of(tables)
+    plan = audits.risk_limiting_audit(spark, folder).collect()
+    flips = {row.oie_id: row for row in audits.fewest_changes_to_flip(spark, folder).collect()}
+    for oie_id in (1, 2, 3):
+        inside, outside = by_hand.rankings(papers[oie_id])
+        rows, lead = [row for row in plan if row.oie_id == oie_id], len(inside) - 2 * 190
+        assert all(row.margin == margin_of(row, inside, outside, slates[oie_id]) for row in rows)
+        assert not rows[0].full_hand_count
+        least, flip = min(row.margin for row in rows), flips[oie_id]
+        assert flip.at_least == (least + 1) // 2
+        # Among 70, B is nearer to the minor candidacies than to A, and their orders are too many.
+        assert rows[0].is_exact == flip.is_exact == (least == lead) == (oie_id < 3)
+    assert min(row.margin for row in plan if row.oie_id == 4) == 10**10 - 1
+    assert flips[4].at_least == 10**10 // 2

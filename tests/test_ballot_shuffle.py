@@ -1,5 +1,7 @@
 """Every route that marks can take to their ballot's task gives the same papers."""
 
+import os
+
 import pytest
 
 from tallyhouse import open_tables
@@ -7,7 +9,8 @@ from tallyhouse.operators import ballot_shuffle
 from tallyhouse.operators.contests import all_contests
 from tallyhouse.operators.marks import counted_marks
 from tallyhouse.operators.papers import papers_of
-from tallyhouse.plans import integrity
+from tallyhouse.operators.runoff import profile_of_one_contest
+from tallyhouse.plans import integrity, publishing
 from tests.support.compare import assert_same_rows, defined, rows_of
 from tests.support.elections import election_of
 
@@ -35,9 +38,22 @@ def test_crowded_ballots_shrink_but_give_the_same_papers(
 def test_many_marks_get_more_tasks_than_the_session_asks_for(spark, messy, monkeypatch):
     monkeypatch.setattr(ballot_shuffle, "CROWDED_MARKS", 100)
     monkeypatch.setattr(ballot_shuffle, "SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr(ballot_shuffle, "MARKS_PER_TASK", 150)
+    n_bytes = os.path.getsize(f"{messy}/ballot_pref.parquet")
+    monkeypatch.setattr(ballot_shuffle, "BYTES_PER_TASK", n_bytes // 20)
     data = open_tables(spark, messy)
-    n_tasks = counted_marks(data, all_contests(data)).rdd.getNumPartitions()
-    assert n_tasks == data.ballot_pref.count() // 150 > 16
+    assert counted_marks(data, all_contests(data)).rdd.getNumPartitions() == 20
     errors = integrity.ballot_form_errors(spark, data)
     assert_same_rows(errors, defined(messy, "ballot_form_errors"))
+
+
+def test_a_table_is_sampled_once_and_never_for_views_or_one_contest(spark, folder_of, monkeypatch):
+    folder, samples = folder_of(election_of("2xA 1xB")), []
+    monkeypatch.setattr(ballot_shuffle, "_sample_crowded_ids", lambda m: samples.append(m) or [])
+    votes = publishing.query_sql_views(spark, folder, "SELECT numvotes FROM veffectiveballot")
+    assert_same_rows(votes, [[2], [1]])
+    assert profile_of_one_contest(open_tables(spark, folder), 1).count() == 2
+    assert not samples
+    for session in (spark, spark.newSession()):
+        data = open_tables(session, folder)
+        counted_marks(data, all_contests(data))
+    assert len(samples) == 1

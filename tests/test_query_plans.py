@@ -5,9 +5,12 @@ import re
 import pytest
 
 from tallyhouse import open_tables
+from tallyhouse.operators import ballot_shuffle
 from tallyhouse.operators.contests import closed_contests
-from tallyhouse.operators.runoff import contest_profile
+from tallyhouse.operators.intake import narrowing_to
+from tallyhouse.operators.runoff import contest_profile, profile_of_one_contest
 from tallyhouse.plans import integrity, preferences, setup, tally, turnout
+from tests.support.elections import election_of
 
 
 @pytest.fixture
@@ -27,8 +30,31 @@ def test_a_count_filters_in_the_scan_and_shuffles_the_marks_once(spark, small_sa
     data = open_tables(spark, small_sample)
     plan = plan_of(contest_profile(data, closed_contests(data)))
     assert "LessThanOrEqual(preference_num,11)" in plan
-    assert "struct<ballot_id:bigint,preference_num:int,candidate_oie_id:bigint>" in plan
-    assert shuffle_keys(plan) == ["ballot_id", "oie_id, has_ballot, marks"]
+    assert "struct<id:bigint,ballot_id:bigint,preference_num:int,candidate_oie_id:bigint>" in plan
+    assert shuffle_keys(plan) == ["ballot_id, loose_id", "oie_id, has_ballot, marks"]
+
+
+def test_crowded_null_ids_are_spread_within_one_scan(spark, folder_of, monkeypatch, plan_of):
+    monkeypatch.setattr(ballot_shuffle, "CROWDED_MARKS", 100)
+    monkeypatch.setattr(ballot_shuffle, "SAMPLED_SHARE", 1.0)
+    tables = election_of("2xAB")
+    tables["ballot_pref"] += [(mark_id, None, 1, 100) for mark_id in range(10, 1000)]
+    data = open_tables(spark, folder_of(tables))
+    assert ballot_shuffle.BallotShuffle.of(data.ballot_pref).crowded_ids == {None}
+    plan = plan_of(contest_profile(data, closed_contests(data)))
+    assert plan.count("ballot_pref.parquet") == 1
+
+
+def test_a_recount_pushes_its_candidacies_into_one_scan(spark, folder_of, plan_of):
+    data = open_tables(spark, folder_of(election_of("1xAB", "1xAB")))
+    plan = plan_of(profile_of_one_contest(data, 2))
+    assert "In(candidate_oie_id, [200,201])" in plan and plan.count("ballot_pref.parquet") == 1
+
+
+def test_one_old_id_does_not_widen_what_a_batch_reads(spark, small_sample, plan_of):
+    batch = spark.range(10**6, 10**6 + 100).union(spark.range(5, 6))
+    plan = plan_of(narrowing_to(batch)(open_tables(spark, small_sample).ballot))
+    assert "LessThanOrEqual(id,5)),And(GreaterThanOrEqual(id,1000000)" in plan
 
 
 def test_the_audit_sample_is_cut_down_before_it_is_shuffled(spark, small_sample, plan_of):

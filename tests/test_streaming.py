@@ -3,12 +3,14 @@
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Store, open_tables
-from tallyhouse.plans import publishing, setup, variants
+from tallyhouse.plans import intake, publishing, setup, variants
 from tallyhouse.sources import running
-from tallyhouse.streaming import ballots, marks, monitors, sinks
+from tallyhouse.sources.tables import SchemaError
+from tallyhouse.streaming import arrivals, ballots, marks, monitors, sinks
 from tests.support.compare import assert_same_rows, defined
 from tests.support.crashes import crash_at_commit
 from tests.support.elections import NOON, election_of, incoming, write_rows
@@ -39,6 +41,7 @@ def deliver(spark, source, target, tmp_path):
         ballots.stream_live_tally,
         marks.stream_ranking_profile,
         marks.stream_precinct_first_choices,
+        monitors.stream_hourly_turnout,
         monitors.stream_load_progress,
     ],
 )
@@ -89,6 +92,43 @@ def test_closing_stops_the_intake_and_copies_add_nothing(spark, source, target,
     assert_same_rows(open_tables(spark, target).ballot_pref.select("id"), [[1], [2], [3]])
 
 
+def test_a_refusal_stands_when_a_copy_comes_after_a_setup_change(spark, target, deliver):
+    deliver(ballots.stream_ballot_intake, incoming_ballot=[incoming(11, "D")])
+    store = Store(spark, target)
+    late_entry = store.read("candidate_oie").limit(1).selectExpr("103L AS id", "* EXCEPT (id)")
+    store.commit(append={"candidate_oie": late_entry})
+    late = [incoming(11, "D"), incoming(12, "D")]
+    statuses = deliver(ballots.stream_ballot_intake, incoming_ballot=late)
+    assert_same_rows(statuses, [(11, "off_slate", 0), (12, "accepted", 1)])
+
+
+def test_the_intake_answers_for_ballots_that_an_earlier_job_has_seen(spark, folder_of, target):
+    tables = election_of("1xA", closed=False)
+    tables["incoming_ballot"] = [incoming(11, "A"), incoming(12, "Z"), incoming(1, "A")]
+    intake.record_ballots(spark, folder_of(tables), target)
+    assert_same_rows(
+        ballots.stream_ballot_intake(spark, target),
+        [(1, "already_recorded", 0), (11, "already_recorded", 0), (12, "off_slate", 0)],
+    )
+
+
+def test_a_file_without_marks_commits_nothing_until_it_is_mended(spark, source, target, tmp_path):
+    file = tmp_path / "incoming_ballot" / "first.parquet"
+    file.parent.mkdir()
+    store = Store.for_job(spark, source, target)
+    stream = arrivals.read_inbox(store, "incoming_ballot", str(file.parent))
+    write_rows(file, "incoming_ballot", [incoming(11, "AB")])
+    pq.write_table(pq.read_table(file).drop_columns("marks"), file)
+    with pytest.raises(Exception, match="first.parquet: column marks is missing"):
+        ballots.start_ballot_intake(store, stream).awaitTermination()
+    with pytest.raises(SchemaError, match="first.parquet"):
+        ballots.stream_ballot_intake(spark, source, target, inbox=str(tmp_path))
+    assert Store(spark, target).version == 0
+    write_rows(file, "incoming_ballot", [incoming(11, "AB")])
+    statuses = ballots.stream_ballot_intake(spark, source, target, inbox=str(tmp_path))
+    assert_same_rows(statuses, [(11, "accepted", 2)])
+
+
 def test_an_alert_comes_with_the_second_ballot_and_not_with_a_copy(deliver):
     job = monitors.stream_repeat_voter_alerts
     assert deliver(job, incoming_ballot=[incoming(12, "A", voter_id=7)] * 2).isEmpty()
