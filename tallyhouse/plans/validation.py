@@ -9,7 +9,7 @@ from tallyhouse.operators import constraints
 from tallyhouse.operators.frames import lookup, materialize, union_all
 from tallyhouse.operators.results import stored_results
 from tallyhouse.session import concurrently
-from tallyhouse.sources.schemas import RECORDED_TABLES, TIERS, Table
+from tallyhouse.sources.schemas import RECORDED_TABLES, TABLES, TIERS, Table
 from tallyhouse.sources.store import Store, open_tables
 from tallyhouse.sources.tables import Source
 
@@ -67,6 +67,37 @@ def check_jurisdiction_and_type(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """The ids that are null or repeated in any table, before a join multiplies votes by them.
+
+    One row per table and `key_value`, with the `rule_name` 'null_key' or 'repeated_key', its rows,
+    and as `n_versions` the different ones among them: 1 means mere copies. The key of `setup_feed`
+    is `line_no`. Whole rows are compared only for the keys that were found faulty.
+    """
+    data = open_tables(spark, source)
+
+    def faults(table: Table) -> DataFrame:
+        # In a struct, null is equal to null.
+        rows = data[table.name].selectExpr("*", f"struct({table.columns[0]} AS value) AS key")
+        faulty = rows.groupBy("key").count().where("count > 1 OR key.value IS NULL")
+        return (
+            rows.join(lookup(faulty), "key", "left_semi")
+            .groupBy(rows.columns)
+            .count()
+            .groupBy("key")
+            .agg(*exprs("sum(count) AS n_rows", "count(*) AS n_versions"))
+            .selectExpr(
+                f"'{table.name}' AS table_name",
+                "key.value AS key_value",
+                "if(key.value IS NULL, 'null_key', 'repeated_key') AS rule_name",
+                "n_rows",
+                "n_versions",
+            )
+        )
+
+    return union_all(concurrently(spark, faults, TABLES.values()))
+
+
 def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every row that shares a key that should be unique, with the group's size and lowest id.
 

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 import re
 import uuid
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.rules import MAX_RANK
+from tallyhouse.sources.tables import SchemaError
 
 RANK_COLUMNS = {rank: f"rank{rank}" for rank in range(1, MAX_RANK + 1)}
 
@@ -19,6 +26,9 @@ _RECORD_SCHEMA = {
     **dict.fromkeys(RANK_COLUMNS.values(), "string"),
 }
 
+# The election is given by the folder.
+_FILE_COLUMNS = tuple(_RECORD_SCHEMA)[1:]
+
 # RFC 4180 quoting, with white space and line breaks inside values left exactly as they are.
 _CSV_DIALECT = {
     "header": True,
@@ -73,3 +83,36 @@ def read_cast_vote_records(spark: SparkSession, folder: str) -> DataFrame:
         .csv(folder)
         .selectExpr(*_RECORD_SCHEMA)
     )
+
+
+def read_foreign_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all cast vote record files under a folder, trusting none: every column comes as text.
+
+    A record with too few or too many fields also has its whole text in `broken_record`. A file
+    whose header line lacks a column raises `SchemaError`; the order of the columns is free.
+    """
+
+    def read(names: tuple[str, ...], files: list[str]) -> DataFrame:
+        schema = StructType([StructField(name, StringType()) for name in (*names, "broken_record")])
+        reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+        records = reader.csv(files, schema, columnNameOfCorruptRecord="broken_record")
+        return records.select(*_FILE_COLUMNS, "broken_record")
+
+    layouts = _files_by_header(spark, folder) or {_FILE_COLUMNS: []}
+    for names, files in layouts.items():
+        if missing := [column for column in _FILE_COLUMNS if column not in names]:
+            raise SchemaError(f"File {files[0]} lacks the columns {', '.join(missing)}.")
+    return reduce(DataFrame.union, [read(*layout) for layout in layouts.items()])
+
+
+def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The executors read the first lines, and one row per file is collected."""
+    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv*")
+    first_blocks = lines.where("_metadata.file_block_start = 0")
+    firsts = first_blocks.groupBy("_metadata.file_path").agg(F.first("value")).collect()
+    header_of = {urlparse(file).path: line for file, line in firsts}
+    layouts = defaultdict(list)
+    for file in sorted(lines.inputFiles()):
+        names = next(csv.reader([header_of.get(urlparse(file).path, "")]))
+        layouts[tuple(names)].append(unquote(file))
+    return layouts
