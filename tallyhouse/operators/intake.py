@@ -87,8 +87,8 @@ def narrowing_to(batch: DataFrame, key: str = "id") -> Callable[[DataFrame], Dat
     """
     lowest, highest, size = batch.selectExpr(f"min({key})", f"max({key})", f"count({key})").first()
     shift = max((highest - lowest).bit_length() - _BUCKET_BITS, 0) if size else 0
-    buckets = batch.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
-    stretches = _widest_apart(sorted(bucket[1:] for bucket in buckets))
+    buckets = batch.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).dropna()
+    stretches = _widest_apart(sorted(bucket[1:] for bucket in buckets.collect()))
     is_near = " OR ".join(f"{key} BETWEEN {low}L AND {high}L" for low, high in stretches)
 
     def narrow(rows: DataFrame) -> DataFrame:

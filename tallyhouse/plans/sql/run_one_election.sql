@@ -14,7 +14,8 @@ WITH candidacy AS (
     UNION ALL BY NAME SELECT coie_id, 1 AS reported FROM run_election
 )
 SELECT e.id AS election_id, c.id AS oie_id,
-       e.id IN (SELECT election_id FROM busiest_open_election) AS chosen, e.ballotingclosed,
+       e.id IN (SELECT election_id FROM busiest_open_election) AS chosen,
+       chosen OR e.ballotingclosed AS ballotingclosed,
        count(mark) AS n_marks, count(result) AS n_results,
        coalesce(sum(votes), 0)::BIGINT AS sum_votes,
        count(flag) AS n_eliminated, count(reported) AS n_reported
