@@ -44,12 +44,12 @@ class BallotShuffle:
         version = sha256(repr((scan, CROWDED_MARKS)).encode()).hexdigest()
         note = Location(spark, f"{shared_folder(spark)}/tallyhouse-crowded/{version}.json")
         if note.exists():
-            ids = json.loads(note.read_text())
+            ids = json.loads(note.read_bytes())
         elif may_sample:
             ids = _sample_crowded_ids(marks)
             if scan.files:
                 with suppress(FileExistsError):
-                    note.publish_text(json.dumps(ids))
+                    note.publish_bytes(json.dumps(ids).encode())
         else:
             return cls(scan.n_bytes, None)
         return cls(scan.n_bytes, frozenset(ids) if len(ids) <= MAX_LISTED_IDS else None)

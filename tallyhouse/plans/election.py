@@ -32,9 +32,8 @@ REPORT = "election_report"
 
 # Closing erases the sign of which elections a run is about, so it writes them down.
 _RUN_ELECTIONS = "election_in_run"
-# The note on the latest run: the `election_id` that it was given, and the `step` it has finished.
+# The latest run's `number` and `election_id`. A step's note is the last run that has finished it.
 _RUN = "election_run"
-_RECORDED, _CLOSED, _COUNTED, _REPORTED = range(1, 5)
 
 
 class RunRefused(ValueError):
@@ -57,46 +56,54 @@ def run_election(
 
 def conduct(store: Store, incoming: DataFrame, election_id: int | None = None) -> DataFrame:
     """The steps of `run_election`, for ballots from anywhere."""
+    run = _number_of_run(store, election_id)
 
-    def note(step: int) -> dict[str, Any]:
-        return {_RUN: {"election_id": election_id, "step": step}}
+    def is_due(step: str) -> bool:
+        return store.progress.get(step) != run
 
-    done = _finished_step(store, election_id)
-    if done < _RECORDED:
-        commit_ballots(store, store.tables(), of_election(incoming, election_id), note(_RECORDED))
-    if done < _CLOSED:
+    def done(step: str) -> dict[str, Any]:
+        return {_RUN: {"number": run, "election_id": election_id}, step: run}
+
+    if is_due("recorded"):
+        commit_ballots(store, store.tables(), of_election(incoming, election_id), done("recorded"))
+    if is_due("closed"):
         data = store.tables()
-        due = open_elections(data) if election_id is None else all_elections(data)
-        elections = of_election(due, election_id).select("election_id")
+        eligible = open_elections(data) if election_id is None else all_elections(data)
+        elections = of_election(eligible, election_id).select("election_id")
         store.commit(
             replace={"election": close(data.election, elections), _RUN_ELECTIONS: elections},
-            progress=note(_CLOSED),
+            progress=done("closed"),
         )
     contests = contests_of(store.tables(), store.read(_RUN_ELECTIONS))
-    if done < _COUNTED:
-        store_count(store, contests, note(_COUNTED))
-    if done < _REPORTED:
+    if is_due("counted"):
+        store_count(store, contests, done("counted"))
+    if is_due("reported"):
         report = roster_with_results(store.tables(), contests)
-        store.commit(replace={REPORT: report}, progress=note(_REPORTED))
+        store.commit(replace={REPORT: report}, progress=done("reported"))
     return store.read(REPORT)
 
 
-def _finished_step(store: Store, election_id: int | None) -> int:
-    """How far this run has come; 0 for a new one."""
-    latest = store.progress.get(_RUN)
+def _number_of_run(store: Store, election_id: int | None) -> int:
+    """That of the latest run if this call only repeats it, and otherwise the next."""
+    latest, finished = store.progress.get(_RUN), store.progress.get("reported", 0)
     is_repeated = latest is not None and latest["election_id"] == election_id
-    if latest and latest["step"] < _REPORTED:
+    if _is_stopped(store):
         if not is_repeated:
             raise RunRefused(f"First finish the run with election_id={latest['election_id']}.")
-        return latest["step"]
+        return latest["number"]
     if election_id is None and not is_repeated:
-        return 0
+        return finished + 1
     if not of_election(open_elections(store.tables()), election_id).isEmpty():
-        return 0
+        return finished + 1
     if not is_repeated:
         raise RunRefused(f"Election {election_id} is unknown or not open.")
     log.warning("Nothing is left to run in %s. This is the report of its last run.", store.folder)
-    return _REPORTED
+    return finished
+
+
+def _is_stopped(store: Store) -> bool:
+    notes = store.progress
+    return _RUN in notes and notes[_RUN]["number"] != notes.get("reported")
 
 
 def run_one_election(
@@ -109,10 +116,10 @@ def run_one_election(
     Without an open election, nothing changes.
     """
     store = Store.for_job(spark, source, target)
+    if election_id is None and _is_stopped(store):
+        election_id = store.progress[_RUN]["election_id"]
     if election_id is None:
-        latest = store.progress.get(_RUN)
-        is_stopped = latest and latest["step"] < _REPORTED
-        election_id = latest["election_id"] if is_stopped else _busiest_election(store.tables())
+        election_id = _busiest_election(store.tables())
     if election_id is not None:
         conduct(store, store.read("incoming_ballot"), election_id)
     return _state_by_contest(store.tables(), election_id)
