@@ -72,7 +72,7 @@ def test_hostile_texts_take_linear_time(unit):
 
 
 def test_the_listing_of_odd_rows(spark, tmp_path):
-    rows = [(1, "😀 a@b.co 10.0.0.1 4111 1111 1111 1111, +1 555 010 0199 c@d.e"), *odd_rows()]
+    rows = [(1, "😀 a@b.co 10.0.0.1, 4111 1111 1111 1111, +1 555 010 0199 c@d.e"), *odd_rows()]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     expected = []
     for doc_id, text in rows:
