@@ -33,7 +33,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.bwt import sort_suffixes, work_files
 from tallyhouse.llm.frames import bytes_of, document_key, row_function, stored
-from tallyhouse.operators.frames import spread
+from tallyhouse.operators.frames import lookup, spread
 from tallyhouse.session import new_folder
 from tallyhouse.sources.files import Location
 
@@ -60,10 +60,9 @@ def remove_repeats(
     folder = Location(spark, work_folder or new_folder(spark, "suffixes")).uri()
     texts = docs.select(document_key().alias("key"), bytes_of().alias("data"))
     anchor_sizes = sorted({max(1, min_bytes * percent // 100) for percent in (40, 92, 100)})
-    windows = _repeated_windows(
+    by_text = _repeated_windows(
         texts.withColumn("copies", F.lit(1)), min_bytes, anchor_sizes, crowd, folder
     )
-    by_text = windows.groupBy("key").agg(F.collect_set(F.array("first", "last")).alias("windows"))
     cut = row_function(
         partial(_cut_out, min_bytes), "spans array<struct<start: long, end: long>>, kept binary"
     )
@@ -77,7 +76,7 @@ def remove_repeats(
 def _repeated_windows(
     texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[int], crowd: int, folder: str
 ) -> DataFrame:
-    """For texts (key, data, copies), runs of repeated windows as (key, first, last start)."""
+    """For texts (key, data, copies), the runs of repeated `windows`, as [first, last start]."""
     suspects = _suspect_passages(texts, min_bytes, anchor_sizes[0])
     distinct = _distinct_passages(suspects)
     is_alone = F.expr("variants = 1 AND copies > 1")
@@ -98,9 +97,17 @@ def _repeated_windows(
     )
     crowded = passages.where(is_crowded).selectExpr("digest AS key", "data", "copies")
     if not crowded.isEmpty():
-        found = found.union(_repeated_windows(crowded, min_bytes, anchor_sizes[1:], crowd, folder))
-    return suspects.join(stored(found, "repeats"), "digest").selectExpr(
-        "key", "start + first AS first", "start + last AS last"
+        finer = _repeated_windows(crowded, min_bytes, anchor_sizes[1:], crowd, folder)
+        runs = finer.selectExpr("key", "explode(windows) AS run")
+        found = found.union(runs.selectExpr("key", "run[0]", "run[1]"))
+
+    firsts = "filter(runs, (run, i) -> i = 0 OR run[0] > runs[i - 1][1] + 1)"
+    lasts = "filter(runs, (run, i) -> i + 1 = size(runs) OR runs[i + 1][0] > run[1] + 1)"
+    return (
+        suspects.join(found, "digest")
+        .groupBy("key")
+        .agg(F.expr("sort_array(collect_set(array(start + first, start + last))) AS runs"))
+        .selectExpr("key", f"zip_with({firsts}, {lasts}, (a, b) -> array(a[0], b[1])) AS windows")
     )
 
 
@@ -121,7 +128,8 @@ def _suspect_passages(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> Da
         "passages",
     )
     occurrences = passages.groupBy("anchor").agg(F.expr("sum(copies + int(recurs)) AS n"))
-    return stored(passages.join(occurrences.where("n > 1"), "anchor", "left_semi"), "suspects")
+    shared = lookup(_in_few_tasks(occurrences.where("n > 1").select("anchor"), passages))
+    return stored(passages.join(shared, "anchor", "left_semi"), "suspects")
 
 
 def _distinct_passages(suspects: DataFrame) -> DataFrame:
@@ -130,8 +138,16 @@ def _distinct_passages(suspects: DataFrame) -> DataFrame:
         F.expr("int(least(sum(copies), 2)) AS copies"),
         F.min(F.struct("key", "start", "size")).alias("place"),
     )
-    variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"))
-    return stored(distinct.join(variants, "anchor"), "distinct-passages")
+    distinct = stored(_in_few_tasks(distinct, suspects), "distinct-passages")
+    variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
+    variants = lookup(_in_few_tasks(variants, distinct))
+    return distinct.join(variants, "anchor", "left").fillna(1, ["variants"])
+
+
+def _in_few_tasks(rows: DataFrame, origin: DataFrame) -> DataFrame:
+    """Rows that were boiled down from stored ones need no more tasks and files than those had."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(len(origin.inputFiles()), n_cores))
 
 
 def _with_bytes(passages: DataFrame, texts: DataFrame) -> DataFrame:
@@ -143,7 +159,7 @@ def _with_bytes(passages: DataFrame, texts: DataFrame) -> DataFrame:
         w.anchor, w.digest, w.copies, w.variants, substring(text, w.start + 1, w.size) AS data
     )))[0])"""
     holders = texts.select("key", "data").dropDuplicates(["key"]).join(by_text, "key")
-    return stored(holders.selectExpr(fetched), "passage-bytes")
+    return stored(_in_few_tasks(holders.selectExpr(fetched), passages), "passage-bytes")
 
 
 def _passages_of(texts: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
