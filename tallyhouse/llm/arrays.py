@@ -59,9 +59,10 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of strings or binaries without nulls. The bytes aren't copied."""
-    values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    is_large = values.type in (pa.large_binary(), pa.large_string())
+    bounds = np.frombuffer(offsets, np.int64 if is_large else np.int32)
+    bounds = bounds[values.offset :][: len(values) + 1].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 

@@ -114,9 +114,10 @@ def _winning_places(sequence: np.ndarray, min_count: int) -> np.ndarray:
     mixer = np.uint32(MIXER >> np.uint64(32))
     hashes = (sequence[:-1] * mixer ^ sequence[1:]) * mixer >> 32 - len(sequence).bit_length()
     cells = hashes.astype(np.intp)
-    counts = np.minimum(np.bincount(cells), 2**23 - 1).astype(np.uint32).take(cells)
+    counts = np.zeros(1 << len(sequence).bit_length(), np.uint32)
+    np.add.at(counts, cells, np.uint32(1))
     priority = np.full(len(sequence) + 1, (min_count << 9) - 1, np.uint32)
-    ranks = counts << 9 | hashes & 0x1FE
+    ranks = np.minimum(counts.take(cells), 2**23 - 1) << 9 | hashes & 0x1FE
     ranks[::2] |= 1
     np.maximum(priority[1:-1], ranks, out=priority[1:-1])
     return np.flatnonzero(ranks > np.maximum(priority[:-2], priority[2:]))

@@ -18,11 +18,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import binary_array, flat_bytes
+from tallyhouse.llm.word_cache import WordCache
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Bytes of text to encode at once.
 ENCODE_BYTES = 4 << 20
-_MAX_WORD_BYTES = 32
 # What a byte-level tokenizer is sure to leave in one piece: Latin letters, after a space or not.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 # A byte-level vocabulary writes the bytes that have no visible sign as U+0100 and up.
@@ -39,7 +39,7 @@ class Encoder:
     """Encodes as the tokenizer does without adding special tokens, but each word only once.
 
     A byte-level tokenizer never merges across certain places, such as the space before a word.
-    Texts are cut there, and the ids of about `max_words` short words are remembered. Other kinds
+    Texts are cut there, and the ids of up to `max_words` short words are remembered. Other kinds
     of tokenizer get whole texts.
 
     The tokenizer and the words live in a broadcast value. So executors need no copy of the file,
@@ -54,7 +54,8 @@ class Encoder:
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
         self._cutter = _WordCutter(settings) if _never_merges_words(settings) else None
         self._max_words = max_words
-        self._worker = spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, ids_of={}))
+        worker = SimpleNamespace(tokenizer=tokenizer, cache=None)
+        self._worker = spark.sparkContext.broadcast(worker)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the bounds of each text's ids."""
@@ -64,24 +65,18 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
         cuts = self._cutter.cuts(data, text_bounds)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        worker = self._worker.value
+        worker.cache = worker.cache or WordCache(self._max_words)
+        ids, bounds = flat_bytes(worker.cache.look_up(binary_array(data, cuts), self._ids_of))
         return ids.view(np.uint32), bounds[cuts.searchsorted(text_bounds)] // 4
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, as a binary for each."""
-        known, keys = self._worker.value.ids_of, words.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(known.get, keys)), pa.binary())
-        is_new = found.is_null()
-        new = words.filter(is_new)
-        is_plain = np.asarray(pc.match_substring_regex(new.cast(pa.string()), _PLAIN_WORD))
-        ids = np.empty(len(new), object)
-        ids[is_plain] = binary_array(*self._merge(new.filter(is_plain)))
-        ids[~is_plain] = binary_array(*self._tokenize(new.filter(~is_plain)))
-        if len(known) < self._max_words:
-            is_short = np.diff(flat_bytes(new)[1]) <= _MAX_WORD_BYTES
-            known.update(zip(keys[np.asarray(is_new)][is_short], ids[is_short]))
-        return pc.replace_with_mask(found, is_new, pa.array(ids, pa.binary()))
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as a binary."""
+        is_plain = np.asarray(pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD))
+        plain = binary_array(*self._merge(words.filter(is_plain)))
+        others = binary_array(*self._tokenize(words.filter(~is_plain)))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
 
     def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hand plain words straight to the tokenizer's model, which takes half the time."""
