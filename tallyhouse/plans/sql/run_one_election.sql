@@ -14,13 +14,12 @@ WITH candidacy AS (
     UNION ALL BY NAME SELECT coie_id, 1 AS reported FROM run_election
 )
 SELECT e.id AS election_id, c.id AS oie_id,
-       e.id IN (SELECT election_id FROM busiest_open_election) AS chosen,
-       chosen OR e.ballotingclosed AS ballotingclosed,
+       chosen, chosen OR e.ballotingclosed AS ballotingclosed,
        count(mark) AS n_marks, count(result) AS n_results,
        coalesce(sum(votes), 0)::BIGINT AS sum_votes,
        count(flag) AS n_eliminated, count(reported) AS n_reported
-FROM election e
+FROM (SELECT *, id IN (FROM busiest_open_election) AS chosen FROM election) e
 LEFT JOIN office_in_election c ON c.election_id = e.id
 LEFT JOIN candidacy k ON k.oie_id = c.id
 LEFT JOIN figure USING (coie_id)
-GROUP BY e.id, c.id, e.ballotingclosed
+GROUP BY e.id, c.id, chosen, e.ballotingclosed
