@@ -21,6 +21,8 @@ _SECRET = _LOCAL_PART | frozenset("/=~!#$&*@^")
 _AUTHORITY = _LOCAL_PART | frozenset(":@~!$&*=")
 _AFTER_CUE = frozenset(" \t:=#.\"'")
 _NUMBER_WORDS = ("number", "no", "nr", "is")
+# The longest IBAN, its spaces, and one character more to tell whether its last group ends there.
+_IBAN_REACH = 34 + 8 + 1
 
 
 def email(text: str, at: int, after: int, floor: int) -> Parsed:
@@ -98,13 +100,14 @@ def street(text: str, cue: int, end: int, floor: int) -> Parsed:
 def iban(text: str, cue: int, after: int, floor: int) -> Parsed:
     """The longest run of groups after the cue with 15 to 34 characters and right check digits."""
     start = _value_start(text, after)
-    end, _ = _groups(text, start, _IBAN, " ", limit=9)
-    while end > start:
-        code = text[start:end].replace(" ", "")
+    ahead = text[start : start + _IBAN_REACH]
+    end, _ = _groups(ahead, 0, _IBAN, " ", limit=9)
+    while end > 0:
+        code = ahead[:end].replace(" ", "")
         if 15 <= len(code) <= 34 and code[:2].isalpha():
             if int("".join(str(int(sign, 36)) for sign in code[4:] + code[:4])) % 97 == 1:
-                return start, end, True
-        end = text.rfind(" ", start, end)
+                return start, start + end, True
+        end = ahead.rfind(" ", 0, end)
     return None
 
 

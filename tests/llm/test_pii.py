@@ -66,7 +66,7 @@ def test_cues_lead_to_further_kinds(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in find_spans(text)] == expected
 
 
-@pytest.mark.parametrize("unit", "a a@ 1 +1 999. :a :// key= tel: IBAN".split())
+@pytest.mark.parametrize("unit", "a a@ 1 +1 999. :a :// key= tel: IBAN IBAN1 ACCOUNT9".split())
 def test_hostile_texts_take_linear_time(unit):
     assert find_spans(unit * 100_000) == []
 
