@@ -106,7 +106,8 @@ def _smoothed(ratios: dict[TagPath, float], boxes: dict[TagPath, TagPath]) -> di
 def _outside_frame(paths: list[TagPath]) -> list[TagPath]:
     """The visible paths that aren't declared to be part of the frame.
 
-    A wrapper of the article is none, whatever its name, and an article's header is its own.
+    A wrapper of the article is none, whatever its name, and an article's header is its own. Nor is
+    a form that some sites put around the whole page, frame and all.
     """
     in_article = _inherited(paths, _is_article)
     n_chars = _summed(paths, lambda path: path.n_chars - path.n_link_chars)
@@ -114,9 +115,12 @@ def _outside_frame(paths: list[TagPath]) -> list[TagPath]:
     n_articles = _summed(
         paths, lambda path: path.tag == "main" or (path.tag == "h1" and in_article[path])
     )
+    n_frames = _summed(paths, _is_declared_frame)
 
     def is_frame(path: TagPath) -> bool:
-        if n_articles[path] or not (path.tag in _FRAME_TAGS or path.names & _FRAME_NAMES):
+        if n_articles[path] or not _is_declared_frame(path):
+            return False
+        if path.tag == "form" and n_frames[path] > 2 and n_chars[path] == n_chars[paths[0]]:
             return False
         if path.tag in _FRAME_TAGS and path.tag != "form":
             return True
@@ -127,6 +131,10 @@ def _outside_frame(paths: list[TagPath]) -> list[TagPath]:
     return [path for path in paths if path.is_seen and not in_frame[path]]
 
 
+def _is_declared_frame(path: TagPath) -> bool:
+    return path.tag in _FRAME_TAGS or not path.names.isdisjoint(_FRAME_NAMES)
+
+
 def _is_article(path: TagPath) -> bool:
     return path.tag in ("article", "main")
 

@@ -35,6 +35,9 @@ _CLOSES = {
     "tr": {"td", "th", "tr"},
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names that tell an element's state, as in `has-sidebar`, or a post's subject, as in `tag-social`.
+_STATE = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*|(?<!\S)\S*-(?:open|closed)(?!\S)")
+_SUBJECT = re.compile(r"(?<!\S)(?:category|tag)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; eight already make a reference invalid.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -79,6 +82,14 @@ def read_page(html: str, unseen_names: frozenset[str]) -> tuple[list[TagPath], l
     return list(reader.paths.values()), reader.blocks
 
 
+def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words in class, id and role that say what the element itself is."""
+    naming = _STATE.sub("", " ".join([attributes.get(key, "") for key in ("class", "id", "role")]))
+    if tag == "article" or "post" in naming.split():
+        naming = _SUBJECT.sub("", naming)
+    return frozenset(map(str.lower, _NAME_WORD.findall(naming)))
+
+
 class _PageReader(HTMLParser):
     def __init__(self, unseen_names: frozenset[str]):
         super().__init__()
@@ -103,8 +114,7 @@ class _PageReader(HTMLParser):
             return
 
         attributes, outer = {name: value or "" for name, value in attrs}, self._open[-1]
-        naming = " ".join([attributes.get(name, "") for name in ("class", "id", "role")])
-        names = frozenset(map(str.lower, _NAME_WORD.findall(naming)))
+        names = _names(tag, attributes) if attributes else frozenset()
         is_seen = not (
             tag in _UNSEEN_TAGS
             or "hidden" in attributes

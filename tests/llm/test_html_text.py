@@ -41,6 +41,27 @@ def test_the_article_is_found_in_any_layout(page):
     assert extract_main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    ("tag", "names"),
+    [
+        ("div", "content has-sidebar"),
+        ("div", "layout--no-sidebar"),
+        ("div", "post comments-open tag-cookies"),
+        ("article", "category-social tag-ads"),
+    ],
+)
+def test_states_and_subjects_do_not_make_an_article_part_of_the_frame(tag, names):
+    page = f"""<nav>{LINKS}</nav><{tag} class="{names}"><h2>Title</h2>{BODY}</{tag}>
+    <div class="category-sidebar no-print"><p>{OTHER}</p></div>"""
+    assert extract_main_text(page) == ARTICLE
+
+
+def test_only_a_form_around_the_whole_page_is_read():
+    page = f"<form><nav>{LINKS}</nav><div class=b><h2>Title</h2>{BODY}</div><footer>{OTHER}"
+    assert extract_main_text(page) == ARTICLE
+    assert extract_main_text(f"<nav>{LINKS}</nav><form><h2>Join</h2><p>{OTHER}</form>") == ""
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
