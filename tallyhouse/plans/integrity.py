@@ -18,6 +18,7 @@ from tallyhouse.operators.marks import (
 )
 from tallyhouse.operators.papers import papers_of
 from tallyhouse.operators.runs import equal_runs
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.store import open_tables
 from tallyhouse.sources.tables import Source
 
@@ -156,21 +157,23 @@ def audit_sample(spark: SparkSession, source: Source, seed: int = 42, size: int
     """Draw `size` ballots per closed contest, in a way that any observer can repeat.
 
     A ballot's ticket is the SHA-256 of 'seed:contest:ballot', and the smallest tickets are drawn.
-    Spark keeps only that many per contest in each task before it shuffles.
+    No task sorts a whole contest: Spark keeps only that many in each task before it shuffles, and
+    a sample too large for that is first drawn from as many lots as there are shuffle partitions.
     """
+
+    def smallest(rows: DataFrame, group: str) -> DataFrame:
+        draw_no = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY ticket)")
+        return rows.withColumn("draw_no", draw_no).where(f"draw_no <= {size:d}")
+
     data = open_tables(spark, source)
-    return (
+    tickets = (
         counted_marks(data, closed_contests(data))
         .select("ballot_id", "oie_id")
         .distinct()
         .join(headers(data), "ballot_id")
         .selectExpr("*", f"sha2('{seed:d}:' || oie_id || ':' || ballot_id, 256) AS ticket")
-        .selectExpr(
-            "oie_id",
-            "row_number() OVER (PARTITION BY oie_id ORDER BY ticket) AS draw_no",
-            "ballot_id",
-            "precinctinfo",
-            "ticket",
-        )
-        .where(f"draw_no <= {size:d}")
     )
+    if size > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        tickets = smallest(tickets, f"oie_id, pmod(hash(ticket), {shuffle_partitions(spark)})")
+    drawn = smallest(tickets, "oie_id")
+    return drawn.select("oie_id", "draw_no", "ballot_id", "precinctinfo", "ticket")

@@ -10,6 +10,7 @@ from tallyhouse.operators.contests import closed_contests
 from tallyhouse.operators.intake import narrowing_to
 from tallyhouse.operators.runoff import contest_profile, profile_of_one_contest
 from tallyhouse.plans import integrity, preferences, setup, tally, turnout
+from tests.support.compare import assert_same_rows, defined
 from tests.support.elections import election_of
 
 
@@ -61,6 +62,14 @@ def test_the_audit_sample_is_cut_down_before_it_is_shuffled(spark, small_sample,
     assert "row_number(), 50, Partial" in plan_of(integrity.audit_sample(spark, small_sample))
 
 
+def test_a_sample_too_large_for_that_is_drawn_in_lots(spark, small_sample, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", 10)
+    drawn = integrity.audit_sample(session, small_sample)
+    assert "pmod(hash(ticket" in plan_of(drawn)
+    assert_same_rows(drawn, defined(small_sample, "audit_sample"))
+
+
 @pytest.mark.parametrize(
     "query",
     [
