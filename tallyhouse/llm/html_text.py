@@ -26,6 +26,8 @@ _FRAME_NAMES = _ADVERT_NAMES | frozenset(
     "newsletter notice popup related replies reply share side sidebar social subscribe "
     "widget".split()
 )
+# Words that name a part of a sidebar, and not the whole column.
+_PART_NAMES = frozenset("block box heading inner item module section title widget".split())
 # The share of the best score that a path needs.
 _THRESHOLD = 0.5
 # What is left of a score outside the declared article, and per level away from the headline.
@@ -107,7 +109,7 @@ def _outside_frame(paths: list[TagPath]) -> list[TagPath]:
     """The visible paths that aren't declared to be part of the frame.
 
     A wrapper of the article is none, whatever its name, and an article's header is its own. Nor is
-    a form that some sites put around the whole page, frame and all.
+    a form that some sites put around the whole page, frame and all, or a row of columns.
     """
     in_article = _inherited(paths, _is_article)
     n_chars = _summed(paths, lambda path: path.n_chars - path.n_link_chars)
@@ -116,9 +118,10 @@ def _outside_frame(paths: list[TagPath]) -> list[TagPath]:
         paths, lambda path: path.tag == "main" or (path.tag == "h1" and in_article[path])
     )
     n_frames = _summed(paths, _is_declared_frame)
+    rows = {path.parent for path in paths[1:] if _is_side_column(path)}
 
     def is_frame(path: TagPath) -> bool:
-        if n_articles[path] or not _is_declared_frame(path):
+        if n_articles[path] or path in rows or not _is_declared_frame(path):
             return False
         if path.tag == "form" and n_frames[path] > 2 and n_chars[path] == n_chars[paths[0]]:
             return False
@@ -135,6 +138,18 @@ def _is_declared_frame(path: TagPath) -> bool:
     return path.tag in _FRAME_TAGS or not path.names.isdisjoint(_FRAME_NAMES)
 
 
+def _is_side_column(path: TagPath) -> bool:
+    """Whether this is the sidebar that its parent means by a name like `content-sidebar-wrap`."""
+    row = path.parent
+    return (
+        (path.tag == "aside" or (path.tag in LAYOUT_TAGS and "sidebar" in path.names))
+        and path.names.isdisjoint(_PART_NAMES)
+        and row.tag not in _FRAME_TAGS
+        and row.names & _FRAME_NAMES == {"sidebar"}
+        and not row.names.isdisjoint({"content", "main"})
+    )
+
+
 def _is_article(path: TagPath) -> bool:
     return path.tag in ("article", "main")
 

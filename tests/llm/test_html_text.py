@@ -56,6 +56,26 @@ def test_states_and_subjects_do_not_make_an_article_part_of_the_frame(tag, names
     assert extract_main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize("names", ["content-sidebar-wrap", "sidebar-content", "mainAndSidebar"])
+def test_a_wrapper_that_is_named_for_both_its_columns_is_read(names):
+    page = f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><div class="{names}">
+    <div class=b><h2>Title</h2>{BODY}</div><div class=sidebar><p>{OTHER * 9}</p></div></div>"""
+    assert extract_main_text(page) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "frame",
+    [
+        f"<div class=sidebar-content><p>{OTHER * 9}</p></div>",
+        f"<div class=sidebar-content><div class=sidebar-title>Us</div><p>{OTHER * 9}</p></div>",
+        f"<div class=comment-content><p>{OTHER * 9}</p><div class=comment>Reply</div></div>",
+    ],
+    ids=["bare", "titled", "comment"],
+)
+def test_the_content_of_a_sidebar_or_comment_is_no_article(frame):
+    assert extract_main_text(f"<div class=b><h2>Title</h2>{BODY}</div>{frame}") == ARTICLE
+
+
 def test_only_a_form_around_the_whole_page_is_read():
     page = f"<form><nav>{LINKS}</nav><div class=b><h2>Title</h2>{BODY}</div><footer>{OTHER}"
     assert extract_main_text(page) == ARTICLE
