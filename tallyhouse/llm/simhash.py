@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.frames import bytes_of, document_key, row_function, spare_name
 from tallyhouse.llm.pivots import close_links
-from tallyhouse.operators.frames import materialize
+from tallyhouse.operators.frames import broadcast_if_few, materialize
 
 _SEED = 42
 _HASHES_AT_ONCE = 1 << 15
@@ -49,13 +49,25 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     """One unchanged row of each group of `near_duplicate_groups`: that with the smallest doc_id.
 
     A null id counts as the largest, equal ids go by a hash of the text, and of rows that are equal
-    in both, any one stays.
+    in both, any one stays. All is decided on the keys, so the texts only pass through one join,
+    which shuffles them if the keys to drop are counted to be too many for a broadcast.
     """
-    name = spare_name(docs, "key")
-    members = _members(_fingerprints(docs, shingle_words), max_bits)
-    leaders = members.groupBy("root").agg(F.min("first")["key"].alias(name))
-    distinct = docs.withColumn(name, document_key()).dropDuplicates([name])
-    return distinct.join(leaders, name, "left_semi").drop(name)
+    name, prints = spare_name(docs, "key"), _fingerprints(docs, shingle_words)
+    leaders = _members(prints, max_bits).groupBy("root").agg(F.min("first")["key"].alias("key"))
+    surplus = materialize(
+        prints.groupBy("key")
+        .count()
+        .join(leaders, "key", "left")
+        .where("root IS NULL OR count > 1")
+        .selectExpr(f"key AS {name}", "root IS NOT NULL AS leads")
+    )
+    is_listed = document_key() == F.col(name)
+    kept = docs.join(broadcast_if_few(surplus.select(name)), is_listed, "left_anti")
+    repeated_leaders = surplus.where("leads").select(name)
+    if repeated_leaders.isEmpty():
+        return kept
+    repeats = docs.join(broadcast_if_few(repeated_leaders), is_listed, "left_semi")
+    return kept.union(repeats.withColumn(name, document_key()).dropDuplicates([name]).drop(name))
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyhouse.llm import pivots
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.queries import near_duplicates
 from tallyhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tallyhouse.operators import frames
 from tests.llm.support import documents, odd_rows, prose, words
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -84,7 +85,17 @@ def test_groups_of_documents(spark, tmp_path):
     assert_same_rows(near_duplicates(spark, str(tmp_path)), expected)
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    if request.param == "shuffled":
+        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+        spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_one_row_of_each_group_stays(spark, either_join):
     text, other, third = (prose(2000, seed) for seed in range(3))
     staying = [(2, f"{text} more"), (2, other), (4, ""), (None, third)]
     going = [(3, text), (None, text), (2, other), (5, None), (None, third)]
