@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyhouse.operators.numbering import sort_in_ranges
-from tallyhouse.session import new_folder
+from tallyhouse.session import new_folder, shuffle_partitions
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_GROUP_BYTES = 32 << 20
@@ -44,6 +44,22 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def salt_of(rows: DataFrame, column: str) -> Column:
+    """Deals rows that differ in `column` into as many lots as a shuffle has tasks."""
+    return F.pmod(F.xxhash64(column), shuffle_partitions(rows.sparkSession))
+
+
+def join_crowded(rows: DataFrame, values: DataFrame, key: str, differing_in: str) -> DataFrame:
+    """Left join `values`, one row per `key`, to materialized rows of which many may share a key.
+
+    The rows are salted, and a value is copied only to the salts that its key really has.
+    """
+    salt = spare_name(rows.join(values, key), "salt")
+    salted = rows.withColumn(salt, salt_of(rows, differing_in))
+    served = salted.select(key, salt).distinct().join(values, key)
+    return salted.join(served, [key, salt], "left").drop(salt)
+
+
 def row_function(function: Callable, returns: str) -> Callable[..., Column]:
     """Make a column function of a Python function. Rows travel in Arrow batches."""
     result_type = DataType.fromDDL(returns)

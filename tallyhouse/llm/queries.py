@@ -14,9 +14,13 @@ from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.pii import BASE_KINDS, personal_spans
 from tallyhouse.llm.quality import MIN_SCORE, fit_quality_model, is_held_out, quality_of
 from tallyhouse.llm.repeats import remove_repeats
+from tallyhouse.llm.resampling import fit_gains, importance_ranks
 from tallyhouse.llm.simhash import near_duplicate_groups
+from tallyhouse.llm.spelling import group_variants, word_occurrences
 from tallyhouse.llm.token_shards import read_token_shards, write_token_shards
 from tallyhouse.llm.url_filter import index_rules, judge_url
+from tallyhouse.llm.warc import read_warc, resolve_revisits, write_warc
+from tallyhouse.operators.frames import materialize
 from tallyhouse.session import new_folder
 
 # The standing crawl rules, as host, path and verdict.
@@ -30,6 +34,8 @@ URL_RULES = (
 # The ids that end a document in token shards and in packed sequences.
 SHARD_END_ID = 2
 PACKING_END_ID = 0
+# Shorter words are near to too many unrelated ones to be grouped.
+MIN_VARIANT_LENGTH = 5
 
 
 def corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -120,3 +126,40 @@ def summarize_pieces(pieces: DataFrame, *more_columns: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more_columns
     )
+
+
+def archived_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write all pages to a WARC archive, and list what its bundles hold for each.
+
+    Size and SHA-1 are those of the payload that was read back, for a revisit from its response.
+    `refers_to` is the page_id of that response.
+    """
+    target = target or new_folder(spark, "warc")
+    write_warc(corpus_table(spark, source, "pages"), target)
+    records = read_warc(spark, target).selectExpr(
+        "record_id",
+        "refers_to",
+        "record_type",
+        "page_id",
+        "struct(page_id, length(payload) AS n_bytes, sha1(payload) AS digest) AS response",
+    )
+    return resolve_revisits(materialize(records), "response").selectExpr(
+        "page_id",
+        "bigint(response.n_bytes) AS payload_bytes",
+        "response.digest AS payload_digest",
+        "record_type",
+        "if(record_type = 'revisit', response.page_id, NULL) AS refers_to",
+    )
+
+
+def resampled_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and rank the quarter that is drawn."""
+    docs, items = (corpus_table(spark, source, name) for name in ("documents", "benchmark"))
+    ranks = importance_ranks(docs, fit_gains(docs, items))
+    return ranks.select("key.doc_id", "n_features", "weight", "score", "rank")
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Lead each word of the documents to the more frequent spellings that are one edit away."""
+    words = word_occurrences(corpus_table(spark, source, "documents"), MIN_VARIANT_LENGTH)
+    return group_variants(words, MIN_VARIANT_LENGTH)
