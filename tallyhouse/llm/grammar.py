@@ -10,20 +10,18 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.arrays import MIXER, bounds_of, run_bounds, sort_by_key
+from tallyhouse.llm.arrays import MIXER, bounds_of, ranges, run_bounds, sort_by_key
 
 _MAGIC = b"RPG1"
 # The magic, and the numbers of terminals, of rules and of symbols in the sequence.
 _HEADER = "<4sIII"
-# After a round that shortens the sequence by no more than this, another isn't worth its time.
-_NEGLIGIBLE_SHARE = 0.02
 
 
 class Grammar(NamedTuple):
     """Symbols below `n_terminals` are ids. Symbol `n_terminals + r` stands for `rules[r]`.
 
     As bytes: the header, the expansion lengths as 32-bit numbers, the rules and the sequence.
-    All is little-endian, and symbols take 16 bits, or 32 if there are 65,536 terminals or more.
+    All is little-endian, and symbols take 16 bits, or 32 if there are 65,536 or more of them.
     """
 
     n_terminals: int
@@ -33,7 +31,8 @@ class Grammar(NamedTuple):
 
     def to_bytes(self) -> bytes:
         header = struct.pack(_HEADER, _MAGIC, self.n_terminals, len(self.rules), len(self.sequence))
-        symbols = np.append(self.rules, self.sequence).astype(symbol_type(self.n_terminals))
+        kind = symbol_type(self.n_terminals + len(self.rules))
+        symbols = np.append(self.rules, self.sequence).astype(kind)
         return header + self.lengths.astype("<u4").tobytes() + symbols.tobytes()
 
     @classmethod
@@ -44,7 +43,7 @@ class Grammar(NamedTuple):
         body = memoryview(data)[struct.calcsize(_HEADER) :]
         lengths = np.frombuffer(body, "<u4", n_rules)
         n_symbols += 2 * n_rules
-        symbols = np.frombuffer(body, symbol_type(n_terminals), n_symbols, lengths.nbytes)
+        symbols = np.frombuffer(body, symbol_type(n_terminals + n_rules), n_symbols, lengths.nbytes)
         rules, sequence = np.split(symbols, [2 * n_rules])
         return cls(n_terminals, rules.reshape(-1, 2), lengths, sequence)
 
@@ -70,54 +69,72 @@ class Grammar(NamedTuple):
         return ids[start - bounds[first] : stop - bounds[first]]
 
 
-def symbol_type(n_terminals: int) -> np.dtype:
-    return np.dtype("<u2" if n_terminals < 2**16 else "<u4")
+def symbol_type(n_symbols: int) -> np.dtype:
+    return np.dtype("<u2" if n_symbols < 2**16 else "<u4")
 
 
 def re_pair(ids: np.ndarray, n_terminals: int, min_count: int = 4) -> Grammar:
-    """Replace frequent pairs by new symbols, until hardly any is left or symbols would get wider.
+    """Replace frequent pairs by new symbols, until no pair occurs `min_count` times any more.
 
     A round replaces every pair that is more frequent than the two pairs which overlap it, so
     that few rounds are needed. A rule takes as much room as four symbols, hence the default.
+
+    Where a pair is too rare, no later pair can be frequent either. So a round looks only at the
+    pairs that are still *live*, given by the places `lefts` and `rights` of their two symbols.
     """
-    sequence = ids.astype(np.uint32)
+    sequence, stays = ids.astype(np.int64), np.ones(len(ids), bool)
     length_of = np.ones(n_terminals, np.uint32)
-    rules = [np.zeros((0, 2), np.uint32)]
-    max_symbols = np.iinfo(symbol_type(n_terminals)).max + 1
-    while len(sequence) >= 2 * min_count:
-        places = _winning_places(sequence, min_count)
-        pairs = sequence.take(places) * np.int64(len(length_of)) + sequence[1:].take(places)
-        pairs, places = sort_by_key(pairs, places)
-        uses = np.diff(run_bounds(pairs))
-        is_rule = uses >= min_count
-        is_rule &= np.cumsum(is_rule) <= max_symbols - len(length_of)
-        places, uses = places[np.repeat(is_rule, uses)], uses[is_rule]
-
-        examples = places.take(bounds_of(uses)[:-1])
-        left, right = sequence.take(examples), sequence.take(examples + 1)
+    rules = [np.zeros((0, 2), np.int64)]
+    lefts = np.arange(max(len(ids) - 1, 0))
+    rights = lefts + 1
+    while len(lefts):
+        pairs = sequence.take(lefts) * len(length_of) + sequence.take(rights)
+        overlaps_next = np.append(rights[:-1] == lefts[1:], False)
+        is_live, winners, uses = _winning_pairs(pairs, overlaps_next[:-1], min_count)
+
+        examples = winners.take(bounds_of(uses)[:-1])
+        left, right = sequence[lefts[examples]], sequence[rights[examples]]
         rules.append(np.column_stack([left, right]))
-        sequence[places] = np.repeat(len(length_of) + np.arange(len(uses), dtype=np.uint32), uses)
+        sequence[lefts[winners]] = np.repeat(len(length_of) + np.arange(len(uses)), uses)
         length_of = np.append(length_of, length_of[left] + length_of[right])
-        stays = np.ones(len(sequence), bool)
-        stays[1:][places] = False
-        sequence = sequence.compress(stays)
-        if len(places) <= _NEGLIGIBLE_SHARE * len(sequence):
-            break
-    return Grammar(n_terminals, np.concatenate(rules), length_of[n_terminals:], sequence)
+        stays[rights[winners]] = is_live[winners] = False
+        followed = winners[overlaps_next[winners]]
+        lefts[followed + 1] = lefts[followed]
+        lefts, rights = lefts.compress(is_live), rights.compress(is_live)
+    return Grammar(n_terminals, np.concatenate(rules), length_of[n_terminals:], sequence[stays])
 
 
-def _winning_places(sequence: np.ndarray, min_count: int) -> np.ndarray:
-    """Where a frequent pair outranks both neighbours: by count, by hash, and in a run by turns.
+def _winning_pairs(
+    pairs: np.ndarray, overlaps_next: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which pairs are frequent; those to replace, rule by rule; and how many each rule has.
 
-    Pairs are counted by their hash. A collision can only change which of two pairs goes first.
+    No two different pairs rank alike, so the most frequent one always makes a rule.
     """
-    mixer = np.uint32(MIXER >> np.uint64(32))
-    hashes = (sequence[:-1] * mixer ^ sequence[1:]) * mixer >> 32 - len(sequence).bit_length()
-    cells = hashes.astype(np.intp)
-    counts = np.zeros(1 << len(sequence).bit_length(), np.uint32)
-    np.add.at(counts, cells, np.uint32(1))
-    priority = np.full(len(sequence) + 1, (min_count << 9) - 1, np.uint32)
-    ranks = np.minimum(counts.take(cells), 2**23 - 1) << 9 | hashes & 0x1FE
-    ranks[::2] |= 1
-    np.maximum(priority[1:-1], ranks, out=priority[1:-1])
-    return np.flatnonzero(ranks > np.maximum(priority[:-2], priority[2:]))
+    # In a run of one symbol, only every other pair can be replaced.
+    in_run = np.flatnonzero(overlaps_next & (pairs[1:] == pairs[:-1])) + 1
+    is_usable = np.ones(len(pairs), bool)
+    is_usable[in_run] = ranges(0, np.diff(run_bounds(in_run - np.arange(len(in_run))))) % 2
+
+    in_order, places = sort_by_key(pairs, np.arange(len(pairs)))
+    bounds = run_bounds(in_order)
+    kinds = np.flatnonzero(np.diff(bounds) >= min_count)
+    sizes = bounds[kinds + 1] - bounds[kinds]
+    places = places.take(ranges(bounds[kinds], sizes))
+
+    def per_kind(flags: np.ndarray) -> np.ndarray:
+        return np.diff(bounds_of(flags)[bounds_of(sizes)])
+
+    counts = per_kind(is_usable[places])
+    ranks = np.zeros(len(pairs), np.int64)
+    shuffled = (kinds.view(np.uint64) * MIXER).astype(np.uint32)
+    ranks[places] = np.repeat((counts << 32 | shuffled) * (counts >= min_count), sizes)
+    is_frequent = ranks > 0
+    ranks *= is_usable
+    wins = ranks > 0
+    wins[:-1] &= ~overlaps_next | (ranks[:-1] > ranks[1:])
+    wins[1:] &= ~overlaps_next | (ranks[1:] > ranks[:-1])
+    wins = wins.take(places)
+    uses = per_kind(wins)
+    is_rule = uses >= min_count
+    return is_frequent, places[wins & np.repeat(is_rule, sizes)], uses[is_rule]

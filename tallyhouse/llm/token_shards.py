@@ -37,6 +37,7 @@ def write_token_shards(
     A shard holds whole documents up to `shard_tokens` ids, or one longer document. A null or
     empty text is just the end id. Null ids come first, equal ids are ordered by a hash of the
     text, and repeated rows are all written. No documents give a readable folder without shards.
+    Other columns play no part, whatever their names.
     """
     spark = docs.sparkSession
     encoder = Encoder(spark, tokenizer)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 
@@ -12,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import queries
 from tallyhouse.llm.arrays import sort_by_key
 from tallyhouse.llm.grammar import Grammar, re_pair
 from tallyhouse.llm.hilbert import hilbert_keys
@@ -73,6 +75,35 @@ def test_the_most_frequent_pair_is_replaced_and_repeats_shrink():
         Grammar.from_bytes(bytes(16))
 
 
+@pytest.mark.parametrize(("n_ids", "n_terminals"), [(2, 2), (30, 30), (30, 2**16 - 5)])
+def test_no_frequent_pair_is_left_however_many_rules_that_takes(n_ids, n_terminals):
+    rng = random.Random(n_ids)
+    phrases = [rng.choices(range(n_ids), k=rng.randint(1, 9)) for _ in range(200)]
+    ids = [*range(n_ids), *[0] * 77, *sum(rng.choices(phrases, k=3000), [])]
+    grammar = Grammar.from_bytes(re_pair(np.array(ids), n_terminals).to_bytes())
+    left = "".join(map(chr, grammar.sequence))
+    assert max(left.count(left[i : i + 2]) for i in range(len(left) - 1)) == 3
+    assert grammar.expand().tolist() == ids and len(grammar.rules) > 100
+
+
+def test_the_listings_of_shards_and_pieces_have_the_checksums_of_their_ids(spark, tmp_path):
+    rows = [(n, prose(n * 40, n)) for n in range(20)] + [(20, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def checksum(ids):
+        return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+    whole = sorted(encoded(rows, 2))
+    starts = accumulate((len(ids) for _, ids in whole), initial=0)
+    expected = [(n, start, len(ids), checksum(ids)) for (n, ids), start in zip(whole, starts)]
+    assert_same_rows(queries.token_shard_index(spark, str(tmp_path)), expected)
+    ids_of = dict(list(encoded(rows, 0)))
+    pieces = queries.packed_pieces(spark, str(tmp_path)).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids_of.values()))
+    for piece in pieces:
+        assert piece.ids_crc32 == checksum(ids_of[piece.doc_id][piece.start :][: piece.length])
+
+
 def test_keys_too_wide_to_pack_are_sorted_too():
     keys, places = sort_by_key(np.array([2**62, 1, 2**62, 0]), np.array([3, 5, 7, 9]))
     assert (keys.tolist(), places.tolist()) == ([0, 1, 2**62, 2**62], [9, 5, 3, 7])
