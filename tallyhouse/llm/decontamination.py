@@ -3,26 +3,42 @@
 The containment of an item in a document is the share of its distinct word shingles that the
 document has. Unlike Jaccard similarity, it doesn't fade as the document grows.
 
-1. Items are partitioned by size, in powers of two. Each gets a bottom-k MinHash signature, where
-   k is a little more than the shingles that the largest items of its partition may miss.
-2. A partition's cutoff is the largest value in its signatures. A document's MinHash sketch holds
+1. Items are partitioned by size, in powers of two. An item of fewer words than a shingle is one
+   narrower shingle, and each such width is a partition of its own.
+2. Each item gets a bottom-k MinHash signature, where k is a little more than the shingles that the
+   largest items of its partition may miss. Values that other items have too come last, and are
+   taken only if they must be. So a phrase that many items share leads to none of them.
+3. A partition's cutoff is the largest value in its signatures. A document's MinHash sketch holds
    its values up to the cutoff of the partitions that it is large enough for.
-3. A pair is a candidate if the sketch lacks no more signature values than the item may miss
-   shingles. So no contained item is lost, and a phrase that many documents share isn't enough.
-4. Candidates are verified on the shingles themselves.
+4. A pair is a candidate if the sketch lacks no more signature values than the item may miss
+   shingles. So no contained item is lost.
+5. The candidates, and no other pairs, are verified on the shingles themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.values import let
 from tallyhouse.llm.frames import document_key, spare_name, text_of
+from tallyhouse.operators import frames
 from tallyhouse.operators.frames import broadcast_if_few, lookup, materialize
 
 # How many of an item's signature values a document must have at least, if the item has so many.
 _MIN_MATCHES = 2
-_WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
+_SIEVE_WORDS = 1 << 20
+_HASHED, _JOINED = "xxhash64({})", "concat_ws(' ', {})"
+
+# Scripts without spaces: Thai and Lao, Myanmar, Khmer, and Chinese and Japanese characters.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+    r"\x{3000}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORDS = f"regexp_extract_all(lower(text), r'[a-z[{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]', 0)"
 
 
 def find_benchmark_items(
@@ -31,30 +47,28 @@ def find_benchmark_items(
     """Each document and item (item_id, text) with a containment of `threshold` or more.
 
     Returns key (the `document_key`, with doc_id in it), item_id and containment; repeated rows
-    on either side give one pair. Words are runs of letters and digits, in lower case. A text with
-    too few words is one shingle, so such an item is only found in a document of just its words.
-    Null texts and texts without words match nothing.
+    on either side give one pair. Words are runs of letters and digits, in lower case; in scripts
+    without spaces, each character is a word. An item of fewer than `shingle_words` is found wherever
+    all its words stand in a row.
+
+    Null texts and texts without words match nothing, nor does anything if a table is empty. Other
+    columns play no part, whatever their names. A very long text is searched whole, for which a task
+    holds all its words and their hashes.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be over 0 and at most 1.")
-    items = materialize(_signed_items(items, threshold, shingle_words))
-    texts = docs.select(document_key().alias("key"), text_of().alias("text"))
-    candidates = materialize(_candidates(texts, items, shingle_words))
-
-    suspects = texts.join(broadcast_if_few(candidates.select("key")), "key", "left_semi")
-    item_shingles = items.selectExpr("item", "explode(shingles) AS shingle")
-    shared = (
-        suspects.dropDuplicates(["key"])
-        .selectExpr("key", f"explode({_shingles(shingle_words)}) AS shingle")
-        .join(broadcast_if_few(item_shingles, "1 + octet_length(shingle) DIV 32"), "shingle")
-        .groupBy("key", "item")
-        .agg(F.count("*").alias("n_shared"))
-    )
-    return (
-        shared.join(candidates, ["key", "item"])
-        .where("n_shared >= n_needed")
-        .selectExpr("key", "item_id", "n_shared / n_shingles AS containment")
+    items = materialize(_sized_items(items, threshold, shingle_words))
+    signatures = materialize(_signatures(items, threshold))
+    partitions = (
+        signatures.groupBy("width", "size_class")
+        .agg(F.min("n_needed").alias("min_size"), F.max(F.array_max("signature")).alias("cutoff"))
+        .collect()
     )
+    widths = sorted({shingle_words, *(partition.width for partition in partitions)})
+    texts = docs.select(document_key().alias("key"), text_of().alias("text"))
+    sketches = texts.selectExpr("key", f"explode({_sketch(partitions, widths)}) AS hash")
+    candidates = materialize(_matches(sketches, signatures).where("matches >= matches_needed"))
+    return _verified(candidates.select("key", "item"), texts, items, widths)
 
 
 def contamination_report(
@@ -84,65 +98,105 @@ def drop_contaminated(
     return docs.join(keys, document_key() == F.col(name), "left_anti")
 
 
-def _signed_items(items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    largest = "shiftleft(1L, size_class)"
-    signature_length = f"int({largest} - ceil({threshold}BD * {largest}) + {_MIN_MATCHES})"
-    hashes = f"sort_array(array_distinct({_per_shingle('xxhash64({})', shingle_words)}))"
+def _sized_items(items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    def of_own_width(function: str) -> str:
+        return f"array_distinct({_per_shingle(function, shingle_words, at_least=1)})"
+
     return (
         items.select("item_id", text_of().alias("text"))
         .distinct()
-        .selectExpr("*", f"{_shingles(shingle_words)} AS shingles")
-        .where("size(shingles) > 0")
+        .selectExpr("item_id", f"explode(array({_WORDS})) AS words")
+        .where("size(words) > 0")
         .selectExpr(
             "monotonically_increasing_id() AS item",
             "item_id",
-            "shingles",
+            f"least(size(words), {shingle_words:d}) AS width",
+            f"{of_own_width(_JOINED)} AS shingles",
+            f"{of_own_width(_HASHED)} AS hashes",
             "size(shingles) AS n_shingles",
             f"int(ceil({threshold}BD * n_shingles)) AS n_needed",
             "int(ceil(log2(n_shingles))) AS size_class",
-            f"slice({hashes}, 1, {signature_length}) AS signature",
-            "size(signature) - (n_shingles - n_needed) AS matches_needed",
         )
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The pairs whose MinHash values allow containment. One row per size class is collected."""
-    partitions = items.groupBy("size_class").agg(
-        F.min("n_needed").alias("min_size"), F.max(F.array_max("signature")).alias("cutoff")
-    )
-    probes = [
-        f"(hash <= {row.cutoff}L AND size(hashes) >= {row.min_size})"
-        for row in sorted(partitions.collect(), key=lambda row: -row.cutoff)
-    ]
-    sketch = _let(
-        "hashes",
-        _per_shingle("xxhash64({})", shingle_words),
-        f"array_distinct(filter(hashes, hash -> {' OR '.join(probes) or 'false'}))",
-    )
-    signatures = items.selectExpr("item", "explode(signature) AS hash")
-    sizes = items.select("item", "item_id", "n_shingles", "n_needed", "matches_needed")
+def _signatures(items: DataFrame, threshold: float) -> DataFrame:
+    """Any one value more than an item may miss is enough for a signature that loses no match."""
+    sizes = ["item", "width", "size_class", "n_needed", "may_miss"]
+    values = items.selectExpr("*", "n_shingles - n_needed AS may_miss", "explode(hashes) AS hash")
+    shared = values.groupBy("hash").agg(F.count("*").alias("n_items")).where("n_items > 1")
+    largest = "shiftleft(1L, size_class)"
+    usual_length = f"{largest} - ceil({threshold}BD * {largest}) + {_MIN_MATCHES}"
+    is_taken = f"i <= may_miss OR (i < {usual_length} AND value.n_items IS NULL)"
     return (
-        texts.selectExpr("key", f"explode({sketch}) AS hash")
-        .join(broadcast_if_few(signatures), "hash")
-        .groupBy("key", "item")
-        .agg(F.count("*").alias("matches"))
-        .join(broadcast_if_few(sizes), "item")
-        .where("matches >= matches_needed")
+        values.join(lookup(shared), "hash", "left")
+        .groupBy(sizes)
+        .agg(F.expr("sort_array(collect_list(struct(n_items, hash))) AS rarest_first"))
+        .selectExpr(*sizes, f"filter(rarest_first, (value, i) -> {is_taken}).hash AS signature")
+    )
+
+
+def _sketch(partitions: Sequence[Row], widths: Sequence[int]) -> str:
+    def of_width(width: int) -> str:
+        probes = [
+            f"(hash <= {partition.cutoff}L AND size(hashes) >= {partition.min_size})"
+            for partition in sorted(partitions, key=lambda partition: -partition.cutoff)
+            if partition.width == width
+        ]
+        kept = f"filter(hashes, hash -> {' OR '.join(probes) or 'false'})"
+        return let("hashes", _per_shingle(_HASHED, width), kept)
+
+    return let("words", _WORDS, f"array_distinct(concat({', '.join(map(of_width, widths))}))")
+
+
+def _matches(sketches: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Each document and item that share signature values: their `matches`, and `matches_needed`."""
+    values = signatures.selectExpr(
+        "item", "size(signature) - may_miss AS matches_needed", "explode(signature) AS hash"
     )
+    if values.count() <= frames.MAX_BROADCAST_ROWS:
+        found = sketches.join(F.broadcast(values), "hash")
+    else:
+        found = _sieved(sketches, values).join(values, "hash")
+    return found.groupBy("key", "item", "matches_needed").agg(F.count("*").alias("matches"))
 
 
-def _shingles(shingle_words: int) -> str:
-    return f"""array_distinct({_per_shingle("concat_ws(' ', {})", shingle_words)})"""
+def _sieved(sketches: DataFrame, values: DataFrame) -> DataFrame:
+    """Drop in the scan most hashes that no item has, by a Bloom filter of a fixed size."""
+    word = F.expr(f"hash & {_SIEVE_WORDS - 1}")
+    bits = " | ".join(f"shiftleft(1L, int(hash >> {shift} & 63))" for shift in (24, 30, 36))
+    sieve = values.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bits}) AS bits"))
+    passing = sketches.withColumn("word", word).join(F.broadcast(sieve), "word")
+    return passing.where(f"(({bits}) & ~bits) = 0").select(sketches.columns)
 
 
-def _per_shingle(function: str, shingle_words: int) -> str:
-    """An array with the function of each shingle's words. It must skip nulls past the end."""
-    words = ", ".join(f"get(words, i + {offset})" for offset in range(shingle_words))
-    firsts = f"slice(words, 1, greatest(size(words) - {shingle_words - 1}, 1))"
-    return _let("words", _WORDS, f"transform({firsts}, (word, i) -> {function.format(words)})")
+def _verified(
+    candidates: DataFrame, texts: DataFrame, items: DataFrame, widths: Sequence[int]
+) -> DataFrame:
+    pair = ["key", "item", "item_id", "n_shingles", "n_needed"]
+    suspected = items.join(candidates.select("item").distinct(), "item", "left_semi")
+    of_items = materialize(suspected.selectExpr(*pair[1:], "explode(shingles) AS shingle"))
+    of_items = broadcast_if_few(of_items, "1 + octet_length(shingle) DIV 32")
+    shingles = ", ".join(_per_shingle(_JOINED, width) for width in widths)
+    distinct = let("words", _WORDS, f"array_distinct(concat({shingles}))")
+    held = (
+        texts.join(broadcast_if_few(candidates.select("key")), "key", "left_semi")
+        .dropDuplicates(["key"])
+        .selectExpr("key", f"explode({distinct}) AS shingle")
+        .join(of_items, "shingle", "left_semi")
+    )
+    return (
+        candidates.join(of_items, "item")
+        .join(held, ["key", "shingle"], "left_semi")
+        .groupBy(pair)
+        .agg(F.count("*").alias("n_shared"))
+        .where("n_shared >= n_needed")
+        .selectExpr("key", "item_id", "n_shared / n_shingles AS containment")
+    )
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """Name a value so that the optimizer can't copy its computation into a loop in the body."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _per_shingle(function: str, width: int, at_least: int = 0) -> str:
+    """An array with the function of each shingle of `words`. It must skip nulls past their end."""
+    words = ", ".join(f"get(words, i + {offset})" for offset in range(width))
+    firsts = f"slice(words, 1, greatest(size(words) - {width - 1}, {at_least}))"
+    return f"transform({firsts}, (word, i) -> {function.format(words)})"

@@ -3,17 +3,29 @@
 import random
 import re
 from fractions import Fraction
+from functools import cache
 
 import pytest
 
-from tallyhouse.llm import decontamination
+from tallyhouse.llm import decontamination, queries
 from tests.llm.support import documents, odd_rows, prose, words
 from tests.support.compare import assert_same_rows
 
 
-def shingles(text):
-    found = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, 1)) if found}
+def words_of(text):
+    return re.findall(r"[\u3000-\u9fff]|[^\W_\u3000-\u9fff]+", (text or "").lower())
+
+
+@cache
+def shingles(text, width):
+    found = words_of(text)
+    return {tuple(found[i : i + width]) for i in range(len(found) - width + 1)}
+
+
+def containment(item, text):
+    width = min(len(words_of(item)), 5) or 1
+    wanted = shingles(item, width)
+    return Fraction(len(wanted & shingles(text, width)), len(wanted) or 1)
 
 
 def benchmark(spark, items):
@@ -38,9 +50,8 @@ def test_no_contained_item_is_missed(spark, monkeypatch, threshold, max_broadcas
 
     expected = set()
     for doc_id, text in rows:
-        held = shingles(text)
         for item_id, item in items:
-            share = Fraction(len(shingles(item) & held), len(shingles(item)) or 1)
+            share = containment(item, text)
             if share >= Fraction(threshold):
                 expected.add((doc_id, item_id, float(share)))
     found = decontamination.find_benchmark_items(
@@ -64,6 +75,34 @@ def test_only_leaking_rows_are_flagged_and_dropped_without_python(spark, capsys)
     assert not re.findall("Python|Arrow|Pandas|Cartesian|NestedLoop", _operators(capsys))
 
 
+def test_short_and_unspaced_items_are_found_inside_long_documents(spark, tmp_path):
+    items = ["Xylophone", "Mount Fuji", "Who wrote Moby Dick?", "中国的首都是哪一座城市", "東京"]
+    texts = [
+        "a XYLOPHONE, and: who wrote moby dick",
+        "Fuji mount xylophones; who wrote Moby",
+        "老师问中国的首都是哪一座城市呢",
+        "mount\nFujiと東京へ",
+    ]
+    rows = [(n, f"{prose(500, n)} {text} {prose(500, -n)}") for n, text in enumerate(texts)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, list(enumerate(items))).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert_same_rows(
+        queries.benchmark_leaks(spark, str(tmp_path)),
+        [(0, True, 2, 1.0), (1, False, 0, 0.0), (2, True, 1, 1.0), (3, True, 2, 1.0)],
+    )
+
+
+def test_a_stem_that_all_items_and_documents_share_makes_no_pairs(spark, monkeypatch):
+    stem = "which one of the following statements about the passage above is most accurate"
+    items = [(n, f"{stem} {prose(12, n)}") for n in range(1000)]
+    rows = [(n, items[n][1] if n % 100 == 0 else f"{stem} x{prose(40, n + 0.5)}") for n in range(1000)]
+    matches, pairs = decontamination._matches, []
+    monkeypatch.setattr(decontamination, "_matches", lambda *a: pairs.append(matches(*a)) or pairs[0])
+    found = decontamination.find_benchmark_items(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(found.select("key.doc_id", "item_id"), [(n, n) for n in range(0, 1000, 100)])
+    assert pairs[0].count() < 20
+
+
 def _operators(capsys):
     return " ".join(re.findall(r"^\(\d+\) (\w+)", capsys.readouterr().out, re.MULTILINE))
 
