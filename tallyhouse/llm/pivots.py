@@ -10,6 +10,7 @@ they meet in a *cell* of fingerprints that share those blocks. No link is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, pairwise
 
@@ -21,28 +22,36 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import owners, portions, ranges, run_bounds, whole_groups
 from tallyhouse.llm.components import local_roots
 from tallyhouse.operators.frames import lookup, spread
+from tallyhouse.session import shuffle_partitions
 
 PIVOTS = np.frombuffer(np.random.RandomState(11).bytes(32 * 8), np.uint64)
 _PAIRS_AT_ONCE = 1 << 18
 _ROWS_AT_ONCE = 1 << 13
+_TILES_PER_TASK = 4
+_MAX_SLICE_ROWS = 1 << 20
+# Up to this size, all pairs of a tile are one portion of work.
+_SMALL_TILE_ROWS = 512
 _EACH_BYTE = np.uint64(0x0101010101010101)
 
 
 def close_links(fingerprints: DataFrame, max_bits: int, slice_rows: int = 512) -> DataFrame:
     """Links (a, b) that connect all fingerprints which are joined by steps of `max_bits` or less.
 
-    `fingerprints` are materialized and distinct. Each task emits a spanning forest and not its
-    pairs, so a dense group gives no more links than a sparse one. A cell with over twice
-    `slice_rows` rows is cut into slices, and every two of these are a *tile* for some task.
+    `fingerprints` are materialized and distinct. A cell with over twice `slice_rows` rows is cut
+    into slices, and every two of these are a *tile* for some task, which emits a spanning forest
+    and not its pairs. Beyond a few tiles per task, slices grow instead of their number, up to a
+    million rows. So copies and links grow in proportion to a group, however dense it is.
+
+    Comparisons do so too if the group is mostly one component. They remain quadratic, though spread
+    over all tasks, in fingerprints that share a cell and yet aren't linked.
     """
     masks = _cell_masks(fingerprints.count(), max_bits, slice_rows // 2)
     keys = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in masks)
     cells = fingerprints.selectExpr("fingerprint", f"explode(array({keys})) AS cell")
-    crowded = (
-        cells.groupBy("cell")
-        .agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
-        .where("n_slices > 2")
-    )
+    enough = math.isqrt(2 * _TILES_PER_TASK * shuffle_partitions(fingerprints.sparkSession))
+    n_slices = f"""greatest(
+        least(ceil(count(*) / {slice_rows:d}), {enough}), ceil(count(*) / {_MAX_SLICE_ROWS}))"""
+    crowded = cells.groupBy("cell").agg(F.expr(f"{n_slices} AS n_slices")).where("n_slices > 2")
     tiles = (
         cells.join(lookup(crowded), "cell", "left")
         .fillna(2, ["n_slices"])
@@ -101,10 +110,35 @@ def _forest(tiles: np.ndarray, fingerprints: np.ndarray, max_bits: int) -> pa.Re
     rows = root = np.arange(len(place))
     n_partners = place.searchsorted(place + max_bits, "right") - rows - 1
 
-    for some in portions(n_partners, _PAIRS_AT_ONCE):
-        a, b = np.repeat(rows[some], n_partners[some]), ranges(rows[some] + 1, n_partners[some])
+    def linked(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         a, b = survivors(table, a, b, max_bits)
         is_close = np.bitwise_count((fingerprints[a] ^ fingerprints[b]).view(np.uint64)) <= max_bits
-        root = local_roots(root[a[is_close]], root[b[is_close]], len(rows))[root]
-    linked = root != rows
-    return pa.record_batch({"a": fingerprints[linked], "b": fingerprints[root[linked]]})
+        return local_roots(root[a[is_close]], root[b[is_close]], len(rows))[root]
+
+    bounds = run_bounds(tiles)
+    for tile in np.flatnonzero(np.diff(bounds) > _SMALL_TILE_ROWS):
+        waiting = rows[bounds[tile] : bounds[tile + 1]]
+        n_partners[waiting] = 0
+        while len(waiting):
+            a, b, waiting = _next_pairs(waiting, root[waiting])
+            root = linked(root, a, b)
+    for some in portions(n_partners, _PAIRS_AT_ONCE):
+        a, b = np.repeat(rows[some], n_partners[some]), ranges(rows[some] + 1, n_partners[some])
+        root = linked(root, a, b)
+    has_link = root != rows
+    return pa.record_batch({"a": fingerprints[has_link], "b": fingerprints[root[has_link]]})
+
+
+def _next_pairs(waiting: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All pairs (a, b) that some of the waiting rows still need, and the rows that wait on.
+
+    Rows of the largest component go first, and needn't be compared with each other. As it swallows
+    the tile, hardly any partners are left for them.
+    """
+    is_inside = roots == np.bincount(roots).argmax()
+    waiting = np.append(waiting[is_inside], waiting[~is_inside])
+    first_partners = np.maximum(np.arange(len(waiting)) + 1, is_inside.sum())
+    n_partners = len(waiting) - first_partners
+    some = next(portions(n_partners, max(_PAIRS_AT_ONCE, 8 * len(waiting))))
+    partners = waiting[ranges(first_partners[some], n_partners[some])]
+    return np.repeat(waiting[some], n_partners[some]), partners, waiting[some.stop :]

@@ -35,6 +35,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     Documents are linked if their fingerprints differ in `max_bits` bits or fewer, so all without
     words are linked. `component_id` is the smallest doc_id that can be reached over links, the
     document's own included; it is null only if all these ids are.
+
+    Repeated rows each get their row. Other columns play no part, whatever their names, and no rows
+    give no rows. A very long text is hashed whole, for which a task holds all its words.
     """
     prints = _fingerprints(docs, shingle_words)
     members = _members(prints, max_bits)

@@ -4,11 +4,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import pivots
-from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.components import connected_components, local_roots
 from tallyhouse.llm.queries import near_duplicates
 from tallyhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tallyhouse.operators import frames
@@ -50,6 +51,31 @@ def test_links_connect_what_all_close_pairs_connect(spark, max_bits, slice_rows)
     assert groups_of(links) == groups_of((a, b) for a, b in close_pairs(prints, max_bits) if a != b)
 
 
+def flipped(n_prints, n_bits, seed):
+    """Distinct fingerprints that differ from one another only by some bits flipped at random."""
+    bits = np.random.default_rng(seed).integers(0, 64, (n_prints, n_bits))
+    return np.unique(np.bitwise_xor.reduce(1 << bits, axis=1) ^ 0x1234_5678_9ABC_DEF0)
+
+
+def test_a_large_tile_loses_no_link_by_skipping_its_largest_component():
+    prints = np.unique(np.concatenate([flipped(500, n_bits, n_bits) for n_bits in (2, 5, 7)]))
+    links = pivots._forest(np.zeros(len(prints), int), prints, 4).to_pydict().values()
+    is_close = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 4
+    a, b = np.nonzero(np.triu(is_close, 1))
+    root = local_roots(a, b, len(prints))
+    expected = [(x, y) for x, y in zip(prints.tolist(), prints[root].tolist()) if x != y]
+    assert groups_of(zip(*links)) == groups_of(expected) and len(set(root)) > 100
+
+
+def test_links_grow_in_proportion_to_a_dense_group(spark):
+    def links_per_row(n_prints):
+        prints = np.union1d(flipped(n_prints, 4, 0), flipped(2000, 2, 0))
+        table = spark.createDataFrame(pa.table({"fingerprint": prints}))
+        return pivots.close_links(frames.materialize(table), 4).count() / len(prints)
+
+    assert links_per_row(80_000) < 1.5 * links_per_row(10_000)
+
+
 def test_pivots_discard_by_the_largest_difference():
     table = pivots.pivot_table(np.frombuffer(random.Random(0).randbytes(8 * 400), np.int64))
     a, b = np.triu_indices(400, 1)
