@@ -1,8 +1,9 @@
 """Sorting all suffixes of a collection of strings, column by column.
 
 Each round takes one more symbol from the end of every string, and inserts the suffixes that begin
-there into the collection's Burrows-Wheeler transform (BWT) and its array of longest common
-prefixes (LCP). Between rounds both lie in a file, which is only read and written front to back.
+there into the collection's Burrows-Wheeler transform (BWT), its longest common prefixes (LCP) and
+its suffix array. These lie in one file and are never in memory as a whole. A round reads that file
+in blocks, front to back: once to find where the new suffixes go, and once to write the next file.
 
 Bauer, Cox, Rosone and Sciortino, "Lightweight LCP construction for next-generation sequencing
 datasets" (2012).
@@ -10,142 +11,159 @@ datasets" (2012).
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
-from pyarrow.fs import FileSystem, SubTreeFileSystem
+from pyarrow.fs import FileSystem
 
-from tallyhouse.llm.arrays import bounds_of, stable_order
+from tallyhouse.llm.arrays import bounds_of, ranges, run_bounds, sort_by_key, stable_order
 
 # What precedes a whole string in the BWT. The symbols of the strings count from 1.
 _END = 0
+_BLOCK_SUFFIXES = 1 << 16
 
 
-class SortedSuffixes(NamedTuple):
-    """For each suffix, in sorted order: its string, where it starts there, its BWT symbol, and
-    how many symbols it shares with the suffix before it. Equal suffixes go by their string.
+class Suffixes(NamedTuple):
+    """Some suffixes in sorted order: each one's BWT symbol, how many symbols it shares with the
+    suffix before it, and where it starts among all symbols, or -1 if it is empty.
     """
 
-    string: np.ndarray
-    start: np.ndarray
     bwt: np.ndarray
     lcp: np.ndarray
+    start: np.ndarray
 
 
-@contextmanager
-def work_files(folder: str) -> Iterator[FileSystem]:
-    """A new folder under the given one for a single task attempt, which removes it when done."""
-    files, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe="/:@"))
-    own = f"{path}/{uuid.uuid4().hex}"
-    files.create_dir(own)
-    try:
-        yield SubTreeFileSystem(own, files)
-    finally:
-        files.delete_dir(own)
-
+def sort_suffixes(symbols: np.ndarray, lengths: np.ndarray, files: FileSystem) -> Iterator[Suffixes]:
+    """Sort the suffixes of strings that lie end to end in `symbols`, and yield them in blocks.
 
-def sort_suffixes(symbols: np.ndarray, lengths: np.ndarray, files: FileSystem) -> SortedSuffixes:
-    """Sort the suffixes, empty ones too, of strings that lie end to end in `symbols`."""
+    Equal suffixes go by their string. Besides the symbols, memory holds one block and a few numbers
+    for each string and each letter of the alphabet.
+    """
     symbols = np.append(symbols, _END).astype(np.int32)
     ends, longest = bounds_of(lengths)[1:], int(lengths.max(initial=0))
-    lcp_type = np.min_scalar_type(longest)
+    lcp_type = np.min_scalar_type(longest + 1)
 
     def column(strings: np.ndarray, depth: int) -> np.ndarray:
         """The symbols before the suffixes of `depth` symbols."""
-        return np.where(lengths[strings] > depth, symbols[ends[strings] - depth - 1], _END)
+        return symbols.take(ends.take(strings) - depth - 1) * (lengths.take(strings) > depth)
+
+    def read(depth: int) -> Iterator[Suffixes]:
+        return _read(files, f"column-{depth}", lcp_type)
 
     strings = places = np.arange(len(lengths))
     n_starting_with = np.zeros(symbols.max() + 1, np.int64)
     n_starting_with[_END] = len(lengths)
-    _write(files, 0, column(strings, 0), np.zeros(len(lengths), lcp_type))
+    nothing = np.zeros(len(lengths), np.int32)
+    new = Suffixes(column(strings, 0), nothing.astype(lcp_type), nothing - 1)
+    _write(files, "column-0", [new])
     for depth in range(1, longest + 1):
-        bwt, lcp = _consume(files, depth - 1, lcp_type)
-        goes_on = lengths[strings] >= depth
-        strings, places = strings[goes_on], places[goes_on]
-        order = stable_order(bwt[places])
-        strings, places = strings[order], places[order]
-
-        added = bwt[places]
-        rank, before, after = _among_equal_symbols(bwt, places, len(n_starting_with))
-        shared_before, shared_after = _extended_prefixes(lcp, before, places, after)
+        goes_on = new.bwt != _END
+        strings, places, added = strings[goes_on], places[goes_on], new.bwt[goes_on]
+        found = _among_equal_symbols(read(depth - 1), places, added, len(n_starting_with), lcp_type)
+        order = stable_order(added)
+        strings, added, rank, before, after = (v.take(order) for v in (strings, added, *found))
         np.add.at(n_starting_with, added, 1)
-        places = bounds_of(n_starting_with)[added] + rank
-
-        is_old = np.ones(len(bwt) + len(places), bool)
-        is_old[places] = False
-        new_bwt, new_lcp = np.empty(len(is_old), np.int32), np.empty(len(is_old), lcp_type)
-        new_bwt[is_old], new_bwt[places] = bwt, column(strings, depth)
-        new_lcp[is_old], new_lcp[places] = lcp, shared_before
-        new_lcp[places[after >= 0] + 1] = shared_after[after >= 0]
-        _write(files, depth, new_bwt, new_lcp)
-
-    bwt, lcp = _consume(files, longest, lcp_type)
-    return SortedSuffixes(*_locate(bwt, lengths), bwt, lcp)
+        places = bounds_of(n_starting_with).take(added) + rank
+        new = Suffixes(column(strings, depth), before, (ends.take(strings) - depth).astype(np.int32))
+        _write(files, f"column-{depth}", _merged(read(depth - 1), places, new, after))
+        files.delete_file(f"column-{depth - 1}")
+    yield from read(longest)
+    files.delete_file(f"column-{longest}")
 
 
 def _among_equal_symbols(
-    bwt: np.ndarray, places: np.ndarray, n_symbols: int
+    blocks: Iterable[Suffixes],
+    places: np.ndarray,
+    symbols: np.ndarray,
+    n_symbols: int,
+    lcp_type: np.dtype,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How often each place's symbol occurs earlier, and where it does last and next, or -1."""
-    is_wanted = np.zeros(n_symbols, bool)
-    is_wanted[bwt[places]] = True
-    found = np.flatnonzero(is_wanted.take(bwt))
-    # Symbol and place in one number, between two that belong to no symbol.
-    keys = np.concatenate([[-1], np.sort(bwt[found].astype(np.int64) << 32 | found), [2**63 - 1]])
-    symbol_keys = bwt[places].astype(np.int64) << 32
-    own = keys.searchsorted(symbol_keys | places)
-    before, after = keys[own - 1] - symbol_keys, keys[own + 1] - symbol_keys
-    rank = own - keys.searchsorted(symbol_keys)
-    return rank, np.maximum(before, -1), np.where(after < len(bwt), after, -1)
-
-
-def _extended_prefixes(
-    lcp: np.ndarray, before: np.ndarray, places: np.ndarray, after: np.ndarray
-) -> list[np.ndarray]:
-    """What each extended suffix will share with its two neighbours.
-
-    That is their common first symbol, and the smallest LCP between the suffixes they extend.
+    """For ascending places with these BWT symbols: how often each symbol occurs earlier, and what
+    the extended suffix will share with the suffixes before and after it.
+
+    These extend the suffixes at the symbol's last and next occurrence. So they share that symbol,
+    and the smallest LCP on the way there.
     """
-    low, high = np.append(before, places), np.append(places, after)
-    shared = ((low >= 0) & (high >= 0)).astype(lcp.dtype)
-    # Most stretches hold a zero, and needn't be read.
-    zeros_so_far = np.cumsum(lcp == 0, dtype=np.int32)
-    unknown = np.flatnonzero((shared > 0) & (zeros_so_far[low] == zeros_so_far[high]))
-    unknown = unknown[stable_order(low[unknown])]
-    stretches = np.column_stack([low[unknown], high[unknown]]).ravel() + 1
-    shared[unknown] += np.minimum.reduceat(np.append(lcp, lcp[:1]), stretches)[::2]
-    return np.split(shared, 2)
-
-
-def _locate(bwt: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array, by walking all strings backwards through the finished BWT."""
-    one_longer = np.empty(len(bwt), np.int64)
-    one_longer[stable_order(bwt)] = np.arange(len(bwt))
-    string, start = np.empty(len(bwt), np.int32), np.empty(len(bwt), np.int32)
-    strings = places = np.arange(len(lengths))
-    starts = lengths
-    while len(strings):
-        string[places], start[places] = strings, starts
-        goes_on = starts > 0
-        strings, places, starts = strings[goes_on], one_longer[places[goes_on]], starts[goes_on] - 1
-    return string, start
-
-
-def _write(files: FileSystem, depth: int, bwt: np.ndarray, lcp: np.ndarray) -> None:
-    with files.open_output_stream(f"column-{depth}") as file:
-        file.write(bwt)
-        file.write(lcp)
-
-
-def _consume(files: FileSystem, depth: int, lcp_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """Read what a round wrote, and remove its file."""
-    with files.open_input_file(f"column-{depth}") as file:
-        data = file.read_buffer()
-    files.delete_file(f"column-{depth}")
-    size = len(data) // (4 + lcp_type.itemsize)
-    return np.frombuffer(data, np.int32, size), np.frombuffer(data, lcp_type, size, 4 * size)
+    is_wanted = np.zeros(n_symbols, bool)
+    is_wanted[symbols] = True
+    # By symbol: its occurrences so far, the smallest LCP since the last, and whose that one was.
+    n_seen, least = np.zeros(n_symbols, np.int32), np.zeros(n_symbols, lcp_type)
+    last_owner = np.full(n_symbols, -1, np.int32)
+    # One more entry, number -1, takes the values of occurrences that are at none of the places.
+    rank, (before, after) = np.zeros(len(places) + 1, int), np.zeros((2, len(places) + 1), lcp_type)
+    offset = 0
+    for bwt, lcp, _ in blocks:
+        low, high = places.searchsorted([offset, offset + len(bwt)])
+        owner_at = np.full(len(bwt), -1, np.int32)
+        owner_at[places[low:high] - offset] = np.arange(low, high)
+        offset += len(bwt)
+        at = np.flatnonzero(is_wanted.take(bwt))
+        found, at = sort_by_key(bwt.take(at), at)
+        runs, owner = run_bounds(found), owner_at.take(at)
+        firsts, lasts, present = runs[:-1], runs[1:] - 1, found.take(runs[:-1])
+
+        previous, previous_owner = np.roll(at, 1), np.roll(owner, 1)
+        previous[firsts], previous_owner[firsts] = -1, last_owner.take(present)
+        between = _smallest_in(lcp, previous + 1, at + 1)
+        between[firsts] = np.minimum(between.take(firsts), least.take(present))
+        rank[owner] = number = ranges(n_seen.take(present), np.diff(runs))
+        before[owner] = after[previous_owner] = (between + 1) * (number > 0)
+
+        to_end = np.minimum.accumulate(np.insert(lcp[::-1], 0, np.iinfo(lcp_type).max))[::-1]
+        np.minimum(least, to_end[0], out=least)
+        least[present] = to_end.take(at.take(lasts) + 1)
+        n_seen[present], last_owner[present] = number.take(lasts) + 1, owner.take(lasts)
+    return rank[:-1], before[:-1], after[:-1]
+
+
+def _smallest_in(lcp: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The minimum of each stretch, none of them empty. Most have a zero, and are done at once."""
+    smallest = np.zeros(len(starts), lcp.dtype)
+    unknown, level = np.arange(len(starts)), 0
+    while len(unknown):
+        n_low = np.zeros(len(lcp) + 1, np.int32)
+        np.cumsum(lcp <= level, out=n_low[1:])
+        is_above = np.flatnonzero(n_low.take(starts) == n_low.take(stops))
+        unknown, starts, stops = unknown.take(is_above), starts.take(is_above), stops.take(is_above)
+        smallest[unknown] = level = level + 1
+    return smallest
+
+
+def _merged(
+    blocks: Iterable[Suffixes], places: np.ndarray, new: Suffixes, shared_after: np.ndarray
+) -> Iterator[Suffixes]:
+    """The old suffixes with the new ones at their ascending `places`."""
+    n_old_before, offset, high = places - np.arange(len(places)), 0, 0
+    for old in blocks:
+        low, high = n_old_before.searchsorted([offset, offset + len(old.bwt)])
+        at = places[low:high] - offset - low
+        offset += len(old.bwt)
+        is_old = np.ones(len(old.bwt) + len(at), bool)
+        is_old[at] = False
+        old_at = np.flatnonzero(is_old)
+        merged = Suffixes(*(np.empty(len(is_old), values.dtype) for values in old))
+        for values, old_values in zip(merged, old):
+            values[old_at] = old_values
+        merged.lcp[at + 1] = shared_after[low:high]
+        for values, new_values in zip(merged, new):
+            values[at] = new_values[low:high]
+        yield merged
+    yield Suffixes(*(values[high:] for values in new))
+
+
+def _write(files: FileSystem, name: str, blocks: Iterable[Suffixes]) -> None:
+    """A block is its number of suffixes, and then its three arrays."""
+    with files.open_output_stream(name) as file:
+        for block in blocks:
+            n_parts = -(len(block.bwt) // -_BLOCK_SUFFIXES)
+            for part in zip(*(np.array_split(values, n_parts) for values in block if n_parts)):
+                file.write(len(part[0]).to_bytes(4, "little"))
+                file.writelines(part)
+
+
+def _read(files: FileSystem, name: str, lcp_type: np.dtype) -> Iterator[Suffixes]:
+    kinds = np.dtype(np.int32), lcp_type, np.dtype(np.int32)
+    with files.open_input_stream(name) as file:
+        while size := int.from_bytes(file.read(4), "little"):
+            yield Suffixes(*(np.frombuffer(file.read(size * kind.itemsize), kind) for kind in kinds))

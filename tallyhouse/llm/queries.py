@@ -104,13 +104,18 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
-    """Remove all repeats of 400 bytes or more, and tell per document what went and what is left."""
-    return remove_repeats(corpus_table(spark, source, "documents")).selectExpr(
+    """Remove all repeats of 400 bytes or more, and tell per document what went and what is left.
+
+    `n_repeated_words` lie in repeats of over 50 words, whether or not these had enough bytes to go.
+    """
+    return remove_repeats(corpus_table(spark, source, "documents"), min_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(word_spans, 0L, (n, span) -> n + span.end - span.start) AS n_repeated_words",
+        "n_removed + n_repeated_words > 0 AS has_repeats",
     )
 
 

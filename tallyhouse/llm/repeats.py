@@ -1,127 +1,153 @@
-"""Removing every long byte string that occurs more than once in a corpus.
-
-A *window* is `min_bytes` consecutive bytes of one text. Equal windows are neighbours among the
-sorted suffixes, but the suffixes of a corpus don't fit one task. So each window gets an *anchor*,
-the smallest hash of the shorter strings in it, which equal windows share. Consecutive windows with
-one anchor form a *passage*. Equal passages are merged by their SHA-256 digest and keep their count,
-so that copies crowd no task. The different passages of an anchor then meet in one collection, whose
-suffixes are sorted column by column. A passage that has its anchor to itself has nothing to be
-sorted against: its windows occur just as often as it does.
+"""Finding and removing every long string that occurs more than once in a corpus.
+
+A *window* is a fixed number of consecutive bytes, or words, of one text. Equal windows are
+neighbours among the sorted suffixes, but the suffixes of a corpus don't fit one task. So each window
+gets an *anchor*, the smallest hash of the shorter strings in it, which equal windows share.
+Consecutive windows with one anchor form a *passage*. Equal passages are merged by their SHA-256
+digest and keep their count, so that copies crowd no task. All different passages whose anchor recurs
+then meet, anchor by anchor, in collections whose suffixes are sorted column by column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from hashlib import sha256
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import (
-    MIXER,
-    binary_array,
-    flat_bytes,
-    owners,
-    ranges,
-    small_batches,
-    whole_groups,
-    words_at,
-)
-from tallyhouse.llm.bwt import sort_suffixes, work_files
+from tallyhouse.functions.values import let
+from tallyhouse.llm.arrays import small_batches, whole_groups
 from tallyhouse.llm.frames import bytes_of, document_key, row_function, stored
-from tallyhouse.operators.frames import lookup, spread
+from tallyhouse.llm.passages import (
+    SCAN_UNITS,
+    WORD_CODE_BYTES,
+    cut_passages,
+    repeats_in,
+    word_codes,
+)
+from tallyhouse.llm.shared_files import work_files
+from tallyhouse.operators.frames import broadcast_if_few, lookup, spread
 from tallyhouse.session import new_folder
 from tallyhouse.sources.files import Location
 
-# Few enough bytes for their hashes to stay in the processor's cache.
-_SCAN_BYTES = 128 << 10
-_COLLECTION_PASSAGES = 512
-_MAX_SYMBOL_BYTES = 16
+_COLLECTION_UNITS = 1 << 20
+_NO_SPANS = "CAST(array() AS array<struct<start: bigint, end: bigint>>)"
+
+
+class _Search(NamedTuple):
+    """The units of a window, the bytes of a unit, how `data` is made units, and where files go."""
+
+    window: int
+    unit: int
+    encode: Callable[[str], Column]
+    crowd: int
+    folder: str
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, crowd: int = 512, work_folder: str | None = None
+    docs: DataFrame,
+    min_bytes: int = 400,
+    crowd: int = 512,
+    work_folder: str | None = None,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` bytes which also starts elsewhere.
 
     That may be in the same document, overlapping or not, and no occurrence is spared. Returns one
     row per row: doc_id, n_bytes, spans (the maximal removed runs, as start and exclusive end) and
-    kept, the remaining bytes, which may end inside a character. Null, empty and short texts lose
-    nothing. Repeated rows are copies of each other.
+    kept, the remaining bytes, which may end inside a character.
+
+    A repeat of many short words can have too few bytes for that. With `min_words`, the same search
+    is also run on the words between white space. It removes nothing, but adds `word_spans`: the
+    runs of words, counted from 0, that lie in a repeated row of so many.
+
+    Null, empty and short texts lose nothing, and no rows give no rows. Repeated rows are copies of
+    each other. Other columns play no part, whatever their names. A very long text is held whole a
+    few times over, but is hashed a piece at a time.
 
     An anchor with more than `crowd` different passages is split by longer anchors. The files of
     the sort go to `work_folder`, by default in the shared folder; PyArrow must be able to open it.
     """
     spark = docs.sparkSession
     folder = Location(spark, work_folder or new_folder(spark, "suffixes")).uri()
-    texts = docs.select(document_key().alias("key"), bytes_of().alias("data"))
-    anchor_sizes = sorted({max(1, min_bytes * percent // 100) for percent in (40, 92, 100)})
-    by_text = _repeated_windows(
-        texts.withColumn("copies", F.lit(1)), min_bytes, anchor_sizes, crowd, folder
-    )
-    cut = row_function(
-        partial(_cut_out, min_bytes), "spans array<struct<start: long, end: long>>, kept binary"
-    )
-    return (
-        texts.join(by_text, "key", "left")
-        .select("key", F.length("data").alias("n_bytes"), cut("data", "windows").alias("cut"))
-        .select("key.doc_id", F.col("n_bytes").cast("long"), "cut.spans", "cut.kept")
+    searches = {"spans": _Search(min_bytes, 1, F.col, crowd, folder)}
+    if min_words is not None:
+        encode = row_function(word_codes, "binary")
+        searches["word_spans"] = _Search(min_words, WORD_CODE_BYTES, encode, crowd, folder)
+
+    texts = marked = docs.select(document_key().alias("key"), bytes_of().alias("data"))
+    for name, search in searches.items():
+        anchor_sizes = sorted({max(1, search.window * percent // 100) for percent in (40, 92, 100)})
+        windows = _repeated_windows(texts.withColumn("copies", F.lit(1)), search, anchor_sizes)
+        spans = stored(_joined_runs(windows, search.window, name), "repeats")
+        marked = marked.join(broadcast_if_few(spans, f"size({name})"), "key", "left")
+        marked = marked.withColumn(name, F.expr(f"coalesce({name}, {_NO_SPANS})"))
+
+    between = """zip_with(
+        array(0L) || spans.end,
+        spans.start || array(bigint(length(text))),
+        (start, end) -> string(substring(text, int(start) + 1, int(end - start))))"""
+    kept = let("text", "data", f"binary(array_join({between}, ''))")
+    return marked.selectExpr(
+        "key.doc_id", "bigint(length(data)) AS n_bytes", "spans", f"{kept} AS kept", *[*searches][1:]
     )
 
 
-def _repeated_windows(
-    texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[int], crowd: int, folder: str
-) -> DataFrame:
-    """For texts (key, data, copies), the runs of repeated `windows`, as [first, last start]."""
-    suspects = _suspect_passages(texts, min_bytes, anchor_sizes[0])
-    distinct = _distinct_passages(suspects)
-    is_alone = F.expr("variants = 1 AND copies > 1")
-    passages = _with_bytes(distinct.where(~is_alone), texts)
+def _repeated_windows(texts: DataFrame, search: _Search, anchor_sizes: Sequence[int]) -> DataFrame:
+    """For texts (key, data, copies), runs of repeated windows: key, and the first and last start."""
+    window, unit, _, crowd, folder = search
+    suspects = _suspect_passages(texts, search, anchor_sizes[0])
+    passages = _with_units(_distinct_passages(suspects), texts, search)
     # The last anchor is the whole window, so its passages differ only if hashes collide.
     is_crowded = (F.col("variants") > crowd) & F.lit(len(anchor_sizes) > 1)
 
     def sort_collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with work_files(folder) as files:
-            for collection in whole_groups(batches, "anchor", _COLLECTION_PASSAGES):
-                yield _repeats_in(collection, min_bytes, files)
+            for collection in whole_groups(batches, "anchor", _COLLECTION_UNITS // window):
+                yield repeats_in(collection, unit, window, files)
 
     found = (
         spread(passages.where(~is_crowded), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(sort_collections, "digest binary, first long, last long")
-        .union(distinct.where(is_alone).selectExpr("digest", "0", f"place.size - {min_bytes}"))
     )
     crowded = passages.where(is_crowded).selectExpr("digest AS key", "data", "copies")
     if not crowded.isEmpty():
-        finer = _repeated_windows(crowded, min_bytes, anchor_sizes[1:], crowd, folder)
-        runs = finer.selectExpr("key", "explode(windows) AS run")
-        found = found.union(runs.selectExpr("key", "run[0]", "run[1]"))
-
-    firsts = "filter(runs, (run, i) -> i = 0 OR run[0] > runs[i - 1][1] + 1)"
-    lasts = "filter(runs, (run, i) -> i + 1 = size(runs) OR runs[i + 1][0] > run[1] + 1)"
-    return (
-        suspects.join(found, "digest")
-        .groupBy("key")
-        .agg(F.expr("sort_array(collect_set(array(start + first, start + last))) AS runs"))
-        .selectExpr("key", f"zip_with({firsts}, {lasts}, (a, b) -> array(a[0], b[1])) AS windows")
-    )
+        finer = _repeated_windows(crowded, search._replace(encode=F.col), anchor_sizes[1:])
+        runs = _joined_runs(finer, 1, "runs").selectExpr("key", "inline(runs)")
+        found = found.union(runs.selectExpr("key", "start", "end - 1"))
+    places = suspects.join(found, "digest")
+    return places.selectExpr("key", "start + first AS first", "start + last AS last")
+
+
+def _joined_runs(windows: DataFrame, size: int, name: str) -> DataFrame:
+    """Per key, the maximal spans that runs of windows of this size cover, in column `name`."""
+    run = f"struct(first AS start, last + {size} AS end)"
+    firsts = "filter(runs, (run, i) -> i = 0 OR run.start > runs[i - 1].end)"
+    lasts = "filter(runs, (run, i) -> i + 1 = size(runs) OR runs[i + 1].start > run.end)"
+    spans = f"zip_with({firsts}, {lasts}, (a, b) -> struct(a.start AS start, b.end AS end))"
+    by_key = windows.groupBy("key").agg(F.expr(f"sort_array(collect_set({run})) AS runs"))
+    return by_key.selectExpr("key", f"{spans} AS {name}")
 
 
-def _suspect_passages(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """Where the passages lie whose anchor occurs more than once. Their bytes stay behind."""
+def _suspect_passages(texts: DataFrame, search: _Search, anchor_size: int) -> DataFrame:
+    """Where the passages lie whose anchor occurs more than once. Their units stay behind."""
+    window, unit = search.window, search.unit
 
-    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = small_batches([batch], "data", _SCAN_BYTES)
-            yield pa.concat_batches([_passages_of(part, min_bytes, anchor_bytes) for part in parts])
+            parts = small_batches([batch], "data", SCAN_UNITS * unit)
+            yield pa.concat_batches(
+                [some for part in parts for some in cut_passages(part, unit, window, anchor_size)]
+            )
 
+    # Through the explode, Spark doesn't encode the texts a second time for the filter.
+    encoded = texts.withColumn("data", F.explode_outer(F.array(search.encode("data"))))
     passages = stored(
-        texts.where(F.length("data") >= min_bytes).mapInArrow(
-            cut_passages,
+        encoded.where(F.length("data") >= window * unit).mapInArrow(
+            cut,
             f"key {texts.schema['key'].dataType.simpleString()}, copies int, start int, size int, "
             "anchor long, recurs boolean, digest binary",
         ),
@@ -150,116 +176,13 @@ def _in_few_tasks(rows: DataFrame, origin: DataFrame) -> DataFrame:
     return rows.coalesce(max(len(origin.inputFiles()), n_cores))
 
 
-def _with_bytes(passages: DataFrame, texts: DataFrame) -> DataFrame:
-    """Cut the `data` of distinct passages from the texts that hold them."""
+def _with_units(passages: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
+    """Cut the `data` of distinct passages from the texts that hold them. Others are passed over."""
     wanted = F.struct("anchor", "digest", "copies", "variants", "place.start", "place.size")
     by_text = passages.groupBy("place.key").agg(F.collect_list(wanted).alias("wanted"))
-    # The outer function only names the text, which Spark would else copy for every passage.
-    fetched = """inline(transform(array(data), text -> transform(wanted, w -> struct(
-        w.anchor, w.digest, w.copies, w.variants, substring(text, w.start + 1, w.size) AS data
-    )))[0])"""
-    holders = texts.select("key", "data").dropDuplicates(["key"]).join(by_text, "key")
-    return stored(holders.selectExpr(fetched), "passage-bytes")
-
-
-def _passages_of(texts: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
-    """Cut texts of at least one window into passages. `recurs`: the anchor is in it twice."""
-    data, bounds = flat_bytes(texts["data"])
-    reach = min_bytes - anchor_bytes + 1
-    hashes = _string_hashes(data, anchor_bytes)
-    anchors = _sliding_minima(hashes, reach)
-
-    text_ends = bounds[1:] - min_bytes + 1
-    changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-    cuts = np.unique(np.concatenate([changes, bounds[:-1], text_ends]))
-    # Periodic text keeps its anchor, so runs are cut further to keep passages short.
-    n_parts = -(np.diff(cuts) // -reach)
-    firsts = np.repeat(cuts[:-1], n_parts) + reach * ranges(0, n_parts)
-    ends = np.append(firsts[1:], cuts[-1])
-    text = bounds.searchsorted(firsts, "right") - 1
-    in_one_text = firsts < text_ends[text]
-    firsts, ends, text = firsts[in_one_text], ends[in_one_text], text[in_one_text]
-
-    # If a window starts with its anchor and the next has the same one, the anchor recurs.
-    leaving = np.flatnonzero(hashes[: len(anchors)] == anchors)
-    stops, view = ends + min_bytes - 1, memoryview(data)
-    return pa.record_batch(
-        {
-            "key": texts["key"].take(text),
-            "copies": texts["copies"].take(text),
-            "start": (firsts - bounds[text]).astype(np.int32),
-            "size": (stops - firsts).astype(np.int32),
-            "anchor": anchors[firsts].view(np.int64),
-            "recurs": leaving.searchsorted(ends - 1) > leaving.searchsorted(firsts),
-            "digest": [
-                sha256(view[first:stop]).digest()[:16]
-                for first, stop in zip(firsts.tolist(), stops.tolist())
-            ],
-        }
-    )
-
-
-def _string_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the `size` bytes from each position, built from those of ever longer strings."""
-    covered = min(size, 8)
-    hashes = words_at(data, covered)[: len(data) - covered + 1] * MIXER
-    while covered < size:
-        step = min(covered, size - covered)
-        mixed = hashes[:-step] >> np.uint64(29)
-        mixed ^= hashes[:-step]
-        mixed *= MIXER
-        mixed += hashes[step:]
-        hashes, covered = mixed, covered + step
-    return hashes
-
-
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _repeats_in(passages: pa.RecordBatch, min_bytes: int, files: FileSystem) -> pa.RecordBatch:
-    """Sort the suffixes of a collection, and read the repeated windows off their common prefixes.
-
-    A symbol is several bytes, which makes for that many times fewer rounds. A passage enters once
-    for each alignment, so every byte is still the start of a suffix.
-    """
-    width = max(size for size in range(1, _MAX_SYMBOL_BYTES + 1) if min_bytes % size == 0)
-    data, bounds = flat_bytes(passages["data"])
-    n_alignments = np.minimum(np.diff(bounds) - min_bytes + 1, width)
-    passage, origins = owners(n_alignments), ranges(bounds[:-1], n_alignments)
-    lengths = (bounds[1:][passage] - origins) // width
-    grams = np.ndarray(len(data) - width + 1, f"V{width}", data, strides=(1,))
-    grams = grams[np.repeat(origins, lengths) + width * ranges(0, lengths)]
-    alphabet = binary_array(grams, np.arange(len(grams) + 1)).dictionary_encode()
-    symbols = alphabet.indices.to_numpy() + 1
-
-    suffixes = sort_suffixes(symbols, lengths, files)
-    same_window = np.cumsum(suffixes.lcp < min_bytes // width)
-    copies = passages["copies"].to_numpy()[passage][suffixes.string]
-    is_repeated = np.bincount(same_window, copies)[same_window] > 1
-    is_repeated &= lengths[suffixes.string] - suffixes.start >= min_bytes // width
-    starts = np.sort(origins[suffixes.string[is_repeated]] + width * suffixes.start[is_repeated])
-
-    holder = bounds.searchsorted(starts, "right") - 1
-    gaps = np.diff(starts + holder, prepend=-2, append=-2) != 1
-    firsts, lasts, holder = starts[gaps[:-1]], starts[gaps[1:]], holder[gaps[:-1]]
-    return pa.record_batch(
-        [passages["digest"].take(holder), firsts - bounds[holder], lasts - bounds[holder]],
-        ["digest", "first", "last"],
-    )
-
-
-def _cut_out(min_bytes: int, data: bytes, windows: list[list[int]] | None) -> tuple[list, bytes]:
-    """The maximal runs of bytes that the windows cover, and the bytes between them."""
-    edges: list[int] = []
-    for first, last in sorted(windows or ()):
-        if edges and first <= edges[-1]:
-            edges[-1] = last + min_bytes
-        else:
-            edges += [first, last + min_bytes]
-    between = zip([0, *edges[1::2]], [*edges[::2], len(data)])
-    return list(zip(edges[::2], edges[1::2])), b"".join(data[start:end] for start, end in between)
+    keys = lookup(_in_few_tasks(passages.select("place.key").distinct(), passages))
+    holders = texts.join(keys, "key", "left_semi").select("key", "data").dropDuplicates(["key"])
+    units = f"substring(text, {search.unit} * w.start + 1, {search.unit} * w.size) AS data"
+    fetched = f"transform(wanted, w -> struct(w.anchor, w.digest, w.copies, w.variants, {units}))"
+    encoded = holders.join(by_text, "key").withColumn("data", search.encode("data"))
+    return stored(encoded.selectExpr(f"inline({let('text', 'data', fetched)})"), "passage-units")

@@ -3,43 +3,57 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.bwt import sort_suffixes, work_files
+from tallyhouse.llm import bwt, passages, queries
 from tallyhouse.llm.repeats import remove_repeats
+from tallyhouse.llm.shared_files import work_files
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.compare import assert_same_rows
 
 
+def repeated_spans(texts, size):
+    counts = Counter(text[i : i + size] for text in texts for i in range(len(text) - size + 1))
+    for text in texts:
+        marked = bytearray(len(text))
+        for i in range(len(text) - size + 1):
+            if counts[text[i : i + size]] > 1:
+                marked[i : i + size] = b"x" * size
+        yield [match.span() for match in re.finditer(b"x+", marked)]
+
+
 def by_counting(rows, size):
-    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    counts = Counter(data[i : i + size] for _, data in texts for i in range(len(data) - size + 1))
-    for doc_id, data in texts:
-        removed = bytearray(len(data))
-        for i in range(len(data) - size + 1):
-            if counts[data[i : i + size]] > 1:
-                removed[i : i + size] = b"x" * size
-        spans = [match.span() for match in re.finditer(b"x+", removed)]
-        yield doc_id, len(data), spans, bytes(b for b, gone in zip(data, removed) if not gone)
-
-
-def test_suffixes_bwt_and_common_prefixes_equal_a_plain_sort(tmp_path):
+    texts = [(text or "").encode() for _, text in rows]
+    for (doc_id, _), data, spans in zip(rows, texts, repeated_spans(texts, size)):
+        edges = [0, *sum(spans, ()), len(data)]
+        kept = b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        yield doc_id, len(data), spans, kept
+
+
+@pytest.mark.parametrize("block_size", [7, 1 << 16])
+def test_suffixes_bwt_and_common_prefixes_equal_a_plain_sort(tmp_path, monkeypatch, block_size):
+    monkeypatch.setattr(bwt, "_BLOCK_SUFFIXES", block_size)
     rng, folder = random.Random(0), tmp_path / "with space"
     with work_files(f"file:{folder}") as files:
-        for longest in [*range(12)] * 8 + [300]:
+        for longest in [*range(12)] * 8 + [40 if block_size == 7 else 300]:
             strings = [rng.choices([1, 2, 5], k=rng.randint(0, longest)) for _ in range(4)]
             strings += [strings[0], [2] * longest]
             lengths = np.array([len(string) for string in strings])
-            found = sort_suffixes(np.array(sum(strings, []), int), lengths, files)
+            blocks = list(bwt.sort_suffixes(np.array(sum(strings, []), int), lengths, files))
+            assert max(len(block.bwt) for block in blocks) <= block_size
+            found = bwt.Suffixes(*(np.concatenate(values).tolist() for values in zip(*blocks)))
             plain = sorted((s[i:], n, i) for n, s in enumerate(strings) for i in range(len(s) + 1))
             shared = [len(os.path.commonprefix([a[0], b[0]])) for a, b in pairwise(plain)]
-            assert list(zip(found.string, found.start)) == [(n, i) for _, n, i in plain]
-            assert found.bwt.tolist() == [strings[n][i - 1] if i else 0 for _, n, i in plain]
-            assert found.lcp.tolist() == [0, *shared]
+            assert found.start == [sum(lengths[:n]) + i if suffix else -1 for suffix, n, i in plain]
+            assert found.bwt == [strings[n][i - 1] if i else 0 for _, n, i in plain]
+            assert found.lcp == [0, *shared]
     assert not list(folder.iterdir())
 
 
@@ -69,5 +83,34 @@ def test_dense_repeats_and_crowded_anchors(spark, min_bytes, crowd):
     assert_same_rows(found, by_counting(rows, min_bytes))
 
 
+def test_the_listing_also_shows_repeats_of_many_short_words(spark, tmp_path):
+    short = [str(n) for n in range(200)]
+    rows = [
+        *[(n, f"{prose(70, n)} <{n} {gap.join(short[:51])} {n}>") for n, gap in enumerate(" \n")],
+        *[(n, f"<{n} {' '.join(short[100:150])} {n}>") for n in (2, 3)],
+        *[(n, f"<{n} {'é' * 200} {n}>") for n in (4, 5)],
+        *odd_rows(long_words=300),
+    ]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    words = [tuple((text or "").encode().split()) for _, text in rows]
+    n_words = [sum(end - start for start, end in spans) for spans in repeated_spans(words, 51)]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), n, bool(spans or n))
+        for (doc_id, size, spans, kept), n in zip(by_counting(rows, 400), n_words)
+    ]
+    assert [(row[2], row[5]) for row in expected[:6:2]] == [(0, 51), (0, 0), (402, 0)]
+    assert_same_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
+
+
+def test_a_long_text_is_cut_with_less_memory_than_it_has_bytes():
+    text = random.Random(0).randbytes(12 << 20)
+    texts = pa.record_batch({"key": [1], "copies": [1], "data": [text]})
+    tracemalloc.start()
+    sizes = [part["size"].to_numpy() for part in passages.cut_passages(texts, 1, 400, 160)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.concatenate(sizes) - 399).sum() == len(text) - 399 and peak < len(text)
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
