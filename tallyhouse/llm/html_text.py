@@ -3,6 +3,7 @@
 An article's paragraphs share a tag path, and bring it much text and punctuation; menus and notices
 bring little. Each path's ratios are fused to a score, smoothed over the tree of paths so that short
 headings and list items follow the prose around them, and held against the page's best score.
+Doubts about a path's name or shape (see `page_frame`) lower its score, but don't rule it out.
 
 Wu, Li, Hu and Wu, "Web news extraction via path ratios" (2013).
 """
@@ -10,62 +11,94 @@ Wu, Li, Hu and Wu, "Web news extraction via path ratios" (2013).
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
 
 from pyspark.sql import Column
 
 from tallyhouse.llm.frames import row_function, text_of
-from tallyhouse.llm.tag_paths import LAYOUT_TAGS, TagPath, read_page
-
-# Tags, and words in class, id or role, by which a page declares what surrounds its article.
-_FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_ADVERT_NAMES = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
-_FRAME_NAMES = _ADVERT_NAMES | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies copyright dialog foot footer header masthead menu modal nav navbar navigation "
-    "newsletter notice popup related replies reply share side sidebar social subscribe "
-    "widget".split()
-)
-# Words that name a part of a sidebar, and not the whole column.
-_PART_NAMES = frozenset("block box heading inner item module section title widget".split())
+from tallyhouse.llm.page_frame import ADVERT_NAMES, doubts_about, is_article, outside_frame_tags
+from tallyhouse.llm.tag_paths import HEADING_TAGS, LAYOUT_TAGS, TagPath, inherited, read_page
+
 # The share of the best score that a path needs.
 _THRESHOLD = 0.5
 # What is left of a score outside the declared article, and per level away from the headline.
 _OUTSIDE_ARTICLE, _PER_LEVEL = 0.02, 0.35
 # What a nested box takes over from the prose around it, for its own prose and for bare text.
 _NESTED_PROSE, _NESTED_TEXT = 0.6, 0.3
+# In finding the article's core: what is left of a ratio per doubt, and without a title.
+_CORE_PER_DOUBT, _CORE_UNTITLED = 0.12, 0.25
+# What is left of a score that is in doubt apart from the core.
+_IN_DOUBT = 0.02
 
 
 def main_text(column: str = "html") -> Column:
     """The article of each whole page, without the frame around it, markup or reader comments.
 
     Character references are decoded, white space becomes one space, and blocks are joined by one
-    space in page order. Null and a page without an article give the empty text.
+    space in page order. Null and a page without an article give the empty text. Each row is worked
+    by itself, so repeated rows, other columns and an empty table need no care. A very long page is
+    held whole, in a few times its size.
     """
     return row_function(extract_main_text, "string")(text_of(column))
 
 
 def extract_main_text(html: str) -> str:
     """`main_text` for one page."""
-    paths, blocks = read_page(html.removeprefix("\ufeff"), _ADVERT_NAMES)
-    paths = _outside_frame(paths)
-    in_article = _inherited(paths, _is_article)
-    headlines = [path for path in paths if path.tag == "h1" and path.n_blocks]
-    headline = max(headlines, key=in_article.get, default=None)
+    paths, blocks = read_page(html.removeprefix("\ufeff"), ADVERT_NAMES)
+    paths = outside_frame_tags(paths)
+    in_article = inherited(paths, is_article)
+    ratios = {path: _fused_ratio(path) for path in paths if 2 * path.n_link_chars < path.n_chars}
+    doubts = doubts_about(paths, blocks)
+    core_line = _core_line(paths, ratios, in_article, doubts)
+    n_doubts = inherited(paths, lambda path: doubts[path] * (path not in core_line))
+    weights = {path: _IN_DOUBT if n else 1 for path, n in n_doubts.items()}
+    headlines = [path for path in paths if path.tag == "h1" and path.n_blocks and weights[path] == 1]
+    headline = max(headlines, key=lambda path: in_article[path] > 0, default=None)
     levels = _levels_from(headline, paths)
 
-    ratios = {path: _fused_ratio(path) for path in paths if 2 * path.n_link_chars < path.n_chars}
-    outside = _OUTSIDE_ARTICLE if any(map(in_article.get, ratios)) else 1
+    has_article = any(in_article[path] and weights[path] == 1 for path in ratios)
     for path in ratios:
-        ratios[path] *= (1 if in_article[path] else outside) * _PER_LEVEL ** min(levels[path], 3)
-    scores = _smoothed(ratios, _boxes(paths, headline))
-    least = _THRESHOLD * max(scores.values(), default=0)
+        ratios[path] *= weights[path] * _PER_LEVEL ** min(levels[path], 3)
+        ratios[path] *= _OUTSIDE_ARTICLE if has_article and not in_article[path] else 1
+    pooled = _smoothed(ratios, _boxes(paths, headline))
+    scores = {path: weights[path] * score for path, score in pooled.items()}
+    least = _THRESHOLD * max(pooled.values(), default=0)
     chosen = {path for path, score in scores.items() if score >= least > 0}
     if headline and any(levels[path] <= 1 for path in chosen):
         chosen.add(headline)
+    elif chosen:
+        titles = (path for path in paths if path.tag in ("h2", "h3") and weights[path] == 1)
+        chosen.update(path for path in titles if core_line.get(path.parent) == 2)
     return " ".join([block.text for block in blocks if block.path in chosen])
 
 
+def _core_line(
+    paths: list[TagPath],
+    ratios: dict[TagPath, float],
+    in_article: dict[TagPath, int],
+    doubts: Counter[TagPath],
+) -> dict[TagPath, int]:
+    """The *core*, whose ratio is best in spite of all doubts, and the paths above it, by height.
+
+    Any doubts about these were mistaken. A ratio counts for one average box here, so that no number
+    of comments outweighs a post. A doubted path without a title or an `article` is never the core.
+    """
+    n_doubts = inherited(paths, doubts.__getitem__)
+    titled = {path.parent for path in paths if path.tag in HEADING_TAGS and path.n_blocks}
+
+    def merit(path: TagPath) -> float:
+        box = path.parent or path
+        ratio = ratios[path] / max(box.n_elements, 1) ** 0.5
+        has_title = any(p in titled and n_doubts[p] == n_doubts[path] for p in (box, box.parent))
+        if has_title or in_article[path]:
+            return ratio * _CORE_PER_DOUBT ** n_doubts[path]
+        return 0 if n_doubts[path] else ratio * _CORE_UNTITLED
+
+    line, path = {}, max(filter(merit, ratios), key=merit, default=None)
+    while path:
+        line[path], path = len(line), path.parent
+    return line
+
+
 def _fused_ratio(path: TagPath) -> float:
     """The geometric mean of the text and the punctuation, each in all and per block."""
     length, marks = path.n_chars - path.n_link_chars, path.n_punctuation
@@ -105,55 +138,6 @@ def _smoothed(ratios: dict[TagPath, float], boxes: dict[TagPath, TagPath]) -> di
     return scores
 
 
-def _outside_frame(paths: list[TagPath]) -> list[TagPath]:
-    """The visible paths that aren't declared to be part of the frame.
-
-    A wrapper of the article is none, whatever its name, and an article's header is its own. Nor is
-    a form that some sites put around the whole page, frame and all, or a row of columns.
-    """
-    in_article = _inherited(paths, _is_article)
-    n_chars = _summed(paths, lambda path: path.n_chars - path.n_link_chars)
-    n_headlines = _summed(paths, lambda path: path.tag == "h1")
-    n_articles = _summed(
-        paths, lambda path: path.tag == "main" or (path.tag == "h1" and in_article[path])
-    )
-    n_frames = _summed(paths, _is_declared_frame)
-    rows = {path.parent for path in paths[1:] if _is_side_column(path)}
-
-    def is_frame(path: TagPath) -> bool:
-        if n_articles[path] or path in rows or not _is_declared_frame(path):
-            return False
-        if path.tag == "form" and n_frames[path] > 2 and n_chars[path] == n_chars[paths[0]]:
-            return False
-        if path.tag in _FRAME_TAGS and path.tag != "form":
-            return True
-        is_most_of_page = 2 * n_chars[path] > n_chars[paths[0]]
-        return not (n_headlines[path] and (is_most_of_page or path.names & {"entry", "post"}))
-
-    in_frame = _inherited(paths, is_frame)
-    return [path for path in paths if path.is_seen and not in_frame[path]]
-
-
-def _is_declared_frame(path: TagPath) -> bool:
-    return path.tag in _FRAME_TAGS or not path.names.isdisjoint(_FRAME_NAMES)
-
-
-def _is_side_column(path: TagPath) -> bool:
-    """Whether this is the sidebar that its parent means by a name like `content-sidebar-wrap`."""
-    row = path.parent
-    return (
-        (path.tag == "aside" or (path.tag in LAYOUT_TAGS and "sidebar" in path.names))
-        and path.names.isdisjoint(_PART_NAMES)
-        and row.tag not in _FRAME_TAGS
-        and row.names & _FRAME_NAMES == {"sidebar"}
-        and not row.names.isdisjoint({"content", "main"})
-    )
-
-
-def _is_article(path: TagPath) -> bool:
-    return path.tag in ("article", "main")
-
-
 def _levels_from(headline: TagPath | None, paths: list[TagPath]) -> dict[TagPath, int]:
     """For each path, how far one must go up from the headline's parent to have the path below."""
     levels, ancestor = {}, headline.parent if headline else paths[0]
@@ -162,20 +146,3 @@ def _levels_from(headline: TagPath | None, paths: list[TagPath]) -> dict[TagPath
     for path in paths[1:]:
         levels.setdefault(path, levels[path.parent])
     return levels
-
-
-def _inherited(paths: list[TagPath], holds: Callable[[TagPath], bool]) -> dict[TagPath, bool]:
-    """Whether something holds for each path or one that leads to it."""
-    flags: dict[TagPath, bool] = {}
-    for path in paths:
-        flags[path] = flags.get(path.parent) or holds(path)
-    return flags
-
-
-def _summed(paths: list[TagPath], value: Callable[[TagPath], int]) -> Counter[TagPath]:
-    """The sum of a value over each path and all that it leads to."""
-    sums: Counter[TagPath] = Counter()
-    for path in reversed(paths):
-        sums[path] += value(path)
-        sums[path.parent] += sums[path]
-    return sums

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -16,6 +17,7 @@ PROSE_TAGS = frozenset(
     "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li "
     "ol p pre summary table tbody td tfoot th thead tr ul".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = LAYOUT_TAGS | PROSE_TAGS
 # Elements without content, or whose tags may be left out; and those that show no running text.
 _UNNESTED_TAGS = frozenset(
@@ -46,12 +48,17 @@ _PUNCTUATION = ".,;:!?。、，！？"
 
 @dataclass(eq=False)
 class TagPath:
-    """The elements that the same tags with the same names lead to, and the text right in them."""
+    """The elements that the same tags with the same names lead to, and the text right in them.
+
+    The id of a section or heading mostly tells its `subject`, so it is kept apart from the names.
+    """
 
     tag: str
     names: frozenset[str]
     parent: TagPath | None = field(repr=False)
     is_seen: bool = True
+    subject: frozenset[str] = frozenset()
+    n_elements: int = 0
     n_blocks: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
@@ -114,6 +121,8 @@ class _PageReader(HTMLParser):
             return
 
         attributes, outer = {name: value or "" for name, value in attrs}, self._open[-1]
+        has_subject = "id" in attributes and (tag == "section" or tag in HEADING_TAGS)
+        subject = _names(tag, {"id": attributes.pop("id")}) if has_subject else frozenset()
         names = _names(tag, attributes) if attributes else frozenset()
         is_seen = not (
             tag in _UNSEEN_TAGS
@@ -123,9 +132,10 @@ class _PageReader(HTMLParser):
         )
         path = outer.path
         if is_block or not is_seen:
-            key = (tag, names, path, is_seen and path.is_seen)
+            key = (tag, names, path, is_seen and path.is_seen, subject)
             position = len(self.paths) if tag in ("div", "td") and not names else 0
             path = self.paths.setdefault((*key, position), TagPath(*key))
+            path.n_elements += 1
         depth, in_link = len(self._open), "href" in attributes if tag == "a" else outer.in_link
         self._depths[tag].append(depth)
         self._open.append(_Open(tag, path, depth if is_block else outer.block_depth, in_link))
@@ -174,3 +184,20 @@ class _PageReader(HTMLParser):
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             self._depths[self._open.pop().tag].pop()
+
+
+def inherited(paths: list[TagPath], value: Callable[[TagPath], int]) -> dict[TagPath, int]:
+    """The sum of a value over each path and all that lead to it."""
+    sums: dict[TagPath, int] = {}
+    for path in paths:
+        sums[path] = sums.get(path.parent, 0) + value(path)
+    return sums
+
+
+def summed(paths: list[TagPath], value: Callable[[TagPath], int]) -> Counter[TagPath]:
+    """The sum of a value over each path and all that it leads to."""
+    sums: Counter[TagPath] = Counter()
+    for path in reversed(paths):
+        sums[path] += value(path)
+        sums[path.parent] += sums[path]
+    return sums

@@ -1,5 +1,6 @@
 """Main text from made-up pages in several layouts."""
 
+import codecs
 import html
 import re
 
@@ -76,6 +77,66 @@ def test_the_content_of_a_sidebar_or_comment_is_no_article(frame):
     assert extract_main_text(f"<div class=b><h2>Title</h2>{BODY}</div>{frame}") == ARTICLE
 
 
+NAV, NOTICE = f"<nav>{LINKS}</nav>", "<div class=small>All rights reserved, by us.</div>"
+SIGNED = f"<div class=by>Jo, 2 days ago</div><p>{OTHER}</p>"
+NAMED_LAYOUTS = {
+    "side wrapper": f"""{NAV}<div class=right-sidebar><article><h2>Title</h2>{BODY}</article>
+        <div class=widget><h3>About</h3><p>{OTHER}</p></div></div>{NOTICE}""",
+    "layout": f"""<div class=header><h1>Site</h1></div><div class="layout sidebar-left">
+        <div class=sidebar>{LINKS}</div><div class=post><h2>Title</h2>{BODY}</div></div>{NOTICE}""",
+    "blog widget": f"""{NAV}<div class="widget Blog"><div class=post><h3>Title</h3>
+        <div class=post-body>{BODY}</div></div></div><div class=widget>{LINKS}</div>{NOTICE}""",
+    "own header": f"{NAV}<article><header><h2>Title</h2></header>{BODY}</article>{NOTICE}",
+    "subjects": f"""<article><h1>Title</h1><section id=social-history><p>{ONE}</p></section>
+        <section id=related-work><h2 id=side-effects>Part</h2><ul><li>a<li>b</ul><p>{TWO}</p>
+        </section><p><a href=x>More</a></p></article>""",
+    "comment list": f"""<div class=post><h1>Title</h1>{BODY}
+        <ol class=commentlist>{f"<li>{SIGNED}</li>" * 4}</ol></div>""",
+    "responses": f"""<main><h1>Title</h1>{BODY}<div class=responses><h3>9 responses</h3>
+        {f"<div class=one><p>{OTHER}</p></div>" * 9}</div></main>""",
+    "many comments": f"""<main><div class=post><h1>Title</h1>{BODY}</div>
+        <div id=comments>{f"<article>{SIGNED}</article>" * 300}</div></main>""",
+    "one comment": f"""<div class=post><h1>Title</h1>{BODY}
+        <ol class=commentlist><li><p>{OTHER}</p></li></ol></div>""",
+    "advert": f"<article><h1>Title</h1>{BODY}<div class=ad-slot>{OTHER}</div></article>",
+}
+
+
+@pytest.mark.parametrize("name", NAMED_LAYOUTS)
+def test_names_neither_lose_the_article_nor_keep_its_comments(name):
+    assert extract_main_text(NAMED_LAYOUTS[name]) == ARTICLE
+
+
+def test_without_meaningful_names_no_article_is_lost_and_only_single_strays_get_in():
+    def scrambled(page):
+        names = r'''(?:(?<=class=)|(?<=id=))(?:"[^"]*"|[\w-]+)'''
+        return re.sub(names, lambda name: codecs.encode(name[0], "rot13"), page)
+
+    texts = {name: extract_main_text(scrambled(page)) for name, page in NAMED_LAYOUTS.items()}
+    strays = {"layout": f"Site {ARTICLE}"}
+    strays |= dict.fromkeys(["one comment", "advert"], f"{ARTICLE} {OTHER}")
+    assert texts == dict.fromkeys(NAMED_LAYOUTS, ARTICLE) | strays
+
+
+@pytest.mark.parametrize(
+    "rest",
+    [
+        f"<div class=body>{f'<div class=block><p>{TWO}</p></div>' * 3}</div>",
+        f"<p>{TWO}</p><ol>{f'<li><p>{TWO}</p></li>' * 3}</ol>",
+        f"<p>{TWO}</p>{f'<section><h2>Part</h2><p>{TWO}</p></section>' * 3}",
+        f"<p>{TWO}</p>{f'<div class=quote>{SIGNED}</div>' * 3}<p>{ONE}</p>",
+    ],
+    ids=["boxed paragraphs", "list", "sections", "quotes"],
+)
+def test_like_boxes_that_belong_to_the_article_stay(rest):
+    page = f"<article><h1>Title</h1><p>{ONE}</p>{rest}</article>"
+    assert extract_main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
+def test_a_page_with_nothing_but_an_advert_has_no_text():
+    assert extract_main_text(f"{NAV}<div class=ad>{OTHER}</div><article></article>") == ""
+
+
 def test_only_a_form_around_the_whole_page_is_read():
     page = f"<form><nav>{LINKS}</nav><div class=b><h2>Title</h2>{BODY}</div><footer>{OTHER}"
     assert extract_main_text(page) == ARTICLE
