@@ -5,6 +5,7 @@ Ilse, Tomczak and Welling, "Attention-based deep multiple instance learning" (20
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -44,15 +45,30 @@ class GatedAttention(NamedTuple):
     def forward(self, instances: np.ndarray, bag_sizes: np.ndarray) -> Pass:
         """Score bags, none of them empty, whose instances lie end to end."""
         bag, firsts = owners(bag_sizes), bounds_of(bag_sizes)[:-1]
-        hidden = np.tanh(instances @ self.encoder + self.encoder_bias)
-        content, gate = np.tanh(hidden @ self.content), _sigmoid(hidden @ self.gate)
-        logits = (content * gate) @ self.attention
+        hidden, content, gate, logits = self._encode(instances)
         weights = np.exp(logits - np.maximum.reduceat(logits, firsts)[bag])
         weights /= np.add.reduceat(weights, firsts)[bag]
         pooled = np.add.reduceat(weights[:, None] * hidden, firsts)
         scores = _sigmoid(pooled @ self.head + self.head_bias)
         return Pass(hidden, content, gate, weights, pooled, scores)
 
+    def forward_in_pieces(self, pieces: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The `scores` and `weights` of a single bag whose instances come a piece at a time."""
+        all_logits, peaks, sums = [], [], []
+        for instances in pieces:
+            hidden, _, _, logits = self._encode(instances)
+            all_logits.append(logits)
+            peaks.append(logits.max())
+            sums.append(np.exp(logits - peaks[-1]) @ hidden)
+        weights = np.exp(np.concatenate(all_logits) - max(peaks))
+        pooled = np.exp(np.array([peaks]) - max(peaks)) @ np.array(sums) / weights.sum()
+        return _sigmoid(pooled @ self.head + self.head_bias), weights / weights.sum()
+
+    def _encode(self, instances: np.ndarray) -> tuple[np.ndarray, ...]:
+        hidden = np.tanh(instances @ self.encoder + self.encoder_bias)
+        content, gate = np.tanh(hidden @ self.content), _sigmoid(hidden @ self.gate)
+        return hidden, content, gate, (content * gate) @ self.attention
+
     def gradient(
         self, instances: np.ndarray, bag_sizes: np.ndarray, labels: np.ndarray
     ) -> GatedAttention:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase, digits
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,17 @@ PASSAGE_BYTES = 400
 _BYTE_CLASSES = (ascii_lowercase, ascii_uppercase, digits, " ", "\n", ".", ",", "!?", "'\"()-:;")
 _LONGEST_WORD = 12
 _WORD_BUCKET_BITS = 6
+_SEEN_BITS = 26
+_WORD_END = re.compile(rb"[\x00-\x20]|\Z")
+
+
+class _Words(NamedTuple):
+    """Per word: is it the one before it again, and does it end three that came earlier as well?"""
+
+    hashes: np.ndarray
+    lengths: np.ndarray
+    is_echo: np.ndarray
+    ends_old_triple: np.ndarray
 
 
 def _class_matrix() -> np.ndarray:
@@ -39,19 +53,57 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = bounds[text] + sizes[text] * ranges(0, n_passages) // n_passages[text]
     n_bytes = np.diff(starts, append=len(data))
 
-    word_starts, word_lengths, words = _words(data, bounds)
+    word_starts, word_lengths = _words(data, bounds)
+    words = _word_hashes(data, word_starts, word_lengths)
     n_words = np.diff(word_starts.searchsorted(starts), append=len(words))
+    text = np.repeat(text, n_words)
+    # Mixing in the text's number keeps the words of different texts apart.
+    is_echo = _echoes(words ^ text.astype(np.uint64))
+    ends = np.flatnonzero(text[2:] == text[:-2]) + 2
+    ends_old_triple = np.zeros(len(words), bool)
+    ends_old_triple[ends] = _seen_before(text[ends], _triples(words)[ends - 2])
+    described = _Words(words, word_lengths, is_echo, ends_old_triple)
+    return _features(data, n_bytes, n_words, described), n_passages
+
+
+def features_in_pieces(data: np.ndarray, piece_passages: int = 1024) -> Iterator[np.ndarray]:
+    """The same features for the bytes of one long text, so many passages at a time.
+
+    All that a piece needs of the earlier ones is their last two words, and a map of their triples.
+    """
+    n_passages = -(len(data) // -PASSAGE_BYTES)
+    earlier, is_seen = np.zeros(0, np.uint64), np.zeros(1 << _SEEN_BITS, bool)
+    for first in range(0, n_passages, piece_passages):
+        numbers = np.arange(first, min(first + piece_passages, n_passages) + 1)
+        bounds = len(data) * numbers // n_passages
+        low, high = bounds[0], bounds[-1]
+        starts, lengths = _words(data[low:high], np.array([0]))
+        if low and min(data[low - 1 : low + 1]) > ord(" "):
+            starts, lengths = starts[1:], lengths[1:]
+        if len(starts):
+            lengths[-1] = _WORD_END.search(data.data, low + starts[-1]).start() - low - starts[-1]
+        words = _word_hashes(data[low : high + 8], starts, lengths)
+
+        in_context = np.append(earlier, words)
+        triples = _triples(in_context)
+        cells, ends_old_triple = triples >> np.uint64(64 - _SEEN_BITS), np.zeros(len(words), bool)
+        is_old = is_seen[cells] | _seen_before(np.zeros(len(triples), np.int64), triples)
+        ends_old_triple[len(words) - len(triples) :], is_seen[cells] = is_old, True
+        described = _Words(words, lengths, _echoes(in_context)[len(earlier) :], ends_old_triple)
+        n_words, earlier = np.diff(starts.searchsorted(bounds - low)), in_context[-2:]
+        yield _features(data[low:high], np.diff(bounds), n_words, described)
+
+
+def _features(data: np.ndarray, n_bytes: np.ndarray, n_words: np.ndarray, of: _Words) -> np.ndarray:
+    words, word_lengths, is_echo, ends_old_triple = of
     passage = owners(n_words)
 
     def per_word(values: np.ndarray, n_values: int) -> np.ndarray:
         return _shares(passage, values, n_values, n_words)
 
-    # Mixing in the text's number keeps the words of different texts apart.
-    own_words = words ^ text[passage].astype(np.uint64)
-    is_echo = np.append(False, own_words[1:] == own_words[:-1])[: len(words)]
     repetition = [
         per_word(flags, 2)[:, 1]
-        for flags in (is_echo, _seen_before(passage, words), _ends_old_triple(text[passage], words))
+        for flags in (is_echo, _seen_before(passage, words), ends_old_triple)
     ]
     byte_shares = _shares(owners(n_bytes), data, 256, n_bytes)
     length_shares = per_word(np.minimum(word_lengths, _LONGEST_WORD) - 1, _LONGEST_WORD)
@@ -60,19 +112,31 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     summaries = [byte_shares @ _CLASS_OF_BYTE, length_shares.cumsum(axis=1), *repetition]
     details = [byte_shares[:, 32:128], per_word(buckets, 1 << _WORD_BUCKET_BITS)]
     features = [3 * np.sqrt(np.column_stack(summaries)), np.sqrt(np.hstack(details)) / 2]
-    return np.column_stack([*features, np.log1p(n_words) / 2]), n_passages
+    return np.column_stack([*features, np.log1p(n_words) / 2])
 
 
-def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start and length of each word, and a hash of its length and its first eight bytes."""
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each word."""
     inside = np.concatenate([[False], data > ord(" "), [False]])
     joined = inside[:-1] & inside[1:]
     joined[bounds] = False
     starts = np.flatnonzero(inside[1:] & ~joined)
-    lengths = np.flatnonzero(inside[:-1] & ~joined) - starts
+    return starts, np.flatnonzero(inside[:-1] & ~joined) - starts
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each word's length and its first eight bytes."""
     unused_bits = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
     heads = words_at(data)[starts] << unused_bits >> unused_bits
-    return starts, lengths, (heads * MIXER + lengths.astype(np.uint64)) * MIXER
+    return (heads * MIXER + lengths.astype(np.uint64)) * MIXER
+
+
+def _echoes(words: np.ndarray) -> np.ndarray:
+    return np.append(False, words[1:] == words[:-1])[: len(words)]
+
+
+def _triples(words: np.ndarray) -> np.ndarray:
+    return ((words[:-2] * MIXER ^ words[1:-1]) * MIXER ^ words[2:]) * MIXER
 
 
 def _shares(rows: np.ndarray, values: np.ndarray, n_values: int, totals: np.ndarray) -> np.ndarray:
@@ -81,17 +145,8 @@ def _shares(rows: np.ndarray, values: np.ndarray, n_values: int, totals: np.ndar
 
 
 def _seen_before(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    keys = groups << 26 | (hashes >> np.uint64(64 - 26)).astype(np.int64)
+    keys = groups << _SEEN_BITS | (hashes >> np.uint64(64 - _SEEN_BITS)).astype(np.int64)
     order = stable_order(keys)
     seen = np.zeros(len(keys), bool)
     seen[order[1:]] = np.diff(keys[order]) == 0
     return seen
-
-
-def _ends_old_triple(texts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Whether each word ends three words that came earlier in its text."""
-    ends = np.flatnonzero(texts[2:] == texts[:-2]) + 2
-    triples = ((words[ends - 2] * MIXER ^ words[ends - 1]) * MIXER ^ words[ends]) * MIXER
-    is_old = np.zeros(len(words), bool)
-    is_old[ends] = _seen_before(texts[ends], triples)
-    return is_old

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import binary_array, bounds_of, flat_bytes, small_batches
 from tallyhouse.llm.attention import GatedAttention, train, untrained
 from tallyhouse.llm.frames import bytes_of, document_key
-from tallyhouse.llm.passage_features import PASSAGE_BYTES, passage_features
+from tallyhouse.llm.passage_features import PASSAGE_BYTES, features_in_pieces, passage_features
 from tallyhouse.operators.frames import lookup
 
 MIN_SCORE = 0.3
@@ -82,18 +82,24 @@ def fit_quality_model(
 def quality_of(model: GatedAttention, column: str = "text") -> Column:
     """A struct of each whole text's score, from 0 to 1, and the attention on each of its passages.
 
-    Only the text counts. Null is scored as the empty text, which is one empty passage.
+    Only the text counts, so repeated rows score alike, and no rows give no rows. Null is scored as
+    the empty text, which is one empty passage. A very long text is worked a piece at a time, with
+    the same result.
     """
 
     def score(texts: pa.Array) -> pa.Array:
         results = []
         whole = pa.record_batch({"text": texts})
         for batch in small_batches([whole], "text", _BYTES_AT_ONCE, PASSAGE_BYTES):
-            features, sizes = passage_features(batch["text"])
-            result = model.forward(features, sizes)
-            attention = pa.ListArray.from_arrays(bounds_of(sizes), result.weights.astype("f4"))
+            if len(data := flat_bytes(batch["text"])[0]) > _BYTES_AT_ONCE:
+                scores, weights = model.forward_in_pieces(features_in_pieces(data))
+                sizes = [len(weights)]
+            else:
+                features, sizes = passage_features(batch["text"])
+                *_, weights, _, scores = model.forward(features, sizes)
+            attention = pa.ListArray.from_arrays(bounds_of(sizes), weights.astype("f4"))
             # The last digits of a matrix product vary with the other rows of its batch.
-            fields = [result.scores.round(9), attention]
+            fields = [scores.round(9), attention]
             results.append(pa.StructArray.from_arrays(fields, ["score", "attention"]))
         return pa.concat_arrays(results)
 

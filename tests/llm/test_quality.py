@@ -3,9 +3,11 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import attention, quality
+from tallyhouse.llm.passage_features import features_in_pieces, passage_features
 from tallyhouse.llm.queries import corpus_table, quality_scores
 from tests.llm.support import documents, odd_rows, prose, words
 from tests.support.compare import assert_same_rows
@@ -61,6 +63,42 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     assert_same_rows(kept.select("doc_id", "text"), [row[:2] for row in scored if row[2] >= 0.3])
 
 
+def test_a_score_is_the_formula_worked_out_passage_by_passage(spark, model):
+    text = spoiled(1000)
+    logits, codes = [], []
+    for features in passage_features(pa.array([text.encode()]))[0]:
+        codes.append(np.tanh(features @ model.encoder + model.encoder_bias))
+        gate = 1 / (1 + np.exp(-codes[-1] @ model.gate))
+        logits.append((np.tanh(codes[-1] @ model.content) * gate) @ model.attention)
+    weights = np.exp(logits) / np.exp(logits).sum()
+    score = 1 / (1 + np.exp(-(weights @ np.array(codes) @ model.head + model.head_bias)))
+    found = documents(spark, [(1, text)]).select(quality.quality_of(model)).first()[0]
+    assert [found.score, *found.attention] == pytest.approx([*np.ravel(score), *weights], abs=1e-6)
+
+
+@pytest.mark.parametrize("piece_passages", [1, 7])
+def test_a_text_in_pieces_gets_the_features_and_score_of_the_whole(model, piece_passages):
+    parts = [prose(900, 1), "x" * 1500, " " * 900, "echo " * 300, spoiled(2), prose(900, 1), "é" * 333]
+    text = " ".join(parts).encode()
+    whole, sizes = passage_features(pa.array([text]))
+    pieces = list(features_in_pieces(np.frombuffer(text, np.uint8), piece_passages))
+    assert np.allclose(np.vstack(pieces), whole, rtol=0, atol=1e-12)
+    scores, weights = model.forward_in_pieces(pieces)
+    assert np.allclose(scores, model.forward(whole, sizes).scores)
+    assert np.allclose(weights, model.forward(whole, sizes).weights)
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path):
+    rows = [(n, prose(60, n) if n % 2 else spoiled(n)) for n in range(30)] + [(30, "long " * 150_000)]
+    scores = []
+    for flips in (False, True):
+        labels = [(n, n % 2 ^ (flips and zlib.crc32(b"%d" % n) % 5 == 0)) for n in range(30)]
+        documents(spark, rows).write.parquet(f"{tmp_path}/{flips}/documents.parquet")
+        labels_of(spark, labels).write.parquet(f"{tmp_path}/{flips}/labels.parquet")
+        scores.append(sorted(quality_scores(spark, f"{tmp_path}/{flips}").collect()))
+    assert scores[0] == scores[1] and any(row.held_out for row in scores[0])
+
+
 def test_without_labels_everything_stays(spark):
     docs = documents(spark, odd_rows())
     untaught = quality.fit_quality_model(docs, labels_of(spark, []))
