@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training language models: filtering, deduplication and packing.
+"""Preparing a text corpus for training language models: from web archives to packed sequences.
 
 Operators take documents with the columns `doc_id` and `text`. Unless one says otherwise, a null
 text is the empty text, rows with a null or repeated `doc_id` are documents like any other, further

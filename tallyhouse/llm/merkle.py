@@ -30,7 +30,11 @@ Node = tuple[bytes, int, int]
 
 
 def merkle_tree(column: str = "text") -> Column:
-    """The tree of each whole text. Null has the tree of the empty text, a root without children."""
+    """The tree of each whole text. Null has the tree of the empty text, a root without children.
+
+    Each row is worked by itself, so repeated rows get equal trees, other columns play no part, and
+    no rows give no rows. A very long text is held whole, and its tree takes 24 bytes a sentence.
+    """
     return row_function(build_tree, "binary")(text_of(column))
 
 

@@ -45,7 +45,8 @@ def pack_documents(
     Returns one row per piece: doc_id, start (its document's ids before it), length, doc_tokens,
     sequence_id, offset (in the sequence) and ids (little-endian unsigned 32-bit numbers). Each
     document ends in `end_id`, which is all that a null or empty text has; a long one spans many
-    sequences. Ties on the curve go by doc_id, null first, and repeated rows are all packed.
+    sequences. Ties on the curve go by doc_id, null first, and repeated rows are all packed. Other
+    columns play no part, whatever their names, and no rows give no pieces.
     """
     encoder = Encoder(docs.sparkSession, tokenizer)
     id_type = np.min_scalar_type(max(encoder.n_ids, end_id))

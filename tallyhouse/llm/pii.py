@@ -53,6 +53,9 @@ def personal_spans(column: str = "text") -> Column:
     Positions are code points and `end` is exclusive. Spans are ordered as `KINDS`, then by start.
     Those of one kind are leftmost and don't overlap, and a match that fails its check isn't tried
     again in part. Spans of different kinds may overlap. Null and empty texts have none.
+
+    Each row is searched by itself, so repeated rows get equal spans, other columns play no part,
+    and no rows give no rows. A very long text is held whole, and scanned once for anchors.
     """
     returns = "array<struct<kind: string, start: long, end: long>>"
     return row_function(find_spans, returns)(text_of(column))

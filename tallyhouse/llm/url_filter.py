@@ -121,6 +121,9 @@ def judge_url(index: RuleIndex, column: str = "url", default: str = "allow") ->
     goes on up to `?` or `#`. Both are empty for null and without `://`. A rule fits its host and
     all subdomains if the path starts with the rule's. The longest wins, and on a tie the one with
     the longer host. If none fits, the rule is null and the verdict is `default`.
+
+    Each row is judged by itself, so repeated rows get equal verdicts, other columns play no part,
+    and no rows give no rows. A very long URL is probed only as far as the longest rule reaches.
     """
 
     def judge(urls: pa.Array) -> pa.Array:

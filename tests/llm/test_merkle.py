@@ -1,5 +1,8 @@
 """Roots tell texts apart, and differing branches point at the edits."""
 
+import re
+from hashlib import sha256
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,3 +44,32 @@ def test_roots_of_odd_rows_are_equal_just_for_equal_texts(spark):
     assert len(found) == len(odd_rows())
     assert len(pairs) == len(dict(pairs)) == len({root for _, root in pairs})
     assert documents(spark, []).select(merkle_tree()).collect() == []
+
+
+def sentences_by_paragraph(text):
+    paragraphs = re.split(r"(?<=\n)(?=\S)", text)
+    return [re.split(r"(?<=\. )", paragraph) for paragraph in paragraphs]
+
+
+def plain_root(text):
+    def digest(level, parts):
+        return sha256(level + b"".join(parts)).digest()[:16]
+
+    sections = [[]]
+    for sentences in sentences_by_paragraph(text):
+        sections[-1].append(digest(b"p", [digest(b"t", [one.encode()]) for one in sentences]))
+        if sentences[-1].endswith("\n\n") or sections[-1][-1][0] % 8 == 0:
+            sections.append([])
+    return digest(b"d", [digest(b"s", section) for section in sections if section]).hex()
+
+
+def test_roots_and_likeness_equal_those_worked_out_sentence_by_sentence(spark):
+    pairs = [(prose(400, n), prose(400, n)[: 300 * n] + prose(90, -n - 1)) for n in range(9)]
+    expected = []
+    for pair in pairs:
+        old, new = (sum(sentences_by_paragraph(text), []) for text in pair)
+        shared = sum(len(sentence) for sentence in old + new if sentence in set(old) & set(new))
+        expected.append((plain_root(pair[0]), shared / (sum(map(len, pair)) + 1)))
+    old, new = merkle_tree("old"), merkle_tree("new")
+    texts = spark.createDataFrame(pairs, "old string, new string")
+    assert texts.select(root_of(old), compare_trees(old, new)["likeness"]).collect() == expected

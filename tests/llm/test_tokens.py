@@ -17,7 +17,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.arrays import sort_by_key
 from tallyhouse.llm.grammar import Grammar, re_pair
 from tallyhouse.llm.hilbert import hilbert_keys
-from tallyhouse.llm.packing import assemble_sequences, pack_documents
+from tallyhouse.llm.packing import assemble_sequences, curve_keys, pack_documents
 from tallyhouse.llm.token_shards import read_token_shards, write_token_shards
 from tallyhouse.llm.tokens import Encoder, tokenizer_file
 from tests.llm.support import documents, odd_rows, prose
@@ -154,6 +154,18 @@ def test_pieces_fill_the_sequences_and_spell_the_documents(spark, many_tasks):
     assert_same_rows(pack_documents(shuffled, end_id=0, sequence_tokens=256), rows_of(pieces))
 
 
+def test_packing_equals_sorting_by_curve_key_and_cutting_one_id_at_a_time(spark, many_tasks):
+    rows = [(n, prose(n % 17 * 9, n % 17)) for n in range(40)]
+    whole = sorted(
+        (curve_keys(np.array(ids), np.array([len(ids)]), 6)[0], doc_id, len(ids))
+        for doc_id, ids in encoded(rows, 0)
+    )
+    places = enumerate((doc_id, start) for _, doc_id, size in whole for start in range(size))
+    expected = [(*id_, *divmod(place, 64)) for place, id_ in places if not (id_[1] and place % 64)]
+    pieces = pack_documents(documents(spark, rows), end_id=0, sequence_tokens=64)
+    assert_same_rows(pieces.select("doc_id", "start", "sequence_id", "offset"), expected)
+
+
 def test_only_a_power_of_two_goes_unpadded(spark):
     rows = [(number, 0, number, bytes(4 * number)) for number in (3, 4)]
     pieces = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.queries import URL_RULES
+from tallyhouse.llm.queries import URL_RULES, url_verdicts
 from tallyhouse.llm.url_filter import DigestArray, index_rules, judge_url
 from tests.support.compare import assert_same_rows
 
@@ -77,3 +77,9 @@ def test_no_rules_no_pages_and_refused_rules(spark):
         judged(spark, [("a", None, None)], [])
     with pytest.raises(ValueError, match="bytes on each executor"):
         judged(spark, URL_RULES, [], max_bytes=10)
+
+
+def test_the_sample_pages_are_judged_as_by_hand(spark, sample):
+    pages = spark.read.parquet(f"{sample}/pages.parquet").select("page_id", "url").collect()
+    expected = [(page_id, *by_hand(URL_RULES, url)[1:]) for page_id, url in pages]
+    assert_same_rows(url_verdicts(spark, sample), expected)
