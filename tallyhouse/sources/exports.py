@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import logging
 import re
 import uuid
 from collections import defaultdict
@@ -16,6 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhouse.functions.rules import MAX_RANK
 from tallyhouse.sources.tables import SchemaError
 
+log = logging.getLogger(__name__)
+
 RANK_COLUMNS = {rank: f"rank{rank}" for rank in range(1, MAX_RANK + 1)}
 
 _RECORD_SCHEMA = {
@@ -41,6 +44,15 @@ _CSV_DIALECT = {
 # A file whose values may hold line breaks is read by one task, so no file may grow large.
 _RECORDS_PER_FILE = 2_000_000
 
+_NAMED_CSV = re.compile(r"\.csv(\.\w+)?$", re.IGNORECASE)
+_MAX_HEADER_CHARS = 10_000
+
+# Patterns for a line that could lie within a quoted value, end inside one, or lead out of one.
+_QUOTED = '(?:[^"]++|"")*+'
+_STAYS_INSIDE = rf"\A{_QUOTED}\z"
+_OPENS = rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
+_CLOSES = rf'\A{_QUOTED}"(?:,|\r?\z)'
+
 
 def camel_case(name: str) -> str:
     """`contact_email` as `contactEmail`."""
@@ -88,31 +100,65 @@ def read_cast_vote_records(spark: SparkSession, folder: str) -> DataFrame:
 def read_foreign_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read all cast vote record files under a folder, trusting none: every column comes as text.
 
-    A record with too few or too many fields also has its whole text in `broken_record`. A file
-    whose header line lacks a column raises `SchemaError`; the order of the columns is free.
+    These are the files named *.csv, in any case, and all others that begin with the header line.
+    Lines may end in LF or CRLF, and the order of the columns is free. A record with too few or too
+    many fields also has its whole text in `broken_record`. A file raises `SchemaError` if its header
+    lacks a column, or if a quote in it is never closed and would swallow the records after it.
     """
 
-    def read(names: tuple[str, ...], files: list[str]) -> DataFrame:
+    def read(header: str, files: list[str]) -> DataFrame:
+        names = _names_in(header)
         schema = StructType([StructField(name, StringType()) for name in (*names, "broken_record")])
         reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
         records = reader.csv(files, schema, columnNameOfCorruptRecord="broken_record")
-        return records.select(*_FILE_COLUMNS, "broken_record")
-
-    layouts = _files_by_header(spark, folder) or {_FILE_COLUMNS: []}
-    for names, files in layouts.items():
-        if missing := [column for column in _FILE_COLUMNS if column not in names]:
-            raise SchemaError(f"File {files[0]} lacks the columns {', '.join(missing)}.")
+        records = records.select(*_FILE_COLUMNS, "broken_record")
+        # Told of CRLF, the reader would also rewrite it inside values. So the CR is cut off here.
+        last = names[-1]
+        if last in _FILE_COLUMNS and (header.endswith("\r") or last != "precinctinfo"):
+            value = rf"regexp_replace(nullif({last}, '\r'), r'\r\z', '')"
+            records = records.withColumn(last, F.expr(value))
+        return records
+
+    layouts = _files_by_header(spark, folder) or {",".join(_FILE_COLUMNS): []}
+    _require_closed_quotes(spark, [file for files in layouts.values() for file in files])
     return reduce(DataFrame.union, [read(*layout) for layout in layouts.items()])
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """The executors read the first lines, and one row per file is collected."""
-    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv*")
-    first_blocks = lines.where("_metadata.file_block_start = 0")
-    firsts = first_blocks.groupBy("_metadata.file_path").agg(F.first("value")).collect()
-    header_of = {urlparse(file).path: line for file, line in firsts}
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    first = F.expr(f"make_valid_utf8(first(left(value, {_MAX_HEADER_CHARS})))")
+    firsts = lines.where("_metadata.file_block_start = 0").groupBy("_metadata.file_path").agg(first)
+    header_of = {urlparse(file).path: line for file, line in firsts.collect()}
     layouts = defaultdict(list)
-    for file in sorted(lines.inputFiles()):
-        names = next(csv.reader([header_of.get(urlparse(file).path, "")]))
-        layouts[tuple(names)].append(unquote(file))
+    for uri in sorted(lines.inputFiles()):
+        file, header = unquote(uri), header_of.get(urlparse(uri).path, "")
+        if not (missing := [name for name in _FILE_COLUMNS if name not in _names_in(header)]):
+            layouts[header].append(file)
+        elif _NAMED_CSV.search(file):
+            raise SchemaError(f"File {file} lacks the columns {', '.join(missing)}.")
+        else:
+            log.warning("%s is not a file of cast vote records, and is left out.", file)
     return layouts
+
+
+def _names_in(header: str) -> list[str]:
+    return next(csv.reader([header.partition("\r")[0]]))
+
+
+def _require_closed_quotes(spark: SparkSession, files: list[str]) -> None:
+    """After a line that ends inside a quoted value, the next one with a lone quote must close it."""
+    lines = (
+        spark.read.text(files, lineSep="\n")
+        .where(~F.col("value").rlike(_STAYS_INSIDE))
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.col("value").rlike(_OPENS).alias("opens"),
+            F.col("value").rlike(_CLOSES).alias("closes"),
+            F.expr("make_valid_utf8(left(value, 40)) AS start"),
+        )
+    )
+    is_closed = "lead(closes, 1, false) OVER (PARTITION BY file ORDER BY place) AS is_closed"
+    if line := lines.selectExpr("*", is_closed).where("opens AND NOT (closes OR is_closed)").first():
+        raise SchemaError(f"File {unquote(line.file)} never closes the quote in {line.start!r}.")

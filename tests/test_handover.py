@@ -85,3 +85,42 @@ def test_faulty_records_are_refused_whole(spark, folder_of, target, tmp_path):
     with pytest.raises(SchemaError, match="b.csv lacks the columns rank2"):
         observing.import_cast_vote_records(spark, source, target, records=str(tmp_path))
     assert Store(spark, target).version == 1
+
+
+@pytest.fixture
+def import_files(spark, folder_of, target, tmp_path):
+    source, folder = folder_of(election_of("1xABC")), tmp_path / "records"
+    folder.mkdir()
+
+    def run(files):
+        for name, text in files.items():
+            (folder / name).write_bytes(text.encode())
+        marks = observing.import_cast_vote_records(spark, source, target, records=str(folder))
+        return marks.drop("mark_id")
+
+    return run
+
+
+def test_records_are_read_whatever_their_line_ends_and_file_names(import_files):
+    gap, precinct_last = "," * 10, HEADER.replace("precinctinfo,", "") + ",precinctinfo"
+    files = {
+        "A.CSV": f'{HEADER}\r\n1,1,"a\r\nb",100{gap}101\r\n1,2,,100{gap}\r\n1,3,x,{gap}"102"\r\n',
+        "b.txt": f'{precinct_last}\r\n1,4,100{gap},North\r\n1,5,100{gap},\r\n1,6,100{gap},""\r\n',
+        "c.csv": f'{precinct_last}\n1,7,100{gap},"b\r"\n',
+        "README": 'Not a record, and "not closed',
+    }
+    precincts = {1: "a\r\nb", 2: None, 4: "North", 5: None, 6: "", 7: "b\r"}
+    firsts = [(ballot_id, precinct, 1, 100) for ballot_id, precinct in precincts.items()]
+    assert_same_rows(import_files(files), [*firsts, (1, "a\r\nb", 11, 101), (3, "x", 11, 102)])
+
+
+@pytest.mark.parametrize("later_precinct", ["South", '"South, East"'])
+def test_an_unclosed_quote_fails_by_name_and_swallows_nothing(
+    spark, target, import_files, later_precinct
+):
+    # The first record is broken on purpose.
+    precincts = ['"North', "West", later_precinct]
+    lines = [f"1,{n},{precinct},100{',' * 10}" for n, precinct in enumerate(precincts)]
+    with pytest.raises(SchemaError, match="a.csv never closes the quote in '1,0,\"North"):
+        import_files({"a.csv": "\n".join([HEADER, *lines])})
+    assert Store(spark, target).version == 0
