@@ -87,7 +87,11 @@ def ballot_keys(marks: DataFrame) -> list[str]:
     return [key for key in ("ballot_id", "loose_id") if key in marks.columns]
 
 
-def _sample_crowded_ids(marks: DataFrame) -> list[int | None]:
+def crowded_ballots(marks: DataFrame) -> DataFrame:
+    """Each `ballot_id` that a sample shows to be crowded with marks."""
     sizes = marks.select("ballot_id").sample(SAMPLED_SHARE, seed=0).groupBy("ballot_id").count()
-    crowded = sizes.where(F.col("count") >= SAMPLED_SHARE * CROWDED_MARKS)
-    return [row.ballot_id for row in crowded.take(MAX_LISTED_IDS + 1)]
+    return sizes.where(F.col("count") >= SAMPLED_SHARE * CROWDED_MARKS).drop("count")
+
+
+def _sample_crowded_ids(marks: DataFrame) -> list[int | None]:
+    return [row.ballot_id for row in crowded_ballots(marks).take(MAX_LISTED_IDS + 1)]

@@ -99,6 +99,10 @@ def claims_per_mark(papers: DataFrame) -> DataFrame:
 
 def claims_of(profile: DataFrame, keys: Sequence[str] = CONTEST) -> DataFrame:
     """The claims of a profile, materialized. Each value of `keys` is a count of its own."""
+    return materialize(lazy_claims(profile, keys))
+
+
+def lazy_claims(profile: DataFrame, keys: Sequence[str] = CONTEST) -> DataFrame:
     claims = claims_per_mark(profile).selectExpr(
         "*", "papers * rankings AS weight", "if(is_first, papers * rankings, 0) AS in_total"
     )
@@ -127,12 +131,10 @@ def withdraw(claims: DataFrame, keys: Sequence[str] = CONTEST) -> DataFrame:
             "in_total",
         )
     )
-    return _merge(remaining, keys)
+    return materialize(_merge(remaining, keys))
 
 
 def _merge(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return materialize(
-        claims.groupBy(*keys, "coie_id", "ahead", "overvotes").agg(
-            *exprs("sum(weight) AS weight", "sum(in_total) AS in_total")
-        )
+    return claims.groupBy(*keys, "coie_id", "ahead", "overvotes").agg(
+        *exprs("sum(weight) AS weight", "sum(in_total) AS in_total")
     )

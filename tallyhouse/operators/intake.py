@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import exprs
 from tallyhouse.operators.contests import all_candidacies, all_contests, open_elections
-from tallyhouse.operators.frames import MAX_BROADCAST_ROWS
+from tallyhouse.operators.frames import MAX_BROADCAST_ROWS, materialize
+from tallyhouse.sources.id_filters import has_filter, possibly_in
 from tallyhouse.sources.schemas import INCOMING_BALLOT
 from tallyhouse.sources.tables import ElectionData
 
@@ -20,6 +21,8 @@ ACCEPTED = "status = 'accepted'"
 # A batch's range of ids is looked at in some 4,096 buckets, and described by so many stretches.
 _BUCKET_BITS = 12
 _MAX_STRETCHES = 32
+# Folders with a filter are sorted, so there more stretches save more than they cost.
+_MAX_CONFIRMED_STRETCHES = 256
 
 _REPEATS_CANDIDACY = """
     size(array_except(marks.candidate_oie_id, array(NULL)))
@@ -72,14 +75,34 @@ def screen_ballots(data: ElectionData, incoming: DataFrame) -> DataFrame:
         WHEN repeats_candidacy THEN 'repeated_candidacy'
         ELSE 'accepted'
     END"""
+    recorded = headers_to_check(data, incoming).selectExpr("id", "true AS is_recorded")
     return (
-        ballots.join(data.ballot.selectExpr("id", "true AS is_recorded"), "id", "left")
+        ballots.join(recorded, "id", "left")
         .join(_off_slate(data, incoming), "id", "left")
         .selectExpr("id", *content, f"{status} AS status", "n_deliveries", "n_marks")
     )
 
 
-def narrowing_to(batch: DataFrame, key: str = "id") -> Callable[[DataFrame], DataFrame]:
+def headers_to_check(data: ElectionData, incoming: DataFrame) -> DataFrame:
+    """Rows of `ballot`, among them every one whose id is that of an incoming ballot.
+
+    A folder with a Bloom filter is read only around the ids that the filter can't rule out, and not
+    at all if there are none. A new id that slips through finds no row, so no answer is ever wrong.
+    """
+    with_filter = list(filter(has_filter, data.folders("ballot")))
+    if not with_filter:
+        return data.ballot
+    suspects = materialize(possibly_in(incoming, with_filter))
+    numbers = suspects.agg(F.collect_set("folder_no")).first()[0]
+    narrow = narrowing_to(suspects, max_stretches=_MAX_CONFIRMED_STRETCHES)
+    confirmed = narrow(data.read("ballot", [with_filter[number] for number in numbers]))
+    others = [folder for folder in data.folders("ballot") if not has_filter(folder)]
+    return data.read("ballot", others).unionByName(confirmed)
+
+
+def narrowing_to(
+    batch: DataFrame, key: str = "id", max_stretches: int = _MAX_STRETCHES
+) -> Callable[[DataFrame], DataFrame]:
     """A way to cut tables down to the ids of a materialized batch that is small beside them.
 
     They are read only in the stretches where the batch's ids lie, so one old copy doesn't bring in
@@ -88,7 +111,7 @@ def narrowing_to(batch: DataFrame, key: str = "id") -> Callable[[DataFrame], Dat
     lowest, highest, size = batch.selectExpr(f"min({key})", f"max({key})", f"count({key})").first()
     shift = max((highest - lowest).bit_length() - _BUCKET_BITS, 0) if size else 0
     buckets = batch.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).dropna()
-    stretches = _widest_apart(sorted(bucket[1:] for bucket in buckets.collect()))
+    stretches = _widest_apart(sorted(bucket[1:] for bucket in buckets.collect()), max_stretches)
     is_near = " OR ".join(f"{key} BETWEEN {low}L AND {high}L" for low, high in stretches)
 
     def narrow(rows: DataFrame) -> DataFrame:
@@ -99,12 +122,12 @@ def narrowing_to(batch: DataFrame, key: str = "id") -> Callable[[DataFrame], Dat
     return narrow
 
 
-def _widest_apart(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def _widest_apart(stretches: list[tuple[int, int]], n_left: int) -> list[tuple[int, int]]:
     """Join sorted stretches, except across the widest gaps between them."""
     if not stretches:
         return []
     gaps = [(before[1], after[0]) for before, after in pairwise(stretches)]
-    widest = sorted(nlargest(_MAX_STRETCHES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    widest = sorted(nlargest(n_left - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     edges = [stretches[0][0], *chain(*widest), stretches[-1][1]]
     return list(zip(edges[::2], edges[1::2]))
 

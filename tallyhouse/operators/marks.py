@@ -9,10 +9,13 @@ from tallyhouse.functions.rules import MAX_RANK
 from tallyhouse.operators.ballot_shuffle import BallotShuffle
 from tallyhouse.operators.contests import (
     all_candidacies,
+    all_contests,
     all_elections,
     candidacies_of,
     contests_of,
 )
+from tallyhouse.operators.frames import lookup
+from tallyhouse.sources.filing import marks_for
 from tallyhouse.sources.tables import ElectionData
 
 
@@ -39,18 +42,37 @@ def counted_marks(
     *,
     loose_apart: bool = False,
     may_sample: bool = True,
+    with_election: bool = False,
 ) -> DataFrame:
     """The marks that take part in a count of the given contests, with their `copies`.
 
     They come partitioned by ballot, so lining up papers and joining the headers need no shuffle.
-    With `loose_apart`, each mark without a ballot has a `loose_id` and is a paper by itself, which
-    spreads any number of them. See `BallotShuffle.of` for `may_sample`.
+    With `loose_apart`, each mark without a ballot may have a `loose_id` and be a paper by itself,
+    which spreads any number of them. See `BallotShuffle.of` for `may_sample`.
+
+    Of filed marks, only the contests' elections are read, and those in buckets aren't shuffled.
     """
-    shuffle, marks = BallotShuffle.of(data.ballot_pref, may_sample), all_marks(data)
-    if loose_apart:
-        marks = marks.selectExpr("*", "if(ballot_id IS NULL, id, NULL) AS loose_id")
-    marks = marks_in_rank_range(shuffle.thin(marks), max_rank)
-    return shuffle.partition(marks_with_contest(marks, candidacies_of(data, contests)))
+    candidacies = candidacies_of(data, contests)
+    plain, bucketed, n_buckets = marks_for(data, candidacies)
+
+    def counted(thinned: DataFrame) -> DataFrame:
+        marks = thinned.withColumnRenamed("candidate_oie_id", "coie_id")
+        marks = marks_with_contest(marks_in_rank_range(marks, max_rank), candidacies)
+        if with_election:
+            return marks.join(contests.select("oie_id", "election_id"), "oie_id")
+        return marks
+
+    if bucketed is None:
+        shuffle = BallotShuffle.of(plain, may_sample)
+        if loose_apart:
+            plain = plain.selectExpr("*", "if(ballot_id IS NULL, id, NULL) AS loose_id")
+        return shuffle.partition(counted(shuffle.thin(plain)))
+    marks = bucketed.selectExpr("* EXCEPT (id)", "1L AS copies")
+    if plain is not None:
+        # Spark sees that both sides are partitioned alike only if the catalog's table comes last.
+        thinned = BallotShuffle.of(plain, may_sample).thin(plain)
+        marks = thinned.repartition(n_buckets, "ballot_id").union(marks)
+    return counted(marks)
 
 
 def mask_eliminated(marks: DataFrame) -> DataFrame:
@@ -87,6 +109,17 @@ def marks_with_election(data: ElectionData) -> DataFrame:
     return marks.join(contests.select("oie_id", "election_id"), "oie_id")
 
 
+def with_election_id(data: ElectionData, marks: DataFrame) -> DataFrame:
+    """Add to rows of `ballot_pref` the `election_id` that their contest names, or null."""
+    elections = (
+        all_candidacies(data)
+        .join(all_contests(data), "oie_id")
+        .groupBy(F.expr("coie_id AS candidate_oie_id"))
+        .agg(F.expr("min(election_id) AS election_id"))
+    )
+    return marks.join(lookup(elections), "candidate_oie_id", "left")
+
+
 def ballots_by_election(data: ElectionData) -> DataFrame:
     """Each header once for every election in which it has a mark, as it names none itself."""
     elections = marks_with_election(data).select("ballot_id", "election_id").distinct()

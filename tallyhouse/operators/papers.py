@@ -26,12 +26,12 @@ def papers_of(marks: DataFrame, *extra_keys: str) -> DataFrame:
     )
 
 
-def counted_papers(marks: DataFrame) -> DataFrame:
+def counted_papers(marks: DataFrame, *extra_keys: str) -> DataFrame:
     """`papers_of` for jobs that count rankings. A paper with too many for a bigint is an error."""
     message = """concat(
         'Ballot ', ballot_id, ' repeats its ranks in contest ', oie_id, ' so often that its ',
         'rankings cannot be counted. validate_and_quarantine sets repeated marks aside.')"""
-    return papers_of(marks).where(f"assert_true({IS_COUNTABLE}, {message}) IS NULL")
+    return papers_of(marks, *extra_keys).where(f"assert_true({IS_COUNTABLE}, {message}) IS NULL")
 
 
 def profile_of(papers: DataFrame, *extra_keys: str) -> DataFrame:

@@ -2,17 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import exprs, stored_share
 from tallyhouse.operators.contests import candidacies_of
 from tallyhouse.operators.numbering import largest_id, number_rows
 from tallyhouse.operators.runoff import FINAL_TALLY, by_round_and_candidacy
+from tallyhouse.sources.schemas import CANDIDATE_OIE, TABULATION_RESULT
 from tallyhouse.sources.tables import ElectionData
 
+# What a count did, as conditions on the rows that pass while each of its two tables is written.
+_ROW_FIGURES = {
+    "rows_removed": "fate = 'removed'",
+    "rows_stored": "fate = 'stored'",
+    "rows_kept": "fate IS NULL",
+}
+_FLAG_FIGURES = {
+    "n_zero_vote": "fate = 'zero_vote'",
+    "n_eliminated": "fate = 'last_place'",
+    "n_continuing": "fate = 'continuing'",
+    "n_reinstated": "fate = 'continuing' AND eliminated_tf",
+}
+COUNT_FIGURES = (*_ROW_FIGURES, *_FLAG_FIGURES)
+
+
+class AppliedCount(NamedTuple):
+    """The tables to write. Once they are written, and not before, `figures()` tells what changed."""
+
+    tables: dict[str, DataFrame]
+    figures: Callable[[], dict[str, int]]
+
 
 def stored_results(data: ElectionData) -> DataFrame:
     """The stored rounds, with their candidacy as `coie_id`."""
@@ -28,24 +51,25 @@ def current_results(data: ElectionData) -> DataFrame:
     )
 
 
-def contest_results(data: ElectionData, contests: DataFrame) -> DataFrame:
-    """The stored rows of the given contests, whatever their label."""
-    return _match_contests(data, contests, "left_semi")
-
-
 def clear_contest_results(data: ElectionData, contests: DataFrame) -> DataFrame:
-    """All other stored rows, including those with a null or unknown candidacy."""
-    return _match_contests(data, contests, "left_anti")
+    """The stored rows of all other contests, and those with a null or unknown candidacy."""
+    return _old_results(data, contests).where("fate IS NULL").drop("fate")
 
 
-def _match_contests(data: ElectionData, contests: DataFrame, how: str) -> DataFrame:
-    candidacies = candidacies_of(data, contests).selectExpr("coie_id AS candidate_oie_id")
-    return data.tabulationresult.join(candidacies, "candidate_oie_id", how)
+def _old_results(data: ElectionData, contests: DataFrame) -> DataFrame:
+    """All stored rows. The `fate` of those of the given contests is 'removed', whatever the label."""
+    candidacies = candidacies_of(data, contests)
+    fates = candidacies.selectExpr("coie_id AS candidate_oie_id", "'removed' AS fate")
+    return data.tabulationresult.join(fates, "candidate_oie_id", "left")
 
 
 def new_results(data: ElectionData, rounds: DataFrame, order: Sequence[str]) -> DataFrame:
     """Rows (coie_id, round_no, votes, total) in stored form, with ids after all stored ones."""
-    return number_rows(rounds, order, "id", largest_id(data.tabulationresult) + 1).selectExpr(
+    return _as_stored(number_rows(rounds, order, "id", largest_id(data.tabulationresult) + 1))
+
+
+def _as_stored(rounds: DataFrame) -> DataFrame:
+    return rounds.selectExpr(
         "id",
         "coie_id AS candidate_oie_id",
         "string(round_no) AS voting_round",
@@ -69,21 +93,61 @@ def reset_eliminations(data: ElectionData, contests: DataFrame) -> DataFrame:
     return set_flags(data, flags)
 
 
-def apply_count(data: ElectionData, contests: DataFrame, counts: DataFrame) -> dict[str, DataFrame]:
+def apply_count(data: ElectionData, contests: DataFrame, counts: DataFrame) -> AppliedCount:
     """The results and candidacy tables after a count of the given contests.
 
     Their old rounds go, even where the count gave none, and each of their candidacies is
     eliminated unless it is in the last round. Other contests are left alone.
+
+    The figures are observed by the very tasks that write the tables. So they cost no pass of their
+    own, and can't differ from what was written.
     """
+    observations = []
+
+    def observed(rows: DataFrame, figures: dict[str, str]) -> DataFrame:
+        observations.append(Observation())
+        counters = exprs(*(f"count_if({test}) AS {name}" for name, test in figures.items()))
+        return rows.observe(observations[-1], *counters)
+
+    def figures() -> dict[str, int]:
+        return {name: n for observation in observations for name, n in observation.get.items()}
+
     rounds = by_round_and_candidacy(counts).drop("rounds", "tally")
     added = new_results(data, rounds, ["oie_id", "round_no", "coie_id"])
-    finalists = counts.selectExpr(f"inline({FINAL_TALLY})")
-    flags = (
+    rows = observed(_old_and_new_results(data, contests, added), _ROW_FIGURES)
+    candidacies = observed(_candidacies_with_fate(data, contests, counts), _FLAG_FIGURES)
+    return AppliedCount(_tables_after(rows, candidacies), figures)
+
+
+def preview_count(
+    data: ElectionData, contests: DataFrame, counts: DataFrame
+) -> dict[str, DataFrame]:
+    """The tables of `apply_count` without any action, as a view needs them. New ids are all 0."""
+    added = _as_stored(by_round_and_candidacy(counts).selectExpr("*", "0L AS id"))
+    rows = _old_and_new_results(data, contests, added)
+    return _tables_after(rows, _candidacies_with_fate(data, contests, counts))
+
+
+def _old_and_new_results(data: ElectionData, contests: DataFrame, added: DataFrame) -> DataFrame:
+    return _old_results(data, contests).unionByName(added.selectExpr("*", "'stored' AS fate"))
+
+
+def _candidacies_with_fate(data: ElectionData, contests: DataFrame, counts: DataFrame) -> DataFrame:
+    voted_for = counts.selectExpr("rounds", "explode(rounds[0].coie_id) AS coie_id").selectExpr(
+        "coie_id",
+        f"if(array_contains({FINAL_TALLY}.coie_id, coie_id), 'continuing', 'last_place') AS fate",
+    )
+    fates = (
         candidacies_of(data, contests)
-        .join(finalists, "coie_id", "left")
-        .selectExpr("coie_id", "votes IS NULL AS eliminated")
+        .join(voted_for, "coie_id", "left")
+        .selectExpr("coie_id AS id", "coalesce(fate, 'zero_vote') AS fate")
     )
+    return data.candidate_oie.join(fates, "id", "left")
+
+
+def _tables_after(rows: DataFrame, candidacies: DataFrame) -> dict[str, DataFrame]:
+    flag = F.expr("coalesce(fate <> 'continuing', eliminated_tf)")
     return {
-        "tabulationresult": clear_contest_results(data, contests).unionByName(added),
-        "candidate_oie": set_flags(data, flags),
+        "tabulationresult": rows.where("NOT fate <=> 'removed'").select(TABULATION_RESULT.columns),
+        "candidate_oie": candidacies.withColumn("eliminated_tf", flag).select(CANDIDATE_OIE.columns),
     }

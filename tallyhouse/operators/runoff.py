@@ -52,8 +52,8 @@ def profile_of_one_contest(data: ElectionData, oie_id: int) -> DataFrame:
     """`contest_profile` from a single scan, which skips what holds none of its candidacies."""
     contest = all_contests(data).where(f"oie_id = {oie_id:d}")
     slate = [row.coie_id for row in candidacies_of(data, contest).select("coie_id").collect()]
-    marks = data.ballot_pref.where(F.col("candidate_oie_id").isin(slate))
-    return contest_profile(data.replace(ballot_pref=marks), contest, may_sample=False)
+    marks = counted_marks(data, contest, loose_apart=True, may_sample=False)
+    return profile_of(counted_papers(marks.where(F.col("coie_id").isin(slate))))
 
 
 def count_contests(
@@ -93,6 +93,14 @@ def run_off(
     )
 
 
+def run_off_in_one_plan(claims: DataFrame, keys: Sequence[str] = CONTEST) -> DataFrame:
+    """`run_off` without any action, as a view needs it. Filters on the keys reach its input.
+
+    Every count's claims are gathered in one row, however many they are, and tallies are unsorted.
+    """
+    return _play_to_the_end(claims, list(keys), rules.HALF_OF_TOTAL)
+
+
 def recount_without_each(
     claims: DataFrame, choices: DataFrame, max_claims_in_a_row: int = MAX_CLAIMS_IN_A_ROW
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -25,10 +25,10 @@ from tallyhouse.operators.contests import (
     with_contest,
 )
 from tallyhouse.operators.frames import lookup, materialize, union_all
-from tallyhouse.operators.marks import all_marks, marks_with_contest
 from tallyhouse.operators.numbering import largest_id, number_rows
 from tallyhouse.operators.runoff import contest_profile, profile_of_one_contest, run_off
 from tallyhouse.operators.tally import live_tally, select_eliminations
+from tallyhouse.sources.filing import mark_census
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import ElectionData
 
@@ -46,17 +46,38 @@ def store_count(
     contests: DataFrame,
     progress: Mapping[str, Any] | None = None,
     profile: DataFrame | None = None,
+    depends_on: Sequence[str] | None = None,
 ) -> ElectionData:
     """Count the contests, commit their rounds and flags together, and return the new tables.
 
-    A caller that has a cheaper way to their merged papers passes it as `profile`.
+    A caller that has a cheaper way to their merged papers passes it as `profile`. See
+    `Store.commit` for `depends_on`.
     """
     data = store.tables()
     counts = run_off(claims_of(contest_profile(data, contests) if profile is None else profile))
-    store.commit(replace=results.apply_count(data, contests, counts), progress=progress)
+    commit_count(store, contests, counts, progress, depends_on)
     return store.tables()
 
 
+def commit_count(
+    store: Store,
+    contests: DataFrame,
+    counts: DataFrame,
+    progress: Mapping[str, Any] | None = None,
+    depends_on: Sequence[str] | None = None,
+    append: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Commit finished counts. How many rows and flags that changed is logged and noted with it."""
+    applied = results.apply_count(store.tables(), contests, counts)
+
+    def notes() -> dict[str, Any]:
+        count_no = store.progress.get("count_no", 0) + 1
+        return {**(progress or {}), **applied.figures(), "count_no": count_no}
+
+    store.commit(replace=applied.tables, append=append, progress=notes, depends_on=depends_on)
+    log.info("Stored a count in %s: %s", store.folder, applied.figures())
+
+
 def tabulate_elections(
     spark: SparkSession, source: str, target: str | None = None, election_id: int | None = None
 ) -> DataFrame:
@@ -83,6 +104,27 @@ def tabulate_elections(
     )
 
 
+def count_history(spark: SparkSession, source: str) -> DataFrame:
+    """What each count that was stored in a target changed, as observed while it was written.
+
+    One row per count, numbered from 1: the stored rows that it removed, added and left alone; its
+    candidacies that had no vote, went out for being last, and lasted; and how many of the latter
+    had been flagged as eliminated before.
+    """
+    store, columns = Store(spark, source), ("count_no", *results.COUNT_FIGURES)
+    notes = store.read_notes(", ".join(f"{name} bigint" for name in columns))
+    return notes.where("count_no IS NOT NULL").distinct()
+
+
+def tabulate_with_history(
+    spark: SparkSession, source: str, target: str | None = None, election_id: int | None = None
+) -> DataFrame:
+    """Run `tabulate_elections`, and return the target's `count_history` in place of the rounds."""
+    target = Store.for_job(spark, source, target).folder
+    tabulate_elections(spark, source, target, election_id)
+    return count_history(spark, target)
+
+
 def recount_contest(
     spark: SparkSession, source: str, target: str | None = None, *, oie_id: int, election_id: int
 ) -> DataFrame:
@@ -97,8 +139,8 @@ def recount_contest(
     if not answer.ok:
         raise CountRefused(f"Contest {oie_id} in election {election_id}: {answer.reason}.")
     contest = all_contests(data).where(f"oie_id = {oie_id:d}")
-    removed = _recount(store, contest, profile_of_one_contest(data, oie_id))
-    return _contest_state(store.tables(), contest, removed)
+    after = store_count(store, contest, profile=profile_of_one_contest(data, oie_id))
+    return _contest_state(after, contest, store.progress["rows_removed"])
 
 
 def recount_busiest_contest(
@@ -131,21 +173,14 @@ def recount_and_merge_results(
     """
     store = Store.for_job(spark, source, target)
     last_old_id = largest_id(store.read("tabulationresult"))
-    _recount(store, lookup(_marks_per_closed_contest(store.tables())))
+    store_count(store, lookup(_marks_per_closed_contest(store.tables())))
     return store.read("tabulationresult").selectExpr("*", f"id > {last_old_id} AS is_new")
 
 
 def _marks_per_closed_contest(data: ElectionData) -> DataFrame:
     candidacies = candidacies_of(data, closed_contests(data))
-    return marks_with_contest(all_marks(data), candidacies).groupBy("oie_id").count()
-
-
-def _recount(store: Store, contests: DataFrame, profile: DataFrame | None = None) -> int:
-    """Store a new count. The number of old rows removed is logged and kept with the commit."""
-    removed = results.contest_results(store.tables(), contests).count()
-    store_count(store, contests, {"rows_removed": removed}, profile)
-    log.info("The recount replaced %d stored rows in %s.", removed, store.folder)
-    return removed
+    marks = mark_census(data).join(candidacies, "coie_id")
+    return marks.groupBy("oie_id").agg(F.expr("sum(n_marks) AS count"))
 
 
 def _contest_state(data: ElectionData, contest: DataFrame, removed: int) -> DataFrame:
@@ -196,11 +231,8 @@ def count_in_groups(store: Store, commits: int) -> Iterator[int]:
         data = store.tables()
         group = data["count_plan"].where(f"commit_no = {commit_no}").select("oie_id")
         counts = run_off(data["count_claim"].join(group, "oie_id", "left_semi"))
-        store.commit(
-            replace=results.apply_count(data, group, counts),
-            append={PUBLISHED: group},
-            progress={"count_commits_done": commit_no, "count_version": store.version + 1},
-        )
+        progress = {"count_commits_done": commit_no, "count_version": store.version + 1}
+        commit_count(store, group, counts, progress, append={PUBLISHED: group})
         yield commit_no
 
 

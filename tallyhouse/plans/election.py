@@ -18,11 +18,11 @@ from tallyhouse.operators.contests import (
     of_election,
     open_elections,
 )
-from tallyhouse.operators.marks import all_marks
 from tallyhouse.operators.report import roster_with_results
 from tallyhouse.operators.results import stored_results
 from tallyhouse.plans.counting import store_count
 from tallyhouse.plans.intake import commit_ballots
+from tallyhouse.sources.filing import mark_census
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import ElectionData
 
@@ -138,7 +138,7 @@ def _state_by_contest(data: ElectionData, chosen: int | None) -> DataFrame:
     figures = ["n_marks", "n_results", "sum_votes", "n_eliminated", "n_reported"]
     candidacies = all_candidacies(data).withColumn("n_eliminated", F.expr("int(eliminated_tf)"))
     for sums in (
-        all_marks(data).groupBy("coie_id").agg(F.expr("count(*) AS n_marks")),
+        mark_census(data),
         stored_results(data).groupBy("coie_id").agg(*results),
         reported.groupBy("coie_id").agg(F.expr("count(*) AS n_reported")),
     ):

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.values import exprs
 from tallyhouse.operators.frames import lookup
 from tallyhouse.operators.intake import ACCEPTED, gate_loads, screen_ballots, unnest_marks
-from tallyhouse.operators.marks import headers
-from tallyhouse.operators.numbering import largest_id, number_in_place, number_rows, sort_in_ranges
+from tallyhouse.operators.marks import headers, with_election_id
+from tallyhouse.operators.numbering import number_in_place, number_rows, sort_in_ranges
+from tallyhouse.sources.filing import filed, last_mark_id
+from tallyhouse.sources.id_filters import filtered
 from tallyhouse.sources.schemas import INCOMING_BALLOT, INTAKE_QUARANTINE, INTAKE_RECEIPTS
 from tallyhouse.sources.store import Store, open_tables
 from tallyhouse.sources.tables import ElectionData, Source
@@ -85,16 +87,30 @@ def append_ballots(
 ) -> ElectionData:
     """Append ballots that lie in sorted ranges, so that their marks are numbered without a shuffle.
 
-    The last mark id is noted with the commit, so the next one needn't scan all marks for it.
+    The marks are filed by election, and many headers get a Bloom filter. The last mark id is noted
+    with the commit, so the next one needn't look for it.
     """
     last_id = store.progress.get("last_mark_id")
     if last_id is None:
-        last_id = largest_id(store.read("ballot_pref"))
-    marks, last_id = number_in_place(unnest_marks(ballots, "_range"), "id", last_id + 1)
-    tables = {"ballot": ballots, "ballot_pref": marks, INTAKE_RECEIPTS: ballots.select("id")}
+        last_id = last_mark_id(store.tables())
+    marks = unnest_marks(ballots, "election_id", "_range")
+    marks, last_id = number_in_place(marks, "id", last_id + 1)
+    tables = {
+        "ballot": filtered(ballots),
+        "ballot_pref": filed(marks),
+        INTAKE_RECEIPTS: ballots.select("id"),
+    }
     return store.commit(append={**tables, **also}, progress={**progress, "last_mark_id": last_id})
 
 
+def compact_ballots(store: Store, *more_logs: str) -> None:
+    """Merge the small folders that many calls of `append_ballots` leave, in the same layouts."""
+    store.compact("ballot", lambda rows: filtered(rows.orderBy("id")))
+    store.compact("ballot_pref", lambda rows: filed(with_election_id(store.tables(), rows)))
+    for name in (INTAKE_RECEIPTS, INTAKE_QUARANTINE, *more_logs):
+        store.compact(name, lambda rows: rows.orderBy("id"))
+
+
 def load_in_batches(store: Store, commits: int) -> Iterator[int]:
     """Record the incoming ballots in up to `commits` commits, and yield after each.
 

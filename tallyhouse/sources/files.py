@@ -1,4 +1,4 @@
-"""Small files and listings on whatever file system the session can reach. Nothing here deletes."""
+"""Small files and listings on whatever file system the session can reach."""
 
 from __future__ import annotations
 
@@ -47,6 +47,11 @@ class Location:
         content = self._files.getContentSummary(self._path)
         return f"{changed}-{content.getFileCount()}-{content.getLength()}"
 
+    def remove(self) -> None:
+        """Remove a folder with all that is in it. Only `OwnFolders` may ask for this."""
+        if not self._files.delete(self._path, True) and self.exists():
+            raise OSError(f"{self.uri()} could not be removed.")
+
     def move_to(self, other: Location) -> None:
         """Give a folder that was just written its final name, which must be free."""
         self._files.mkdirs(other._path.getParent())

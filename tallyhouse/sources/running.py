@@ -79,6 +79,13 @@ PRECINCT_FIRST_CHOICES = RunningTable(
     additive=True,
 )
 
+NIGHT_INTAKE = RunningTable(
+    "night_intake",
+    keys={"election_id": "bigint"},
+    values={"n_recorded": "bigint", "n_too_late": "bigint"},
+    additive=True,
+)
+
 RUNNING_TABLES = {
     table.name: table
     for table in (
@@ -87,5 +94,6 @@ RUNNING_TABLES = {
         LOAD_PROGRESS,
         LIVE_RANKING_PROFILE,
         PRECINCT_FIRST_CHOICES,
+        NIGHT_INTAKE,
     )
 }

@@ -54,6 +54,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def casts(self) -> list[str]:
+        """Expressions that select the columns in their declared types."""
+        return [f"CAST({field.name} AS {field.type}) AS {field.name}" for field in self.fields]
+
 
 def _jurisdiction_key(kind: str) -> Field:
     of_kind = f"jurisdiction_type = '{kind}'"

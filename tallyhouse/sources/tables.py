@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -19,10 +19,20 @@ class MissingTable(SchemaError):
 
 
 class ElectionData:
-    """One state of the tables, as `data.ballot` or `data["ballot"]`. Each opens on first use."""
+    """One state of the tables, as `data.ballot` or `data["ballot"]`. Each opens on first use.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    Tables that come from a store also have `folders`, of which `read` opens just some.
+    """
+
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        folders: Mapping[str, Sequence[str]] | None = None,
+        read: Callable[[str, Sequence[str]], DataFrame] | None = None,
+    ):
         self._open_table = cache(open_table)
+        self._folders = folders or {}
+        self.read = read
 
     @classmethod
     def of(cls, **tables: DataFrame) -> ElectionData:
@@ -51,9 +61,16 @@ class ElectionData:
             raise AttributeError(name)
         return self[name]
 
+    def folders(self, name: str) -> list[str]:
+        return list(self._folders.get(name, ()))
+
     def replace(self, **tables: DataFrame) -> ElectionData:
         """The same data with some tables exchanged."""
-        return ElectionData(lambda name: tables[name] if name in tables else self[name])
+        return ElectionData(
+            lambda name: tables[name] if name in tables else self[name],
+            {name: folders for name, folders in self._folders.items() if name not in tables},
+            self.read,
+        )
 
 
 Source = str | ElectionData

@@ -6,5 +6,6 @@ come from `<inbox>/<table>`, or without an `inbox` from a replay of the source's
 `every`, such as '1 minute', the job keeps looking for new files until it is stopped.
 
 There are no watermarks: a vote must count however late it comes, and a copy must be recognised
-however late it comes. State therefore lasts as long as the job, and is kept on disk.
+however late it comes. State is therefore kept on disk. The live tally and the election night
+release theirs election by election, as each closes; that of the others lasts as long as the job.
 """

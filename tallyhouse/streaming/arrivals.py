@@ -8,42 +8,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import concurrently
-from tallyhouse.sources.footers import verify_files
-from tallyhouse.sources.schemas import TABLES
 from tallyhouse.sources.store import Store
+from tallyhouse.streaming.inbox import MAX_FILES_PER_BATCH, Inbox, stream_files
 
-MAX_FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
+# How often a stream that runs for good looks through its whole inbox for stragglers.
+STRAGGLER_SECONDS = 600
 
 
 def read_inbox(store: Store, table: str, inbox: str) -> DataFrame:
-    """Stream the Parquet files that appear under `inbox`, in the table's declared schema.
+    """Stream the Parquet files that appear under `inbox`, for the next job started on `store`.
 
-    New files are checked before each of the store's commits. One that lacks a column stops the
-    stream with a `SchemaError`, and it can go on once that file is corrected.
+    A file that lacks a column stops that job before its batch is committed; see `Inbox`.
     """
-    reader = store.spark.read.schema(TABLES[table].ddl).option("recursiveFileLookup", True)
-    sound: set[str] = set()
-
-    def verify_new_files() -> None:
-        new = set(reader.parquet(inbox).inputFiles()) - sound
-        verify_files(store.spark, table, new)
-        sound.update(new)
-
-    store.guard(verify_new_files)
-    return _read_files(store.spark, table, inbox, MAX_FILES_PER_BATCH)
-
-
-def _read_files(spark: SparkSession, table: str, folder: str, max_files: int) -> DataFrame:
-    return (
-        spark.readStream.schema(TABLES[table].ddl)
-        .options(maxFilesPerTrigger=max_files, recursiveFileLookup=True, maxFileAge="36500d")
-        .parquet(folder)
-    )
+    return Inbox(store, table, inbox).stream()
 
 
 def first_deliveries(ballots: DataFrame) -> DataFrame:
@@ -72,11 +55,29 @@ def feed(
     Without an inbox, the store's whole tables are replayed in several batches, to rehearse or to
     backfill. Either way, a job that was stopped goes on where it was.
     """
-    if inbox:
-        streams = [read_inbox(store, table, f"{inbox}/{table}") for table in tables]
-    else:
-        streams = _replay(store, tables)
-    start(store, *streams, every).awaitTermination()
+    if not inbox:
+        start(store, *_replay(store, tables), every).awaitTermination()
+        return
+    has_stragglers = True
+    while has_stragglers:
+        store.refresh()
+        inboxes = [Inbox(store, table, f"{inbox}/{table}", may_forget=True) for table in tables]
+        _await(start(store, *[each.stream() for each in inboxes], every), inboxes)
+        has_stragglers = not every and any([each.forward_stragglers() for each in inboxes])
+
+
+def _await(query: StreamingQuery, inboxes: Sequence[Inbox]) -> None:
+    try:
+        while not query.awaitTermination(STRAGGLER_SECONDS):
+            for inbox in inboxes:
+                inbox.forward_stragglers()
+    except StreamingQueryException as error:
+        for inbox in inboxes:
+            if inbox.fault:
+                raise inbox.fault from error
+        raise
+    finally:
+        query.stop()
 
 
 def _replay(store: Store, tables: Sequence[str]) -> list[DataFrame]:
@@ -85,7 +86,7 @@ def _replay(store: Store, tables: Sequence[str]) -> list[DataFrame]:
     if new := [table for table in tables if table not in inboxes]:
         inboxes.update(zip(new, concurrently(store.spark, partial(_as_inbox, store), new)))
         store.commit(progress={"replay_inboxes": inboxes})
-    return [_read_files(store.spark, table, *inboxes[table]) for table in tables]
+    return [stream_files(store.spark, table, *inboxes[table]) for table in tables]
 
 
 def _as_inbox(store: Store, table: str) -> tuple[str, int]:

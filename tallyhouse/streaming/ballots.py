@@ -8,9 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.contests import candidacies_of, contests_of, open_elections
+from tallyhouse.operators.contests import (
+    candidacies_of,
+    closed_elections,
+    contests_of,
+    open_elections,
+)
 from tallyhouse.operators.frames import materialize
-from tallyhouse.operators.intake import ACCEPTED, narrowing_to, screen_ballots, unnest_marks
+from tallyhouse.operators.intake import (
+    ACCEPTED,
+    headers_to_check,
+    narrowing_to,
+    screen_ballots,
+    unnest_marks,
+)
 from tallyhouse.operators.marks import (
     all_marks,
     counted_marks,
@@ -19,13 +30,16 @@ from tallyhouse.operators.marks import (
 )
 from tallyhouse.operators.numbering import sort_in_ranges
 from tallyhouse.operators.tally import add_up_votes, candidate_votes, with_shares
-from tallyhouse.plans.intake import append_ballots
-from tallyhouse.sources.schemas import INCOMING_BALLOT, INTAKE_QUARANTINE, INTAKE_RECEIPTS
-from tallyhouse.sources.store import Store
-from tallyhouse.streaming.arrivals import feed, first_deliveries
+from tallyhouse.plans.intake import append_ballots, compact_ballots
+from tallyhouse.sources.schemas import INCOMING_BALLOT, INTAKE_QUARANTINE
+from tallyhouse.sources.store import Store, open_tables
+from tallyhouse.sources.tables import ElectionData
+from tallyhouse.streaming.arrivals import feed
+from tallyhouse.streaming.memory import BallotMemory
 from tallyhouse.streaming.sinks import start_writer
 
 LIVE_TALLY = "live_tally"
+TALLY_MEMORY = BallotMemory("tallied_ballot")
 
 _LIVE_VOTES = "live_votes"
 # The status that the intake stream gave each id. Unlike the logs, no other target inherits it.
@@ -43,14 +57,13 @@ def start_ballot_intake(
     """
 
     def record(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
-        for name in ("ballot", "ballot_pref", INTAKE_RECEIPTS, INTAKE_QUARANTINE, _SETTLED):
-            store.compact(name, "id")
+        compact_ballots(store, _SETTLED)
         batch, data = materialize(batch), store.tables()
         narrow = narrowing_to(batch)
+        recorded = narrow(headers_to_check(data, batch))
         if _SETTLED in data:
             batch = batch.join(narrow(data[_SETTLED]), "id", "left_anti")
-        screened = screen_ballots(data.replace(ballot=narrow(data.ballot)), batch)
-        screened = sort_in_ranges(screened, ["id"])
+        screened = sort_in_ranges(screen_ballots(data.replace(ballot=recorded), batch), ["id"])
         refused = screened.where(f"NOT {ACCEPTED}")
         if INTAKE_QUARANTINE in data:
             refused = refused.join(narrow(data[INTAKE_QUARANTINE]), ["id", "status"], "left_anti")
@@ -91,29 +104,46 @@ def start_live_tally(store: Store, incoming: DataFrame, every: str | None = None
     The recorded marks are tallied once, and each batch adds the votes of its acceptable ballots.
     Give the job a store of its own: there the recorded ballots stay as they were at its start, so
     it doesn't matter whether the intake sees a ballot first.
+
+    Once an election is closed, in that store or in its source, its tally stays as it is, and the
+    ids by which its copies were known are released.
     """
-    data = store.tables()
-    contests = contests_of(data, open_elections(data))
-    if "live_tally_started" not in store.progress:
-        _publish_tally(store, candidate_votes(counted_marks(data, contests, loose_apart=True)), {})
+
+    def open_contests(data: ElectionData) -> DataFrame:
+        return contests_of(data, open_elections(data))
+
+    def release_closed(store: Store) -> ElectionData:
+        here, in_source = store.tables(), open_tables(store.spark, store.source)
+        return TALLY_MEMORY.release(store, closed_elections(here).union(closed_elections(in_source)))
 
     def add(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
-        batch = materialize(batch)
-        narrowed = data.replace(ballot=narrowing_to(batch)(data.ballot))
-        accepted = screen_ballots(narrowed, batch).where(ACCEPTED)
+        store.free(tables=[_LIVE_VOTES])
+        data, batch = release_closed(store), materialize(batch)
+        narrow = narrowing_to(batch)
+        narrowed = data.replace(ballot=narrow(headers_to_check(data, batch)))
+        screened = screen_ballots(narrowed, TALLY_MEMORY.drop_copies(data, batch, narrow))
+        accepted = materialize(screened.where(ACCEPTED).select("id", "election_id", "marks"))
         # An accepted ballot marks no candidacy twice, so none is crowded.
         marks = all_marks(data.replace(ballot_pref=unnest_marks(accepted, "1L AS copies")))
-        marks = marks_with_contest(marks_in_rank_range(marks), candidacies_of(data, contests))
-        votes = store.read(_LIVE_VOTES).unionByName(candidate_votes(marks))
-        _publish_tally(store, add_up_votes(votes), progress)
-
-    return start_writer(store, LIVE_TALLY, first_deliveries(incoming), add, every)
-
-
-def _publish_tally(store: Store, votes: DataFrame, progress: Mapping[str, int]) -> None:
+        candidacies = candidacies_of(data, open_contests(data))
+        marks = marks_with_contest(marks_in_rank_range(marks), candidacies)
+        votes = add_up_votes(store.read(_LIVE_VOTES).unionByName(candidate_votes(marks)))
+        _publish_tally(store, votes, progress, TALLY_MEMORY.remember(accepted))
+
+    if "live_tally_started" in store.progress:
+        release_closed(store)
+    else:
+        marks = counted_marks(store.tables(), open_contests(store.tables()), loose_apart=True)
+        _publish_tally(store, candidate_votes(marks), {}, {})
+    return start_writer(store, LIVE_TALLY, incoming, add, every)
+
+
+def _publish_tally(
+    store: Store, votes: DataFrame, progress: Mapping[str, int], also: Mapping[str, DataFrame]
+) -> None:
     votes = materialize(votes)
     tables = {_LIVE_VOTES: votes, LIVE_TALLY: with_shares(store.tables(), votes)}
-    store.commit(replace=tables, progress={**progress, "live_tally_started": True})
+    store.commit(replace=tables, append=also, progress={**progress, "live_tally_started": True})
 
 
 def stream_live_tally(

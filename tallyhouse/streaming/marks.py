@@ -39,7 +39,7 @@ def start_ranking_profile(
     covers = {note: store.progress.get(note) or store.stamp(*PROFILED_TABLES)}
 
     def update(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
-        store.compact(_SEEN_MARKS, "ballot_id")
+        store.compact(_SEEN_MARKS, lambda rows: rows.orderBy("ballot_id"))
         counted = marks_in_rank_range(all_marks(data.replace(ballot_pref=batch)))
         new = materialize(
             marks_with_contest(counted, candidacies)

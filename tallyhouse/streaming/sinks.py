@@ -13,6 +13,7 @@ from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.running import RunningTable
 from tallyhouse.sources.store import ConcurrentCommit, Store
+from tallyhouse.streaming.inbox import Inbox, taking_files
 
 # Takes a batch, and makes exactly one commit that carries the given progress notes.
 BatchWriter = Callable[[Store, DataFrame, Mapping[str, int]], object]
@@ -58,11 +59,16 @@ def start_writer(
         # The batch must still run to its end, or its stateful operators wouldn't save their state.
         batch.write.format("noop").mode("append").save()
 
+    def write_files(batch: DataFrame, batch_id: int) -> None:
+        with taking_files(store, name, checkpoint, inboxes):
+            write_once(batch, batch_id)
+
+    inboxes = Inbox.claim(store, name)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(write_once)
+        .foreachBatch(write_files if inboxes else write_once)
     )
     partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(stream.sparkSession))}
     with _defaults(stream.sparkSession, _STATE_ON_DISK | partitions):

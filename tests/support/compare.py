@@ -27,7 +27,7 @@ def rows_of(frame):
 
 def assert_same_rows(frame, expected):
     found, expected = bag(rows_of(frame)), bag(expected)
-    assert (found - expected, expected - found) == (Counter(), Counter())
+    assert found == expected, f"surplus: {found - expected}, missing: {expected - found}"
 
 
 def ask(folder, sql):

@@ -72,7 +72,7 @@ def test_compaction_keeps_the_rows_and_few_folders(spark, source, target, monkey
     store, n_folders = Store.for_job(spark, source, target), []
     for number in range(10):
         store.commit(append={"numbers": spark.range(number, number + 1, numPartitions=1)})
-        store.compact("numbers", "id")
+        store.compact("numbers", lambda rows: rows.orderBy("id"))
         n_folders.append(len(store.paths("numbers")))
     assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
     assert_same_rows(Store(spark, target).read("numbers"), [[number] for number in range(10)])
