@@ -7,8 +7,10 @@ at most 2.
 
 The search is a branch and bound over all contests at once. Its frontier is a DataFrame of sets,
 which loses one candidacy per step, and only paths that are easier than the best known upset go on.
-The problem is NP-hard, so it can't always be finished. It then settles for a smaller margin, which
-is just as certain, and says that this one isn't exact.
+A contest's sets are spread over all tasks; only the bound that they share is brought together.
+
+The problem is NP-hard. If the work is limited, the search may settle for a smaller margin, which is
+just as certain, and says that this one isn't exact.
 """
 
 from __future__ import annotations
@@ -20,11 +22,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import exprs, let
 from tallyhouse.operators.claims import votes_of
-from tallyhouse.operators.frames import broadcast_if_few, materialize, spread, union_all
+from tallyhouse.operators.frames import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_few,
+    materialize,
+    spread,
+    union_all,
+)
 from tallyhouse.operators.standings import Standings
 
-# The work that one step may take in one contest: its sets times the square of their size. That is
-# enough for every set of 20 candidacies, and in a wider field for those that are within reach.
+# A useful limit on the work of one step in one contest: its sets times the square of their size. It
+# is enough for every set of 20 candidacies, and in a wider field for those that are within reach.
 MAX_WORK = 2**24
 
 _OUT_OF_REACH = f"{2**62}L"
@@ -43,7 +51,7 @@ class Search(NamedTuple):
     reached: DataFrame
 
 
-def search_orders(standings: Standings, needs_half: bool, max_work: int = MAX_WORK) -> Search:
+def search_orders(standings: Standings, needs_half: bool, max_work: int = 0) -> Search:
     """Find the gap to close before the leader is out, is caught, or with `needs_half` falls short.
 
     With `max_work` 0 the search takes however long it needs.
@@ -58,7 +66,8 @@ def search_orders(standings: Standings, needs_half: bool, max_work: int = MAX_WO
         f"array_repeat({_OUT_OF_REACH}, n_core) AS together",
     )
     layers = [materialize(_with_gaps(standings.tally(frontier), needs_half))]
-    while not (steps := _steps(layers[-1])).isEmpty():
+    are_few = starts.count() <= MAX_BROADCAST_ROWS
+    while not (steps := _steps(layers[-1], are_few)).isEmpty():
         frontier = _next_frontier(standings, steps, max_work)
         layers.append(materialize(_with_gaps(standings.tally(frontier), needs_half)))
 
@@ -82,7 +91,6 @@ def _starting_points(standings: Standings, needs_half: bool, max_work: int) -> D
         spread(standings.claims, "oie_id", "place", "claim")
         .join(broadcast_if_few(sizes), "oie_id")
         .selectExpr("*", "explode(sequence(least(2, width), width)) AS n_core")
-        .where("n_core < 64 OR n_core = width")
         .groupBy(*sizes.columns, "n_core", "place")
         .agg(F.expr(f"sum({votes}) AS votes"))
         .groupBy(*sizes.columns, "n_core")
@@ -150,13 +158,15 @@ def _with_gaps(sets: DataFrame, needs_half: bool) -> DataFrame:
     return (
         sets.selectExpr("*", f"{let('fewest', 'array_min(votes)', removal)} AS removal")
         .selectExpr("*", f"greatest(reach, {_upset('removal[0]', needs_half)}) AS upset")
-        .withColumn("bound", F.expr(f"least(bound, min(upset) {_PER_CONTEST})"))
+        .withColumn("bound", F.expr("least(bound, upset)"))
         .drop("together")
     )
 
 
-def _steps(sets: DataFrame) -> DataFrame:
-    """A row for each rival that can go out at a `gap` below the bound."""
+def _steps(sets: DataFrame, contests_are_few: bool) -> DataFrame:
+    """A row for each rival that can go out at a `gap` below the lowest bound of its contest."""
+    bounds = sets.groupBy("oie_id").agg(F.expr("min(bound) AS bound"))
+    sets = sets.drop("bound").join(F.broadcast(bounds) if contests_are_few else bounds, "oie_id")
     steps = sets.selectExpr("*", "posexplode(removal) AS (position, gap)")
     return steps.where("position > 0 AND gap < bound")
 

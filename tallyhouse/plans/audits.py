@@ -10,23 +10,31 @@ from tallyhouse.functions.papers import rankings_where
 from tallyhouse.functions.values import exprs
 from tallyhouse.operators.assertions import winning_assertions
 from tallyhouse.operators.claims import claims_of
-from tallyhouse.operators.contests import closed_contests, slates
-from tallyhouse.operators.frames import materialize
-from tallyhouse.operators.marks import counted_marks, headers
+from tallyhouse.operators.contests import candidacies_of, closed_contests, slates
+from tallyhouse.operators.draws import chance_of_at_most, draw_papers
+from tallyhouse.operators.frames import broadcast_if_few, materialize
+from tallyhouse.operators.marks import (
+    counted_marks,
+    headers,
+    marks_in_rank_range,
+    marks_with_contest,
+)
 from tallyhouse.operators.papers import counted_papers, profile_of, split_loose_marks
 from tallyhouse.operators.runoff import FINAL_TALLY, LEADER, by_round, contest_profile, run_off
 from tallyhouse.operators.standings import Standings, fields_of
-from tallyhouse.operators.upsets import MAX_WORK, search_orders
+from tallyhouse.operators.upsets import search_orders
 from tallyhouse.sources.store import open_tables
-from tallyhouse.sources.tables import Source
+from tallyhouse.sources.tables import ElectionData, SchemaError, Source
 
 # The customary inflation of a comparison audit's error bound. With it, one misread ballot leads to
 # a larger sample and not straight to a full hand count.
 ERROR_INFLATION = 1.03905
 
+_READING = ("ballot_id", "preference_num", "candidate_oie_id")
+
 
 def risk_limiting_audit(
-    spark: SparkSession, source: Source, risk_limit: float = 0.05, max_work: int = MAX_WORK
+    spark: SparkSession, source: Source, risk_limit: float = 0.05, max_work: int = 0
 ) -> DataFrame:
     """Plan a ballot comparison audit of each decided contest: one row per assertion to check.
 
@@ -41,8 +49,9 @@ def risk_limiting_audit(
     Where no sample can do, `full_hand_count` is true; a win that hangs on a tie gets just one row,
     without an assertion.
 
-    `is_exact` says that no assertions have a wider least margin. That can be false for a contest
-    with a vast number of close orders; `max_work` 0 searches them all, however long it takes.
+    All orders are searched, which can take exponentially long among dozens of close candidacies.
+    `max_work`, such as 16777216, limits each step instead. The assertions are then still valid, but
+    `is_exact` is false where others might have a wider least margin.
     """
     if not 0 < risk_limit < 1:
         raise ValueError("risk_limit must lie between 0 and 1.")
@@ -93,17 +102,123 @@ def _population(profile: DataFrame) -> DataFrame:
     )
 
 
-def fewest_changes_to_flip(
-    spark: SparkSession, source: Source, max_work: int = MAX_WORK
+def evaluate_audit(
+    spark: SparkSession,
+    source: Source,
+    *,
+    readings: str,
+    plan: str | None = None,
+    risk_limit: float = 0.05,
+    seed: int = 42,
+) -> DataFrame:
+    """Finish an audit: compare the drawn papers with their hand readings, and give each verdict.
+
+    `readings` is a Parquet table (ballot_id, preference_num, candidate_oie_id) with at least the
+    papers of `papers_to_check`. `plan` is the saved result of `risk_limiting_audit`, which is
+    otherwise worked out again. One row per contest of that plan; see `compare_with_readings`.
+    """
+    data = open_tables(spark, source)
+    assertions = _plan_of(spark, data, plan, risk_limit)
+    return compare_with_readings(data, assertions, spark.read.parquet(readings), risk_limit, seed)
+
+
+def papers_to_check(
+    spark: SparkSession,
+    source: Source,
+    plan: str | None = None,
+    risk_limit: float = 0.05,
+    seed: int = 42,
+) -> DataFrame:
+    """List the papers that an audit has to read by hand, with the precinct to fetch each from.
+
+    A contest's papers with the smallest tickets are drawn, as in `audit_sample`, but as many as its
+    plan asks for. A paper that `has_header` false can't be fetched, and will count as different.
+    """
+    data = open_tables(spark, source)
+    drawn = _drawn(data, _by_contest(_plan_of(spark, data, plan, risk_limit)), seed)
+    precincts = headers(data).selectExpr("ballot_id", "precinctinfo", "true AS has_header")
+    precincts = precincts.join(broadcast_if_few(drawn), "ballot_id", "left_semi")
+    return drawn.join(precincts, "ballot_id", "left").selectExpr(
+        "oie_id", "ballot_id", "precinctinfo", "has_header IS NOT NULL AS has_header"
+    )
+
+
+def compare_with_readings(
+    data: ElectionData,
+    plan: DataFrame,
+    readings: DataFrame,
+    risk_limit: float = 0.05,
+    seed: int = 42,
+) -> DataFrame:
+    """Per contest of a plan: its `n_papers`, least `margin` and `sample_size`, and what was found.
+
+    Of the `n_checked` papers drawn, `n_different` have no header, or other counted marks than their
+    readings; ranks, candidacies and repeats all matter. Were the outcome wrong, at least `margin` /
+    2 of all papers would differ. `risk` is the chance of then finding no more than were found, and
+    null without a margin. The `verdict` is 'hand_count' where the plan takes every paper, and
+    otherwise 'confirmed' up to the risk limit, or 'unconfirmed'.
+    """
+    if missing := [column for column in _READING if column not in readings.columns]:
+        raise SchemaError(f"The hand readings lack the columns {', '.join(missing)}.")
+    contests = _by_contest(plan)
+    drawn, candidacies = _drawn(data, contests, seed), candidacies_of(data, contests)
+    of_drawn = broadcast_if_few(drawn)
+
+    def drawn_marks(marks: DataFrame, sign: int) -> DataFrame:
+        marks = marks.select(*_READING).withColumnRenamed("candidate_oie_id", "coie_id")
+        marks = marks_with_contest(marks_in_rank_range(marks), candidacies)
+        return marks.join(of_drawn, drawn.columns, "left_semi").withColumn("sign", F.lit(sign))
+
+    misread = (
+        drawn_marks(data.ballot_pref, 1)
+        .union(drawn_marks(readings, -1))
+        .groupBy("oie_id", "ballot_id", "preference_num", "coie_id")
+        .agg(F.expr("sum(sign) AS surplus"))
+        .where("surplus <> 0")
+    )
+    recorded = headers(data).select("ballot_id").join(of_drawn, "ballot_id", "left_semi")
+    untraceable = drawn.join(recorded, "ballot_id", "left_anti")
+    different = misread.select(drawn.columns).unionByName(untraceable).distinct()
+    share = F.expr("if(margin IS NULL, NULL, least(try_divide(margin, 2 * n_papers), 1D))")
+    verdict = f"""CASE
+        WHEN sample_size = n_papers THEN 'hand_count'
+        WHEN risk <= {risk_limit!r}D THEN 'confirmed'
+        ELSE 'unconfirmed'
+    END"""
+    return (
+        contests.join(drawn.groupBy("oie_id").agg(F.expr("count(*) AS n_checked")), "oie_id", "left")
+        .join(different.groupBy("oie_id").agg(F.expr("count(*) AS n_different")), "oie_id", "left")
+        .fillna(0, ["n_checked", "n_different"])
+        .withColumn("risk", chance_of_at_most("n_different", "n_checked", share))
+        .withColumn("verdict", F.expr(verdict))
+    )
+
+
+def _plan_of(
+    spark: SparkSession, data: ElectionData, saved: str | None, risk_limit: float
 ) -> DataFrame:
+    return spark.read.parquet(saved) if saved else risk_limiting_audit(spark, data, risk_limit)
+
+
+def _by_contest(plan: DataFrame) -> DataFrame:
+    figures = ("max(n_papers) AS n_papers", "min(margin) AS margin", "max(sample_size) AS sample_size")
+    return materialize(plan.groupBy("oie_id").agg(*exprs(*figures)))
+
+
+def _drawn(data: ElectionData, contests: DataFrame, seed: int) -> DataFrame:
+    marks = counted_marks(data, contests).where("ballot_id IS NOT NULL")
+    return materialize(draw_papers(marks.select("oie_id", "ballot_id").distinct(), contests, seed))
+
+
+def fewest_changes_to_flip(spark: SparkSession, source: Source, max_work: int = 0) -> DataFrame:
     """Bound the ballots that would have to change for a rival to finish ahead of each leader.
 
     Fewer than `at_least` can't do it, through any order of elimination. `at_most` can: by moving
     that many from the leader to rivals, so that it comes last in round `decisive_round`, if not
     before. Both are null where there is no rival. A malformed ballot counts once per ranking.
 
-    `is_exact` says that `at_least` comes from the very easiest order. That can be false for a
-    contest with a vast number of close orders; `max_work` 0 searches them all.
+    `is_exact` says that `at_least` comes from the very easiest order. It can be false only if the
+    search was limited by `max_work`, as in `risk_limiting_audit`.
     """
     data = open_tables(spark, source)
     claims = claims_of(contest_profile(data, closed_contests(data)))

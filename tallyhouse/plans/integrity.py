@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import papers as paper
 from tallyhouse.functions.values import exprs
 from tallyhouse.operators.contests import all_contests, all_elections, closed_contests, with_contest
+from tallyhouse.operators.draws import ticket
 from tallyhouse.operators.frames import lookup, materialize
 from tallyhouse.operators.marks import (
     all_marks,
@@ -171,7 +172,7 @@ def audit_sample(spark: SparkSession, source: Source, seed: int = 42, size: int
         .select("ballot_id", "oie_id")
         .distinct()
         .join(headers(data), "ballot_id")
-        .selectExpr("*", f"sha2('{seed:d}:' || oie_id || ':' || ballot_id, 256) AS ticket")
+        .selectExpr("*", f"{ticket(seed)} AS ticket")
     )
     if size > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         tickets = smallest(tickets, f"oie_id, pmod(hash(ticket), {shuffle_partitions(spark)})")

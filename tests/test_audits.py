@@ -168,8 +168,9 @@ def test_wide_fields_and_vast_overvotes_get_assertions_that_hold(spark, folder_o
 
     tables = election_of(*map(clear_win, (17, 30, 70)), "1xA" + "(BCDEFGHIJK)" * 10 + " 1xB")
     papers, slates, folder = by_hand.papers(tables), by_hand.slates(tables), folder_of(tables)
-    plan = audits.risk_limiting_audit(spark, folder).collect()
-    flips = {row.oie_id: row for row in audits.fewest_changes_to_flip(spark, folder).collect()}
+    plan = audits.risk_limiting_audit(spark, folder, max_work=MAX_WORK).collect()
+    flips = audits.fewest_changes_to_flip(spark, folder, MAX_WORK).collect()
+    flips = {row.oie_id: row for row in flips}
     for oie_id in (1, 2, 3):
         inside, outside = by_hand.rankings(papers[oie_id])
         rows, lead = [row for row in plan if row.oie_id == oie_id], len(inside) - 2 * 190
