@@ -34,7 +34,9 @@ class Suffixes(NamedTuple):
     start: np.ndarray
 
 
-def sort_suffixes(symbols: np.ndarray, lengths: np.ndarray, files: FileSystem) -> Iterator[Suffixes]:
+def sort_suffixes(
+    symbols: np.ndarray, lengths: np.ndarray, files: FileSystem
+) -> Iterator[Suffixes]:
     """Sort the suffixes of strings that lie end to end in `symbols`, and yield them in blocks.
 
     Equal suffixes go by their string. Besides the symbols, memory holds one block and a few numbers
@@ -65,7 +67,8 @@ def sort_suffixes(symbols: np.ndarray, lengths: np.ndarray, files: FileSystem) -
         strings, added, rank, before, after = (v.take(order) for v in (strings, added, *found))
         np.add.at(n_starting_with, added, 1)
         places = bounds_of(n_starting_with).take(added) + rank
-        new = Suffixes(column(strings, depth), before, (ends.take(strings) - depth).astype(np.int32))
+        starts = (ends.take(strings) - depth).astype(np.int32)
+        new = Suffixes(column(strings, depth), before, starts)
         _write(files, f"column-{depth}", _merged(read(depth - 1), places, new, after))
         files.delete_file(f"column-{depth - 1}")
     yield from read(longest)
@@ -166,4 +169,5 @@ def _read(files: FileSystem, name: str, lcp_type: np.dtype) -> Iterator[Suffixes
     kinds = np.dtype(np.int32), lcp_type, np.dtype(np.int32)
     with files.open_input_stream(name) as file:
         while size := int.from_bytes(file.read(4), "little"):
-            yield Suffixes(*(np.frombuffer(file.read(size * kind.itemsize), kind) for kind in kinds))
+            arrays = (np.frombuffer(file.read(size * kind.itemsize), kind) for kind in kinds)
+            yield Suffixes(*arrays)

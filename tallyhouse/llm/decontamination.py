@@ -48,8 +48,8 @@ def find_benchmark_items(
 
     Returns key (the `document_key`, with doc_id in it), item_id and containment; repeated rows
     on either side give one pair. Words are runs of letters and digits, in lower case; in scripts
-    without spaces, each character is a word. An item of fewer than `shingle_words` is found wherever
-    all its words stand in a row.
+    without spaces, each character is a word. An item of fewer than `shingle_words` is found
+    wherever all its words stand in a row.
 
     Null texts and texts without words match nothing, nor does anything if a table is empty. Other
     columns play no part, whatever their names. A very long text is searched whole, for which a task

@@ -49,13 +49,13 @@ def extract_main_text(html: str) -> str:
     ratios = {path: _fused_ratio(path) for path in paths if 2 * path.n_link_chars < path.n_chars}
     doubts = doubts_about(paths, blocks)
     core_line = _core_line(paths, ratios, in_article, doubts)
-    n_doubts = inherited(paths, lambda path: doubts[path] * (path not in core_line))
-    weights = {path: _IN_DOUBT if n else 1 for path, n in n_doubts.items()}
-    headlines = [path for path in paths if path.tag == "h1" and path.n_blocks and weights[path] == 1]
+    doubted = inherited(paths, lambda path: doubts[path] * (path not in core_line))
+    weights = {path: _IN_DOUBT if doubted[path] else 1 for path in paths}
+    headlines = [path for path in paths if path.tag == "h1" and path.n_blocks and not doubted[path]]
     headline = max(headlines, key=lambda path: in_article[path] > 0, default=None)
     levels = _levels_from(headline, paths)
 
-    has_article = any(in_article[path] and weights[path] == 1 for path in ratios)
+    has_article = any(in_article[path] and not doubted[path] for path in ratios)
     for path in ratios:
         ratios[path] *= weights[path] * _PER_LEVEL ** min(levels[path], 3)
         ratios[path] *= _OUTSIDE_ARTICLE if has_article and not in_article[path] else 1
@@ -66,7 +66,7 @@ def extract_main_text(html: str) -> str:
     if headline and any(levels[path] <= 1 for path in chosen):
         chosen.add(headline)
     elif chosen:
-        titles = (path for path in paths if path.tag in ("h2", "h3") and weights[path] == 1)
+        titles = (path for path in paths if path.tag in ("h2", "h3") and not doubted[path])
         chosen.update(path for path in titles if core_line.get(path.parent) == 2)
     return " ".join([block.text for block in blocks if block.path in chosen])
 

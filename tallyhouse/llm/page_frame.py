@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 from tallyhouse.llm.tag_paths import HEADING_TAGS, LAYOUT_TAGS, Block, TagPath, inherited, summed
 
 _FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-# Words in class, id or role by which pages name what surrounds an article, and parts of such things.
+# Words in class, id or role by which pages name what surrounds an article, and its parts.
 ADVERT_NAMES = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
 _FRAME_NAMES = ADVERT_NAMES | frozenset(
     "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
@@ -20,7 +20,7 @@ _FRAME_NAMES = ADVERT_NAMES | frozenset(
     "notice popup related replies reply share side sidebar social subscribe widget".split()
 )
 _PART_NAMES = frozenset("area bar block box container list posts section wrap wrapper".split())
-_FRAME_NAME = re.compile(f"(?:{'|'.join(sorted(_FRAME_NAMES))})(?:{'|'.join(sorted(_PART_NAMES))})?")
+_FRAME_NAME = re.compile(f"(?:{'|'.join(_FRAME_NAMES)})(?:{'|'.join(_PART_NAMES)})?")
 
 # A shorter block could be a byline, and a longer one is taken for prose.
 _PROSE_CHARS = 60

@@ -1,11 +1,11 @@
 """Finding and removing every long string that occurs more than once in a corpus.
 
 A *window* is a fixed number of consecutive bytes, or words, of one text. Equal windows are
-neighbours among the sorted suffixes, but the suffixes of a corpus don't fit one task. So each window
-gets an *anchor*, the smallest hash of the shorter strings in it, which equal windows share.
+neighbours among the sorted suffixes, but the suffixes of a corpus don't fit one task. So each
+window gets an *anchor*, the smallest hash of the shorter strings in it, which equal windows share.
 Consecutive windows with one anchor form a *passage*. Equal passages are merged by their SHA-256
-digest and keep their count, so that copies crowd no task. All different passages whose anchor recurs
-then meet, anchor by anchor, in collections whose suffixes are sorted column by column.
+digest and keep their count, so that copies crowd no task. All different passages whose anchor
+recurs then meet, anchor by anchor, in collections whose suffixes are sorted column by column.
 """
 
 from __future__ import annotations
@@ -90,13 +90,12 @@ def remove_repeats(
         spans.start || array(bigint(length(text))),
         (start, end) -> string(substring(text, int(start) + 1, int(end - start))))"""
     kept = let("text", "data", f"binary(array_join({between}, ''))")
-    return marked.selectExpr(
-        "key.doc_id", "bigint(length(data)) AS n_bytes", "spans", f"{kept} AS kept", *[*searches][1:]
-    )
+    columns = ["key.doc_id", "bigint(length(data)) AS n_bytes", "spans", f"{kept} AS kept"]
+    return marked.selectExpr(*columns, *(searches.keys() - {"spans"}))
 
 
 def _repeated_windows(texts: DataFrame, search: _Search, anchor_sizes: Sequence[int]) -> DataFrame:
-    """For texts (key, data, copies), runs of repeated windows: key, and the first and last start."""
+    """For texts (key, data, copies), runs of repeated windows: key, first and last start."""
     window, unit, _, crowd, folder = search
     suspects = _suspect_passages(texts, search, anchor_sizes[0])
     passages = _with_units(_distinct_passages(suspects), texts, search)

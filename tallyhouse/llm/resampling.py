@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import bytes_of, document_key, row_function, spare_name
 from tallyhouse.llm.radix import radix_ranks
-from tallyhouse.operators.frames import materialize
+from tallyhouse.operators.frames import broadcast_if_few, materialize
 
 # Turns A to Z into lower case, and all ASCII but letters and digits into spaces.
-_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+_WORD_BYTES = bytes(n if n > 127 or chr(n).isalnum() else ord(" ") for n in range(256)).lower()
 _PIECE_BYTES = 1 << 18
 
 
@@ -94,11 +94,21 @@ def importance_ranks(
 
 
 def drawn_documents(docs: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The rows of `docs` that `importance_ranks` drew, unchanged, each as often as it was drawn."""
+    """The rows of `docs` that `importance_ranks` drew, unchanged, each as often as it was drawn.
+
+    The texts pass through one join, which shuffles them if the keys are too many to broadcast.
+    """
     key, times = spare_name(docs, "key"), spare_name(docs, "times")
-    drawn = ranks.where("rank IS NOT NULL").groupBy("key").count().toDF(key, times)
-    once = docs.withColumn(key, document_key()).dropDuplicates([key]).join(drawn, key)
-    return once.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(key, times)
+    counts = ranks.groupBy("key").agg(F.count("rank").alias("drawn"), F.count("*").alias("n"))
+    counts, keyed = materialize(counts.where("drawn > 0")), docs.withColumn(key, document_key())
+    wholly = counts.where("drawn = n").select(F.col("key").alias(key))
+    rows = keyed.join(broadcast_if_few(wholly), key, "left_semi").drop(key)
+    # The draw may end in the midst of some repeated rows.
+    partly = counts.where("drawn < n").select("key", "drawn").toDF(key, times)
+    if partly.isEmpty():
+        return rows
+    once = keyed.join(broadcast_if_few(partly), key).dropDuplicates([key])
+    return rows.union(once.withColumn(key, F.explode(F.sequence(F.lit(1), times))).drop(key, times))
 
 
 def _buckets(text: bytes, n_buckets: int) -> Iterator[np.ndarray]:

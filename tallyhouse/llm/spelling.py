@@ -2,8 +2,8 @@
 
 Two words are *near* if one inserted, deleted or replaced code point turns one into the other. They
 are found in a trie of letter counts (see `count_trie`) that is spread over the cluster. Its leaves,
-in order, are cut into *branches* of about equal size. A small trie of the cuts tells in which branch
-a word lives and which ones its search can enter, and the word visits just those.
+in order, are cut into *branches* of about equal size. A small trie of the cuts tells in which
+branch a word lives and which ones its search can enter, and the word visits just those.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tallyhouse.llm.count_trie import N_GROUPS, CountTrie, Words, WordTrie
 from tallyhouse.llm.frames import join_crowded, text_of
 from tallyhouse.operators.frames import materialize, spread
 
-# The Latin letters of ISO 8859-1, once A to Z are in lower case, as a class of a regular expression.
+# The Latin letters of ISO 8859-1, as a class of a regular expression, without A to Z.
 LETTERS = r"[a-zÀ-ÿ]"
 
 # The cuts come from a sample of so many vectors per branch: 16 MB at most. No result depends on it.
@@ -103,13 +103,14 @@ def near_pairs(vocabulary: DataFrame, branch_words: int = 20_000) -> DataFrame:
             yield from _send_to_branches(batch, cuts)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, is_visitor), parts in groupby(_by_branch_and_role(batches), _branch_and_role):
-            if is_visitor:
+        held = None
+        for (branch, is_visitor), parts in groupby(_by_branch_and_role(batches), _branch_and_role):
+            if not is_visitor:
+                held, residents = branch, pa.concat_batches(list(parts))
+                trie = WordTrie(Words.of(residents["word"]))
+            elif branch == held:
                 for visitors in small_batches(parts, "word", _BATCH_BYTES):
                     yield _pairs(visitors, residents, trie)
-            else:
-                residents = pa.concat_batches(list(parts))
-                trie = WordTrie(Words.of(residents["word"]))
 
     sent = vocabulary.select("word", "n", F.xxhash64("word").alias("lot")).mapInArrow(
         send, "word string, n long, vector binary, branch long, is_visitor boolean"

@@ -95,9 +95,14 @@ def test_short_and_unspaced_items_are_found_inside_long_documents(spark, tmp_pat
 def test_a_stem_that_all_items_and_documents_share_makes_no_pairs(spark, monkeypatch):
     stem = "which one of the following statements about the passage above is most accurate"
     items = [(n, f"{stem} {prose(12, n)}") for n in range(1000)]
-    rows = [(n, items[n][1] if n % 100 == 0 else f"{stem} x{prose(40, n + 0.5)}") for n in range(1000)]
+    rows = [(n, f"{stem} x{prose(40, n + 0.5)}" if n % 100 else item) for n, item in items]
     matches, pairs = decontamination._matches, []
-    monkeypatch.setattr(decontamination, "_matches", lambda *a: pairs.append(matches(*a)) or pairs[0])
+
+    def note_matches(*arguments):
+        pairs.append(matches(*arguments))
+        return pairs[0]
+
+    monkeypatch.setattr(decontamination, "_matches", note_matches)
     found = decontamination.find_benchmark_items(documents(spark, rows), benchmark(spark, items))
     assert_same_rows(found.select("key.doc_id", "item_id"), [(n, n) for n in range(0, 1000, 100)])
     assert pairs[0].count() < 20

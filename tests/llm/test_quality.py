@@ -78,8 +78,8 @@ def test_a_score_is_the_formula_worked_out_passage_by_passage(spark, model):
 
 @pytest.mark.parametrize("piece_passages", [1, 7])
 def test_a_text_in_pieces_gets_the_features_and_score_of_the_whole(model, piece_passages):
-    parts = [prose(900, 1), "x" * 1500, " " * 900, "echo " * 300, spoiled(2), prose(900, 1), "é" * 333]
-    text = " ".join(parts).encode()
+    parts = [prose(900, 1), "x" * 1500, " " * 900, "echo " * 300, spoiled(2), prose(900, 1)]
+    text = " ".join([*parts, "é" * 333]).encode()
     whole, sizes = passage_features(pa.array([text]))
     pieces = list(features_in_pieces(np.frombuffer(text, np.uint8), piece_passages))
     assert np.allclose(np.vstack(pieces), whole, rtol=0, atol=1e-12)
@@ -89,7 +89,8 @@ def test_a_text_in_pieces_gets_the_features_and_score_of_the_whole(model, piece_
 
 
 def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path):
-    rows = [(n, prose(60, n) if n % 2 else spoiled(n)) for n in range(30)] + [(30, "long " * 150_000)]
+    rows = [(n, prose(60, n) if n % 2 else spoiled(n)) for n in range(30)]
+    rows.append((30, "long " * 150_000))
     scores = []
     for flips in (False, True):
         labels = [(n, n % 2 ^ (flips and zlib.crc32(b"%d" % n) % 5 == 0)) for n in range(30)]

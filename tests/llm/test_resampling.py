@@ -21,7 +21,8 @@ from tests.support.compare import assert_same_rows, bag
 def buckets(text):
     lowered = (text or "").encode().lower().decode()
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
-    return [crc32(feature.encode()) % 10_000 for feature in [*words, *map(" ".join, pairwise(words))]]
+    features = [*words, *map(" ".join, pairwise(words))]
+    return [crc32(feature.encode()) % 10_000 for feature in features]
 
 
 def by_hand(rows, targets):
@@ -36,7 +37,8 @@ def by_hand(rows, targets):
     for doc_id, text in rows:
         gains = [gain[bucket] for bucket in buckets(text)]
         weight = sum(gains) // len(gains) if gains else 0
-        h = int(hashlib.sha256(f"7:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
+        name = "7:" if doc_id is None else f"7:{doc_id}"
+        h = int(hashlib.sha256(name.encode()).hexdigest()[:8], 16)
         noise = math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))
         scored.append([doc_id, len(gains), weight, weight + noise, None])
     pool = sorted((r for r in scored if r[1] >= 39), key=lambda r: (-r[3], r[0] is None, r[0]))
@@ -52,7 +54,8 @@ def test_odd_documents_are_weighed_and_ranked_as_by_hand(spark, tmp_path):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     documents(spark, list(enumerate(targets))).write.parquet(f"{tmp_path}/benchmark.parquet")
     found = queries.resampled_documents(spark, str(tmp_path))
-    assert found.dtypes == [(name, "bigint") for name in "doc_id n_features weight score rank".split()]
+    columns = ("doc_id", "n_features", "weight", "score", "rank")
+    assert found.dtypes == [(name, "bigint") for name in columns]
     assert_same_rows(found, by_hand(rows, targets))
 
 
@@ -90,7 +93,8 @@ def test_empty_tables(spark):
 )
 def test_the_radix_sort_is_a_stable_sort(spark, many_tasks, digit_bits, firsts, seconds):
     rng = random.Random(digit_bits)
-    rows = [(n, firsts[n % 3 and rng.randrange(len(firsts))], rng.choice(seconds)) for n in range(900)]
+    keys = [(rng.choice(firsts) if n % 3 else firsts[0], rng.choice(seconds)) for n in range(900)]
+    rows = [(n, *key) for n, key in enumerate(keys)]
     frame = spark.createDataFrame(rows, "place long, key0 long, digit long")
     ranked = radix_ranks(frame, [F.bitwise_not("key0"), F.col("digit")], digit_bits=digit_bits)
     rows.sort(key=lambda row: (row[1] is None, -(row[1] or 0), row[2] is None, row[2] or 0))

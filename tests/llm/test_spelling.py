@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import permutations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import count_trie, queries, spelling
@@ -18,6 +19,10 @@ def runs_of(text):
     return re.findall("[a-zÀ-ÿ]+", (text or "").encode().lower().decode())
 
 
+def vocabulary_of(spark, words):
+    return materialize(spark.createDataFrame([(word, 1) for word in words], "word string, n long"))
+
+
 def near_words(words):
     alphabet, near = set().union(*words), {word: set() for word in words}
     for word in words:
@@ -64,21 +69,26 @@ def test_each_two_near_words_are_paired_once(spark, many_tasks, branch_words):
     words = {"".join(rng.choices("aqábc😀", k=rng.randint(1, 6))) for _ in range(2500)}
     words |= set(map("".join, permutations("stream"))) | {"strea", "streams", "stqeam"}
     words |= {"z" * size + end for size in (253, 254, 255, 256, 3000) for end in ("", "j", "y")}
-    vocabulary = materialize(spark.createDataFrame([(word, 1) for word in words], "word string, n long"))
-    pairs = spelling.near_pairs(vocabulary, branch_words)
+    pairs = spelling.near_pairs(vocabulary_of(spark, words), branch_words)
     expected = [(a, b) for a, others in near_words(words).items() for b in others if a < b]
     assert_same_rows(pairs.selectExpr("least(word, near)", "greatest(word, near)"), expected)
 
 
 def test_a_leaf_full_of_anagrams_is_shared_out(spark):
-    anagrams = [("".join(letters), 1) for letters in permutations("painter")]
-    vocabulary = materialize(spark.createDataFrame(anagrams, "word string, n long"))
+    vocabulary = vocabulary_of(spark, map("".join, permutations("painter")))
     cuts = count_trie.CountTrie(spelling._cuts(vocabulary, 500))
-    (words,) = vocabulary.selectExpr("*", "xxhash64(word) AS lot").toArrow().combine_chunks().to_batches()
-    residents = next(spelling._send_to_branches(words, cuts))
+    words = vocabulary.selectExpr("*", "xxhash64(word) AS lot").toArrow().combine_chunks()
+    residents = next(spelling._send_to_branches(words.to_batches()[0], cuts))
     assert max(Counter(residents["branch"].to_pylist()).values()) < 800
 
 
+def test_branches_without_any_word_find_nothing(spark, monkeypatch):
+    words = ["stream", "streak", "streams"]
+    cuts = count_trie.Words.of(pa.array(["stream"] * 20)).vectors()
+    monkeypatch.setattr(spelling, "_cuts", lambda *_: cuts)
+    assert spelling.near_pairs(vocabulary_of(spark, words)).count() == 2
+
+
 def test_forms_are_followed_to_their_root(spark):
     chain = {"aaaaa" + "b" * step: 3 * 2**step for step in range(7)}
     counts = chain | {"tie-a": 8, "tie-é": 8, "tie-z": 4, "tie-y": 5, "tie-x": 2, "tie-": 50}
@@ -86,7 +96,8 @@ def test_forms_are_followed_to_their_root(spark):
     occurrences = spark.createDataFrame(rows, "word string").selectExpr("*", "0 AS n", "1 AS root")
     expected = list(grouped_by_hand(Counter(counts).elements()))
     assert ("aaaaa", "aaaaab", "aaaaabbbbbb", 3, 1, 6) in expected
-    assert {("tie-z", "tie-a", "tie-a", 4, 3, 8), ("tie-y", None, "tie-y", 5, 3, None)} < set(expected)
+    assert ("tie-z", "tie-a", "tie-a", 4, 3, 8) in expected
+    assert ("tie-y", None, "tie-y", 5, 3, None) in expected
     assert_same_rows(spelling.group_variants(occurrences), expected)
 
 
