@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyhouse.operators.numbering import sort_in_ranges
 from tallyhouse.session import new_folder, shuffle_partitions
+from tallyhouse.sources.files import Location
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_GROUP_BYTES = 32 << 20
 
+_stored_in_block: ContextVar[list[str]] = ContextVar("stored_in_block")
+
 
 def text_of(column: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that aren't UTF-8."""
@@ -88,9 +93,23 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Cut the lineage with a table in the shared folder, from which single columns can be read."""
     folder = new_folder(rows.sparkSession, label)
     write_table(rows, folder)
+    _stored_in_block.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def freeing_stored(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that `stored` made within it."""
+    made: list[str] = []
+    outer = _stored_in_block.set(made)
+    try:
+        yield
+    finally:
+        _stored_in_block.reset(outer)
+        for folder in made:
+            Location(spark, folder).remove()
+
+
 def with_running_total(rows: DataFrame, order: list[str], amount: str, name: str) -> DataFrame:
     """Add column `name`: the sum of `amount` over all earlier rows in the given order.
 

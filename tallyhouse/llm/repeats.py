@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import let
 from tallyhouse.llm.arrays import small_batches, whole_groups
-from tallyhouse.llm.frames import bytes_of, document_key, row_function, stored
+from tallyhouse.llm.frames import (
+    bytes_of,
+    document_key,
+    freeing_stored,
+    row_function,
+    stored,
+    write_table,
+)
 from tallyhouse.llm.passages import (
     SCAN_UNITS,
     WORD_CODE_BYTES,
@@ -79,9 +86,7 @@ def remove_repeats(
 
     texts = marked = docs.select(document_key().alias("key"), bytes_of().alias("data"))
     for name, search in searches.items():
-        anchor_sizes = sorted({max(1, search.window * percent // 100) for percent in (40, 92, 100)})
-        windows = _repeated_windows(texts.withColumn("copies", F.lit(1)), search, anchor_sizes)
-        spans = stored(_joined_runs(windows, search.window, name), "repeats")
+        spans = _repeated_spans(texts, search).toDF("key", name)
         marked = marked.join(broadcast_if_few(spans, f"size({name})"), "key", "left")
         marked = marked.withColumn(name, F.expr(f"coalesce({name}, {_NO_SPANS})"))
 
@@ -94,6 +99,17 @@ def remove_repeats(
     return marked.selectExpr(*columns, *(searches.keys() - {"spans"}))
 
 
+def _repeated_spans(texts: DataFrame, search: _Search) -> DataFrame:
+    """(key, spans) of the texts that have any, as a table. Those on the way to it are freed."""
+    spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "repeats")
+    anchor_sizes = sorted({max(1, search.window * percent // 100) for percent in (40, 92, 100)})
+    with freeing_stored(spark):
+        windows = _repeated_windows(texts.withColumn("copies", F.lit(1)), search, anchor_sizes)
+        spans = _joined_runs(windows, search.window)
+        write_table(spans, folder)
+    return spark.read.schema(spans.schema).parquet(folder)
+
+
 def _repeated_windows(texts: DataFrame, search: _Search, anchor_sizes: Sequence[int]) -> DataFrame:
     """For texts (key, data, copies), runs of repeated windows: key, first and last start."""
     window, unit, _, crowd, folder = search
@@ -115,20 +131,20 @@ def _repeated_windows(texts: DataFrame, search: _Search, anchor_sizes: Sequence[
     crowded = passages.where(is_crowded).selectExpr("digest AS key", "data", "copies")
     if not crowded.isEmpty():
         finer = _repeated_windows(crowded, search._replace(encode=F.col), anchor_sizes[1:])
-        runs = _joined_runs(finer, 1, "runs").selectExpr("key", "inline(runs)")
+        runs = _joined_runs(finer, 1).selectExpr("key", "inline(spans)")
         found = found.union(runs.selectExpr("key", "start", "end - 1"))
     places = suspects.join(found, "digest")
     return places.selectExpr("key", "start + first AS first", "start + last AS last")
 
 
-def _joined_runs(windows: DataFrame, size: int, name: str) -> DataFrame:
-    """Per key, the maximal spans that runs of windows of this size cover, in column `name`."""
+def _joined_runs(windows: DataFrame, size: int) -> DataFrame:
+    """Per key, the maximal `spans` that runs of windows of this size cover."""
     run = f"struct(first AS start, last + {size} AS end)"
     firsts = "filter(runs, (run, i) -> i = 0 OR run.start > runs[i - 1].end)"
     lasts = "filter(runs, (run, i) -> i + 1 = size(runs) OR runs[i + 1].start > run.end)"
     spans = f"zip_with({firsts}, {lasts}, (a, b) -> struct(a.start AS start, b.end AS end))"
     by_key = windows.groupBy("key").agg(F.expr(f"sort_array(collect_set({run})) AS runs"))
-    return by_key.selectExpr("key", f"{spans} AS {name}")
+    return by_key.selectExpr("key", f"{spans} AS spans")
 
 
 def _suspect_passages(texts: DataFrame, search: _Search, anchor_size: int) -> DataFrame:

@@ -7,6 +7,7 @@ import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ import pytest
 from tallyhouse.llm import bwt, passages, queries
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.shared_files import work_files
+from tallyhouse.session import shared_folder
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.compare import assert_same_rows
 
@@ -112,5 +114,9 @@ def test_a_long_text_is_cut_with_less_memory_than_it_has_bytes():
     assert (np.concatenate(sizes) - 399).sum() == len(text) - 399 and peak < len(text)
 
 
-def test_no_documents(spark):
+def test_no_documents_give_no_rows_and_only_the_result_is_left_on_disk(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("tallyhouse-*"))
     assert remove_repeats(documents(spark, [])).collect() == []
+    left = [path.name for path in set(shared.glob("tallyhouse-*")) - before if any(path.iterdir())]
+    assert [name.split("-")[1] for name in left] == ["repeats"]
