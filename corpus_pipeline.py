@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables, where `labels` and `benchmark` lie. All but the last return the columns they were
-given. Nulls, empty texts, repeated rows and empty tables are treated as each operator says.
+given, whatever their names. In every stage, a null text is the empty text, a null doc_id is an id
+like any other, a very long text is worked whole, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.decontamination import drop_contaminated
-from tallyhouse.llm.frames import write_table
+from tallyhouse.llm.frames import freeing_stored, write_table
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.pii import mask_personal_data
 from tallyhouse.llm.quality import drop_low_quality, fit_quality_model, is_held_out
@@ -20,28 +21,37 @@ from tallyhouse.session import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without any label, everything stays."""
+    """Drop what the quality classifier rejects. Without any label, everything stays.
+
+    An empty text is scored like any other, and repeated rows stay or go together.
+    """
     labels = corpus_table(spark, sf_dir, "labels").where(~is_held_out())
     return drop_low_quality(docs, fit_quality_model(docs, labels))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near duplicates. Null and empty texts are one."""
+    """Keep the smallest doc_id of each group of near duplicates. Null and empty texts are one.
+
+    A null id counts as the largest, ties go by a hash of the text, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts stay."""
+    """Drop the documents that contain a benchmark item, repeated rows alike. Empty texts stay."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every document stays, and a null text stays null."""
+    """Replace personal data by placeholders. Every row stays, and a null text stays null."""
     return mask_personal_data(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a sequence, with its ids. A null or empty text is just the end id."""
+    """One row per piece of a sequence, with its ids. A null or empty text is just the end id.
+
+    Ties on the curve go by doc_id, and repeated rows are all packed.
+    """
     return summarize_pieces(pack_documents(docs, PACKING_END_ID), "ids")
 
 
@@ -63,6 +73,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     target = target or new_folder(spark, "corpus")
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        write_table(stage(spark, docs, sf_dir), f"{target}/{name}")
+        with freeing_stored(spark):
+            write_table(stage(spark, docs, sf_dir), f"{target}/{name}")
         docs = spark.read.parquet(f"{target}/{name}")
     return docs

@@ -43,7 +43,8 @@ def draw_papers(papers: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
     within = tickets.join(lookup(lots), ["oie_id", "lot"])
     is_drawn = "row_number() OVER (PARTITION BY oie_id, lot ORDER BY ticket) <= wanted AS is_drawn"
     last = within.where("wanted < count").selectExpr("*", is_drawn).where("is_drawn")
-    return within.where("wanted >= count").union(last.drop("is_drawn")).select("oie_id", "ballot_id")
+    drawn = within.where("wanted >= count").union(last.drop("is_drawn"))
+    return drawn.select("oie_id", "ballot_id")
 
 
 def chance_of_at_most(hits: Column | str, trials: Column | str, chance: Column | str) -> Column:

@@ -51,17 +51,20 @@ def counted_marks(
     which spreads any number of them. See `BallotShuffle.of` for `may_sample`.
 
     Of filed marks, only the contests' elections are read, and those in buckets aren't shuffled.
+    `with_election` adds the contests' `election_id`, so that a filter on it acts before all that.
     """
     candidacies = candidacies_of(data, contests)
-    plain, bucketed, n_buckets = marks_for(data, candidacies)
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        if with_election and "election_id" not in rows.columns:
+            return rows.join(contests.select("oie_id", "election_id"), "oie_id")
+        return rows
 
     def counted(thinned: DataFrame) -> DataFrame:
         marks = thinned.withColumnRenamed("candidate_oie_id", "coie_id")
-        marks = marks_with_contest(marks_in_rank_range(marks, max_rank), candidacies)
-        if with_election:
-            return marks.join(contests.select("oie_id", "election_id"), "oie_id")
-        return marks
+        return labelled(marks_with_contest(marks_in_rank_range(marks, max_rank), candidacies))
 
+    plain, bucketed, n_buckets = marks_for(data, labelled(candidacies))
     if bucketed is None:
         shuffle = BallotShuffle.of(plain, may_sample)
         if loose_apart:

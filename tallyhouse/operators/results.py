@@ -31,7 +31,7 @@ COUNT_FIGURES = (*_ROW_FIGURES, *_FLAG_FIGURES)
 
 
 class AppliedCount(NamedTuple):
-    """The tables to write. Once they are written, and not before, `figures()` tells what changed."""
+    """The tables to write. Only once they are written can `figures()` tell what changed."""
 
     tables: dict[str, DataFrame]
     figures: Callable[[], dict[str, int]]
@@ -57,7 +57,7 @@ def clear_contest_results(data: ElectionData, contests: DataFrame) -> DataFrame:
 
 
 def _old_results(data: ElectionData, contests: DataFrame) -> DataFrame:
-    """All stored rows. The `fate` of those of the given contests is 'removed', whatever the label."""
+    """All stored rows. The `fate` of those of the given contests is 'removed'."""
     candidacies = candidacies_of(data, contests)
     fates = candidacies.selectExpr("coie_id AS candidate_oie_id", "'removed' AS fate")
     return data.tabulationresult.join(fates, "candidate_oie_id", "left")
@@ -147,7 +147,8 @@ def _candidacies_with_fate(data: ElectionData, contests: DataFrame, counts: Data
 
 def _tables_after(rows: DataFrame, candidacies: DataFrame) -> dict[str, DataFrame]:
     flag = F.expr("coalesce(fate <> 'continuing', eliminated_tf)")
+    flagged = candidacies.withColumn("eliminated_tf", flag)
     return {
         "tabulationresult": rows.where("NOT fate <=> 'removed'").select(TABULATION_RESULT.columns),
-        "candidate_oie": candidacies.withColumn("eliminated_tf", flag).select(CANDIDATE_OIE.columns),
+        "candidate_oie": flagged.select(CANDIDATE_OIE.columns),
     }

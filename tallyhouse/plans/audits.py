@@ -186,8 +186,8 @@ def compare_with_readings(
         ELSE 'unconfirmed'
     END"""
     return (
-        contests.join(drawn.groupBy("oie_id").agg(F.expr("count(*) AS n_checked")), "oie_id", "left")
-        .join(different.groupBy("oie_id").agg(F.expr("count(*) AS n_different")), "oie_id", "left")
+        contests.join(drawn.groupBy("oie_id").count().toDF("oie_id", "n_checked"), "oie_id", "left")
+        .join(different.groupBy("oie_id").count().toDF("oie_id", "n_different"), "oie_id", "left")
         .fillna(0, ["n_checked", "n_different"])
         .withColumn("risk", chance_of_at_most("n_different", "n_checked", share))
         .withColumn("verdict", F.expr(verdict))
@@ -201,8 +201,10 @@ def _plan_of(
 
 
 def _by_contest(plan: DataFrame) -> DataFrame:
-    figures = ("max(n_papers) AS n_papers", "min(margin) AS margin", "max(sample_size) AS sample_size")
-    return materialize(plan.groupBy("oie_id").agg(*exprs(*figures)))
+    figures = exprs(
+        "max(n_papers) AS n_papers", "min(margin) AS margin", "max(sample_size) AS sample_size"
+    )
+    return materialize(plan.groupBy("oie_id").agg(*figures))
 
 
 def _drawn(data: ElectionData, contests: DataFrame, seed: int) -> DataFrame:

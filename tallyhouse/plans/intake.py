@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import exprs
-from tallyhouse.operators.frames import lookup
+from tallyhouse.operators.frames import lookup, union_all
 from tallyhouse.operators.intake import ACCEPTED, gate_loads, screen_ballots, unnest_marks
 from tallyhouse.operators.marks import headers, with_election_id
 from tallyhouse.operators.numbering import number_in_place, number_rows, sort_in_ranges
@@ -76,10 +76,10 @@ def commit_ballots(
 
 def _newly_refused(data: ElectionData, screened: DataFrame) -> DataFrame:
     refused = screened.where(f"NOT {ACCEPTED}").select(*INCOMING_BALLOT.columns, "status")
-    for log in (INTAKE_RECEIPTS, INTAKE_QUARANTINE):
-        if log in data:
-            refused = refused.join(data[log], "id", "left_anti")
-    return refused
+    logs = [data[log].select("id") for log in (INTAKE_RECEIPTS, INTAKE_QUARANTINE) if log in data]
+    if not logs:
+        return refused
+    return refused.join(narrowing_to(refused)(union_all(logs)), "id", "left_anti")
 
 
 def append_ballots(

@@ -6,8 +6,8 @@
 
 `count_rounds` and `count_contests` are SQL table functions. They count the marks each time they are
 queried, and store nothing. A row of `count_contests` holds all rounds of one contest. Once it is in
-the table `stored_count`, the views `tabulationresult` and `candidate_oie` take that contest's rounds
-and flags from it, so these two change together. Everything runs in Spark SQL, without Python.
+the table `stored_count`, the views `tabulationresult` and `candidate_oie` take that contest's
+rounds and flags from it, so these two change together. All runs in Spark SQL, without Python.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.values import stored_share
 from tallyhouse.operators import results
 from tallyhouse.operators.claims import lazy_claims
-from tallyhouse.operators.contests import closed_contests
+from tallyhouse.operators.contests import all_contests, closed_contests, closed_elections
 from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.marks import counted_marks
 from tallyhouse.operators.papers import counted_papers, profile_of
 from tallyhouse.operators.runoff import run_off_in_one_plan
 from tallyhouse.plans.counting import commit_count
 from tallyhouse.plans.publishing import register_views
+from tallyhouse.session import new_folder
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import ElectionData
 
@@ -48,11 +49,10 @@ COUNT_CONTESTS = f"""
             ' ', 'Election', election, 'contest ' || contest, 'is refused:', reason))) AS refusal
         FROM (
             SELECT CASE
-                WHEN array_contains(elections, election) IS NOT TRUE THEN 'not_closed'
-                WHEN contest IS NOT NULL AND NOT election_of[contest] <=> election
-                    THEN 'wrong_election'
+                WHEN contests IS NULL THEN 'not_closed'
+                WHEN NOT array_contains(contests, contest) THEN 'wrong_election'
             END AS reason
-            FROM countable)
+            FROM (SELECT max(contests) AS contests FROM countable WHERE election_id = election))
         WHERE reason IS NOT NULL)
     WHERE refusal > 0
 """
@@ -69,7 +69,13 @@ COUNT_ROUNDS = f"""
     LATERAL VIEW inline(tally) AS coie_id, votes
 """
 
-STORE_COUNT = "INSERT INTO stored_count SELECT * FROM count_contests(:election)"
+# Spark turns the lateral call into a join, so the marks are read once for all elections.
+STORE_CLOSED_ELECTIONS = """
+    INSERT INTO stored_count
+    SELECT counted.*
+    FROM (SELECT id FROM election WHERE ballotingclosed) AS closed,
+         LATERAL count_contests(closed.id) AS counted
+"""
 
 STORED_STATE = """
     SELECT contest.election_id, contest.id AS oie_id, office_name, candidacy.id AS coie_id,
@@ -105,14 +111,13 @@ class SqlDesk:
             self._open()
 
     def _open(self) -> None:
-        data, folder = self._store.tables(), self._store.new_path("_sql/stored_count")
-        counts = _closed_contest_counts(data)
-        counts.limit(0).write.parquet(folder)
+        data, folder = self._store.tables(), new_folder(self._spark, "stored-counts")
+        self._spark.createDataFrame([], _COUNT).limit(0).write.parquet(folder)
         self._spark.read.schema(_COUNT).parquet(folder).createOrReplaceTempView("stored_count")
         stored = self._stored_counts()
         after = results.preview_count(data, stored, stored.where("rounds IS NOT NULL"))
         register_views(data.replace(**after))
-        counts.createOrReplaceTempView("closed_contest_count")
+        _closed_contest_counts(data).createOrReplaceTempView("closed_contest_count")
         _countable(data).createOrReplaceTempView("countable")
         self._spark.sql(COUNT_CONTESTS)
         self._spark.sql(COUNT_ROUNDS)
@@ -128,14 +133,13 @@ def _closed_contest_counts(data: ElectionData) -> DataFrame:
     keys, contests = ["election_id", "oie_id"], closed_contests(data)
     marks = counted_marks(data, contests, loose_apart=True, may_sample=False, with_election=True)
     profile = profile_of(counted_papers(marks, "election_id"), "election_id")
-    return contests.select(keys).join(run_off_in_one_plan(lazy_claims(profile, keys), keys), keys, "left")
+    counts = run_off_in_one_plan(lazy_claims(profile, keys), keys)
+    return contests.select(keys).join(counts, keys, "left")
 
 
 def _countable(data: ElectionData) -> DataFrame:
-    elections = data.election.where("ballotingclosed").agg(F.collect_set("id")).scalar()
-    contests = closed_contests(data).dropDuplicates(["oie_id"]).where("oie_id IS NOT NULL")
-    election_of = F.expr("map_from_entries(collect_list(struct(oie_id, election_id)))")
-    return contests.agg(election_of.alias("election_of")).withColumn("elections", elections)
+    contests = closed_elections(data).join(all_contests(data), "election_id", "left")
+    return contests.groupBy("election_id").agg(F.expr("collect_list(oie_id) AS contests"))
 
 
 def run_sql(
@@ -158,13 +162,12 @@ def run_sql(
 
 
 def count_from_sql(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Count and store each closed election by one SQL statement, and read the outcome back by SQL.
+    """Count and store all closed elections by one SQL statement, and read them back by another.
 
     One row per candidacy and stored round, with its office, name and flag. A candidacy without a
     round gives one row.
     """
     desk = SqlDesk(Store.for_job(spark, source, target))
-    for row in spark.sql("SELECT id FROM election WHERE ballotingclosed ORDER BY id").collect():
-        spark.sql(STORE_COUNT, {"election": row.id})
+    spark.sql(STORE_CLOSED_ELECTIONS)
     desk.commit()
     return spark.sql(STORED_STATE)

@@ -14,7 +14,7 @@ from tallyhouse.operators.numbering import sort_in_ranges
 from tallyhouse.plans.counting import recount_and_merge_results, tabulate_elections
 from tallyhouse.plans.intake import screen_incoming_ballots
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.files import Location, Scan
+from tallyhouse.sources.files import Scan
 from tallyhouse.sources.filing import filed, is_filed
 from tallyhouse.sources.id_filters import filtered, has_filter
 from tallyhouse.sources.schemas import TABULATION_RESULT
@@ -126,7 +126,8 @@ def free_replaced_rounds(
     ever = materialize(_result_ids_on_disk(store))
     store.free()
 
-    places = {"ever": ever, "left": _result_ids_on_disk(store), "now": store.read("tabulationresult")}
+    left = _result_ids_on_disk(store)
+    places = {"ever": ever, "left": left, "now": store.read("tabulationresult")}
     contests = all_candidacies(store.tables()).selectExpr("coie_id AS candidate_oie_id", "oie_id")
     return (
         union_all(rows.selectExpr(*ever.columns, f"'{n}' AS place") for n, rows in places.items())

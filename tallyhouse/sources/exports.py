@@ -102,8 +102,8 @@ def read_foreign_records(spark: SparkSession, folder: str) -> DataFrame:
 
     These are the files named *.csv, in any case, and all others that begin with the header line.
     Lines may end in LF or CRLF, and the order of the columns is free. A record with too few or too
-    many fields also has its whole text in `broken_record`. A file raises `SchemaError` if its header
-    lacks a column, or if a quote in it is never closed and would swallow the records after it.
+    many fields also has its whole text in `broken_record`. A file raises `SchemaError` if its
+    header lacks a column, or if a quote in it is never closed and would swallow later records.
     """
 
     def read(header: str, files: list[str]) -> DataFrame:
@@ -147,7 +147,7 @@ def _names_in(header: str) -> list[str]:
 
 
 def _require_closed_quotes(spark: SparkSession, files: list[str]) -> None:
-    """After a line that ends inside a quoted value, the next one with a lone quote must close it."""
+    """After a line that ends inside a quoted value, the next with a lone quote must close it."""
     lines = (
         spark.read.text(files, lineSep="\n")
         .where(~F.col("value").rlike(_STAYS_INSIDE))
@@ -160,5 +160,6 @@ def _require_closed_quotes(spark: SparkSession, files: list[str]) -> None:
         )
     )
     is_closed = "lead(closes, 1, false) OVER (PARTITION BY file ORDER BY place) AS is_closed"
-    if line := lines.selectExpr("*", is_closed).where("opens AND NOT (closes OR is_closed)").first():
+    unclosed = lines.selectExpr("*", is_closed).where("opens AND NOT (closes OR is_closed)")
+    if line := unclosed.first():
         raise SchemaError(f"File {unquote(line.file)} never closes the quote in {line.start!r}.")

@@ -48,7 +48,7 @@ class Location:
         return f"{changed}-{content.getFileCount()}-{content.getLength()}"
 
     def remove(self) -> None:
-        """Remove a folder with all that is in it. Only `OwnFolders` may ask for this."""
+        """Remove a folder with all that is in it. Only for one that this very run has made."""
         if not self._files.delete(self._path, True) and self.exists():
             raise OSError(f"{self.uri()} could not be removed.")
 

@@ -13,14 +13,17 @@ census and not by their names, so it stays right when candidacies are added or m
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import exprs
+from tallyhouse.operators.frames import union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import BALLOT_PREF
 from tallyhouse.sources.store import Writer
@@ -70,22 +73,46 @@ def marks_for(data: ElectionData, candidacies: DataFrame) -> StoredMarks:
     """The marks of every partition that has any for these `coie_id`s, and all that aren't filed.
 
     The files of other partitions are neither opened nor listed. One row per partition is collected.
+
+    If the candidacies come with an `election_id`, and all their marks are filed under just that,
+    the marks get this column too. A later filter on it then prunes the partitions further.
     """
-    filed_folders, plain = _folders(data)
+    filed_folders, unfiled = _folders(data)
     if not filed_folders:
         return StoredMarks(data.ballot_pref)
-    spark, bucketed = candidacies.sparkSession, f"{filed_folders[0]}/bucketed"
-    census = _census(spark, filed_folders).join(candidacies, "coie_id", "left_semi")
-    partitions = sorted(census.select("place", "election").distinct().collect())
-    plain += [f"{place}/election={election}" for place, election in partitions if place != bucketed]
-    if not (elections := [election for place, election in partitions if place == bucketed]):
-        return StoredMarks(data.read("ballot_pref", plain))
-    n_buckets = int(_FILED.search(filed_folders[0])[1])
-    return StoredMarks(
-        data.read("ballot_pref", plain) if plain else None,
-        _read_buckets(spark, bucketed, n_buckets, elections),
-        n_buckets,
+    spark, bucket_folder = candidacies.sparkSession, f"{filed_folders[0]}/bucketed"
+    fits = "election <=> string(election_id)" if "election_id" in candidacies.columns else "false"
+    partitions = sorted(
+        _census(spark, filed_folders)
+        .join(candidacies, "coie_id")
+        .groupBy("election", "place")
+        .agg(F.expr(f"every({fits}) AS fits"))
+        .collect()
     )
+    is_labelled = bool(partitions) and not unfiled and all(row.fits for row in partitions)
+    in_buckets, paths = [], defaultdict(list)
+    for election, place, _ in partitions:
+        if place == bucket_folder:
+            in_buckets.append(election)
+        else:
+            paths[election].append(f"{place}/election={election}")
+
+    if in_buckets and not (paths or unfiled):
+        plain = None
+    elif is_labelled:
+        plain = union_all(
+            data.read("ballot_pref", own).selectExpr("*", f"{election}L AS election_id")
+            for election, own in paths.items()
+        )
+    else:
+        plain = data.read("ballot_pref", [*unfiled, *chain(*paths.values())])
+    if not in_buckets:
+        return StoredMarks(plain)
+    n_buckets = int(_FILED.search(filed_folders[0])[1])
+    bucketed = _read_buckets(spark, bucket_folder, n_buckets, in_buckets)
+    if is_labelled:
+        bucketed = bucketed.selectExpr("*", "try_cast(election AS bigint) AS election_id")
+    return StoredMarks(plain, bucketed.drop("election"), n_buckets)
 
 
 def mark_census(data: ElectionData) -> DataFrame:
@@ -141,7 +168,7 @@ def _read_buckets(
     )
     partitions = " ".join(f"PARTITION (election = '{election}')" for election in elections)
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-    return spark.table(table).where(F.col("election").isin(elections)).drop("election")
+    return spark.table(table).where(F.col("election").isin(elections))
 
 
 def _table_name(folder: str) -> str:

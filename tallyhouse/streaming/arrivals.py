@@ -17,8 +17,7 @@ from tallyhouse.sources.store import Store
 from tallyhouse.streaming.inbox import MAX_FILES_PER_BATCH, Inbox, stream_files
 
 REPLAY_BATCHES = 3
-# How often a stream that runs for good looks through its whole inbox for stragglers.
-STRAGGLER_SECONDS = 600
+UPKEEP_SECONDS = 600
 
 
 def read_inbox(store: Store, table: str, inbox: str) -> DataFrame:
@@ -49,35 +48,38 @@ def feed(
     tables: Sequence[str],
     inbox: str | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> None:
     """Run a streaming job on the files in `<inbox>/<table>`, until it has caught up or for good.
 
     Without an inbox, the store's whole tables are replayed in several batches, to rehearse or to
     backfill. Either way, a job that was stopped goes on where it was.
+
+    From time to time and at the end, stragglers are fetched from the inbox; see `Inbox`. With
+    `keep_versions`, what the job has written and no longer needs is then freed; see `Store.free`.
     """
-    if not inbox:
-        start(store, *_replay(store, tables), every).awaitTermination()
-        return
-    has_stragglers = True
-    while has_stragglers:
+
+    def tend() -> bool:
+        if keep_versions:
+            Store(store.spark, store.folder).free(keep_versions)
+        return any([each.forward_stragglers() for each in inboxes])
+
+    while True:
         store.refresh()
-        inboxes = [Inbox(store, table, f"{inbox}/{table}", may_forget=True) for table in tables]
-        _await(start(store, *[each.stream() for each in inboxes], every), inboxes)
-        has_stragglers = not every and any([each.forward_stragglers() for each in inboxes])
-
-
-def _await(query: StreamingQuery, inboxes: Sequence[Inbox]) -> None:
-    try:
-        while not query.awaitTermination(STRAGGLER_SECONDS):
-            for inbox in inboxes:
-                inbox.forward_stragglers()
-    except StreamingQueryException as error:
-        for inbox in inboxes:
-            if inbox.fault:
-                raise inbox.fault from error
-        raise
-    finally:
-        query.stop()
+        inboxes = [Inbox(store, t, f"{inbox}/{t}", may_forget=True) for t in tables if inbox]
+        streams = [each.stream() for each in inboxes] if inbox else _replay(store, tables)
+        query = start(store, *streams, every)
+        try:
+            while not query.awaitTermination(UPKEEP_SECONDS):
+                tend()
+        except StreamingQueryException as error:
+            if faults := [each.fault for each in inboxes if each.fault]:
+                raise faults[0] from error
+            raise
+        finally:
+            query.stop()
+        if every or not tend():
+            return
 
 
 def _replay(store: Store, tables: Sequence[str]) -> list[DataFrame]:

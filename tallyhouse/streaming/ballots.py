@@ -82,14 +82,17 @@ def stream_ballot_intake(
     target: str | None = None,
     inbox: str | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Run the intake, and return each ballot's status and the number of marks written for it.
 
     `status` is 'accepted' or the reason from `screen_incoming_ballots`. A batch's headers, marks
     and quarantine are committed together.
+
+    With `keep_versions`, the job frees what it wrote once that many later commits don't need it.
     """
     store = Store.for_job(spark, source, target)
-    feed(store, start_ballot_intake, ["incoming_ballot"], inbox, every)
+    feed(store, start_ballot_intake, ["incoming_ballot"], inbox, every, keep_versions)
     if not store.paths(_SETTLED):
         return spark.createDataFrame([], "ballot_id bigint, status string, marks_written bigint")
     marks = store.read_own("ballot_pref").groupBy(F.expr("ballot_id AS id")).count()
@@ -113,8 +116,8 @@ def start_live_tally(store: Store, incoming: DataFrame, every: str | None = None
         return contests_of(data, open_elections(data))
 
     def release_closed(store: Store) -> ElectionData:
-        here, in_source = store.tables(), open_tables(store.spark, store.source)
-        return TALLY_MEMORY.release(store, closed_elections(here).union(closed_elections(in_source)))
+        in_source = closed_elections(open_tables(store.spark, store.source))
+        return TALLY_MEMORY.release(store, closed_elections(store.tables()).union(in_source))
 
     def add(store: Store, batch: DataFrame, progress: Mapping[str, int]) -> None:
         store.free(tables=[_LIVE_VOTES])
@@ -152,12 +155,15 @@ def stream_live_tally(
     target: str | None = None,
     inbox: str | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep the tally of open elections current while ballots arrive, and return its last state.
 
     The table `live_tally` has the columns of `effective_tally`. It starts from the recorded marks
     and adds each ballot that the intake would accept. Nobody is eliminated on the way.
+
+    With `keep_versions`, the job frees what it wrote once that many later commits don't need it.
     """
     store = Store.for_job(spark, source, target)
-    feed(store, start_live_tally, ["incoming_ballot"], inbox, every)
+    feed(store, start_live_tally, ["incoming_ballot"], inbox, every, keep_versions)
     return store.read(LIVE_TALLY)

@@ -60,6 +60,8 @@ class Inbox:
     """
 
     def __init__(self, store: Store, table: str, folder: str, may_forget: bool = False):
+        if not set(folder).isdisjoint("*?[{"):
+            raise ValueError(f"An inbox must be a folder and not a pattern: {folder}")
         self.spark, self.table = store.spark, table
         self.folder = Location(store.spark, folder).uri()
         self.fault: SchemaError | None = None

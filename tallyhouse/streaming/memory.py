@@ -34,6 +34,8 @@ class BallotMemory:
         if released != before and store.paths(self.table):
             kept = store.read(self.table).where(~F.col("election_id").isin(released))
             store.commit(replace={self.table: kept.orderBy("id")}, progress={note: released})
+        elif released != before:
+            store.commit(progress={note: released})
         store.compact(self.table, lambda rows: rows.orderBy("id"))
         store.free(tables=[self.table])
         data = store.tables()

@@ -87,8 +87,9 @@ def _screen_first_deliveries(data: ElectionData, batch: DataFrame) -> DataFrame:
     if INTAKE_QUARANTINE in data:
         first = first.join(narrow(data[INTAKE_QUARANTINE].select("id")), "id", "left_anti")
     if INTAKE_RECEIPTS in data:
-        late = materialize(batch.join(open_elections(data), "election_id", "left_anti").select("id"))
-        first = first.join(narrowing_to(late)(data[INTAKE_RECEIPTS]), "id", "left_anti")
+        late = batch.join(open_elections(data), "election_id", "left_anti").select("id")
+        receipts = narrowing_to(materialize(late))(data[INTAKE_RECEIPTS])
+        first = first.join(receipts, "id", "left_anti")
     return screen_ballots(data.replace(ballot=recorded), first)
 
 
@@ -98,14 +99,17 @@ def stream_election_night(
     target: str | None = None,
     inbox: str | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Record ballots all night, whatever is closed meanwhile, and return the state of the night.
 
     A latecomer is quarantined as 'election_not_open', and a late copy of a recorded ballot changes
     nothing. The ids by which the stream knows an election's copies are released when it closes.
+
+    With `keep_versions`, the job frees what it wrote once that many later commits don't need it.
     """
     store = Store.for_job(spark, source, target)
-    feed(store, start_night_intake, [INCOMING_BALLOT.name], inbox, every)
+    feed(store, start_night_intake, [INCOMING_BALLOT.name], inbox, every, keep_versions)
     return _state_of_the_night(store)
 
 

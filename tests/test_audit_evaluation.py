@@ -21,8 +21,10 @@ def drawn_by_hand(oie_id, ballot_ids, size):
 
 
 def exact_risk(hits, trials, chance):
-    terms = (math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(hits + 1))
-    return float(sum(terms))
+    def exactly(k):
+        return math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k)
+
+    return float(sum(map(exactly, range(hits + 1))))
 
 
 @pytest.mark.parametrize("chance", [0, Fraction(1, 1000), Fraction(3, 10), Fraction(99, 100), 1])
@@ -47,7 +49,8 @@ def test_every_kind_of_difference_counts_and_nothing_else(spark, folder_of, tmp_
         for _, ballot, rank, candidacy in reversed(tables["ballot_pref"])
         if ballot not in (unread, not_drawn, second[0], None)
     ]
-    readings += [(None, doubled, 2, 101), (None, beyond_rank_11, 12, 101), (None, other_contest, 1, 200)]
+    readings += [(None, doubled, 2, 101), (None, beyond_rank_11, 12, 101)]
+    readings.append((None, other_contest, 1, 200))
     write_rows(tmp_path / "readings", "ballot_pref", readings)
     spark.createDataFrame(plan, PLAN).write.parquet(f"{tmp_path}/plan")
     source, saved = folder_of(tables), f"{tmp_path}/plan"
@@ -70,7 +73,8 @@ def test_every_kind_of_difference_counts_and_nothing_else(spark, folder_of, tmp_
 
 def test_faithful_readings_confirm_the_winner_of_a_fresh_plan(spark, folder_of):
     source = folder_of(election_of("600xA 400xB"))
-    (row,) = audits.evaluate_audit(spark, source, readings=f"{source}/ballot_pref.parquet").collect()
+    readings = f"{source}/ballot_pref.parquet"
+    (row,) = audits.evaluate_audit(spark, source, readings=readings).collect()
     assert (row.margin, row.n_checked, row.n_different, row.verdict) == (200, 30, 0, "confirmed")
 
 

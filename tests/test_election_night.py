@@ -23,7 +23,8 @@ JULY, LATE = date(2025, 7, 1), datetime(2025, 10, 22)
 
 def ballot(ballot_id, election_id, paper, sent_at=NOON):
     """Contest 1 is that of election 1, and contest 2 that of election 2."""
-    return (ballot_id, election_id, None, None, NOON, marks_of(election_id, paper), 1, 3, 2, sent_at)
+    load = (1, 3, 2, sent_at)
+    return (ballot_id, election_id, None, None, NOON, marks_of(election_id, paper), *load)
 
 
 @pytest.fixture(scope="module")
@@ -69,13 +70,15 @@ def test_a_rehearsal_that_keeps_crashing_ends_like_any_other(spark, source, targ
     assert sorted(defined(source, "stream_close_and_count")) == expected
     assert_same_rows(night.stream_close_and_count(spark, source, target), expected)
     refused = [(15, "off_slate"), *[(n, "election_not_open") for n in (1, 17, 18)]]
-    assert_same_rows(open_tables(spark, target)["intake_quarantine"].select("id", "status"), refused)
+    quarantine = open_tables(spark, target)["intake_quarantine"]
+    assert_same_rows(quarantine.select("id", "status"), refused)
     assert counting.count_history(spark, target).count() == 1
     assert remembered(target, night.NIGHT_MEMORY) == [21, 22]
 
 
-def test_a_batch_under_way_at_closing_is_screened_again(spark, source, target, deliver, monkeypatch):
-    deliver(night.stream_election_night, [ballot(11, 1, "B"), ballot(12, 1, "B"), ballot(21, 2, "B")])
+def test_closing_makes_a_batch_under_way_start_again(spark, source, target, deliver, monkeypatch):
+    early = [ballot(11, 1, "B"), ballot(12, 1, "B"), ballot(21, 2, "B")]
+    deliver(night.stream_election_night, early)
     assert remembered(target, night.NIGHT_MEMORY) == [11, 12, 21]
     append = night.append_ballots
 
@@ -138,7 +141,7 @@ def test_each_file_is_verified_once_with_its_own_batch(spark, deliver, tmp_path,
     assert verified == [["0.parquet"], ["1.parquet"], ["2.parquet"]]
 
 
-def test_a_file_older_than_the_source_remembers_is_still_taken_once(spark, target, deliver, tmp_path):
+def test_a_file_older_than_spark_remembers_is_taken_once(spark, target, deliver, tmp_path):
     job, long_ago = monitors.stream_load_progress, 10 * inbox.FILE_MEMORY
     deliver(job, [incoming(1, "A")])
     assert_same_rows(deliver(job, [incoming(2, "A")], long_ago).select("received"), [[2]])

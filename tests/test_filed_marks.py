@@ -57,7 +57,8 @@ def test_other_jobs_return_the_same_from_filed_marks(spark, messy, filed, job):
 def test_a_session_that_never_saw_the_buckets_declares_them_anew(spark, messy, filed):
     for table in spark.catalog.listTables(pattern="tallyhouse_marks_*"):
         spark.sql(f"DROP TABLE {table.name}")
-    assert_same_rows(counting.tabulate_elections(spark, filed), defined(messy, "tabulate_elections"))
+    rounds = counting.tabulate_elections(spark, filed)
+    assert_same_rows(rounds, defined(messy, "tabulate_elections"))
 
 
 def test_counting_one_election_reads_no_file_of_another(spark, messy, target):
@@ -105,7 +106,8 @@ def test_recorded_marks_are_filed_without_being_asked(spark, messy, target):
     intake.record_ballots(spark, messy, target)
     data = open_tables(spark, target)
     assert any("election=" in unquote(file) for file in data.ballot_pref.inputFiles())
-    assert not any(target in file for file in contest_profile(data, closed_contests(data)).inputFiles())
+    read_by_a_count = contest_profile(data, closed_contests(data)).inputFiles()
+    assert not any(target in file for file in read_by_a_count)
 
 
 def test_marks_are_found_after_their_candidacy_is_added_or_moved(spark, folder_of, target):
@@ -114,7 +116,7 @@ def test_marks_are_found_after_their_candidacy_is_added_or_moved(spark, folder_o
     tables["office_in_election"][1] = (2, 2, 7, 1)
     upkeep.file_marks(spark, folder_of(tables), target)
     store = Store(spark, target)
-    moved = store.read("office_in_election").selectExpr("* EXCEPT (election_id)", "1 AS election_id")
+    moved = store.read("office_in_election").replace(7, 1, "election_id")
     added = spark.createDataFrame([(*late_entry, None, None)], store.read("candidate_oie").schema)
     store.commit(append={"candidate_oie": added}, replace={"office_in_election": moved})
     rounds = counting.tabulate_elections(spark, target, election_id=1)
@@ -147,5 +149,5 @@ def test_a_stream_merges_its_folders_by_election_and_leaves_the_buckets(
     data = open_tables(spark, target)
     first, merged, *_ = data.folders("ballot_pref")
     assert first == buckets and ".merged" in merged and filing.is_filed(data)
-    expected = ask(messy, "-- uses: old_and_new_mark as ballot_pref, effective_tally\nFROM effective_tally")
-    assert_same_rows(tally.effective_tally(spark, target), expected)
+    sql = "-- uses: old_and_new_mark as ballot_pref, effective_tally\nFROM effective_tally"
+    assert_same_rows(tally.effective_tally(spark, target), ask(messy, sql))

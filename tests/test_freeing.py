@@ -1,4 +1,4 @@
-"""Freeing what commits have replaced: bounded disk, and nothing removed that isn't ours to remove."""
+"""Freeing what commits have replaced: bounded disk, and nothing removed that isn't ours."""
 
 from pathlib import Path
 
@@ -9,9 +9,10 @@ from tallyhouse.plans import counting, upkeep
 from tallyhouse.sources import store as stores
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.own_folders import OwnFolders
+from tallyhouse.streaming import ballots
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.crashes import crash_at_commit
-from tests.support.elections import election_of
+from tests.support.elections import election_of, incoming
 from tests.support.watching import local, parquet_files
 
 
@@ -43,6 +44,13 @@ def test_repeated_recounts_take_bounded_room_and_leave_the_source_alone(spark, s
     assert {file: file.read_bytes() for file in parquet_files(source)} == before
 
 
+def test_a_stream_frees_the_tallies_that_it_has_replaced(spark, folder_of, target):
+    tables = election_of("1xA", closed=False)
+    tables["incoming_ballot"] = [incoming(11, "A")]
+    tally = ballots.stream_live_tally(spark, folder_of(tables), target, keep_versions=1)
+    assert tally.first().numvotes == 2 and len(folders_in(target, "live_tally")) == 1
+
+
 def test_kept_versions_stay_readable(spark, source, target):
     store = rewrite(Store.for_job(spark, source, target), times=3)
     third = store.read("candidate_oie")

@@ -6,6 +6,7 @@ from tallyhouse import Store, open_tables
 from tallyhouse.operators.intake import screen_ballots
 from tallyhouse.plans import intake, upkeep
 from tallyhouse.sources import id_filters
+from tallyhouse.sources.schemas import INCOMING_BALLOT
 from tests.support.compare import assert_same_rows, defined
 from tests.support.elections import election_of, incoming
 from tests.support.watching import local, rows_scanned, ruin
@@ -44,8 +45,8 @@ def test_a_load_of_scattered_ids_reads_few_headers_and_gets_the_same_statuses(sp
 def test_no_recorded_id_is_ruled_out_and_few_others_pass(spark, stores):
     folders = Store(spark, stores[1]).paths("ballot")
     passing = id_filters.possibly_in(spark.range(2 * N_RECORDED), folders)
-    n_recorded, n_others = passing.selectExpr("count_if(id % 2 = 0)", "count_if(id % 2 = 1)").first()
-    assert n_recorded == N_RECORDED and n_others < N_RECORDED / 20_000
+    n_recorded, n_passing = passing.selectExpr("count_if(id % 2 = 0)", "count(*)").first()
+    assert n_recorded == N_RECORDED and n_passing - n_recorded < N_RECORDED / 20_000
 
 
 def test_an_overfull_filter_costs_time_but_no_ballot(spark, messy, monkeypatch):
@@ -65,7 +66,7 @@ def test_a_large_load_brings_its_own_filter_which_later_targets_use(
     assert id_filters.has_filter(loaded)
 
     def statuses(*ids):
-        ballots = spark.createDataFrame([incoming(n, "A") for n in ids], data.incoming_ballot.schema)
+        ballots = spark.createDataFrame([incoming(n, "A") for n in ids], INCOMING_BALLOT.ddl)
         return [row.status for row in screen_ballots(data, ballots).orderBy("id").collect()]
 
     assert statuses(-(2**63), 1, 20, 2**63 - 1) == ["already_recorded"] * 4

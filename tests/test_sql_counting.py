@@ -1,14 +1,15 @@
-"""Counting, storing and reporting by SQL text, and the figures that a stored count leaves behind."""
+"""Counting, storing and reporting by SQL text, and the figures that a stored count notes."""
 
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from tallyhouse import Store, open_tables
-from tallyhouse.plans import counting, publishing, sql_counting, upkeep
+from tallyhouse.plans import counting, election, publishing, sql_counting, upkeep
 from tests.support.compare import assert_same_rows, defined, rows_of
 from tests.support.elections import POLL_DAY, election_of
-from tests.support.watching import physical_plan, shuffles
+from tests.support.watching import parquet_files, physical_plan, ruin, shuffles
 
 REPORT = "SELECT coie_id, initialroundvotes, round1votes FROM vresultspivot"
 FLAGGED = "SELECT id FROM candidate_oie WHERE eliminated_tf"
@@ -51,6 +52,18 @@ def test_the_parameters_reach_the_scan_and_buckets_are_not_shuffled(session, sou
     assert_same_rows(rounds, [(200, 1)])
 
 
+def test_on_filed_marks_a_function_reads_only_its_election(session, messy, target):
+    upkeep.file_marks(session, messy, target)
+    election.run_election(session, messy, target)
+    rounds = defined(messy, "tabulate_elections")
+    election_id, files = rounds[0][0], parquet_files(f"{target}/ballot_pref")
+    ruin([file for file in files if file.parent.name not in ("rows", f"election={election_id}")])
+    assert_same_rows(
+        sql_counting.run_sql(session, target, target, sql=[f"FROM count_rounds({election_id})"]),
+        [row for row in rounds if row[0] == election_id],
+    )
+
+
 def test_an_insert_changes_the_views_at_once_and_the_store_on_commit(session, source, target):
     desk = sql_counting.SqlDesk(Store.for_job(session, source, target))
     for _ in range(2):
@@ -77,7 +90,7 @@ def test_a_contest_without_rounds_loses_its_old_ones(session, source, target):
 
 @pytest.mark.parametrize(
     ("arguments", "reason"),
-    [("2", "not_closed"), ("9, 1", "not_closed"), ("NULL", "not_closed"), ("1, 4", "wrong_election")],
+    [*product(["2", "9, 1", "NULL"], ["not_closed"]), ("1, 4", "wrong_election")],
 )
 def test_a_refused_count_fails_and_commits_nothing(session, source, target, arguments, reason):
     statements = [f"INSERT INTO stored_count SELECT * FROM count_contests({arguments})"]
