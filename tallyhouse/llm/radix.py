@@ -8,8 +8,8 @@ the last to the first, one stable counting-sort pass gives every row a new *plac
    digit begin.
 3. A row's destination is that offset plus the number of such rows before it in its block.
 
-No task ever gathers more than a block, however many rows share a key. The driver sees one total
-per value of each digit, whose number doesn't depend on the rows.
+No task ever gathers more than a block, however many rows share a key. Only one total per value of
+each digit is collected, and their number doesn't depend on the rows.
 """
 
 from __future__ import annotations
