@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import exprs
 from tallyhouse.operators.frames import lookup, union_all
-from tallyhouse.operators.intake import ACCEPTED, gate_loads, screen_ballots, unnest_marks
+from tallyhouse.operators.intake import (
+    ACCEPTED,
+    gate_loads,
+    narrowing_to,
+    screen_ballots,
+    unnest_marks,
+)
 from tallyhouse.operators.marks import headers, with_election_id
 from tallyhouse.operators.numbering import number_in_place, number_rows, sort_in_ranges
 from tallyhouse.sources.filing import filed, last_mark_id

@@ -2,7 +2,7 @@
 
 A filter is a Parquet table of blocks. An id's hash picks one block, and sets one bit in each of its
 eight words. So it is built by an aggregation and probed by a join, and however large it is, it
-never has to fit into one task or the driver. It may take an unknown id for a recorded one, about
+never has to fit into one machine's memory. It may take an unknown id for a recorded one, about
 once in 50,000, but never the other way round.
 
 Such a folder is named `filtered-<number of blocks>`, and has the filter in `_filter/rows`. Neither

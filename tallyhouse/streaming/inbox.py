@@ -2,7 +2,7 @@
 
 Only the files of a batch are held to the table's schema, just before that batch is worked on.
 
-Spark's file source knows a new file by remembering the names of all old ones on the driver. For
+Spark's file source knows a new file by keeping the names of all old ones in memory. For
 incoming ballots, it is told to remember only those of the last `FILE_MEMORY`, and the files that
 were taken are listed in a table instead. The source then overlooks a *straggler*: a file that is
 moved in with an older time. Stragglers are found by a join with that table and copied to a side
