@@ -82,9 +82,10 @@ class Inbox:
         def read(folder: str, memory: timedelta) -> DataFrame:
             return stream_files(self.spark, self.table, folder, MAX_FILES_PER_BATCH, memory)
 
-        if not self._forgets:
-            return read(self.folder, _FOREVER)
-        return read(self.folder, FILE_MEMORY).union(read(f"{self._side_folder}/*", _FOREVER))
+        rows = read(self.folder, FILE_MEMORY if self._forgets else _FOREVER)
+        if self.table != INCOMING_BALLOT.name:
+            return rows
+        return rows.union(read(f"{self._side_folder}/*", _FOREVER))
 
     def admit(self, files: Iterable[Row]) -> list[Row]:
         """Verify those of some files that lie in this inbox, and return them."""
