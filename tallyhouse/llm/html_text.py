@@ -55,22 +55,32 @@ def extract_main_text(html: str) -> str:
     headline = max(headlines, key=lambda path: in_article[path] > 0, default=None)
     levels = _levels_from(headline, paths)
 
-    has_article = any(in_article[path] and not doubted[path] for path in ratios)
+    declared = _declared_article(paths, headline)
+    has_article = any(declared[path] and not doubted[path] for path in ratios)
     for path in ratios:
         ratios[path] *= weights[path] * _PER_LEVEL ** min(levels[path], 3)
-        ratios[path] *= _OUTSIDE_ARTICLE if has_article and not in_article[path] else 1
-    pooled = _smoothed(ratios, _boxes(paths, headline))
-    scores = {path: weights[path] * score for path, score in pooled.items()}
-    least = _THRESHOLD * max(pooled.values(), default=0)
-    chosen = {path for path, score in scores.items() if score >= least > 0}
+        ratios[path] *= _OUTSIDE_ARTICLE if has_article and not declared[path] else 1
+    scores = _smoothed(ratios, _boxes(paths, headline))
+    least = _THRESHOLD * max(scores.values(), default=0)
+    chosen = {path for path, score in scores.items() if weights[path] * score >= least > 0}
     if headline and any(levels[path] <= 1 for path in chosen):
         chosen.add(headline)
-    elif chosen:
-        titles = (path for path in paths if path.tag in ("h2", "h3") and not doubted[path])
-        chosen.update(path for path in titles if core_line.get(path.parent) == 2)
+    # A title and a lead may stand just outside the box of the article's body.
+    outside = (path for path in scores if core_line.get(path.parent) == 2 and not doubted[path])
+    beside = [path for path in outside if path.tag in ("h1", "h2", "h3", "p")]
+    if chosen and any(path.tag != "p" and path.parent.parent for path in beside):
+        chosen.update(beside)
     return " ".join([block.text for block in blocks if block.path in chosen])
 
 
+def _declared_article(paths: list[TagPath], headline: TagPath | None) -> dict[TagPath, int]:
+    """Whether each path is in the nearest `article` or `main` of the headline, or else in any."""
+    own = headline
+    while own and not is_article(own):
+        own = own.parent
+    return inherited(paths, (lambda path: path is own) if own else is_article)
+
+
 def _core_line(
     paths: list[TagPath],
     ratios: dict[TagPath, float],
@@ -80,18 +90,18 @@ def _core_line(
     """The *core*, whose ratio is best in spite of all doubts, and the paths above it, by height.
 
     Any doubts about these were mistaken. A ratio counts for one average box here, so that no number
-    of comments outweighs a post. A doubted path without a title or an `article` is never the core.
+    of comments outweighs a post. A single doubted block needs a title or an `article` around it.
     """
     n_doubts = inherited(paths, doubts.__getitem__)
     titled = {path.parent for path in paths if path.tag in HEADING_TAGS and path.n_blocks}
 
     def merit(path: TagPath) -> float:
         box = path.parent or path
-        ratio = ratios[path] / max(box.n_elements, 1) ** 0.5
+        ratio = ratios[path] / max(box.n_elements, 1) ** 0.5 * _CORE_PER_DOUBT ** n_doubts[path]
         has_title = any(p in titled and n_doubts[p] == n_doubts[path] for p in (box, box.parent))
         if has_title or in_article[path]:
-            return ratio * _CORE_PER_DOUBT ** n_doubts[path]
-        return 0 if n_doubts[path] else ratio * _CORE_UNTITLED
+            return ratio
+        return 0 if n_doubts[path] and path.n_blocks < 2 else ratio * _CORE_UNTITLED
 
     line, path = {}, max(filter(merit, ratios), key=merit, default=None)
     while path:

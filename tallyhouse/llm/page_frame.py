@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from itertools import islice
 
 from tallyhouse.llm.tag_paths import HEADING_TAGS, LAYOUT_TAGS, Block, TagPath, inherited, summed
 
@@ -17,7 +18,8 @@ ADVERT_NAMES = frozenset("ad ads advert adverts advertisement promo sponsor spon
 _FRAME_NAMES = ADVERT_NAMES | frozenset(
     "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies copyright dialog foot footer header masthead menu modal nav navigation newsletter "
-    "notice popup related replies reply share side sidebar social subscribe widget".split()
+    "notice popup related replies reply responses share side sidebar social subscribe "
+    "widget".split()
 )
 _PART_NAMES = frozenset("area bar block box container list posts section wrap wrapper".split())
 _FRAME_NAME = re.compile(f"(?:{'|'.join(_FRAME_NAMES)})(?:{'|'.join(_PART_NAMES)})?")
@@ -72,43 +74,63 @@ def _has_frame_name(path: TagPath) -> bool:
 def _threads(
     paths: list[TagPath], blocks: list[Block], n_names: dict[TagPath, int]
 ) -> list[TagPath]:
-    """The runs of like boxes without titles that come after an article's prose has ended.
+    """The runs of like boxes without titles that come after an article's first prose has ended.
 
-    Paragraphs in boxes of their own look the same, but follow at most a lead, and have no bylines.
+    Paragraphs in boxes of their own look much the same. So the boxes must be signed, by a byline or
+    as an `article` each, or else stand apart from two paragraphs of that prose.
     """
-    alike, parents = defaultdict(list), {path.parent for path in paths}
-    for path in paths[1:]:
-        if path in parents and (path.tag in LAYOUT_TAGS or path.tag == "li"):
-            alike[path.parent, path.tag, path.names].append(path)
-    runs = [run for run in alike.values() if sum(path.n_elements for path in run) >= 3]
-    if not runs:
+    if not (runs := _runs_of_like_boxes(paths)):
         return []
-
-    firsts, lasts = {}, {}
-    for number, block in enumerate(blocks):
-        firsts.setdefault(block.path, number)
-        lasts[block.path] = number
-    for path in reversed(paths):
-        if path in firsts:
-            firsts[path.parent] = min(firsts[path], firsts.get(path.parent, len(blocks)))
+    firsts, lasts = _first_and_last_blocks(paths, blocks)
+    lead = _lead(blocks, n_names)
+    in_article = inherited(paths, lambda path: path.tag == "article")
+    beside_lead = inherited(paths, lambda path: any(path is prose.parent for prose in lead))
     n_blocks = summed(paths, lambda path: path.n_blocks)
     n_titles = summed(paths, lambda path: path.n_blocks * (path.tag in ("h1", "h2", "h3")))
     n_prose = summed(paths, lambda path: path.n_blocks * _is_prose(path))
-    title = min((firsts[p] for p in paths if p.n_blocks and p.tag in ("h1", "h2")), default=None)
-    prose = [] if title is None else [b.path for b in blocks[title:] if b.path in n_names]
-    lead = [path for path in prose if _is_prose(path) and n_names[path] <= n_names[prose[0]]][:2]
 
     threads = []
     for run in runs:
         holder, tag, n_boxes = run[0].parent, run[0].tag, sum(path.n_elements for path in run)
         size, titles, long = (sum(n[path] for path in run) for n in (n_blocks, n_titles, n_prose))
         n_ended = sum(lasts[path] < firsts.get(run[0], -1) for path in lead)
-        are_signed = tag == "article" or (size - long >= n_boxes and size >= 2 * n_boxes)
-        if not titles and (n_ended if are_signed else n_ended == 2 and tag != "li"):
-            has_only_these = n_blocks[holder] - n_titles[holder] == size
-            threads += [holder] if has_only_these else run
+        fills_holder = n_blocks[holder] - n_titles[holder] == size
+        is_signed = tag == "article" or (size - long >= n_boxes and size >= 2 * n_boxes)
+        is_apart = fills_holder and (n_titles[holder] or not beside_lead[holder])
+        is_apart = is_apart and tag == "div" and not in_article[holder]
+        if not titles and (n_ended if is_signed else n_ended == 2 and is_apart):
+            threads += [holder] if fills_holder else run
     return threads
 
 
+def _runs_of_like_boxes(paths: list[TagPath]) -> list[list[TagPath]]:
+    alike = defaultdict(list)
+    for path in paths[1:]:
+        if path.tag in LAYOUT_TAGS or path.tag == "li":
+            alike[path.parent, path.tag, path.names].append(path)
+    return [run for run in alike.values() if sum(path.n_elements for path in run) >= 3]
+
+
+def _first_and_last_blocks(
+    paths: list[TagPath], blocks: list[Block]
+) -> tuple[dict[TagPath, int], dict[TagPath, int]]:
+    """The number of the first block in or below each path, and of the last one right in it."""
+    firsts, lasts = {}, {}
+    for number, block in enumerate(blocks):
+        firsts.setdefault(block.path, number)
+        lasts[block.path] = number
+    for path in reversed(paths):
+        if path in firsts:
+            firsts[path.parent] = min(firsts[path], firsts.get(path.parent, len(blocks)))
+    return firsts, lasts
+
+
+def _lead(blocks: list[Block], n_names: dict[TagPath, int]) -> list[TagPath]:
+    """The paths of the first two paragraphs after the first title, and not named as its frame."""
+    seen = (block.path for block in blocks if block.path in n_names)
+    title = next((path for path in seen if path.tag in ("h1", "h2")), None)
+    return list(islice((p for p in seen if _is_prose(p) and n_names[p] <= n_names[title]), 2))
+
+
 def _is_prose(path: TagPath) -> bool:
     return path.tag not in HEADING_TAGS and path.n_chars >= _PROSE_CHARS * path.n_blocks > 0

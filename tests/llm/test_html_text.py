@@ -122,17 +122,36 @@ def test_without_meaningful_names_no_article_is_lost_and_only_single_strays_get_
     "rest",
     [
         f"<div class=body>{f'<div class=block><p>{TWO}</p></div>' * 3}</div>",
+        f"<p>{TWO}</p><div class=body>{f'<div class=block><p>{TWO}</p></div>' * 5}</div>",
+        f"<p>{TWO}</p>{f'<section><p>{TWO}</p></section>' * 5}",
         f"<p>{TWO}</p><ol>{f'<li><p>{TWO}</p></li>' * 3}</ol>",
         f"<p>{TWO}</p>{f'<section><h2>Part</h2><p>{TWO}</p></section>' * 3}",
         f"<p>{TWO}</p>{f'<div class=quote>{SIGNED}</div>' * 3}<p>{ONE}</p>",
     ],
-    ids=["boxed paragraphs", "list", "sections", "quotes"],
+    ids=["boxed paragraphs", "long lead", "untitled sections", "list", "sections", "quotes"],
 )
 def test_like_boxes_that_belong_to_the_article_stay(rest):
     page = f"<article><h1>Title</h1><p>{ONE}</p>{rest}</article>"
     assert extract_main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (f"<div class='layout sidebar-left'><div class=a><p>{ONE}<p>{TWO}</div></div>", [ONE, TWO]),
+        (f"<main><h1>T</h1><p>{ONE}<div class=a>{f'<p>{TWO}' * 9}</div>", ["T", ONE, *[TWO] * 9]),
+        (f"<main><article><h1>T</h1><p>{ONE}</article><div class=a>{f'<p>{TWO}' * 9}", ["T", ONE]),
+        (
+            f"<div><h1>T</h1><p>{ONE}<p>{TWO}</div><div id=a>{f'<div class=b>{OTHER}</div>' * 9}",
+            ["T", ONE, TWO],
+        ),
+    ],
+    ids=["untitled post", "lead beside a long body", "prose beside the article", "bare comments"],
+)
+def test_structure_tells_the_article_from_what_stands_beside_it(page, expected):
+    assert extract_main_text(page) == " ".join(expected)
+
+
 def test_a_page_with_nothing_but_an_advert_has_no_text():
     assert extract_main_text(f"{NAV}<div class=ad>{OTHER}</div><article></article>") == ""
 
