@@ -102,3 +102,16 @@ def test_folders_of_other_runs_are_listed_and_never_removed(spark, source, targe
     assert sorted(local(row.folder) for row in listed) == earlier
     assert all(row.n_bytes > 0 for row in listed)
     assert [path.name[0] for path in folders_in(target)] == ["1", "2", "4", "n"]
+
+
+def test_a_commit_that_others_overtake_loses_no_folder_to_their_freeing(spark, source, target):
+    slow, quick = Store.for_job(spark, source, target), Store.for_job(spark, source, target)
+
+    def overtake_and_free():
+        quick.commit()
+        return {"freed": quick.free()}
+
+    flags = {"candidate_oie": slow.read("candidate_oie")}
+    slow.commit(replace=flags, progress=overtake_and_free, depends_on=())
+    assert slow.progress["freed"] == [] and quick.free() == []
+    assert open_tables(spark, target).candidate_oie.count() == 3
