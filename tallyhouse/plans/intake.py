@@ -19,7 +19,7 @@ from tallyhouse.operators.intake import (
 )
 from tallyhouse.operators.marks import headers, with_election_id
 from tallyhouse.operators.numbering import number_in_place, number_rows, sort_in_ranges
-from tallyhouse.sources.filing import filed, last_mark_id
+from tallyhouse.sources.filing import buckets_of, filed, last_mark_id
 from tallyhouse.sources.id_filters import filtered
 from tallyhouse.sources.schemas import INCOMING_BALLOT, INTAKE_QUARANTINE, INTAKE_RECEIPTS
 from tallyhouse.sources.store import Store, open_tables
@@ -112,7 +112,9 @@ def append_ballots(
 def compact_ballots(store: Store, *more_logs: str) -> None:
     """Merge the small folders that many calls of `append_ballots` leave, in the same layouts."""
     store.compact("ballot", lambda rows: filtered(rows.orderBy("id")))
-    store.compact("ballot_pref", lambda rows: filed(with_election_id(store.tables(), rows)))
+    data = store.tables()
+    _, with_buckets = buckets_of(data)
+    store.compact("ballot_pref", lambda rows: filed(with_election_id(data, rows)), with_buckets)
     for name in (INTAKE_RECEIPTS, INTAKE_QUARANTINE, *more_logs):
         store.compact(name, lambda rows: rows.orderBy("id"))
 

@@ -12,14 +12,18 @@ from tallyhouse.operators.frames import lookup, materialize, union_all
 from tallyhouse.operators.marks import with_election_id
 from tallyhouse.operators.numbering import sort_in_ranges
 from tallyhouse.plans.counting import recount_and_merge_results, tabulate_elections
-from tallyhouse.plans.intake import screen_incoming_ballots
+from tallyhouse.plans.intake import commit_ballots, screen_incoming_ballots
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import Scan
-from tallyhouse.sources.filing import filed, is_filed
+from tallyhouse.sources.filing import buckets_of, filed, is_filed
 from tallyhouse.sources.id_filters import filtered, has_filter
 from tallyhouse.sources.schemas import TABULATION_RESULT
 from tallyhouse.sources.store import Store
 
+# Buckets are kept until they are so many times as large as a task should be. As all marks are filed
+# anew only then, the work of all filings together stays in proportion to the table.
+MAX_BUCKET_GROWTH = 4
+
 
 def file_marks(
     spark: SparkSession, source: str, target: str | None = None, n_buckets: int | None = None
@@ -32,28 +36,70 @@ def file_marks(
     null for none, read back: its marks, their ballots and their range of ids.
     """
     store = Store.for_job(spark, source, target)
-    _file_marks(store, n_buckets)
-    election = "try_cast(regexp_extract(_metadata.file_path, '/election=([^/]+)/[^/]+$') AS bigint)"
-    figures = exprs(
-        "count(*) AS n_marks",
-        "count(DISTINCT ballot_id) AS n_ballots",
-        "min(id) AS first_mark_id",
-        "max(id) AS last_mark_id",
-    )
-    return store.read("ballot_pref").groupBy(F.expr(f"{election} AS election_id")).agg(*figures)
+    return _by_election(_file_marks(store, store.paths("ballot_pref"), n_buckets))
+
+
+def file_new_marks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Put the marks that aren't in buckets yet into the buckets that the others have.
+
+    The marks that are filed already are neither read nor rewritten, unless the table has outgrown
+    its buckets; then all get new ones, as from `file_marks`. Ballots may be recorded meanwhile.
+    Returns the rows of `file_marks` for just the marks that this call has filed.
+    """
+    return _by_election(_file_new_marks(Store.for_job(spark, source, target)))
+
+
+def record_and_file_ballots(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Record the incoming ballots like `record_ballots`, and leave all marks in buckets.
+
+    This is the load for a target that is counted often: no later count shuffles a mark, and only
+    the first load pays for the source's. Returns `file_new_marks` as it follows the recording.
+    """
+    store = Store.for_job(spark, source, target)
+    _file_new_marks(store)
+    data = store.tables()
+    commit_ballots(store, data, data.incoming_ballot)
+    return _by_election(_file_new_marks(store))
 
 
-def _file_marks(store: Store, n_buckets: int | None = None) -> None:
+def _file_new_marks(store: Store) -> DataFrame:
+    data, folders = store.tables(), store.paths("ballot_pref")
+    n_buckets, with_buckets = buckets_of(data)
+    if not (new := [folder for folder in folders if folder not in with_buckets]):
+        return data.read("ballot_pref", []).selectExpr("*", "bigint(NULL) AS election_id")
+    if Scan.of(data.ballot_pref).n_bytes >= MAX_BUCKET_GROWTH * n_buckets * BYTES_PER_TASK:
+        return _file_marks(store, folders)
+    return _file_marks(store, new, n_buckets)
+
+
+def _file_marks(store: Store, folders: list[str], n_buckets: int | None = None) -> DataFrame:
+    """File the marks of these folders, and read them back with the `election_id` they lie under."""
     data = store.tables()
+    marks = data.read("ballot_pref", folders)
     if n_buckets is None:
         most = int(store.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        wanted = Scan.of(data.ballot_pref).n_bytes // BYTES_PER_TASK
+        wanted = Scan.of(marks).n_bytes // BYTES_PER_TASK
         n_buckets = min(max(wanted, shuffle_partitions(store.spark)), most)
-    crowded = crowded_ballots(data.ballot_pref).selectExpr("ballot_id AS crowded_id", "0 AS crowd")
-    marks = with_election_id(data, data.ballot_pref)
+    crowded = crowded_ballots(marks).selectExpr("ballot_id AS crowded_id", "0 AS crowd")
+    marks = with_election_id(data, marks)
     marks = marks.join(lookup(crowded), F.expr("ballot_id <=> crowded_id"), "left")
     fits = F.isnull("crowd")
-    store.commit(replace={"ballot_pref": filed(marks.where(~fits), marks.where(fits), n_buckets)})
+    writer = filed(marks.where(~fits), marks.where(fits), n_buckets)
+    folder = store.rewrite("ballot_pref", folders, writer)
+    election = "try_cast(regexp_extract(_metadata.file_path, '/election=([^/]+)/[^/]+$') AS bigint)"
+    return data.read("ballot_pref", [folder]).selectExpr("*", f"{election} AS election_id")
+
+
+def _by_election(marks: DataFrame) -> DataFrame:
+    figures = exprs(
+        "count(*) AS n_marks",
+        "count(DISTINCT ballot_id) AS n_ballots",
+        "min(id) AS first_mark_id",
+        "max(id) AS last_mark_id",
+    )
+    return marks.groupBy("election_id").agg(*figures)
 
 
 def tabulate_filed_marks(
@@ -65,7 +111,7 @@ def tabulate_filed_marks(
     """
     store = Store.for_job(spark, source, target)
     if not is_filed(store.tables()):
-        _file_marks(store)
+        _file_marks(store, store.paths("ballot_pref"))
     return tabulate_elections(spark, source, store.folder, election_id)
 
 

@@ -8,6 +8,9 @@ A filed folder of `ballot_pref` is named `filed-<number of buckets>` and holds:
 
 Marks that lead to no election lie under `election=none`. A count finds its partitions through the
 census and not by their names, so it stays right when candidacies are added or moved later on.
+
+Any number of folders may have the same buckets. A task then reads its bucket's file from each, so
+new marks can be put into buckets without touching the old ones.
 """
 
 from __future__ import annotations
@@ -69,6 +72,13 @@ def is_filed(data: ElectionData) -> bool:
     return bool(data.folders("ballot_pref")) and not _folders(data)[1]
 
 
+def buckets_of(data: ElectionData) -> tuple[int, list[str]]:
+    """The number of buckets that the marks have, or 0, and the folders that are laid out in them."""
+    sizes = {folder: int(_FILED.search(folder)[1]) for folder in _folders(data)[0]}
+    n_buckets = next(filter(None, sizes.values()), 0)
+    return n_buckets, [folder for folder, size in sizes.items() if size == n_buckets > 0]
+
+
 def marks_for(data: ElectionData, candidacies: DataFrame) -> StoredMarks:
     """The marks of every partition that has any for these `coie_id`s, and all that aren't filed.
 
@@ -80,7 +90,7 @@ def marks_for(data: ElectionData, candidacies: DataFrame) -> StoredMarks:
     filed_folders, unfiled = _folders(data)
     if not filed_folders:
         return StoredMarks(data.ballot_pref)
-    spark, bucket_folder = candidacies.sparkSession, f"{filed_folders[0]}/bucketed"
+    spark, (n_buckets, with_buckets) = candidacies.sparkSession, buckets_of(data)
     fits = "election <=> string(election_id)" if "election_id" in candidacies.columns else "false"
     partitions = sorted(
         _census(spark, filed_folders)
@@ -92,8 +102,8 @@ def marks_for(data: ElectionData, candidacies: DataFrame) -> StoredMarks:
     is_labelled = bool(partitions) and not unfiled and all(row.fits for row in partitions)
     in_buckets, paths = [], defaultdict(list)
     for election, place, _ in partitions:
-        if place == bucket_folder:
-            in_buckets.append(election)
+        if place.removesuffix("/bucketed") in with_buckets:
+            in_buckets.append((election, place))
         else:
             paths[election].append(f"{place}/election={election}")
 
@@ -108,8 +118,7 @@ def marks_for(data: ElectionData, candidacies: DataFrame) -> StoredMarks:
         plain = data.read("ballot_pref", [*unfiled, *chain(*paths.values())])
     if not in_buckets:
         return StoredMarks(plain)
-    n_buckets = int(_FILED.search(filed_folders[0])[1])
-    bucketed = _read_buckets(spark, bucket_folder, n_buckets, in_buckets)
+    bucketed = _read_buckets(spark, with_buckets[0], n_buckets, in_buckets)
     if is_labelled:
         bucketed = bucketed.selectExpr("*", "try_cast(election AS bigint) AS election_id")
     return StoredMarks(plain, bucketed.drop("election"), n_buckets)
@@ -151,25 +160,42 @@ def _write_buckets(marks: DataFrame, folder: str, n_buckets: int) -> None:
     """Each task gets one bucket, so that an election has one file of it and not one per task."""
     writer = marks.repartition(n_buckets, "ballot_id").write.partitionBy("election")
     writer = writer.bucketBy(n_buckets, "ballot_id").sortBy("ballot_id", "id")
+    # Spark writes buckets only for a table. That one is external, so its files outlast it.
     writer.saveAsTable(_table_name(folder), "parquet", path=folder)
+    marks.sparkSession.sql(f"DROP TABLE {_table_name(folder)}")
 
 
 def _read_buckets(
-    spark: SparkSession, folder: str, n_buckets: int, elections: Sequence[str]
+    spark: SparkSession, first_folder: str, n_buckets: int, partitions: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """Spark knows of buckets only through its catalog, so the folder is declared there as it is."""
-    table = _table_name(folder)
+    """The marks of some (election, place), with their `election`.
+
+    Spark knows of buckets only through its catalog. So all places are declared there as they are,
+    as pieces of one table, whose scan brings the files of each bucket together.
+    """
+    table = _table_name(first_folder)
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {table} ({BALLOT_PREF.ddl}, election string) USING parquet
-        PARTITIONED BY (election)
+        f"""CREATE TABLE IF NOT EXISTS {table} ({BALLOT_PREF.ddl}, election string, piece string)
+        USING parquet
+        PARTITIONED BY (election, piece)
         CLUSTERED BY (ballot_id) SORTED BY (ballot_id, id) INTO {n_buckets:d} BUCKETS
         LOCATION :folder""",
-        {"folder": folder},
+        {"folder": first_folder},
+    )
+    declared = " ".join(
+        f"PARTITION (election = '{election}', piece = '{_digest(place)}') LOCATION ?"
+        for election, place in partitions
     )
-    partitions = " ".join(f"PARTITION (election = '{election}')" for election in elections)
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-    return spark.table(table).where(F.col("election").isin(elections))
+    locations = [f"{place}/election={election}" for election, place in partitions]
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {declared}", locations)
+    elections, places = (sorted(set(values)) for values in zip(*partitions))
+    is_wanted = F.col("election").isin(elections) & F.col("piece").isin(*map(_digest, places))
+    return spark.table(table).where(is_wanted).drop("piece")
 
 
 def _table_name(folder: str) -> str:
-    return f"tallyhouse_marks_{sha256(folder.encode()).hexdigest()[:32]}"
+    return f"tallyhouse_marks_{_digest(folder)}"
+
+
+def _digest(folder: str) -> str:
+    return sha256(folder.encode()).hexdigest()[:32]
