@@ -6,6 +6,8 @@ bit per place, as many words as the widest contest needs.
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ class Standings:
         blanks = fields.selectExpr(
             "oie_id", "explode(field) AS coie_id", "array()", "array()", "0L"
         )
-        self.claims = materialize(
+        self._keep(
             claims.select("oie_id", "coie_id", "ahead", "overvotes", "weight")
             .union(blanks)
             .join(broadcast_if_few(fields, "size(field)"), "oie_id")
@@ -51,9 +53,30 @@ class Standings:
                 f"{place('coie_id')} AS place",
                 f"{renumbered('by_id', place)} AS claim",
             )
-            .selectExpr("*", f"{self.set_of('claim.ahead')} AS blockers")
         )
-        self._lookup = broadcast_if_few(self.claims, str(self._n_words))
+
+    def _keep(self, claims: DataFrame) -> None:
+        blockers = f"{self.set_of('claim.ahead')} AS blockers"
+        self.claims = materialize(claims.selectExpr("oie_id", "place", "claim", blockers))
+        held = self.claims.withColumnRenamed("place", "holder")
+        self._lookup = broadcast_if_few(held, str(self._n_words))
+
+    def within(self, cores: DataFrame) -> Standings:
+        """Quicker standings for the sets that have the leader, and no place from `n_core` on.
+
+        Claims behind the leader never come due there, and those that differ only in later places
+        merge. So each place that is left out about halves them. `cores` must be materialized.
+        """
+        narrowed = copy(self)
+        narrowed._keep(
+            self.claims.join(broadcast_if_few(cores.select("oie_id", "n_core")), "oie_id")
+            .where("place < n_core AND NOT array_contains(claim.ahead, 0)")
+            .selectExpr("*", "sort_array(filter(claim.ahead, p -> p < n_core)) AS ahead")
+            .groupBy("oie_id", "place", "ahead", "claim.overvotes")
+            .agg(F.expr("sum(claim.weight) AS weight"))
+            .selectExpr("oie_id", "place", "struct(ahead, overvotes, weight) AS claim")
+        )
+        return narrowed
 
     def by_word(self, word: str) -> str:
         """A set from an expression for its word number `{w}`."""
@@ -68,20 +91,19 @@ class Standings:
         return self.by_word(f"{members}[{{w}}] & ~{bit}")
 
     def tally(self, rows: DataFrame) -> DataFrame:
-        """To rows with `oie_id` and a set `standing`, add its `places` and their `votes`."""
-        keys = ["oie_id", "standing"]
-        rows = spread(rows, *keys)
+        """To distinct rows with `oie_id` and a set `standing`, add its `places` and their `votes`.
+
+        The rows are computed once. While the claims can be broadcast, they are shuffled once too.
+        """
         is_free = [f"(standing[{w}] & blockers[{w}]) = 0" for w in range(self._n_words)]
         votes = votes_of("claim", lambda place: has("standing", place))
-        tallies = (
-            rows.select(keys)
-            .distinct()
+        return (
+            spread(rows, "oie_id", "standing")
             .join(self._lookup, "oie_id")
-            .where(" AND ".join([*is_free, has("standing", "place")]))
-            .groupBy(*keys, "place")
+            .where(" AND ".join([*is_free, has("standing", "holder")]))
+            .groupBy(*rows.columns, "holder")
             .agg(F.expr(f"sum(if(size(claim.overvotes) = 0, claim.weight, {votes})) AS votes"))
-            .groupBy(keys)
-            .agg(F.expr("sort_array(collect_list(struct(place, votes))) AS tally"))
-            .selectExpr(*keys, "tally.place AS places", "tally.votes AS votes")
+            .groupBy(rows.columns)
+            .agg(F.expr("sort_array(collect_list(struct(holder, votes))) AS tally"))
+            .selectExpr(*rows.columns, "tally.holder AS places", "tally.votes AS votes")
         )
-        return rows.join(tallies, keys)

@@ -65,9 +65,11 @@ def search_orders(standings: Standings, needs_half: bool, max_work: int = 0) ->
         "0L AS reach",
         f"array_repeat({_OUT_OF_REACH}, n_core) AS together",
     )
+    standings = standings.within(starts)
     layers = [materialize(_with_gaps(standings.tally(frontier), needs_half))]
     are_few = starts.count() <= MAX_BROADCAST_ROWS
-    while not (steps := _steps(layers[-1], are_few)).isEmpty():
+    while not (bounds := _open_bounds(layers[-1])).isEmpty():
+        steps = _steps(layers[-1], F.broadcast(bounds) if are_few else bounds)
         frontier = _next_frontier(standings, steps, max_work)
         layers.append(materialize(_with_gaps(standings.tally(frontier), needs_half)))
 
@@ -163,10 +165,16 @@ def _with_gaps(sets: DataFrame, needs_half: bool) -> DataFrame:
     )
 
 
-def _steps(sets: DataFrame, contests_are_few: bool) -> DataFrame:
+def _open_bounds(sets: DataFrame) -> DataFrame:
+    """The lowest `bound` of each contest in which some rival can still go out below it."""
+    easiest = "min(array_min(slice(removal, 2, size(removal)))) AS easiest"
+    bounds = sets.groupBy("oie_id").agg(*exprs("min(bound) AS bound", easiest))
+    return bounds.where("easiest < bound").drop("easiest")
+
+
+def _steps(sets: DataFrame, bounds: DataFrame) -> DataFrame:
     """A row for each rival that can go out at a `gap` below the lowest bound of its contest."""
-    bounds = sets.groupBy("oie_id").agg(F.expr("min(bound) AS bound"))
-    sets = sets.drop("bound").join(F.broadcast(bounds) if contests_are_few else bounds, "oie_id")
+    sets = sets.drop("bound").join(bounds, "oie_id")
     steps = sets.selectExpr("*", "posexplode(removal) AS (position, gap)")
     return steps.where("position > 0 AND gap < bound")
 
@@ -175,8 +183,9 @@ def _next_frontier(standings: Standings, steps: DataFrame, max_work: int) -> Dat
     """The sets that the steps lead to. If some must be left out, the bound falls to their reach."""
     along = "transform(filter(removal, (r, i) -> i <> position), r -> greatest(r, gap))"
     easiest = "aggregate(ways, ways[0], (a, b) -> zip_with(a, b, (x, y) -> least(x, y)))"
+    led_to = steps.withColumn("standing", F.expr(standings.without("standing", "places[position]")))
     frontier = (
-        steps.withColumn("standing", F.expr(standings.without("standing", "places[position]")))
+        spread(led_to, "oie_id", "standing")
         .groupBy("oie_id", "total", "bound", "standing")
         .agg(*exprs("min(gap) AS reach", f"collect_list({along}) AS ways"))
         .selectExpr("oie_id", "total", "bound", "standing", "reach", f"{easiest} AS together")
