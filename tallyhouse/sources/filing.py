@@ -73,7 +73,7 @@ def is_filed(data: ElectionData) -> bool:
 
 
 def buckets_of(data: ElectionData) -> tuple[int, list[str]]:
-    """The number of buckets that the marks have, or 0, and the folders that are laid out in them."""
+    """The number of buckets that the marks have, or 0, and the folders that have these buckets."""
     sizes = {folder: int(_FILED.search(folder)[1]) for folder in _folders(data)[0]}
     n_buckets = next(filter(None, sizes.values()), 0)
     return n_buckets, [folder for folder, size in sizes.items() if size == n_buckets > 0]
@@ -118,7 +118,7 @@ def marks_for(data: ElectionData, candidacies: DataFrame) -> StoredMarks:
         plain = data.read("ballot_pref", [*unfiled, *chain(*paths.values())])
     if not in_buckets:
         return StoredMarks(plain)
-    bucketed = _read_buckets(spark, with_buckets[0], n_buckets, in_buckets)
+    bucketed = _read_buckets(spark, with_buckets, n_buckets, in_buckets)
     if is_labelled:
         bucketed = bucketed.selectExpr("*", "try_cast(election AS bigint) AS election_id")
     return StoredMarks(plain, bucketed.drop("election"), n_buckets)
@@ -162,25 +162,25 @@ def _write_buckets(marks: DataFrame, folder: str, n_buckets: int) -> None:
     writer = writer.bucketBy(n_buckets, "ballot_id").sortBy("ballot_id", "id")
     # Spark writes buckets only for a table. That one is external, so its files outlast it.
     writer.saveAsTable(_table_name(folder), "parquet", path=folder)
-    marks.sparkSession.sql(f"DROP TABLE {_table_name(folder)}")
+    marks.sparkSession.sql(f"DROP TABLE IF EXISTS {_table_name(folder)}")
 
 
 def _read_buckets(
-    spark: SparkSession, first_folder: str, n_buckets: int, partitions: Sequence[tuple[str, str]]
+    spark: SparkSession, folders: list[str], n_buckets: int, partitions: list[tuple[str, str]]
 ) -> DataFrame:
-    """The marks of some (election, place), with their `election`.
+    """The marks of some (election, place) of these folders, with their `election`.
 
-    Spark knows of buckets only through its catalog. So all places are declared there as they are,
+    Spark knows of buckets only through its catalog. So the folders are declared there as they are,
     as pieces of one table, whose scan brings the files of each bucket together.
     """
-    table = _table_name(first_folder)
+    table = _table_name(" ".join(folders))
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {table} ({BALLOT_PREF.ddl}, election string, piece string)
         USING parquet
         PARTITIONED BY (election, piece)
         CLUSTERED BY (ballot_id) SORTED BY (ballot_id, id) INTO {n_buckets:d} BUCKETS
         LOCATION :folder""",
-        {"folder": first_folder},
+        {"folder": folders[0]},
     )
     declared = " ".join(
         f"PARTITION (election = '{election}', piece = '{_digest(place)}') LOCATION ?"
@@ -188,9 +188,8 @@ def _read_buckets(
     )
     locations = [f"{place}/election={election}" for election, place in partitions]
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {declared}", locations)
-    elections, places = (sorted(set(values)) for values in zip(*partitions))
-    is_wanted = F.col("election").isin(elections) & F.col("piece").isin(*map(_digest, places))
-    return spark.table(table).where(is_wanted).drop("piece")
+    elections = sorted({election for election, _ in partitions})
+    return spark.table(table).where(F.col("election").isin(elections)).drop("piece")
 
 
 def _table_name(folder: str) -> str:
