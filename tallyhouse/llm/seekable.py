@@ -61,6 +61,8 @@ class FrameReader:
         table = self._tail(n_frames * calcsize(_ENTRY) + calcsize(_FOOTER))
         sizes, _, self._checksums = np.frombuffer(table, "<u4", 3 * n_frames).reshape(-1, 3).T
         self._bounds = bounds_of(sizes.astype(np.int64)).tolist()
+        if self._bounds[-1] + calcsize(_HEADER) + len(table) != file.seek(0, io.SEEK_END):
+            raise DamagedBundle(f"The seek table of {name} doesn't account for all its bytes.")
 
     def __len__(self) -> int:
         return len(self._checksums)

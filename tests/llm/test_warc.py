@@ -137,6 +137,23 @@ def test_cut_off_files_and_wrong_checksums_are_noticed():
         FrameReader(io.BytesIO(data[:-13] + bytes(4) + data[-9:]), "f").read(2)
 
 
+@pytest.mark.parametrize("damage", ["no frames", "too few frames", "joined files"])
+def test_a_seek_table_must_account_for_the_whole_file(damage):
+    file = io.BytesIO()
+    writer = FrameWriter(file)
+    assert [writer.add(b"same") for _ in range(3)] == [0, 1, 2]
+    writer.finish()
+    data = file.getvalue()
+    # Made-up damage, after which every frame that the table lists still has the right checksum.
+    broken = {
+        "no frames": data[:-9] + struct.pack("<I", 0) + data[-5:],
+        "too few frames": data[:-9] + struct.pack("<I", 2) + data[-5:],
+        "joined files": data + data,
+    }
+    with pytest.raises(DamagedBundle, match="account for"):
+        FrameReader(io.BytesIO(broken[damage]), "f")
+
+
 def test_a_crowd_of_copies_is_written_by_many_tasks(spark, target, monkeypatch):
     monkeypatch.setattr("tallyhouse.operators.frames.MAX_BROADCAST_ROWS", 0)
     session = spark.newSession()
