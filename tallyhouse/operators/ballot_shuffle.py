@@ -25,9 +25,9 @@ SAMPLED_SHARE = 0.001
 # With more crowded ids than this, all ids are treated as crowded.
 MAX_LISTED_IDS = 1_000
 
-# Tasks sort their marks, which gets slower beyond this much Parquet, a few million marks. If the
-# session has too few shuffle partitions for that, more are used.
-BYTES_PER_TASK = 16 << 20
+# Tasks hold their marks in hash tables and sorts. This much Parquet, up to about a million marks,
+# takes some hundreds of megabytes there.
+BYTES_PER_TASK = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -87,6 +87,11 @@ def ballot_keys(marks: DataFrame) -> list[str]:
     return [key for key in ("ballot_id", "loose_id") if key in marks.columns]
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks it takes to work on these tables together, by the size of their files."""
+    return sum(Scan.of(table).n_bytes for table in tables) // BYTES_PER_TASK
+
+
 def crowded_ballots(marks: DataFrame) -> DataFrame:
     """Each `ballot_id` that a sample shows to be crowded with marks."""
     sizes = marks.select("ballot_id").sample(SAMPLED_SHARE, seed=0).groupBy("ballot_id").count()

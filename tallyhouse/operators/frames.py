@@ -39,5 +39,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def deal(rows: DataFrame, n_tasks: int, *keys: str, in_ranges: bool = False) -> DataFrame:
+    """Shuffle rows into the `n_tasks` that their amount calls for, by hash or `in_ranges`.
+
+    Spark merges tasks by their compressed bytes, of which a narrow row has a small part of what it
+    takes in a sort or hash table. So Spark picks the number only if a task for each core is enough.
+    """
+    spark, shuffle = rows.sparkSession, rows.repartitionByRange if in_ranges else rows.repartition
+    if n_tasks > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return shuffle(n_tasks, *keys)
+    return shuffle(*keys)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

@@ -5,30 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.values import exprs
+from tallyhouse.operators.frames import deal
 
 
-def equal_runs(rows: DataFrame, group: str, order: str, value: str, min_length: int) -> DataFrame:
+def equal_runs(
+    rows: DataFrame, group: str, order: str, value: str, min_length: int, n_tasks: int = 0
+) -> DataFrame:
     """(group, value, first, last, length) of each longest stretch of rows with the same value.
 
     `order` must be unique within a group. A large group is cut into ranges that are searched side
-    by side. Only the two runs at the ends of each range then meet, to be joined up.
+    by side. Only the two runs at the ends of each range then meet, to be joined up. See `deal` for
+    `n_tasks`.
     """
-    singles = (
-        rows.select(group, order, value)
-        .repartitionByRange(group, order)
-        .selectExpr(
-            group,
-            value,
-            "spark_partition_id() AS part",
-            f"{order} AS first",
-            f"{order} AS last",
-            "1L AS length",
-        )
+    ranges = deal(rows.select(group, order, value), n_tasks, group, order, in_ranges=True)
+    singles = ranges.selectExpr(
+        group,
+        value,
+        "spark_partition_id() AS part",
+        f"{order} AS first",
+        f"{order} AS last",
+        "1L AS length",
     )
     in_range = f"OVER (PARTITION BY {group}, part ORDER BY first)"
     at_an_end = f"(lag(first) {in_range} IS NULL OR lead(first) {in_range} IS NULL)"
     pieces = (
-        _merge_neighbours(singles, group, value, "true")
+        _merge_neighbours(deal(singles, n_tasks, group, "part"), group, value, "true")
         .selectExpr(
             "*", f"{at_an_end} AS at_an_end", f"lag(first) {in_range} IS NULL AS opens_range"
         )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import papers as paper
 from tallyhouse.functions.values import exprs
+from tallyhouse.operators.ballot_shuffle import BallotShuffle, tasks_for
 from tallyhouse.operators.contests import all_contests, all_elections, closed_contests, with_contest
 from tallyhouse.operators.draws import ticket
-from tallyhouse.operators.frames import lookup, materialize
+from tallyhouse.operators.frames import deal, lookup, materialize
 from tallyhouse.operators.marks import (
     all_marks,
     ballots_by_election,
@@ -98,20 +99,21 @@ def identical_ballot_runs(spark: SparkSession, source: Source, min_ballots: int
     """Stretches of a precinct's ballots with the same marks: one sheet scanned many times.
 
     Ballots are taken in id order, and a blank one ends a stretch. They are compared by the number
-    and a 128-bit hash of their distinct marks, so no ballot's marks are ever gathered in one place.
+    and a 128-bit hash of their distinct marks, so no ballot's marks are ever gathered in one row.
+    The marks are shuffled once, and larger tables get more tasks instead of larger ones.
     """
     data = open_tables(spark, source)
     hashes = ", ".join(f"bit_xor(xxhash64({seed}, coie_id, preference_num))" for seed in (1, 2))
+    marks = BallotShuffle.of(data.ballot_pref).thin(all_marks(data)).drop("copies").dropna()
     patterns = (
-        all_marks(data)
-        .drop("id")
-        .dropna()
+        deal(marks, tasks_for(data.ballot_pref, data.ballot), "ballot_id")
         .distinct()
         .groupBy("ballot_id")
         .agg(F.expr(f"struct(int(count(*)) AS n_marks, {hashes}) AS pattern"))
     )
     ballots = headers(data).where("precinctinfo IS NOT NULL").join(patterns, "ballot_id", "left")
-    runs = equal_runs(ballots, "precinctinfo", "ballot_id", "pattern", min_ballots)
+    n_ranges = tasks_for(data.ballot)
+    runs = equal_runs(ballots, "precinctinfo", "ballot_id", "pattern", min_ballots, n_ranges)
     return runs.where("pattern IS NOT NULL").selectExpr(
         "precinctinfo",
         "first AS first_ballot_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import exprs
-from tallyhouse.operators.ballot_shuffle import BYTES_PER_TASK, crowded_ballots
+from tallyhouse.operators.ballot_shuffle import crowded_ballots
 from tallyhouse.operators.contests import all_candidacies
 from tallyhouse.operators.frames import lookup, materialize, union_all
 from tallyhouse.operators.marks import with_election_id
@@ -20,6 +20,9 @@ from tallyhouse.sources.id_filters import filtered, has_filter
 from tallyhouse.sources.schemas import TABULATION_RESULT
 from tallyhouse.sources.store import Store
 
+# What the task of one bucket reads. Smaller buckets would cost more files for every election.
+BYTES_PER_TASK = 16 << 20
+
 # Buckets are kept until they are so many times as large as a task should be. As all marks are filed
 # anew only then, the work of all filings together stays in proportion to the table.
 MAX_BUCKET_GROWTH = 4

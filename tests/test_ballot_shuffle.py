@@ -1,6 +1,7 @@
 """Every route that marks can take to their ballot's task gives the same papers."""
 
 import os
+import re
 
 import pytest
 
@@ -13,6 +14,7 @@ from tallyhouse.operators.runoff import profile_of_one_contest
 from tallyhouse.plans import integrity, publishing
 from tests.support.compare import assert_same_rows, defined, rows_of
 from tests.support.elections import election_of
+from tests.support.watching import physical_plan
 
 
 @pytest.mark.parametrize(
@@ -46,6 +48,16 @@ def test_many_marks_get_more_tasks_than_the_session_asks_for(spark, messy, monke
     assert_same_rows(errors, defined(messy, "ballot_form_errors"))
 
 
+def test_runs_among_many_ballots_are_searched_by_more_tasks(spark, messy, monkeypatch):
+    n_bytes = os.path.getsize(f"{messy}/ballot.parquet")
+    monkeypatch.setattr(ballot_shuffle, "BYTES_PER_TASK", n_bytes // 10)
+    runs = integrity.identical_ballot_runs(spark, messy)
+    _, *n_tasks = re.findall(r"Exchange \w+\(.*, (\d+)\)", physical_plan(runs))
+    # Marks, headers, ranges and their windows. The last shuffle only joins up the ends of ranges.
+    assert len(n_tasks) == 4 and min(map(int, n_tasks)) == 10
+    assert_same_rows(runs, defined(messy, "identical_ballot_runs"))
+
+
 def test_a_table_is_sampled_once_and_never_for_views_or_one_contest(spark, folder_of, monkeypatch):
     folder, samples = folder_of(election_of("2xA 1xB")), []
     monkeypatch.setattr(ballot_shuffle, "_sample_crowded_ids", lambda m: samples.append(m) or [])
