@@ -15,7 +15,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shared_folder, shuffle_partitions
+from tallyhouse.operators.frames import deal
+from tallyhouse.session import shared_folder
 from tallyhouse.sources.files import Location, Scan
 
 # A real ballot has some dozens of marks. An id with about this many is null or a placeholder.
@@ -76,10 +77,7 @@ class BallotShuffle:
 
     def partition(self, thinned: DataFrame) -> DataFrame:
         """Bring each ballot's marks into one task."""
-        wanted = self.n_bytes // BYTES_PER_TASK
-        if wanted > 2 * shuffle_partitions(thinned.sparkSession):
-            return thinned.repartition(wanted, *ballot_keys(thinned))
-        return thinned.repartition(*ballot_keys(thinned))
+        return deal(thinned, self.n_bytes // BYTES_PER_TASK, *ballot_keys(thinned))
 
 
 def ballot_keys(marks: DataFrame) -> list[str]:

@@ -58,6 +58,17 @@ def test_runs_among_many_ballots_are_searched_by_more_tasks(spark, messy, monkey
     assert_same_rows(runs, defined(messy, "identical_ballot_runs"))
 
 
+def test_the_tasks_of_a_large_audit_sample_are_not_merged(spark, messy, monkeypatch):
+    session, wanted = spark.newSession(), spark.sparkContext.defaultParallelism + 4
+    session.conf.set("spark.sql.shuffle.partitions", 4 * wanted)
+    n_bytes = os.path.getsize(f"{messy}/ballot_pref.parquet")
+    monkeypatch.setattr(ballot_shuffle, "BYTES_PER_TASK", n_bytes // wanted)
+    drawn = integrity.audit_sample(session, messy)
+    n_tasks = n_bytes // ballot_shuffle.BYTES_PER_TASK
+    assert f"hashpartitioning(ballot_id, {n_tasks}), REPARTITION_BY_NUM" in physical_plan(drawn)
+    assert_same_rows(drawn, defined(messy, "audit_sample"))
+
+
 def test_a_table_is_sampled_once_and_never_for_views_or_one_contest(spark, folder_of, monkeypatch):
     folder, samples = folder_of(election_of("2xA 1xB")), []
     monkeypatch.setattr(ballot_shuffle, "_sample_crowded_ids", lambda m: samples.append(m) or [])
