@@ -19,6 +19,7 @@ from tallyhouse.session import new_folder, shuffle_partitions
 from tallyhouse.sources.files import Location
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_GROUP_BYTES = 32 << 20
 
 _stored_in_block: ContextVar[list[str]] = ContextVar("stored_in_block")
@@ -77,6 +78,17 @@ def row_function(function: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(per_row, result_type)
 
 
+@contextmanager
+def batches_within(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Jobs run in the block end an Arrow batch for Python once it has so many bytes."""
+    before = spark.conf.get(_ARROW_BATCH_BYTES)
+    spark.conf.set(_ARROW_BATCH_BYTES, n_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_BATCH_BYTES, before)
+
+
 def write_table(rows: DataFrame, folder: str) -> None:
     """Write wide rows to a new folder, and let Spark free the shuffles behind them at once."""
     settings = rows.sparkSession.conf

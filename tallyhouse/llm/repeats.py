@@ -14,12 +14,14 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import let
 from tallyhouse.llm.arrays import small_batches, whole_groups
 from tallyhouse.llm.frames import (
+    batches_within,
     bytes_of,
     document_key,
     freeing_stored,
@@ -40,15 +42,20 @@ from tallyhouse.session import new_folder
 from tallyhouse.sources.files import Location
 
 _COLLECTION_UNITS = 1 << 20
+# A batch of texts on its way to Python is held several times over, outside the executor's heap.
+_BATCH_BYTES = 4 << 20
 _NO_SPANS = "CAST(array() AS array<struct<start: bigint, end: bigint>>)"
 
 
 class _Search(NamedTuple):
-    """The units of a window, the bytes of a unit, how `data` is made units, and where files go."""
+    """The units of a window, the bytes of a unit, how `data` is made units, and where files go.
+
+    Without `encode`, the data is units already.
+    """
 
     window: int
     unit: int
-    encode: Callable[[str], Column]
+    encode: Callable[[bytes], bytes] | None
     crowd: int
     folder: str
 
@@ -79,10 +86,9 @@ def remove_repeats(
     """
     spark = docs.sparkSession
     folder = Location(spark, work_folder or new_folder(spark, "suffixes")).uri()
-    searches = {"spans": _Search(min_bytes, 1, F.col, crowd, folder)}
+    searches = {"spans": _Search(min_bytes, 1, None, crowd, folder)}
     if min_words is not None:
-        encode = row_function(word_codes, "binary")
-        searches["word_spans"] = _Search(min_words, WORD_CODE_BYTES, encode, crowd, folder)
+        searches["word_spans"] = _Search(min_words, WORD_CODE_BYTES, word_codes, crowd, folder)
 
     texts = marked = docs.select(document_key().alias("key"), bytes_of().alias("data"))
     for name, search in searches.items():
@@ -103,7 +109,7 @@ def _repeated_spans(texts: DataFrame, search: _Search) -> DataFrame:
     """(key, spans) of the texts that have any, as a table. Those on the way to it are freed."""
     spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "repeats")
     anchor_sizes = sorted({max(1, search.window * percent // 100) for percent in (40, 92, 100)})
-    with freeing_stored(spark):
+    with freeing_stored(spark), batches_within(spark, _BATCH_BYTES):
         windows = _repeated_windows(texts.withColumn("copies", F.lit(1)), search, anchor_sizes)
         spans = _joined_runs(windows, search.window)
         write_table(spans, folder)
@@ -130,7 +136,7 @@ def _repeated_windows(texts: DataFrame, search: _Search, anchor_sizes: Sequence[
     )
     crowded = passages.where(is_crowded).selectExpr("digest AS key", "data", "copies")
     if not crowded.isEmpty():
-        finer = _repeated_windows(crowded, search._replace(encode=F.col), anchor_sizes[1:])
+        finer = _repeated_windows(crowded, search._replace(encode=None), anchor_sizes[1:])
         runs = _joined_runs(finer, 1).selectExpr("key", "inline(spans)")
         found = found.union(runs.selectExpr("key", "start", "end - 1"))
     places = suspects.join(found, "digest")
@@ -148,20 +154,26 @@ def _joined_runs(windows: DataFrame, size: int) -> DataFrame:
 
 
 def _suspect_passages(texts: DataFrame, search: _Search, anchor_size: int) -> DataFrame:
-    """Where the passages lie whose anchor occurs more than once. Their units stay behind."""
-    window, unit = search.window, search.unit
+    """Where the passages lie whose anchor occurs more than once. Their units stay behind.
+
+    One function both encodes and cuts the texts, as each would take a Python worker of its own.
+    """
+    window, unit, encode = search.window, search.unit, search.encode
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if encode:
+                units = pa.array([encode(text.as_py()) for text in batch["data"]], pa.binary())
+                batch = batch.drop_columns("data").append_column("data", units)
+                batch = batch.filter(pc.greater_equal(pc.binary_length(units), window * unit))
             parts = small_batches([batch], "data", SCAN_UNITS * unit)
-            yield pa.concat_batches(
-                [some for part in parts for some in cut_passages(part, unit, window, anchor_size)]
-            )
+            if found := [
+                some for part in parts for some in cut_passages(part, unit, window, anchor_size)
+            ]:
+                yield pa.concat_batches(found)
 
-    # Through the explode, Spark doesn't encode the texts a second time for the filter.
-    encoded = texts.withColumn("data", F.explode_outer(F.array(search.encode("data"))))
     passages = stored(
-        encoded.where(F.length("data") >= window * unit).mapInArrow(
+        texts.where(F.length("data") >= (window if encode else window * unit)).mapInArrow(
             cut,
             f"key {texts.schema['key'].dataType.simpleString()}, copies int, start int, size int, "
             "anchor long, recurs boolean, digest binary",
@@ -199,5 +211,6 @@ def _with_units(passages: DataFrame, texts: DataFrame, search: _Search) -> DataF
     holders = texts.join(keys, "key", "left_semi").select("key", "data").dropDuplicates(["key"])
     units = f"substring(text, {search.unit} * w.start + 1, {search.unit} * w.size) AS data"
     fetched = f"transform(wanted, w -> struct(w.anchor, w.digest, w.copies, w.variants, {units}))"
-    encoded = holders.join(by_text, "key").withColumn("data", search.encode("data"))
+    encode = row_function(search.encode, "binary") if search.encode else F.col
+    encoded = holders.join(by_text, "key").withColumn("data", encode("data"))
     return stored(encoded.selectExpr(f"inline({let('text', 'data', fetched)})"), "passage-units")

@@ -13,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import bwt, passages, queries
+from tallyhouse.llm import bwt, frames, passages, queries, repeats
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.shared_files import work_files
 from tallyhouse.session import shared_folder
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.compare import assert_same_rows
+from tests.support.watching import physical_plan
 
 
 def repeated_spans(texts, size):
@@ -104,6 +105,24 @@ def test_the_listing_also_shows_repeats_of_many_short_words(spark, tmp_path):
     assert_same_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
 
 
+def test_texts_are_cut_by_one_python_worker_a_task_in_small_batches(spark, monkeypatch):
+    setting, steps = "spark.sql.execution.arrow.maxBytesPerBatch", []
+
+    def watched(rows, label):
+        if label == "passages":
+            workers = re.findall("MapInArrow|EvalPython", physical_plan(rows))
+            steps.append((workers, spark.conf.get(setting)))
+        return frames.stored(rows, label)
+
+    monkeypatch.setattr(repeats, "stored", watched)
+    before = spark.conf.get(setting)
+    rows = [(1, "a b c d e f"), (2, "b c d e f"), (3, "too-few words")]
+    found = remove_repeats(documents(spark, rows), min_words=5).select("doc_id", "word_spans")
+    assert_same_rows(found, [(1, [(1, 6)]), (2, [(0, 5)]), (3, [])])
+    assert steps == [(["MapInArrow"], str(4 << 20))] * 2
+    assert spark.conf.get(setting) == before
+
+
 def test_a_long_text_is_cut_with_less_memory_than_it_has_bytes():
     text = random.Random(0).randbytes(12 << 20)
     texts = pa.record_batch({"key": [1], "copies": [1], "data": [text]})
