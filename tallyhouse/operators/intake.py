@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import exprs
+from tallyhouse.operators.ballot_shuffle import tasks_for
 from tallyhouse.operators.contests import all_candidacies, all_contests, open_elections
-from tallyhouse.operators.frames import MAX_BROADCAST_ROWS, materialize
+from tallyhouse.operators.frames import MAX_BROADCAST_ROWS, deal, materialize
 from tallyhouse.sources.id_filters import has_filter, possibly_in
 from tallyhouse.sources.schemas import INCOMING_BALLOT
 from tallyhouse.sources.tables import ElectionData
 
 ACCEPTED = "status = 'accepted'"
 
+# Whole ballots with their marks, which take some tens of megabytes in a sort.
+BALLOTS_PER_TASK = 100_000
+
 # A batch's range of ids is looked at in some 4,096 buckets, and described by so many stretches.
 _BUCKET_BITS = 12
 _MAX_STRETCHES = 32
@@ -107,6 +111,7 @@ def narrowing_to(
 
     They are read only in the stretches where the batch's ids lie, so one old copy doesn't bring in
     all that came after it. They aren't shuffled if the batch's ids are few enough to broadcast.
+    Otherwise the number of tasks grows with the table and the batch, also for a join of the two.
     """
     lowest, highest, size = batch.selectExpr(f"min({key})", f"max({key})", f"count({key})").first()
     shift = max((highest - lowest).bit_length() - _BUCKET_BITS, 0) if size else 0
@@ -116,7 +121,13 @@ def narrowing_to(
 
     def narrow(rows: DataFrame) -> DataFrame:
         ids = batch.select(key)
-        ids = F.broadcast(ids) if size <= MAX_BROADCAST_ROWS else ids.distinct()
+        if size <= MAX_BROADCAST_ROWS:
+            ids = F.broadcast(ids)
+        else:
+            n_tasks = tasks_for(rows) + size // BALLOTS_PER_TASK
+            # Copies merge in each task before they meet, so that a flood of one id crowds none.
+            thinned = ids.withColumn("_task", F.spark_partition_id()).distinct().select(key)
+            ids = deal(thinned, n_tasks, key).distinct()
         return rows.where(is_near or "false").join(ids, key, "left_semi")
 
     return narrow

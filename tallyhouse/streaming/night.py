@@ -25,7 +25,7 @@ from tallyhouse.operators.contests import (
     open_elections,
     with_contest,
 )
-from tallyhouse.operators.frames import materialize
+from tallyhouse.operators.frames import lookup, materialize, union_all
 from tallyhouse.operators.intake import ACCEPTED, headers_to_check, narrowing_to, screen_ballots
 from tallyhouse.operators.numbering import sort_in_ranges
 from tallyhouse.operators.results import stored_results
@@ -62,7 +62,7 @@ def start_night_intake(
         compact_ballots(store)
         store.compact(NIGHT_INTAKE.name, lambda sums: sums)
         data = NIGHT_MEMORY.release(store, closed_elections(store.tables()))
-        screened = sort_in_ranges(_screen_first_deliveries(data, materialize(batch)), ["id"])
+        screened = sort_in_ranges(_screen_first_deliveries(data, batch), ["id"])
         accepted, refused = screened.where(ACCEPTED), screened.where(f"NOT {ACCEPTED}")
         sums = exprs(
             f"count_if({ACCEPTED}) AS n_recorded",
@@ -80,19 +80,28 @@ def start_night_intake(
 
 
 def _screen_first_deliveries(data: ElectionData, batch: DataFrame) -> DataFrame:
-    """Only for a ballot whose election isn't open are the receipts of all times looked through."""
-    narrow = narrowing_to(batch)
-    recorded = narrow(headers_to_check(data, batch))
-    first = NIGHT_MEMORY.drop_copies(data, batch, narrow)
-    if INTAKE_QUARANTINE in data:
-        first = first.join(narrow(data[INTAKE_QUARANTINE].select("id")), "id", "left_anti")
-    if INTAKE_RECEIPTS in data:
-        late = batch.join(open_elections(data), "election_id", "left_anti").select("id")
-        receipts = narrowing_to(materialize(late))(data[INTAKE_RECEIPTS])
-        first = first.join(receipts, "id", "left_anti")
+    """Each step ends before the next begins, or one task would hold the sorts of all its joins."""
+    first = materialize(_without_settled(data, batch))
+    recorded = lookup(narrowing_to(first)(headers_to_check(data, first).select("id")))
     return screen_ballots(data.replace(ballot=recorded), first)
 
 
+def _without_settled(data: ElectionData, batch: DataFrame) -> DataFrame:
+    """Drop the ballots that were recorded or refused before, in one join.
+
+    Only for a ballot whose election isn't open are the receipts of all times looked through.
+    """
+    logs = [name for name in (NIGHT_MEMORY.table, INTAKE_QUARANTINE) if name in data]
+    if not logs and INTAKE_RECEIPTS not in data:
+        return batch
+    arrived = materialize(batch.select("id", "election_id"))
+    settled = [data[name].select("id") for name in logs]
+    if INTAKE_RECEIPTS in data:
+        late = arrived.join(open_elections(data), "election_id", "left_anti").select("id")
+        settled.append(narrowing_to(materialize(late))(data[INTAKE_RECEIPTS].select("id")))
+    return batch.join(narrowing_to(arrived)(union_all(settled)), "id", "left_anti")
+
+
 def stream_election_night(
     spark: SparkSession,
     source: str,

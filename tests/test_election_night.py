@@ -9,14 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Store, open_tables
+from tallyhouse.operators import intake
 from tallyhouse.plans import counting, setup
+from tallyhouse.sources.schemas import INCOMING_BALLOT, INTAKE_QUARANTINE, INTAKE_RECEIPTS
 from tallyhouse.sources.store import ConcurrentCommit
 from tallyhouse.sources.tables import SchemaError
 from tallyhouse.streaming import ballots, inbox, monitors, night
 from tests.support.compare import assert_same_rows, defined
 from tests.support.crashes import crash_at_commit
 from tests.support.elections import NOON, election_of, incoming, marks_of, write_rows
-from tests.support.watching import local, parquet_files
+from tests.support.watching import local, parquet_files, physical_plan
 
 JULY, LATE = date(2025, 7, 1), datetime(2025, 10, 22)
 
@@ -62,6 +64,25 @@ def remembered(target, memory):
     return sorted(n for file in files for n in pq.read_table(file)["id"].to_pylist())
 
 
+def test_a_batch_too_large_to_broadcast_is_screened_in_small_steps(spark, source, monkeypatch):
+    monkeypatch.setattr(intake, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(intake, "BALLOTS_PER_TASK", 1, raising=False)
+    elections = {1: 1, 11: 1, 12: 1, 13: 1, 14: 9, 15: 9}
+    rows = [ballot(ballot_id, election_id, "A") for ballot_id, election_id in elections.items()]
+    batch = spark.createDataFrame(rows * 2, INCOMING_BALLOT.ddl)
+    logs = {
+        night.NIGHT_MEMORY.table: spark.range(11, 12),
+        INTAKE_QUARANTINE: spark.range(12, 13),
+        INTAKE_RECEIPTS: spark.range(13, 15),
+    }
+    data = open_tables(spark, source).replace(**logs)
+    assert "hashpartitioning(id, 12)" in physical_plan(intake.narrowing_to(batch)(data.ballot))
+    screened = night._screen_first_deliveries(data, batch).select("id", "status", "n_deliveries")
+    assert "LeftAnti" not in physical_plan(screened)
+    expected = [(1, "already_recorded", 2), (13, "accepted", 2), (15, "election_not_open", 2)]
+    assert_same_rows(screened, expected)
+
+
 def test_a_rehearsal_that_keeps_crashing_ends_like_any_other(spark, source, target):
     for commit_no in (4, 3, 2, 3):
         with crash_at_commit(commit_no):
