@@ -51,7 +51,9 @@ def test_many_marks_get_more_tasks_than_the_session_asks_for(spark, messy, monke
 def test_runs_among_many_ballots_are_searched_by_more_tasks(spark, messy, monkeypatch):
     n_bytes = os.path.getsize(f"{messy}/ballot.parquet")
     monkeypatch.setattr(ballot_shuffle, "BYTES_PER_TASK", n_bytes // 10)
-    runs = integrity.identical_ballot_runs(spark, messy)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    runs = integrity.identical_ballot_runs(session, messy)
     _, *n_tasks = re.findall(r"Exchange \w+\(.*, (\d+)\)", physical_plan(runs))
     # Marks, headers, ranges and their windows. The last shuffle only joins up the ends of ranges.
     assert len(n_tasks) == 4 and min(map(int, n_tasks)) == 10
